@@ -24,16 +24,22 @@ def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
     return run_sql(data_dir, statement).to_pandas()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """``run_sql`` as tuples."""
+    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
 def _canonical(table: pa.Table) -> pa.Table:
     """Timestamps without their zone, and rows in an order that floating-point noise cannot change."""
     fields = [pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in fields if not pa.types.is_nested(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame | list[tuple]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table | DataFrame | list[tuple]) -> None:
     """Assert equal columns, types and rows, in any row order and up to floating-point noise."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     elif isinstance(expected, list):

@@ -37,10 +37,14 @@ def deviation_quantiles(average_log: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def delay_quantiles(quotes: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Percentiles of how many seconds old quotes are on arrival, per shard and hour."""
+def delay_quantiles(quotes: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Percentiles of how many seconds old quotes are on arrival, per shard and hour.
+
+    A KLL sketch returns true 64-bit values. At the default size its error in rank is about 0.04%.
+    """
     delay = F.try_subtract(F.unix_seconds("received_at"), F.col("lastupdatedate"))
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), accuracy)
+    sketch = F.kll_sketch_agg_bigint(delay, sketch_size)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(DELAY_QUANTILES.values())))
     return (
         quotes.where(F.col("lastupdatedate") >= 0)
         .groupBy("shard", floor_timestamp("received_at", HOUR).alias("received_hour"))

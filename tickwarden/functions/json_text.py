@@ -23,11 +23,12 @@ def evaluated_once(value: Column) -> Column:
 def _parse_whole(text: Column, ddl_type: str) -> Column:
     """Parse ``text`` as one JSON object, or give null if it is anything else.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of two array
+    Spark's parsers ignore whatever follows the first value. So the text is parsed as the first of two array
     elements; the second, which the text cannot imitate, is only reached if nothing lies between them.
     """
     seal = F.xxhash64(text).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')), f"array<{ddl_type}>", _STRICT)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    pair = F.from_json(sealed, f"array<{ddl_type}>", _STRICT)
 
     def first_if_sealed(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0))

@@ -41,14 +41,12 @@ def relative_deviation(previous: Column, current: Column) -> Column:
     return F.when(previous != 0, ratio).when((previous == 0) & (current != 0), F.lit(math.inf))
 
 
-def parse_price(text: Column) -> Column:
-    """The finite number that ``text`` spells, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+def parse_number(text: Column) -> Column:
+    """The number that ``text`` spells, or null."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def parse_epoch(text: Column) -> Column:
     """The time that ``text`` spells, cut to a whole number; null if it is negative or beyond 64 bits."""
-    rough = parse_price(text)
-    exact = text.try_cast("decimal(38, 18)")
-    return F.when(rough.between(0, 1e19), F.floor(exact).try_cast("bigint"))
+    cut = F.floor(text.try_cast("decimal(38, 18)")).try_cast("bigint")
+    return F.when(text.rlike(r"^\d++$"), text.try_cast("bigint")).when(parse_number(text).between(0, 1e19), cut)

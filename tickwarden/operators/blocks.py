@@ -111,8 +111,9 @@ class Blocks:
         return ranged.withColumn(BLOCK, block).drop("_position", "_range")
 
     def cluster(self, rows: DataFrame, key: str) -> DataFrame:
-        """Shuffle ``rows`` once, so that any number of later scans that lead with ``key`` need no shuffle."""
-        return self.assign(rows, key).repartition(key, BLOCK) if self.splits(key) else rows.repartition(key)
+        """Shuffle and sort ``rows`` once; later scans that lead with ``key`` then need no shuffle and sort faster."""
+        rows, group = (self.assign(rows, key), [key, BLOCK]) if self.splits(key) else (rows, [key])
+        return rows.repartition(*group).sortWithinPartitions(*group, self.order)
 
 
 def _hot_keys(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.json_text import ascii_json_string, evaluated_once, parse_object
-from tickwarden.functions.numbers import is_finite, parse_epoch, parse_price
+from tickwarden.functions.numbers import is_finite, parse_epoch, parse_number
 from tickwarden.functions.times import event_time
 
 QUOTE_FIELDS = ("entityname", "currentstockprice", "lastupdatedate")
@@ -20,6 +20,8 @@ QUOTE_FIELDS = ("entityname", "currentstockprice", "lastupdatedate")
 _RESPONSE_MEMBERS = "price: struct<regularMarketPrice: string, regularMarketTime: string>"
 _RECORD_MEMBERS = "entityname: string, currentstockprice: string, lastupdatedate: string"
 
+_TRIVIAL_BYTES, _SPLIT_BYTES = 256 << 10, 16 << 20
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a fault."""
@@ -67,15 +69,29 @@ def invalid_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.where(~is_valid_quote()).withColumn("reason", _first_fault(_quote_checks()))
 
 
+def spread(texts: DataFrame) -> DataFrame:
+    """Deal a modest input over all cores before it is parsed.
+
+    Parsing costs far more than reading, and a few megabytes of Parquet may be one row group, and so one task.
+    A large input has enough splits as it is, and is not shuffled.
+    """
+    if texts.isStreaming:
+        return texts
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    size = int(str(texts._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return texts.repartition(cores, "seq") if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES else texts
+
+
 def _with_values(rows: DataFrame, price: Column, time: Column) -> DataFrame:
-    values = F.struct(parse_price(price).alias("currentstockprice"), parse_epoch(time).alias("lastupdatedate"))
+    values = F.struct(parse_number(price).alias("currentstockprice"), parse_epoch(time).alias("lastupdatedate"))
     return rows.withColumn("_values", evaluated_once(values)).select(*rows.columns, "_values.*")
 
 
 def decode_records(log: DataFrame) -> DataFrame:
     """Add ``record_key``, the typed quote fields and ``reason`` to raw log records."""
-    text = F.try_validate_utf8(F.col("log_value").cast("string"))
-    parsed = log.withColumn("_json", evaluated_once(parse_object(text, _RECORD_MEMBERS)))
+    text = F.col("log_value").cast("string")
+    members = F.when(F.is_valid_utf8(text), parse_object(text, _RECORD_MEMBERS))
+    parsed = spread(log).withColumn("_json", evaluated_once(members))
     named = parsed.withColumns({"record_key": F.col("log_key").cast("string"), "entityname": F.col("_json.entityname")})
     typed = _with_values(named, F.col("_json.currentstockprice"), F.col("_json.lastupdatedate"))
     checks = {"malformed_json": F.col("_json").isNotNull(), **_quote_checks()}
@@ -89,7 +105,7 @@ def decoded_quotes(log: DataFrame) -> DataFrame:
 
 def extract_quotes(payloads: DataFrame) -> DataFrame:
     """Add the price, the time and ``reason`` to provider responses."""
-    parsed = payloads.withColumn("_json", evaluated_once(parse_object(F.col("payload"), _RESPONSE_MEMBERS)))
+    parsed = spread(payloads).withColumn("_json", evaluated_once(parse_object(F.col("payload"), _RESPONSE_MEMBERS)))
     typed = _with_values(parsed, F.col("_json.price.regularMarketPrice"), F.col("_json.price.regularMarketTime"))
     checks = {"malformed_json": F.col("_json").isNotNull(), **_value_checks()}
     return typed.withColumn("reason", _first_fault(checks)).drop("_json")

@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,10 +68,16 @@ class Folder:
         if (self / name).exists():
             return
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
+        table_writer(rows).parquet(draft.path)
         self.adopt(name, draft)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no Parquet dictionaries for positions, times and prices, which seldom repeat."""
+    varied = [name for name, kind in rows.dtypes if kind in ("bigint", "double", "timestamp")]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in varied})
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields

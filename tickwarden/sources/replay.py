@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.sources.folders import table_writer
 from tickwarden.sources.logs import FolderLog, segment_name
 from tickwarden.sources.scratch import scratch_folder
 
@@ -32,7 +33,8 @@ def growing_log(table: DataFrame, order: Column, parts: int) -> Iterator[FolderL
     """
     scratch = scratch_folder(table.sparkSession, "replay")
     waiting, log = scratch / "waiting", FolderLog(scratch / "log", table.schema.toDDL())
-    table.withColumn("part", _range_number(table, order, parts)).write.partitionBy("part").parquet(waiting.path)
+    numbered = table.withColumn("part", _range_number(table, order, parts))
+    table_writer(numbered).partitionBy("part").parquet(waiting.path)
     log.folder.create()
     for part in waiting.numbered("part"):
         log.folder.adopt(segment_name(part), waiting / f"part={part}")

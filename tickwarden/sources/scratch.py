@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.sources.folders import Folder
+from tickwarden.sources.folders import Folder, table_writer
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,5 +46,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(table.path)
+    table_writer(rows).mode("append").parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)

@@ -73,12 +73,9 @@ class PriceMonitor(StreamJob):
         self.windowing = WindowStage(folder, clock, unit)
         self.deviation = DeviationStage(folder)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        only_if_rejected = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("log_key", "log_value")}
-        return decode_records(source).withColumns(only_if_rejected)
-
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        records = batch.share(rows)
+        only_if_rejected = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("log_key", "log_value")}
+        records = batch.share(decode_records(rows).withColumns(only_if_rejected))
         blocks = quote_blocks(records, self.windowing.clock)
         kept = self.dedup.keep(accepted(records), blocks, batch)
         averages = self.windowing.average_each(self.windowing.admit(kept, self.rules, blocks, batch), blocks, batch)
