@@ -34,7 +34,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def splitting(spark: SparkSession) -> SparkSession:
-    """A session that splits every key with over an eighth of the rows, however few those are."""
+    """A session that splits every key with over a quarter of the rows, however few those are."""
     session = spark.newSession()
     session.conf.set(MIN_BLOCK_ROWS_SETTING, "1")
     return session

@@ -11,7 +11,7 @@ from tickwarden.operators.ingest import decoded_quotes, invalid_quotes
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import SERIES, Clock
 from tickwarden.rules import Rules
-from tickwarden.session import run_together
+from tickwarden.session import side_by_side
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable, overlay
@@ -22,7 +22,7 @@ from tickwarden.sources.scratch import materialize
 class RunOutput:
     """What a run leaves in its output folder.
 
-    The logs only ever grow, so one folder belongs to one set of rules: give a run with other rules a new folder.
+    The logs only ever grow, so a folder belongs to the rules, clock and time unit of its first run.
 
     Attributes:
         rejected_quotes: The invalid quotes, each with its reason.
@@ -34,6 +34,7 @@ class RunOutput:
     """
 
     def __init__(self, folder: Folder) -> None:
+        self.folder = folder
         self.rejected_quotes = FolderLog(folder / "rejected_quotes", schemas.REJECTED_QUOTES)
         self.kept_quotes = FolderLog(folder / "kept_quotes", schemas.KEPT_QUOTES)
         self.averages = FolderLog(folder / "averages", schemas.SCORED_AVERAGES)
@@ -43,6 +44,7 @@ class RunOutput:
 
     def store_results(self, monitor: Monitor) -> None:
         """Write the averages, and then the alarms from the written averages, so the monitor runs only once."""
+        self.folder.claim(" ".join([*map(str, monitor.rules), monitor.clock.value, monitor.unit.value]))
         self.averages.append_missing(monitor.scored, ["seq", "windowtime"])
         self.alarms.append_missing(raise_alarms(self.averages.read(), monitor.rules), ["seq", "windowtime"])
 
@@ -50,11 +52,9 @@ class RunOutput:
 def replay_history(monitor: Monitor, folder: Folder) -> RunOutput:
     """Write the monitor's averages and alarms, and quarantine the quotes that it cannot use."""
     output = RunOutput(folder)
-    run_together(
-        folder.spark,
-        lambda: output.store_results(monitor),
-        lambda: output.rejected_quotes.append_missing(invalid_quotes(monitor.quotes), ["seq"]),
-    )
+    with side_by_side(folder.spark) as start:
+        start(output.rejected_quotes.append_missing, invalid_quotes(monitor.quotes), ["seq"])
+        output.store_results(monitor)
     return output
 
 
@@ -72,11 +72,9 @@ def resume_history(
     output = replay_history(monitor, folder)
     new_quotes = overlay(last_quotes, latest_quotes(monitor.kept), output.last_quotes.key)
     new_baselines = overlay(baselines, latest_averages(output.averages.read()), output.baselines.key)
-    run_together(
-        folder.spark,
-        lambda: output.last_quotes.replace(new_quotes, output.last_quotes.next_version()),
-        lambda: output.baselines.replace(new_baselines, output.baselines.next_version()),
-    )
+    with side_by_side(folder.spark) as start:
+        start(output.last_quotes.replace, new_quotes, output.last_quotes.next_version())
+        start(output.baselines.replace, new_baselines, output.baselines.next_version())
     return output
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.operators.ingest import accepted, distinct_polls, extract_quotes, rejected, watched
 from tickwarden.operators.records import quote_records, series_records
-from tickwarden.session import run_together
+from tickwarden.session import side_by_side
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog
@@ -35,11 +35,9 @@ def publish_quotes(
     """
     log = FolderLog(output / "quote_log", schemas.QUOTE_LOG)
     polls = materialize(watched(distinct_polls(payloads), watchlist))
-    run_together(
-        output.spark,
-        lambda: log.append_missing(raw_log_records(polls, shards), ["seq"]),
-        lambda: _payload_quarantine(output).append_missing(rejected(polls), ["seq"]),
-    )
+    with side_by_side(output.spark) as start:
+        start(_payload_quarantine(output).append_missing, rejected(polls), ["seq"])
+        log.append_missing(raw_log_records(polls, shards), ["seq"])
     return log
 
 

@@ -15,7 +15,10 @@ _BORROWED_HOURS = 2
 
 
 def hourly_behaviour(quotes: DataFrame) -> DataFrame:
-    """Per entity and hour of arrival: its relative price range, mean delay, repeats and longest run of silence."""
+    """Per entity and hour of arrival: its relative price range, delay, repeats and longest run of silence.
+
+    Delays are averaged on a logarithmic scale, so that one absurd time does not speak for the whole hour.
+    """
     price, arrival = F.col("currentstockprice"), F.unix_seconds("received_at")
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.pmod(arrival, HOUR) / MINUTE).cast("int"))
     updates = (
@@ -25,7 +28,7 @@ def hourly_behaviour(quotes: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.min(price).alias("low"),
             F.max(price).alias("high"),
-            F.sum(arrival - F.col("lastupdatedate").cast("double")).alias("delay"),
+            F.sum(F.asinh((arrival - F.col("lastupdatedate").cast("double")) / MINUTE)).alias("delay"),
             F.bit_or(minute_bit).alias("minutes"),
         )
     )
@@ -36,7 +39,7 @@ def hourly_behaviour(quotes: DataFrame) -> DataFrame:
     return updates.groupBy("entityname", "received_hour").agg(
         records.alias("records"),
         F.when(scale > 0, high / scale - low / scale).otherwise(0.0).alias("price_range"),
-        (F.sum("delay") / records).alias("mean_delay"),
+        (F.sinh(F.sum("delay") / records) * MINUTE).alias("typical_delay"),
         (1 - F.count("*") / records).alias("repeat_share"),
         F.length(F.array_max(silences)).alias("silent_minutes"),
     )
@@ -46,7 +49,7 @@ def _traits() -> dict[str, Column]:
     """The hourly measures, on scales where equal steps are about equally surprising."""
     return {
         "price": F.log1p(F.col("price_range") / 0.005),
-        "delay": F.asinh(F.col("mean_delay") / MINUTE),
+        "delay": F.asinh(F.col("typical_delay") / MINUTE),
         "repeats": F.col("repeat_share"),
         "silence": F.log1p("silent_minutes"),
         "volume": F.log("records"),

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwarden.functions.numbers import clamp
 from tickwarden.functions.times import DAY, floor_to
 from tickwarden.operators.ticks import RETURN_SECONDS, plausible_returns
 from tickwarden.sources.scratch import materialize
@@ -22,12 +23,15 @@ from tickwarden.sources.scratch import materialize
 # Keeps the calm state from collapsing onto the many returns that are exactly zero.
 _LEAST_VARIANCE = 0.1
 
+# Scaled returns are cut to this size, so that it takes a run of large moves to make a wild spell, not one jump.
+_LARGEST_MOVE = 3.0
+
 
 @dataclass(frozen=True)
 class RegimeModel:
     """For the calm and the wild state: the variance of a scaled return, and the chance to last another window."""
 
-    variance: tuple[float, float] = (0.7, 5.0)
+    variance: tuple[float, float] = (0.7, 3.0)
     persistence: tuple[float, float] = (0.95, 0.85)
 
     def smooth(self, days: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +68,8 @@ def scaled_days(quotes: DataFrame) -> DataFrame:
     """One row per entity and UTC day: its ``windows``, its ``returns``, and those ``scaled`` by its mean move."""
     points = F.sort_array(F.collect_list(F.struct("window_start", "log_return")))
     entity = Window.partitionBy("entityname")
-    scaled = F.transform("returns", lambda move: F.coalesce(F.try_divide(move, "typical"), move))
+    typical = F.when(F.col("typical") > 0, F.col("typical")).otherwise(1.0)
+    scaled = F.transform("returns", lambda move: clamp(move / typical, -_LARGEST_MOVE, _LARGEST_MOVE))
     return (
         plausible_returns(quotes)
         .groupBy("entityname", floor_to("window_start", DAY).alias("day"))

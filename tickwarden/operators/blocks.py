@@ -24,7 +24,8 @@ LANES = 64
 MIN_BLOCK_ROWS_SETTING = "spark.tickwarden.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 131_072
 
-_PROBES_PER_BLOCK = 2_000
+_MIN_PARTS = 8
+_PROBES_PER_HOT_KEY = 1_000
 _EXACT_DOUBLES = 2**53
 _WHOLE_KEY, _SEED_BLOCK, _FIRST_BLOCK = 0, 1, 2
 
@@ -49,8 +50,9 @@ class Blocks:
     ) -> Blocks:
         """Measure ``rows``, which should be cheap to read, and choose blocks for each of the ``keys`` columns.
 
-        A key is hot if it holds more than one shuffle partition's fair share of the rows, and more than a single
-        task gets through in a moment. So there are never more hot keys or cuts than shuffle partitions.
+        A key is hot if it holds over twice a shuffle partition's fair share of the rows, and more than a single
+        task gets through in a moment. So the hot keys and cuts, which become literals of the plan, are bounded by
+        the number of shuffle partitions and not by the data.
 
         Args:
             grain: Give this if a key's rows will be reduced to one per ``grain`` of ``order`` before the ordered
@@ -60,17 +62,42 @@ class Blocks:
         conf = rows.sparkSession.conf
         min_rows = min_rows or int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
         total = rows.count()
-        block_rows = max(min_rows, total / int(conf.get("spark.sql.shuffle.partitions")))
-        if total <= block_rows:
+        parts = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_PARTS)
+        hot_rows = max(min_rows, 2 * total / parts)
+        if total <= hot_rows:
             return cls(order)
-        fraction = min(1.0, _PROBES_PER_BLOCK / block_rows)
-        probes = rows.select(order, *keys).sample(fraction, seed=0)
-        hot = _hot_keys(probes, order, keys, block_rows, fraction, grain)
-        return cls(order, hot, _even_cuts(probes, order, math.ceil(total / block_rows)) if hot else ())
+
+        # The whole table is measured as one more key, so that a single pass also finds the cuts.
+        fraction, position = min(1.0, _PROBES_PER_HOT_KEY / hot_rows), F.col(order).cast("double")
+        hashes = [F.when(F.col(key).isNotNull(), F.xxhash64(key)) for key in keys]
+        is_whole = F.col("column") == len(keys)
+        size = F.count("*") / fraction
+        if grain is not None:
+            size = F.least(size, (F.max(position) - F.min(position)) / grain + 1)
+        quantiles = _quantiles(F.when(is_whole, position), math.ceil(2 * total / hot_rows))
+        found = (
+            rows.select(order, *keys)
+            .sample(fraction, seed=0)
+            .select(order, F.posexplode(F.array(*hashes, F.lit(0))).alias("column", "hash"))
+            .where(F.col("hash").isNotNull())
+            .groupBy("column", "hash")
+            .agg(size.alias("size"), quantiles.alias("quantiles"))
+            .where(is_whole | (F.col("size") > hot_rows))
+        )
+        hot, cuts = {}, ()
+        for row in found.collect():
+            if row["column"] == len(keys):
+                cuts = _distinct_cuts(row["quantiles"])
+            else:
+                hot.setdefault(keys[row["column"]], []).append(row["hash"])
+        return cls(order, hot, cuts)
 
     def reordered(self, rows: DataFrame, order: str) -> Blocks:
         """The same hot keys, cut along another column of ``rows``. Reads nothing if no key is hot."""
-        return Blocks(order, self.hot, _even_cuts(rows, order, len(self.cuts) + 1) if self.hot else ())
+        if not self.hot:
+            return Blocks(order)
+        quantiles = rows.agg(_quantiles(F.col(order).cast("double"), len(self.cuts) + 1)).first()[0]
+        return Blocks(order, self.hot, _distinct_cuts(quantiles))
 
     def renamed(self, order: str) -> Blocks:
         """The same blocks for another column on the same scale."""
@@ -116,27 +143,9 @@ class Blocks:
         return rows.repartition(*group).sortWithinPartitions(*group, self.order)
 
 
-def _hot_keys(
-    probes: DataFrame, order: str, keys: Sequence[str], block_rows: float, fraction: float, grain: int | None
-) -> dict[str, list[int]]:
-    hashes = F.array(*[F.when(F.col(key).isNotNull(), F.xxhash64(key)) for key in keys])
-    position = F.col(order).cast("double")
-    size = F.count("*") / fraction
-    if grain is not None:
-        size = F.least(size, (F.max(position) - F.min(position)) / grain + 1)
-    found = (
-        probes.select(order, F.posexplode(hashes).alias("column", "hash"))
-        .where(F.col("hash").isNotNull())
-        .groupBy("column", "hash")
-        .agg(size.alias("size"))
-        .where(F.col("size") > block_rows)
-    )
-    hot: dict[str, list[int]] = {}
-    for row in found.collect():
-        hot.setdefault(keys[row["column"]], []).append(row["hash"])
-    return hot
-
-
-def _even_cuts(rows: DataFrame, order: str, parts: int) -> list[float]:
-    quantiles = rows.approxQuantile(order, [part / parts for part in range(1, parts)], 0.05 / parts)
-    return sorted({cut for cut in quantiles if math.isfinite(cut)}) or [0.0]
+def _quantiles(position: Column, parts: int) -> Column:
+    return F.percentile_approx(position, [part / parts for part in range(1, parts)], 20 * parts)
+
+
+def _distinct_cuts(quantiles: Sequence[float] | None) -> list[float]:
+    return sorted({cut for cut in quantiles or () if math.isfinite(cut)}) or [0.0]

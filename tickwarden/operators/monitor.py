@@ -7,20 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tickwarden.operators.alarms import raise_alarms, with_deviation
+from tickwarden.operators.alarms import raise_alarms
+from tickwarden.operators.averages import running_averages, scored_averages
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.dedup import drop_repeats, flag_repeats
 from tickwarden.operators.ingest import QUOTE_FIELDS, valid_quotes
-from tickwarden.operators.windows import (
-    SERIES,
-    WINDOW,
-    Clock,
-    TimeUnit,
-    assign_windows,
-    is_on_time,
-    running_averages,
-    with_stream_time,
-)
+from tickwarden.operators.windows import SERIES, TOTALS, Clock, TimeUnit, assign_windows, is_on_time, with_stream_time
 from tickwarden.rules import DEFAULT_RULES, Rules
 
 
@@ -95,21 +87,19 @@ class Monitor:
         return self.windowed.where(~is_on_time(self.unit))
 
     @cached_property
-    def _running(self) -> DataFrame:
-        by_entity = self.blocks.cluster(self.blocks.settle(self.clocked.drop("shard"), "entityname"), "entityname")
-        counted = assign_windows(by_entity, self.rules, self.unit).where(is_on_time(self.unit))
-        return running_averages(counted, self.blocks)
+    def _settled(self) -> DataFrame:
+        return self.blocks.settle(self.clocked.drop("shard"), "entityname")
 
     @cached_property
     def averages(self) -> DataFrame:
         """For each counted quote and rule, the average of its window so far."""
-        return self._running.select("seq", *WINDOW, "stockpriceavg")
+        return running_averages(self._settled, self.rules, self.blocks, self.unit).drop(*TOTALS)
 
     @cached_property
     def scored(self) -> DataFrame:
         """The averages, with ``prev_avg`` and ``deviation``."""
-        scored = with_deviation(self._running, self.blocks, self.baselines)
-        return scored.select("seq", *WINDOW, "stockpriceavg", "prev_avg", "deviation")
+        scored = scored_averages(self._settled, self.rules, self.blocks, self.unit, baselines=self.baselines)
+        return scored.drop(*TOTALS)
 
     @cached_property
     def alarms(self) -> DataFrame:

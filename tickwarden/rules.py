@@ -34,6 +34,9 @@ class WindowRule:
                 f"the {self.windowtime}-minute window needs a finite number as tolerance, got {self.tolerance!r}"
             )
 
+    def __str__(self) -> str:
+        return f"{self.windowtime}:{float(self.tolerance)}:{self.grace}"
+
     @classmethod
     def parse(cls, text: str) -> WindowRule:
         """Read ``MINUTES:TOLERANCE[:GRACE]``, such as "5:0.002". The grace defaults to the window's width."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,21 +19,34 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every micro-batch builds the same plans again. These two keep that cheap: its generated classes outnumber
+    # the default cache, and noting each column's Python call site takes several calls into the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+Start = Callable[..., None]
+
 
 def build_session(name: str = "tickwarden", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. Results never depend on them."""
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent actions at once, so that small writes fill the slots that large ones leave idle.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Start]:
+    """Give a function ``start(action, *arguments)`` that runs a Spark action in the background.
 
-    Returns when all have ended, and raises the first failure.
+    Small writes then fill the slots that large ones leave idle. The block ends when all actions have, and raises
+    the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
+    started: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable[..., object], *arguments: object) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for future in started:
         future.result()

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+import zlib
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,23 +56,35 @@ class Folder:
         found = file_system.globStatus(pattern) or []
         return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
 
+    def claim(self, settings: str) -> None:
+        """Tie the folder to a job's settings, and refuse it if an earlier run wrote here under others."""
+        checksum = zlib.crc32(settings.encode())
+        if self.numbered("_settings") not in ([], [checksum]):
+            raise ValueError(f"{self.path} was written with other settings than {settings!r}; use a new folder")
+        (self / f"_settings={checksum}").create()
+
     def adopt(self, name: str, source: Folder) -> None:
         """Move ``source`` here as the new subfolder ``name``."""
         file_system, target = (self / name)._locate()
         if file_system.exists(target) or not file_system.rename(source._locate()[1], target):
             raise OSError(f"could not move {source.path} to {target.toString()}")
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame) -> Callable[[], object] | None:
         """Store ``rows`` as the Parquet subfolder ``name``, unless that is already there.
 
         The rows are written under a hidden name and then renamed. Readers see all of them or none, a failed
         attempt can simply be repeated, and nothing is ever overwritten.
+
+        Returns:
+            If this call made the subfolder, a function that removes it again.
         """
-        if (self / name).exists():
-            return
+        file_system, target = (self / name)._locate()
+        if file_system.exists(target):
+            return None
         draft = self / f"_draft-{uuid.uuid4().hex}"
         table_writer(rows).parquet(draft.path)
         self.adopt(name, draft)
+        return partial(file_system.delete, target, True)
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,16 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so it costs what the change costs. After ``max_changes`` of them, the
     next is folded into a new snapshot. Earlier versions stay readable, which lets a retried step start from the
-    table exactly as it first found it.
+    table exactly as it first found it. Of the versions that this very object wrote, it removes those that lie
+    more than ``kept_snapshots`` snapshots back; what earlier runs left is never touched.
     """
 
     folder: Folder
     schema: str
     key: tuple[str, ...]
     max_changes: int = 20
+    kept_snapshots: int = 10
+    _removers: dict[int, Callable[[], object]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The versions written so far, in ascending order."""
@@ -56,11 +59,18 @@ class KeyedTable:
         elif len(changes) >= self.max_changes:
             self.replace(overlay(self.read(before=version), rows, self.key), version)
         else:
-            self.folder.publish(f"changes={version}", self._conformed(rows))
+            self._write("changes", rows, version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. Repeating a version changes nothing."""
-        self.folder.publish(f"snapshot={version}", self._conformed(rows))
+        self._write("snapshot", rows, version)
+        oldest_kept = self.folder.numbered("snapshot")[-1 - self.kept_snapshots :][0]
+        for outdated in [own for own in self._removers if own < oldest_kept]:
+            self._removers.pop(outdated)()
+
+    def _write(self, label: str, rows: DataFrame, version: int) -> None:
+        if remove := self.folder.publish(f"{label}={version}", self._conformed(rows)):
+            self._removers[version] = remove
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         def visible(label: str) -> list[int]:

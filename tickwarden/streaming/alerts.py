@@ -103,7 +103,7 @@ class AlarmConfirmer(StreamJob):
     """Appends to ``confirmed`` the alarms of one window size that all ``witnesses`` sizes back at about that time.
 
     An average may be republished with its old time at any later point, so no alarm ever stops waiting. All are
-    kept in a log, of which a batch reads only the stretch of time that its own alarms reach.
+    kept in a table, of which a batch reads only the stretch of time that its own alarms reach.
 
     Args:
         size: The window size whose alarms are to be confirmed.
@@ -117,21 +117,20 @@ class AlarmConfirmer(StreamJob):
         super().__init__(folder)
         self.rules, self.size, self.witnesses = rules, size, witnesses
         self._reach = within_seconds * MICROS_PER_SECOND
-        self.alarms = FolderLog(folder / "alarms", _TIMED_ALARMS)
+        self.alarms = KeyedTable(folder / "alarms", _TIMED_ALARMS, ("seq",))
         self.confirmed = FolderLog(folder / "confirmed", _CONFIRMED_ALARMS)
         self.deviation = DeviationStage(folder)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         fresh = batch.share(_timed_alarms(self.deviation.score_log(rows, batch), self.rules))
-        first_seq, earliest, latest = fresh.agg(F.min("seq"), F.min("instant"), F.max("instant")).first()
-        if first_seq is None:
+        earliest, latest = fresh.agg(F.min("instant"), F.max("instant")).first()
+        if earliest is None:
             return
+        batch.upsert(self.alarms, fresh)
         # A fresh alarm can confirm one a reach away, whose other witnesses lie up to a reach further still.
         nearby = F.col("instant").between(earliest - 2 * self._reach, latest + 2 * self._reach)
-        earlier = self.alarms.read().where(nearby & (F.col("seq") < first_seq))
-        alarms = fresh.unionByName(earlier).withColumn("known", F.col("seq") < first_seq)
-        batch.append(self.alarms, fresh)
-        batch.append(self.confirmed, self._newly_confirmed(alarms))
+        known = batch.state(self.alarms).where(nearby).withColumn("known", F.lit(True))
+        batch.append(self.confirmed, self._newly_confirmed(fresh.withColumn("known", F.lit(False)).unionByName(known)))
 
     def _newly_confirmed(self, alarms: DataFrame) -> DataFrame:
         """The alarms that are confirmed by ``alarms``, and were not by the ``known`` ones alone.

@@ -42,8 +42,9 @@ class LatestQuoteKeeper(StreamJob):
         self.latest_quotes = self.dedup.latest_quotes
 
     def restore(self, quote_store: DataFrame) -> None:
-        """Begin from a copy of a stored table, whose rows have no ``seq``. Call this before the first start."""
-        self.latest_quotes.replace(quote_store.withColumn("seq", F.lit(None).cast("bigint")), _BEFORE_FIRST_BATCH)
+        """Begin from a copy of a stored table, whose rows have no ``seq``. A job that has begun ignores this."""
+        if not self.latest_quotes.versions():
+            self.latest_quotes.replace(quote_store.withColumn("seq", F.lit(None).cast("bigint")), _BEFORE_FIRST_BATCH)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         self.dedup.keep(rows, Blocks.plan(rows, "seq", ["record_key"]), batch)
@@ -65,7 +66,7 @@ class RunningAverager(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         blocks = quote_blocks(rows)
         admission = self.windowing.admit(self.dedup.keep(rows, blocks, batch), self.rules, blocks, batch)
-        batch.append(self.averages, self.windowing.average_each(admission, blocks, batch))
+        batch.append(self.averages, self.windowing.average_each(admission, batch))
 
 
 class DeviationAlarmer(StreamJob):

@@ -8,16 +8,14 @@ or shard to a single task.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from contextlib import ExitStack
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.session import run_together
+from tickwarden.session import Start, side_by_side
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable
 from tickwarden.sources.logs import Log
@@ -29,13 +27,12 @@ class MicroBatch:
     """The reads and writes of one micro-batch.
 
     Tables are read as they stood before the batch, and every write is named after the batch. So a batch that is
-    retried after a crash computes the same rows and writes only what is still missing.
+    retried after a crash computes the same rows and writes only what is still missing. The writes run side by
+    side, and the batch is committed when all have ended.
     """
 
-    def __init__(self, number: int, cleanup: ExitStack) -> None:
-        self.number = number
-        self.writes: list[Callable[[], None]] = []
-        self._cleanup = cleanup
+    def __init__(self, number: int, start: Start, cleanup: ExitStack) -> None:
+        self.number, self._start, self._cleanup = number, start, cleanup
 
     def state(self, table: KeyedTable) -> DataFrame:
         """The table as the previous batch left it."""
@@ -47,16 +44,16 @@ class MicroBatch:
         return rows.persist()
 
     def append(self, log: Log, rows: DataFrame) -> None:
-        """Have the batch add ``rows`` to a log."""
-        self.writes.append(partial(log.append, rows, self.number))
+        """Start adding ``rows`` to a log."""
+        self._start(log.append, rows, self.number)
 
     def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Have the batch merge ``rows`` into a table."""
-        self.writes.append(partial(table.upsert, rows, self.number))
+        """Start merging ``rows`` into a table."""
+        self._start(table.upsert, rows, self.number)
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Have the batch make ``rows`` the whole of a table."""
-        self.writes.append(partial(table.replace, rows, self.number))
+        """Start making ``rows`` the whole of a table."""
+        self._start(table.replace, rows, self.number)
 
 
 class StreamJob(ABC):
@@ -73,7 +70,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Declare what one micro-batch of prepared rows writes."""
+        """Start the writes for one micro-batch of prepared rows."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream whose micro-batches come in ``seq`` order.
@@ -98,7 +95,5 @@ class StreamJob(ABC):
         return self
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        with scratch_scope(), ExitStack() as cleanup:
-            batch = MicroBatch(number, cleanup)
-            self.process(rows, batch)
-            run_together(rows.sparkSession, *batch.writes)
+        with scratch_scope(), ExitStack() as cleanup, side_by_side(rows.sparkSession) as start:
+            self.process(rows, MicroBatch(number, start, cleanup))

@@ -77,10 +77,10 @@ class PriceMonitor(StreamJob):
         only_if_rejected = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("log_key", "log_value")}
         records = batch.share(decode_records(rows).withColumns(only_if_rejected))
         blocks = quote_blocks(records, self.windowing.clock)
-        kept = self.dedup.keep(accepted(records), blocks, batch)
-        averages = self.windowing.average_each(self.windowing.admit(kept, self.rules, blocks, batch), blocks, batch)
-        alarms = raise_alarms(self.deviation.score(averages, blocks, batch), self.rules)
         batch.append(self.rejects, rejected(records))
+        kept = self.dedup.keep(accepted(records), blocks, batch)
         batch.append(self.kept_quotes, kept_quote_records(kept))
-        batch.append(self.averages, series_records(averages, "stockpriceavg"))
-        batch.append(self.alarms, series_records(alarms, "deviation"))
+        admission = self.windowing.admit(kept, self.rules, blocks, batch)
+        scored = self.deviation.score_quotes(self.windowing, admission, batch)
+        batch.append(self.averages, series_records(scored, "stockpriceavg"))
+        batch.append(self.alarms, series_records(raise_alarms(scored, self.rules), "deviation"))
