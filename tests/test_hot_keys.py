@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import random
+from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, instant
+from tickwarden import DEFAULT_RULES
+from tickwarden.analytics.alarm_reports import episodes
+from tickwarden.analytics.signals import finished_window_alarms
 from tickwarden.operators.blocks import BLOCK, LANES, Blocks
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.fold import Recurrence, fold
+from tickwarden.operators.nearby import with_trailing_moments
 from tickwarden.operators.scan import as_of, greatest, latest, least, previous, scan, total, with_recent
+from tickwarden.operators.ticks import tick_blocks
+from tickwarden.sources import schemas
 
 SCHEMA = "key string, seq bigint, value bigint"
 SEEDS = {"hot": 1000, "k1": -5, "absent": 3}
@@ -105,6 +113,38 @@ def test_fold_is_exact_even_for_a_recurrence_that_never_forgets(table_and_blocks
     assert_same_rows(fold(table, blocks, ["key"], Recurrence(step, ["seq"], "digest bigint"), seeds=seeds), expected)
 
 
+def test_a_salted_lookup_equals_a_join(table_and_blocks, history):
+    table, blocks = table_and_blocks
+    names = frame(table.sparkSession, "key string, extra bigint", list(SEEDS.items()))
+    expected = [(*row, SEEDS[row[0]]) for row in history if row[0] in SEEDS]
+    assert_same_rows(blocks.lookup(table, names, ["key"]), expected)
+
+
+def test_trailing_moments_span_slabs_and_batches_and_forget_a_wild_price(spark):
+    session, rng = spark.newSession(), random.Random(4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    ticks = [(name, time, 100 + rng.random()) for name in "ab" for time in rng.sample(range(600), 500)]
+    ticks[0] = (*ticks[0][:2], 1e30)
+    expected = []
+    for name, time, price in ticks:
+        recent = np.array([value for other, at, value in ticks if other == name and time - 20 < at <= time])
+        expected.append((name, time, price, len(recent), recent.mean(), recent.var() * len(recent)))
+    table = frame(session, "entityname string, lastupdatedate bigint, currentstockprice double", ticks)
+    assert_same_rows(with_trailing_moments(table, {"recent": 20}), expected)
+
+
+def test_reports_on_coarse_cells_split_a_history_that_spans_years(spark, splitting):
+    rng = random.Random(5)
+    times = list(accumulate(rng.choice([1, 600, 900, 901, 10**6]) for _ in range(200)))
+    quotes = [(seq, 0, "k", "hot", float(rng.randint(1, 3)), time, instant(time)) for seq, time in enumerate(times)]
+    averages = [(seq, name, 5, price, at) for seq, _, _, name, price, _, at in quotes]
+    assert tick_blocks(frame(splitting, schemas.RAW_QUOTES, quotes), grain=900).splits("entityname")
+    reports = [(finished_window_alarms, schemas.RAW_QUOTES, quotes), (episodes, schemas.AVERAGE_LOG, averages)]
+    for report, schema, rows in reports:
+        split, whole = (report(frame(session, schema, rows), DEFAULT_RULES) for session in (splitting, spark))
+        assert_same_rows(split, whole)
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(2).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), (100, 101), (101, 100), (102, 101), (200, 200)]

@@ -84,6 +84,13 @@ def test_a_replay_accounts_for_every_quote_however_often_it_runs(rough, folder):
     assert len(reasons) == rough.raw_quotes.count() - valid_quotes(rough.raw_quotes).count()
 
 
+def test_a_folder_of_results_is_refused_for_other_rules(spark, folder):
+    history = quotes(spark, "a:100@0 a:200@1")
+    replay_history(Monitor(history, FIVE), folder)
+    with pytest.raises(ValueError, match="other settings"):
+        replay_history(Monitor(history, (WindowRule(5, 5, 0.9),)), folder)
+
+
 def test_a_resumed_run_leaves_the_state_that_the_next_one_needs(spark, folder):
     stored_quotes = frame(spark, schemas.QUOTE_STORE, [("a", "a", 1.0, 10), ("idle", "idle", None, 3)])
     stored_averages = frame(spark, schemas.BASELINES, [("a", 5, 50.0, 8), ("a", 5, math.nan, 9), ("idle", 5, 4.0, 7)])

@@ -51,6 +51,16 @@ def test_a_keyed_table_reads_the_same_across_changes_and_snapshots(spark, folder
         assert_same_rows(table.read(before=version), rows)
 
 
+def test_a_keyed_table_prunes_only_the_old_versions_that_it_wrote_itself(spark, folder):
+    rows = frame(spark, SCHEMA, [(1, "a")])
+    KeyedTable(folder, SCHEMA, ("seq",)).replace(rows, 0)
+    table = KeyedTable(folder, SCHEMA, ("seq",), max_changes=1, kept_snapshots=1)
+    for version in range(7):
+        table.upsert(rows, version)
+    assert table.versions() == [0, 4, 5, 6]
+    assert_same_rows(table.read(before=6), rows)
+
+
 def test_replayed_pieces_are_consecutive_and_complete(spark):
     rows = [(seq**3, str(seq)) for seq in range(-30, 30)]
     table = frame(spark, SCHEMA, rows[::-1])

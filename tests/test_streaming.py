@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +21,7 @@ from tickwarden.sources import schemas
 from tickwarden.sources.logs import FolderLog
 from tickwarden.sources.replay import growing_log
 from tickwarden.sources.tables import Tables
-from tickwarden.streaming.alerts import AlarmConfirmer
+from tickwarden.streaming.alerts import AlarmConfirmer, AlarmThrottle
 from tickwarden.streaming.chain import DeviationAlarmer, QuoteDeduplicator, RunningAverager
 from tickwarden.streaming.feed_watch import HeavyKeyWatch, SilenceWatch
 from tickwarden.streaming.live_rules import LiveRulesMonitor, RuleBook
@@ -114,6 +115,17 @@ def test_an_alarm_is_confirmed_once_whenever_its_witnesses_arrive(spark, folder)
     assert_same_rows(job.confirmed.read(), [(3, "a", instant(1000), 0.0)])
 
 
+def test_a_series_that_never_stops_alarming_is_throttled_exactly(splitting, folder):
+    times = [97 * seq - (4000 if seq % 7 == 3 else 0) for seq in range(400)]
+    log = frame(splitting, schemas.AVERAGE_LOG, [(seq, "a", 5, 1.0, instant(time)) for seq, time in enumerate(times)])
+    sent = [1]
+    for seq in range(2, len(times)):
+        if times[seq] - times[sent[-1]] >= 900:
+            sent.append(seq)
+    notifications = AlarmThrottle(folder, FIVE).replay(log).notifications.read()
+    assert_same_rows(notifications.select("seq", "held_back"), [(b, b - a - 1) for a, b in pairwise([0, *sent])])
+
+
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_quotes_resume(spark, folder):
     history, job = quotes(spark, "a:1@0 b:1@1 c:1@0 b:1@601 a:1@700 c:1@600"), SilenceWatch(folder)
     feed(job, history.where("seq <= 3"))

@@ -36,10 +36,11 @@ def _peer_medians(own: DataFrame) -> DataFrame:
     """The exact median return per group and window, from running counts, so that a group may be of any size."""
     by_cohort = own.select(F.struct("peer_group", "window_start").alias("cohort"), "own_return")
     levels = by_cohort.groupBy("cohort", "own_return").agg(F.count("*").alias("copies"))
-    ranked = scan(levels, Blocks.plan(by_cohort, "own_return", ["cohort"]), ["cohort"], {"rank": total("copies")})
+    blocks = Blocks.plan(by_cohort, "own_return", ["cohort"])
+    ranked = scan(levels, blocks, ["cohort"], {"rank": total("copies")})
     half = F.col("peers") / 2
     return (
-        ranked.join(by_cohort.groupBy("cohort").agg(F.count("*").alias("peers")), "cohort")
+        blocks.lookup(ranked, by_cohort.groupBy("cohort").agg(F.count("*").alias("peers")), ["cohort"])
         .where((F.col("rank") >= half) & (F.col("rank") - F.col("copies") <= half))
         .groupBy("cohort", "peers")
         .agg(F.avg("own_return").alias("peer_return"))

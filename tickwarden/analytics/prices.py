@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import DAY, MINUTE, day_of_epoch, floor_to
+from tickwarden.operators.nearby import with_nearby, with_trailing_moments
 from tickwarden.operators.scan import greatest, previous, scan
-from tickwarden.operators.ticks import closes, returns, tick_blocks, ticks, with_nearby
+from tickwarden.operators.ticks import closes, returns, tick_blocks, ticks
 from tickwarden.operators.windows import WINDOW, each_rule
 from tickwarden.rules import Rules
 
@@ -21,13 +22,9 @@ MAX_PRICE_AGE = 15 * MINUTE
 
 def trailing_averages(quotes: DataFrame, minutes: Sequence[int] = (5, 10, 15)) -> DataFrame:
     """At every tick, ``avg_<n>`` and ``ticks_<n>`` over the last n minutes, with no reset at window edges."""
-
-    def trailing(window: WindowSpec) -> dict[str, Column]:
-        frames = {size: window.rangeBetween(1 - size * MINUTE, Window.currentRow) for size in minutes}
-        averages = {f"avg_{size}": F.avg("currentstockprice").over(frame) for size, frame in frames.items()}
-        return averages | {f"ticks_{size}": F.count("*").over(frame) for size, frame in frames.items()}
-
-    return with_nearby(ticks(quotes).drop("seq"), trailing, before=max(minutes) * MINUTE)
+    moments = with_trailing_moments(ticks(quotes).drop("seq"), {str(size): size * MINUTE for size in minutes})
+    figures = [f"{figure}_{size}" for figure in ("avg", "ticks") for size in minutes]
+    return moments.select("entityname", "lastupdatedate", "currentstockprice", *figures)
 
 
 def bars(quotes: DataFrame, minutes: Sequence[int] = BAR_MINUTES) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.analytics.prices import trailing_averages
+from tickwarden.functions.evaluation import evaluated_once
 from tickwarden.functions.numbers import clamp, is_finite, log_ratio, relative_deviation
 from tickwarden.functions.times import MINUTE
 from tickwarden.operators.alarms import raise_alarms
 from tickwarden.operators.fold import Recurrence, fold
+from tickwarden.operators.nearby import with_trailing_moments
 from tickwarden.operators.scan import previous, scan, with_recent
-from tickwarden.operators.ticks import tick_blocks, ticks, with_nearby
+from tickwarden.operators.ticks import tick_blocks, ticks
 from tickwarden.operators.windows import SERIES, WINDOW, assign_windows, window_totals, with_average
 from tickwarden.rules import Rules
 
@@ -48,22 +50,17 @@ def crossovers(quotes: DataFrame, fast: int = 5, slow: int = 15, dead_band: floa
 
 def band_breaks(quotes: DataFrame, lookback: int = 15 * MINUTE, sigmas: float = 4.0, min_ticks: int = 8) -> DataFrame:
     """The ticks at least ``sigmas`` standard deviations from the mean of the ``lookback`` seconds before them."""
-
-    def history(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rangeBetween(-lookback, -1)
-        return {
-            "history_ticks": F.count("*").over(frame),
-            "history_avg": F.avg("currentstockprice").over(frame),
-            "history_sd": F.stddev_samp("currentstockprice").over(frame),
-        }
-
-    z_score = F.try_divide(F.col("currentstockprice") - F.col("history_avg"), F.col("history_sd"))
-    return (
-        with_nearby(ticks(quotes).drop("seq"), history, before=lookback)
-        .withColumn("z_score", z_score)
-        .where((F.col("history_ticks") >= min_ticks) & ~F.isnan("z_score") & (F.abs("z_score") >= sigmas))
-        .drop("history_ticks")
+    history = with_trailing_moments(ticks(quotes).drop("seq"), {"before": lookback}, inclusive=False)
+    spread = F.sqrt(F.try_divide("squares_before", F.col("ticks_before") - 1))
+    judged = history.where(F.col("ticks_before") >= min_ticks).select(
+        "entityname",
+        "lastupdatedate",
+        "currentstockprice",
+        F.col("avg_before").alias("history_avg"),
+        spread.alias("history_sd"),
+        F.try_divide(F.col("currentstockprice") - F.col("avg_before"), spread).alias("z_score"),
     )
+    return judged.where(~F.isnan("z_score") & (F.abs("z_score") >= sigmas))
 
 
 def spikes(quotes: DataFrame, reach: int = 3, min_distance: float = 0.02) -> DataFrame:
@@ -79,7 +76,7 @@ def spikes(quotes: DataFrame, reach: int = 3, min_distance: float = 0.02) -> Dat
     return (
         with_recent(history, blocks, "entityname", depths)
         .where(F.size(prices) > 2 * reach)
-        .withColumn("local_median", F.get(F.sort_array(prices), reach))
+        .withColumn("local_median", evaluated_once(F.get(F.sort_array(prices), reach)))
         .withColumns({name: F.get(f"recent_{name}", reach - 1) for name in depths})
         .withColumn("distance", relative_deviation(F.col("local_median"), F.col("currentstockprice")))
         .where(F.col("distance") >= min_distance)

@@ -64,7 +64,7 @@ def calibrate(average_log: DataFrame, rules: Rules, one_in: int = 100, min_devia
     place = F.expr(f"deviations div {int(one_in)}") + 1
     holds_place = (F.col("at_or_above") >= place) & (F.col("at_or_above") - F.col("copies") < place)
     return (
-        ranked.join(sizes.where(F.col("deviations") >= min_deviations), list(SERIES))
+        descending.lookup(ranked, sizes.where(F.col("deviations") >= min_deviations), SERIES)
         .where(holds_place)
         .select(
             *SERIES,

@@ -11,15 +11,6 @@ _ESCAPE_OR_PLAIN_RUN = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
 _STRING_MARK = "s"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator.
-
-    Spark copies a column's expression into every filter that reads the column. Filters cannot cross a
-    generator, so a costly expression selected this way runs once per row.
-    """
-    return F.explode(F.array(value))
-
-
 def _parse_whole(text: Column, ddl_type: str) -> Column:
     """Parse ``text`` as one JSON object, or give null if it is anything else.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.ingest import accepted, distinct_polls, extract_quotes, rejected, watched
+from tickwarden.operators.ingest import accepted, extract_quotes, rejected, symbol_blocks, watched, watched_polls
 from tickwarden.operators.records import quote_records, series_records
 from tickwarden.session import side_by_side
 from tickwarden.sources import schemas
@@ -34,7 +34,7 @@ def publish_quotes(
     Responses that hold no quote go to ``rejected_payloads``, with the reason.
     """
     log = FolderLog(output / "quote_log", schemas.QUOTE_LOG)
-    polls = materialize(watched(distinct_polls(payloads), watchlist))
+    polls = materialize(watched_polls(payloads, watchlist))
     with side_by_side(output.spark) as start:
         start(_payload_quarantine(output).append_missing, rejected(polls), ["seq"])
         log.append_missing(raw_log_records(polls, shards), ["seq"])
@@ -44,7 +44,8 @@ def publish_quotes(
 def quarantine_payloads(payloads: DataFrame, watchlist: DataFrame, output: Folder) -> FolderLog:
     """Write only the ``rejected_payloads`` of ``publish_quotes``; readable responses are never shuffled."""
     log = _payload_quarantine(output)
-    log.append_missing(watched(rejected(extract_quotes(payloads)), watchlist).dropDuplicates(["seq"]), ["seq"])
+    failures = rejected(extract_quotes(payloads)).dropDuplicates(["seq"])
+    log.append_missing(watched(failures, watchlist, symbol_blocks(payloads)), ["seq"])
     return log
 
 

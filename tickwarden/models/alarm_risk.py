@@ -12,7 +12,7 @@ from tickwarden.functions.times import HOUR, MINUTE, floor_to
 from tickwarden.models.linear import fit_classifier, with_probability
 from tickwarden.operators.alarms import is_alarm, score_log, usable_averages, with_deviation
 from tickwarden.operators.blocks import Blocks
-from tickwarden.operators.ticks import with_nearby
+from tickwarden.operators.nearby import with_nearby
 from tickwarden.operators.windows import SERIES, rule_setting
 from tickwarden.rules import Rules
 from tickwarden.sources.scratch import materialize

@@ -12,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.sources.scratch import materialize
+
 
 def _with_prior(examples: DataFrame, features: Sequence[str], labels: Sequence[float]) -> DataFrame:
     """Add one all-zero example per label, so that a model exists, and is neutral, when there is no history."""
@@ -24,7 +26,7 @@ def _with_prior(examples: DataFrame, features: Sequence[str], labels: Sequence[f
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """A lightly regularised logistic regression for the boolean column ``label``."""
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=1e-3)]
-    return Pipeline(stages=stages).fit(_with_prior(examples, features, [0.0, 1.0]))
+    return Pipeline(stages=stages).fit(materialize(_with_prior(examples, features, [0.0, 1.0])))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

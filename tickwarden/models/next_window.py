@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions.numbers import clamp
 from tickwarden.functions.times import HOUR, MINUTE, floor_to
 from tickwarden.models.linear import fit_regression
-from tickwarden.operators.ticks import ticks, with_nearby
+from tickwarden.operators.nearby import with_nearby
+from tickwarden.operators.ticks import ticks
 from tickwarden.sources.scratch import materialize
 
 WIDTH = 5 * MINUTE

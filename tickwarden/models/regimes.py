@@ -26,13 +26,16 @@ _LEAST_VARIANCE = 0.1
 # Scaled returns are cut to this size, so that it takes a run of large moves to make a wild spell, not one jump.
 _LARGEST_MOVE = 3.0
 
+# What makes a regime: wild is at least twice as volatile as calm, and spells last ten windows on average.
+_LEAST_VARIANCE_RATIO, _LEAST_PERSISTENCE = 4.0, 0.9
+
 
 @dataclass(frozen=True)
 class RegimeModel:
     """For the calm and the wild state: the variance of a scaled return, and the chance to last another window."""
 
     variance: tuple[float, float] = (0.7, 3.0)
-    persistence: tuple[float, float] = (0.95, 0.85)
+    persistence: tuple[float, float] = (0.95, 0.9)
 
     def smooth(self, days: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The forward-backward pass over many days at once.
@@ -81,8 +84,11 @@ def scaled_days(quotes: DataFrame) -> DataFrame:
 
 
 def fit(days: DataFrame, precision: float = 0.01, max_iterations: int = 50) -> RegimeModel:
-    """Improve the model on stored ``scaled_days`` until no parameter changes by more than ``precision``."""
-    model = RegimeModel()
+    """Improve the model on stored ``scaled_days`` until no parameter changes by more than ``precision``.
+
+    Days on which a price never moved are a fault of the feed, and say nothing about calm markets.
+    """
+    model, days = RegimeModel(), days.where(F.exists("scaled", lambda move: move != 0))
     for _ in range(max_iterations):
         model, before = _improved(model, days), model
         if np.allclose(model.variance + model.persistence, before.variance + before.persistence, rtol=precision):
@@ -113,7 +119,9 @@ def _improved(model: RegimeModel, days: DataFrame) -> RegimeModel:
     for state, windows, squares, steps, stays in totals.collect():
         variance[state] = max((squares + variance[state]) / (windows + 1), _LEAST_VARIANCE)
         persistence[state] = (stays + persistence[state]) / (steps + 1)
-    return RegimeModel(tuple(variance), tuple(np.clip(persistence, 0.001, 0.999).tolist()))
+    calm, wild = variance
+    stay = np.clip(persistence, _LEAST_PERSISTENCE, 0.999).tolist()
+    return RegimeModel((calm, max(wild, _LEAST_VARIANCE_RATIO * calm)), tuple(stay))
 
 
 def spells(quotes: DataFrame) -> DataFrame:
@@ -128,7 +136,7 @@ def spells(quotes: DataFrame) -> DataFrame:
     @F.pandas_udf("array<double>")
     def wild_chances(scaled: pd.Series) -> pd.Series:
         chances, _ = model.smooth(scaled.to_list())
-        return pd.Series(np.split(chances[:, np.argmax(model.variance)], np.cumsum(scaled.map(len))[:-1]))
+        return pd.Series(np.split(chances[:, 1], np.cumsum(scaled.map(len))[:-1]))
 
     in_day = Window.partitionBy("entityname", "day").orderBy("windows")
     wild = F.col("chance") > 0.5

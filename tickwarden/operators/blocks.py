@@ -25,6 +25,7 @@ MIN_BLOCK_ROWS_SETTING = "spark.tickwarden.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 131_072
 
 _MIN_PARTS = 8
+_BLOCKS_PER_HOT_KEY = 4
 _PROBES_PER_HOT_KEY = 1_000
 _EXACT_DOUBLES = 2**53
 _WHOLE_KEY, _SEED_BLOCK, _FIRST_BLOCK = 0, 1, 2
@@ -56,7 +57,7 @@ class Blocks:
 
         Args:
             grain: Give this if a key's rows will be reduced to one per ``grain`` of ``order`` before the ordered
-                work. Keys that the reduction makes small are left whole.
+                work. Blocks are then kept wide enough to be worth a task, or not cut at all.
             min_rows: Overrides the session's ``spark.tickwarden.minBlockRows``.
         """
         conf = rows.sparkSession.conf
@@ -66,38 +67,18 @@ class Blocks:
         hot_rows = max(min_rows, 2 * total / parts)
         if total <= hot_rows:
             return cls(order)
-
-        # The whole table is measured as one more key, so that a single pass also finds the cuts.
-        fraction, position = min(1.0, _PROBES_PER_HOT_KEY / hot_rows), F.col(order).cast("double")
-        hashes = [F.when(F.col(key).isNotNull(), F.xxhash64(key)) for key in keys]
-        is_whole = F.col("column") == len(keys)
-        size = F.count("*") / fraction
-        if grain is not None:
-            size = F.least(size, (F.max(position) - F.min(position)) / grain + 1)
-        quantiles = _quantiles(F.when(is_whole, position), math.ceil(2 * total / hot_rows))
-        found = (
-            rows.select(order, *keys)
-            .sample(fraction, seed=0)
-            .select(order, F.posexplode(F.array(*hashes, F.lit(0))).alias("column", "hash"))
-            .where(F.col("hash").isNotNull())
-            .groupBy("column", "hash")
-            .agg(size.alias("size"), quantiles.alias("quantiles"))
-            .where(is_whole | (F.col("size") > hot_rows))
-        )
-        hot, cuts = {}, ()
-        for row in found.collect():
-            if row["column"] == len(keys):
-                cuts = _distinct_cuts(row["quantiles"])
-            else:
-                hot.setdefault(keys[row["column"]], []).append(row["hash"])
-        return cls(order, hot, cuts)
+        hot, quantiles = _probe(rows, order, keys, hot_rows, math.ceil(_BLOCKS_PER_HOT_KEY * total / hot_rows))
+        if grain is None:
+            return cls(order, hot, _cuts(quantiles))
+        cuts = _cuts(quantiles, min_gap=grain * hot_rows / _BLOCKS_PER_HOT_KEY)
+        return cls(order, hot, cuts) if len(cuts) >= _BLOCKS_PER_HOT_KEY else cls(order)
 
     def reordered(self, rows: DataFrame, order: str) -> Blocks:
         """The same hot keys, cut along another column of ``rows``. Reads nothing if no key is hot."""
         if not self.hot:
             return Blocks(order)
         quantiles = rows.agg(_quantiles(F.col(order).cast("double"), len(self.cuts) + 1)).first()[0]
-        return Blocks(order, self.hot, _distinct_cuts(quantiles))
+        return Blocks(order, self.hot, _cuts(quantiles))
 
     def renamed(self, order: str) -> Blocks:
         """The same blocks for another column on the same scale."""
@@ -142,10 +123,54 @@ class Blocks:
         rows, group = (self.assign(rows, key), [key, BLOCK]) if self.splits(key) else (rows, [key])
         return rows.repartition(*group).sortWithinPartitions(*group, self.order)
 
+    def lookup(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Inner-join ``rows`` to a table with one row per key, salting the hot values of the first key.
+
+        Spark still broadcasts the table if its measured size allows.
+        """
+        if not self.splits(keys[0]):
+            return rows.join(table, list(keys))
+        salts = F.when(self.is_hot(keys[0]), len(self.cuts) + 1).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(self.order), salts))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _probe(
+    rows: DataFrame, order: str, keys: Sequence[str], hot_rows: float, parts: int
+) -> tuple[dict[str, list[int]], list[float] | None]:
+    """Estimate from one sample which keys have over ``hot_rows`` rows, and the quantiles of ``order``."""
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
+    # The whole table is measured as one more key column, with a single value.
+    hashes = [*[F.when(F.col(key).isNotNull(), F.xxhash64(key)) for key in keys], F.lit(0)]
+    is_whole = F.col("column") == len(keys)
+    quantiles = _quantiles(F.when(is_whole, F.col(order).cast("double")), parts)
+    found = (
+        rows.select(order, *keys)
+        .sample(fraction, seed=0)
+        .select(order, F.posexplode(F.array(*hashes)).alias("column", "hash"))
+        .where(F.col("hash").isNotNull())
+        .groupBy("column", "hash")
+        .agg(F.count("*").alias("probes"), quantiles.alias("quantiles"))
+        .where(is_whole | (F.col("probes") > hot_rows * fraction))
+    )
+    hot, whole = {}, None
+    for row in found.collect():
+        if row["column"] == len(keys):
+            whole = row["quantiles"]
+        else:
+            hot.setdefault(keys[row["column"]], []).append(row["hash"])
+    return hot, whole
+
 
 def _quantiles(position: Column, parts: int) -> Column:
     return F.percentile_approx(position, [part / parts for part in range(1, parts)], 20 * parts)
 
 
-def _distinct_cuts(quantiles: Sequence[float] | None) -> list[float]:
-    return sorted({cut for cut in quantiles or () if math.isfinite(cut)}) or [0.0]
+def _cuts(quantiles: Sequence[float] | None, min_gap: float = 0.0) -> list[float]:
+    """The finite quantiles that lie more than ``min_gap`` apart; always at least one."""
+    cuts: list[float] = []
+    for quantile in filter(math.isfinite, quantiles or ()):
+        if not cuts or quantile - cuts[-1] > min_gap:
+            cuts.append(quantile)
+    return cuts or [0.0]

@@ -2,8 +2,8 @@
 
 Rows stream through the recurrence in sorted Arrow batches, so no key is ever held in memory. The blocks of a
 hot key all run at once, at first from a guessed state. Each block whose predecessor ended on another state than
-it assumed is then run again, until none is left, which makes the result exactly that of one serial pass. The
-recurrences used here forget their past quickly, so two passes are usually enough.
+it assumed is then run again, until none is left, which makes the result exactly that of one serial pass. For a
+recurrence that forgets its past within a block, two or three passes are enough; others may need one per block.
 """
 
 from __future__ import annotations

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_text import ascii_json_string, evaluated_once, parse_object
+from tickwarden.functions.evaluation import evaluated_once
+from tickwarden.functions.json_text import ascii_json_string, parse_object
 from tickwarden.functions.numbers import is_finite, parse_epoch, parse_number
 from tickwarden.functions.times import event_time
+from tickwarden.operators.blocks import Blocks
 
 QUOTE_FIELDS = ("entityname", "currentstockprice", "lastupdatedate")
 
@@ -120,14 +122,23 @@ def distinct_polls(payloads: DataFrame) -> DataFrame:
     return extract_quotes(payloads).withColumn("payload", failed_text).dropDuplicates(["seq"])
 
 
-def watched(polls: DataFrame, watchlist: DataFrame) -> DataFrame:
+def symbol_blocks(payloads: DataFrame) -> Blocks:
+    """The symbols that are polled so often that they need salting."""
+    return Blocks.plan(payloads, "seq", ["symbol"])
+
+
+def watched(polls: DataFrame, watchlist: DataFrame, blocks: Blocks) -> DataFrame:
     """Keep the polls of watched symbols, and add the ``entityname`` and ``record_key`` their quotes go by.
 
-    The watchlist grows with the data, so there is no broadcast hint: Spark broadcasts it while its files are
-    small, and otherwise shuffles and splits skewed partitions.
+    The watchlist grows with the data, so there is no broadcast hint.
     """
     names = watchlist.select("symbol", "entityname", ascii_json_string("entityname").alias("record_key"))
-    return polls.join(names, "symbol")
+    return blocks.lookup(polls, names, ["symbol"])
+
+
+def watched_polls(payloads: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The ``distinct_polls`` that are ``watched``."""
+    return watched(distinct_polls(payloads), watchlist, symbol_blocks(payloads))
 
 
 def with_event_time(quotes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_text import evaluated_once, series_key
+from tickwarden.functions.json_text import series_key
 from tickwarden.operators.ingest import QUOTE_FIELDS
 from tickwarden.operators.windows import SERIES
 
@@ -39,8 +39,7 @@ def series_records(rows: DataFrame, measure: str) -> DataFrame:
 
 def decode_series_records(records: DataFrame, measure: str) -> DataFrame:
     """Read averages or alarms back from their records, beside the key and value as text."""
-    text = F.col("log_value").cast("string")
-    fields = F.from_json(text, f"entityname string, windowtime int, {measure} double")
-    return records.withColumn("_fields", evaluated_once(fields)).select(
-        "seq", F.col("log_key").cast("string").alias("series_key"), text.alias("log_value"), "_fields.*"
-    )
+    key, value = (F.col(name).cast("string") for name in ("log_key", "log_value"))
+    fields = F.json_tuple(value, *SERIES, measure).alias(*SERIES, measure)
+    decoded = records.select("seq", key.alias("series_key"), value.alias("log_value"), fields)
+    return decoded.withColumns({"windowtime": F.col("windowtime").cast("int"), measure: F.col(measure).cast("double")})

@@ -6,14 +6,13 @@ many quotes it has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import is_finite, log_ratio
 from tickwarden.functions.times import DAY, MINUTE, floor_to
 from tickwarden.operators.blocks import Blocks
+from tickwarden.operators.nearby import with_nearby
 
 RETURN_SECONDS = 5 * MINUTE
 
@@ -23,9 +22,6 @@ MAX_PLAUSIBLE_RETURN = 0.02
 # Later times, from the year 2286 on, are taken to be in another unit or plainly wrong.
 _END_OF_TIME = 10_000_000_000
 
-# A slab of time is this many times longer than the margin copied into it.
-_SLAB_TO_MARGIN = 12
-
 
 def is_dated_quote() -> Column:
     """True for a quote with an entity, a finite price and a plausible time. Its key plays no role."""
@@ -54,27 +50,6 @@ def tick_blocks(quotes: DataFrame, grain: int = 1) -> Blocks:
     return Blocks.plan(quotes, "lastupdatedate", ["entityname"], grain=grain)
 
 
-def with_nearby(
-    rows: DataFrame,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
-    time: str = "lastupdatedate",
-    keys: tuple[str, ...] = ("entityname",),
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Add window ``columns`` that look at most ``before`` seconds back and ``after`` seconds ahead.
-
-    Each key's history is cut into slabs of time that run as separate window partitions. Rows near a slab's edge
-    are also copied into its neighbour, where they are seen but not returned.
-    """
-    width = _SLAB_TO_MARGIN * (before + after)
-    slabs = F.sequence(floor_to(F.col(time) - after, width), floor_to(F.col(time) + before, width), F.lit(width))
-    window = Window.partitionBy(*keys, "_slab").orderBy(time)
-    copied = rows.withColumn("_slab", F.explode(slabs)).withColumns(dict(columns(window)))
-    return copied.where(F.col("_slab") == floor_to(time, width)).drop("_slab")
-
-
 def daily_lines(ticks: DataFrame) -> DataFrame:
     """One row per entity and UTC day, with the day's ``times`` and ``prices`` in order: 86,400 at most."""
     points = F.sort_array(F.collect_list(F.struct("lastupdatedate", "currentstockprice"))).alias("points")

@@ -28,7 +28,7 @@ WITH {POLLS} SELECT seq, symbol, currentstockprice, lastupdatedate FROM polls WH
 def watchlist_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable responses for watched symbols, each with the entity that its quotes go by."""
     tables = Tables(spark, data_dir)
-    polls = ingest.watched(ingest.distinct_polls(tables.provider_payloads), tables.watchlist)
+    polls = ingest.watched_polls(tables.provider_payloads, tables.watchlist)
     return ingest.accepted(polls).select("seq", "symbol", *QUOTE_FIELDS)
 
 

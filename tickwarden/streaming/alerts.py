@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MICROS_PER_SECOND, MINUTE, floor_to
-from tickwarden.operators.alarms import is_alarm, raise_alarms, series_blocks
+from tickwarden.operators.alarms import is_alarm, raise_alarms
+from tickwarden.operators.cooldown import COOLDOWN_STATE, throttle
 from tickwarden.operators.dedup import last_per_key
-from tickwarden.operators.fold import Recurrence, fold
 from tickwarden.operators.windows import SERIES
 from tickwarden.rules import Rules
 from tickwarden.sources.folders import Folder
@@ -23,7 +21,6 @@ from tickwarden.streaming.stages import DeviationStage
 _NOTIFICATIONS = (
     "seq bigint, entityname string, windowtime int, published_at timestamp, deviation double, held_back bigint"
 )
-_COOLDOWN_STATE = "sent_at bigint, waiting bigint, held_back bigint"
 _TIMED_ALARMS = "seq bigint, entityname string, windowtime int, instant bigint, deviation double"
 _CONFIRMED_ALARMS = "seq bigint, entityname string, published_at timestamp, deviation double"
 
@@ -61,16 +58,6 @@ class PriceBoard(StreamJob):
         batch.upsert(self.board, news.join(shown, "entityname", "left").withColumns(merged))
 
 
-def _cooldown_step(quiet_micros: int, state: tuple | None, instant: int) -> tuple[int, int, int | None]:
-    """When the series last sent, how many alarms wait, and how many this one reports if it is sent."""
-    if state is None:
-        return instant, 0, 0
-    sent_at, waiting, _ = state
-    if instant - sent_at >= quiet_micros:
-        return instant, 0, waiting
-    return sent_at, waiting + 1, None
-
-
 class AlarmThrottle(StreamJob):
     """Appends to ``notifications`` at most one alarm per series in any ``quiet_seconds``.
 
@@ -81,17 +68,16 @@ class AlarmThrottle(StreamJob):
         super().__init__(folder)
         self.rules = rules
         self.notifications = FolderLog(folder / "notifications", _NOTIFICATIONS)
-        self.waits = KeyedTable(folder / "waits", f"entityname string, windowtime int, {_COOLDOWN_STATE}", SERIES)
+        self.waits = KeyedTable(folder / "waits", f"entityname string, windowtime int, {COOLDOWN_STATE}", SERIES)
         self.deviation = DeviationStage(folder)
-        step = partial(_cooldown_step, quiet_seconds * MICROS_PER_SECOND)
-        self._cooldown = Recurrence(step, ["instant"], _COOLDOWN_STATE)
+        self._quiet = quiet_seconds * MICROS_PER_SECOND
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         alarms = batch.share(_timed_alarms(self.deviation.score_log(rows, batch), self.rules))
-        judged = batch.share(fold(alarms, series_blocks(alarms), SERIES, self._cooldown, seeds=batch.state(self.waits)))
+        judged = batch.share(throttle(alarms, self._quiet, batch.state(self.waits)))
         sent = judged.where(F.col("held_back").isNotNull())
         batch.append(self.notifications, sent.withColumn("published_at", F.timestamp_micros("instant")))
-        batch.upsert(self.waits, last_per_key(judged, SERIES, column_names(_COOLDOWN_STATE)))
+        batch.upsert(self.waits, last_per_key(judged, SERIES, column_names(COOLDOWN_STATE)))
 
 
 def _timed_alarms(scored: DataFrame, rules: Rules) -> DataFrame:

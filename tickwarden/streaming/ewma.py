@@ -13,6 +13,7 @@ from tickwarden.operators.dedup import last_per_key
 from tickwarden.operators.fold import Recurrence, fold
 from tickwarden.operators.ingest import QUOTE_FIELDS
 from tickwarden.operators.scan import greatest, scan
+from tickwarden.operators.ticks import tick_blocks
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable
 from tickwarden.sources.logs import FolderLog
@@ -54,7 +55,10 @@ class EwmaAlarmer(StreamJob):
         timed = scan(usable, blocks, ["entityname"], {"reached": greatest(time, inclusive=False)}, seeds=reached)
         advancing = timed.where(time > F.coalesce("reached", F.lit(-1))).select("seq", *QUOTE_FIELDS)
 
-        folded = fold(blocks.settle(advancing, "entityname"), blocks, ["entityname"], self._decay, seeds=levels)
+        # From here on time and arrival run in step, at one quote per second at most, so few entities stay hot.
+        advancing = blocks.settle(advancing, "entityname")
+        in_time = tick_blocks(advancing) if blocks.splits("entityname") else blocks
+        folded = fold(advancing, in_time, ["entityname"], self._decay, seeds=levels)
         scored = batch.share(folded).withColumn("deviation", relative_deviation(F.col("baseline"), price))
         batch.append(self.alarms, scored.where(F.col("deviation") >= self.tolerance))
         batch.upsert(self.levels, last_per_key(scored, ["entityname"], column_names(_STATE)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.jobs.publish import DEFAULT_SHARDS, raw_log_records
 from tickwarden.operators.alarms import raise_alarms
-from tickwarden.operators.ingest import accepted, decode_records, distinct_polls, rejected, watched
+from tickwarden.operators.ingest import accepted, decode_records, distinct_polls, rejected, symbol_blocks, watched
 from tickwarden.operators.monitor import quote_blocks
 from tickwarden.operators.records import kept_quote_records, series_records
 from tickwarden.operators.windows import Clock, TimeUnit
@@ -40,7 +40,8 @@ class QuotePublisher(StreamJob):
         return distinct_polls(source)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        polls = batch.share(watched(rows, self.watchlist))
+        landed = batch.share(rows)
+        polls = watched(landed, self.watchlist, symbol_blocks(landed))
         batch.append(self.quote_log, raw_log_records(polls, self.shards))
         batch.append(self.rejects, rejected(polls))
 
