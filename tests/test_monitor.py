@@ -42,7 +42,7 @@ CASES = {
         {1: 1, 2: 0, 3: 1},
     ),
     "another entity closes the window": ("a:100@0 b:50@600 a:200@10", {}, {0: 100, 1: 50}, {}),
-    "but not on an entity clock": ("a:100@0 b:5@600 a:200@9", {"clock": Clock.ENTITY}, {0: 100, 1: 5, 2: 150}, {2: 0.5}),
+    "but not by entity clocks": ("a:100@0 b:5@600 a:200@9", {"clock": Clock.ENTITY}, {0: 100, 1: 5, 2: 150}, {2: 0.5}),
     "nor from another shard": ("a:100@0 b:50@600#1 a:200@10", {}, {0: 100, 1: 50, 2: 150}, {2: 0.5}),
     "unless there is a single clock": ("a:100@0 b:50@600#1 a:200@10", {"clock": Clock.SINGLE}, {0: 100, 1: 50}, {}),
     "a zero baseline": ("a:0@0 a:0@1 a:30@2", {}, {0: 0, 1: 0, 2: 10}, {2: math.inf}),

@@ -139,5 +139,7 @@ def chart_points(quotes: DataFrame, max_miss: float = 0.005) -> DataFrame:
 
     points = daily_lines(ticks(quotes)).withColumn("index", F.explode(visible("times", "prices")))
     return points.select(
-        "entityname", F.get("times", "index").alias("lastupdatedate"), F.get("prices", "index").alias("currentstockprice")
+        "entityname",
+        F.get("times", "index").alias("lastupdatedate"),
+        F.get("prices", "index").alias("currentstockprice"),
     )

@@ -85,7 +85,8 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 def alarms_as_edited(average_log: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
     """Alarms by the tolerance in force when each average was published; ``change_id`` is null for the rule's own."""
-    published, effective = F.unix_micros("published_at").alias("instant"), F.unix_micros("effective_at").alias("instant")
+    published = F.unix_micros("published_at").alias("instant")
+    effective = F.unix_micros("effective_at").alias("instant")
     instants = average_log.select("entityname", published).unionByName(changes.select("entityname", effective))
     moves = score_log(average_log).where(F.col("deviation").isNotNull()).select("seq", *SERIES, "deviation", published)
     edits = winning_changes(changes).select(*SERIES, effective, F.struct("change_id", "tolerance").alias("edit"))
@@ -120,6 +121,5 @@ def subscription_counts(average_log: DataFrame, subscriptions: DataFrame, rules:
     )
     so_far = {"alarms": total("alarms"), "first_seq": least("first_seq"), "last_seq": greatest("last_seq")}
     answers = scan(scale, Blocks.plan(scale, "depth", ["entityname"]), SERIES, so_far).where("wished")
-    return wishes.join(answers, [*SERIES, "depth"], "left").select(
-        "subscription_id", "user_id", "tolerance", F.coalesce("alarms", F.lit(0)).alias("alarms"), "first_seq", "last_seq"
-    )
+    answered = wishes.join(answers, [*SERIES, "depth"], "left").fillna(0, ["alarms"])
+    return answered.select("subscription_id", "user_id", "tolerance", "alarms", "first_seq", "last_seq")

@@ -98,7 +98,12 @@ class AlarmConfirmer(StreamJob):
     """
 
     def __init__(
-        self, folder: Folder, rules: Rules, size: int = 5, witnesses: tuple[int, ...] = (10, 15), within_seconds: int = 60
+        self,
+        folder: Folder,
+        rules: Rules,
+        size: int = 5,
+        witnesses: tuple[int, ...] = (10, 15),
+        within_seconds: int = 60,
     ) -> None:
         super().__init__(folder)
         self.rules, self.size, self.witnesses = rules, size, witnesses
