@@ -67,9 +67,9 @@ def _feed(rng: random.Random, count: int) -> list[tuple]:
     for index in range(count):
         name = HOT if rng.random() < 0.33 else rng.choice(NAMES)
         now = START + index * 3 * 3600 // count
-        market += rng.randint(-2, 2)
-        own[name] += rng.randint(-4, 4)
-        price = 64 + (market * (NAMES.index(name) % 3) + own[name]) / 64
+        market += rng.randint(-1, 1)
+        own[name] += rng.randint(-3, 3)
+        price = 64 + (market * (NAMES.index(name) % 3 * 2) + own[name]) / 64
         if rng.random() < 0.04:
             price = rng.choice([*_ODD_NUMBERS, price + 2, price - 2])
         time = rng.choices([now, last_time.get(name, now), now - rng.randrange(2400), now + 400], [160, 30, 12, 1])[0]

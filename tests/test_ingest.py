@@ -101,6 +101,8 @@ AWKWARD_RESPONSES = [
     '{"b": {"c": 1}, "b": [{"c": 1}], "s": "{\\"not\\": 1}", "t": "true", "n": "null", "N": "NaN", "q\\"": ""}',
     '{"x.y": 1, "x": {"y": 2}, "\\u00e9": false, "_seal": 1e999}',
     json.dumps({"long": 'a "quoted" \\ line\n' * 20_000}),
+    '{"k 25" : -0.050e+12, "k 26": "a\\": 27", "\\u0032": [10, "x", {"y": 3}]}',
+    *[f'{{"a": {value}, "b": "c"}}' for value in ("012", "1.5.5", "1.", '"\\q"', '"\t"', '"\\u12"', '"x" 5')],
     '{"a": 1} trailing',
     '"a"',
 ]

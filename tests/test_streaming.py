@@ -23,6 +23,7 @@ from tickwarden.sources.replay import growing_log
 from tickwarden.sources.tables import Tables
 from tickwarden.streaming.alerts import AlarmConfirmer, AlarmThrottle
 from tickwarden.streaming.chain import DeviationAlarmer, QuoteDeduplicator, RunningAverager
+from tickwarden.streaming.ewma import EwmaAlarmer
 from tickwarden.streaming.feed_watch import HeavyKeyWatch, SilenceWatch
 from tickwarden.streaming.live_rules import LiveRulesMonitor, RuleBook
 from tickwarden.streaming.monitor import PriceMonitor, QuotePublisher
@@ -134,20 +135,30 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_quotes_resume(spar
     assert_same_rows(job.silences(), [("a", instant(0), instant(700))])
 
 
-def test_weighted_average_alarms_match_a_serial_pass(splitting, rough_dir):
+def serial_ewma_alarms(data_dir, half_life):
     usable = """SELECT seq, entityname, currentstockprice, lastupdatedate FROM raw_quotes
                 WHERE entityname IS NOT NULL AND isfinite(currentstockprice) AND currentstockprice > 0
                   AND lastupdatedate >= 0 ORDER BY seq"""
-    state, expected = {}, []
-    for seq, name, price, time in sql_rows(rough_dir, usable):
+    state, alarms = {}, []
+    for seq, name, price, time in sql_rows(data_dir, usable):
         baseline, reached = state.setdefault(name, (price, time))
         if time > reached:
             if abs(baseline - price) / baseline >= 0.01:
-                expected.append((seq, name, price, baseline, abs(baseline - price) / baseline))
-            kept = 2 ** ((reached - time) / 300)
+                alarms.append((seq, name, price, baseline, abs(baseline - price) / baseline))
+            kept = 2 ** ((reached - time) / half_life)
             state[name] = kept * baseline + (1 - kept) * price, time
-    assert len(expected) > 20
-    assert_same_rows(live.stream_ewma_alarms(splitting, rough_dir), expected)
+    assert len(alarms) > 20
+    return alarms
+
+
+def test_weighted_average_alarms_match_a_serial_pass(spark, rough_dir):
+    assert_same_rows(live.stream_ewma_alarms(spark, rough_dir), serial_ewma_alarms(rough_dir, half_life=300))
+
+
+def test_weighted_average_alarms_of_a_split_entity(splitting, rough_dir, folder):
+    # Blocks of a few minutes stand to this half-life as real ones, of many hours, do to the default.
+    job = EwmaAlarmer(folder, half_life=10).replay(Tables(splitting, rough_dir).raw_quotes)
+    assert_same_rows(job.alarms.read(), serial_ewma_alarms(rough_dir, half_life=10))
 
 
 def test_heavy_keys_are_found_among_far_more_keys_than_the_state_holds(spark, folder):

@@ -106,11 +106,18 @@ def drop_causes(quotes: DataFrame, rules: Rules) -> DataFrame:
 def frozen_runs(quotes: DataFrame, min_polls: int = 10) -> DataFrame:
     """The stretches in which a key's quotes kept the same time for at least ``min_polls`` polls."""
     blocks = Blocks.plan(quotes, "seq", ["record_key"])
-    by_key = blocks.cluster(valid_quotes(quotes), "record_key")
-    paired = scan(by_key, blocks, ["record_key"], {"prev_time": previous("lastupdatedate")})
-    run_start = F.when(~F.col("lastupdatedate").eqNullSafe(F.col("prev_time")), F.col("seq"))
+    by_key, poll = blocks.cluster(valid_quotes(quotes), "record_key"), ["seq", "currentstockprice", "received_at"]
+    before = {f"prev_{name}": previous(name) for name in ("lastupdatedate", *poll)}
+    repeats = scan(by_key, blocks, ["record_key"], before).where("lastupdatedate = prev_lastupdatedate")
+
+    # Only the repeats go on, the first of each run standing in for the quote that began it.
+    begins_run = ~F.col("prev_repeat").eqNullSafe(F.col("prev_seq"))
+    chained = scan(repeats, blocks, ["record_key"], {"prev_repeat": previous("seq")})
+    own, repeated = F.struct(*poll), F.struct(*[F.col(f"prev_{name}").alias(name) for name in poll])
+    polls = F.when(begins_run, F.array(repeated, own)).otherwise(F.array(own))
     return (
-        scan(paired, blocks, ["record_key"], {"first_seq": latest(run_start)})
+        scan(chained, blocks, ["record_key"], {"first_seq": latest(F.when(begins_run, F.col("prev_seq")))})
+        .select("record_key", "first_seq", "lastupdatedate", F.inline(polls))
         .groupBy("record_key", "first_seq")
         .agg(
             F.max("seq").alias("last_seq"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_text import typed_members
+from tickwarden.functions.json_text import json_shape, typed_members
 from tickwarden.functions.times import day_of_timestamp
 from tickwarden.operators.blocks import Blocks
-from tickwarden.operators.ingest import extract_quotes
+from tickwarden.operators.ingest import extract_quotes, spread
 from tickwarden.operators.scan import previous, scan
 
 
@@ -73,12 +73,19 @@ def _fields_of(member: Column) -> Column:
 
 
 def field_profile(payloads: DataFrame) -> DataFrame:
-    """Which fields the responses had each day, two levels deep, with which JSON types and how often."""
-    fields = F.array_distinct(F.flatten(F.transform(typed_members(F.col("payload")), _fields_of)))
+    """Which fields the responses had each day, two levels deep, with which JSON types and how often.
+
+    Responses differ in their values but come in few shapes. They are counted by shape, and only those are parsed.
+    """
+    day, shape = day_of_timestamp("fetched_at").alias("fetched_day"), json_shape(F.col("payload")).alias("shape")
+    fields = F.array_distinct(F.flatten(F.transform(typed_members(F.col("shape")), _fields_of)))
     return (
-        payloads.select("seq", day_of_timestamp("fetched_at").alias("fetched_day"), "payload")
+        spread(payloads)
+        .select("seq", day, shape)
         .distinct()
-        .select("seq", "fetched_day", F.inline(fields))
-        .groupBy("fetched_day", "field_path", "json_type")
+        .groupBy("fetched_day", "shape")
         .agg(F.count("*").alias("payloads"), F.min("seq").alias("first_seq"))
+        .select("*", F.inline(fields))
+        .groupBy("fetched_day", "field_path", "json_type")
+        .agg(F.sum("payloads").alias("payloads"), F.min("first_seq").alias("first_seq"))
     )

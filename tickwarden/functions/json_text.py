@@ -10,6 +10,13 @@ _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _ESCAPE_OR_PLAIN_RUN = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
 _STRING_MARK = "s"
 
+# Each match starts where the last ended, so the pattern always knows whether it is inside a string.
+_VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_UP_TO_NEXT_VALUE = (
+    rf'\G(?<skipped>(?:[^"1-9]++|"{_VALID_CHARACTERS}"\s*+:)*+)'
+    rf'(?:(?<opening>"){_VALID_CHARACTERS}(?<closing>")|[1-9]\d*+)'
+)
+
 
 def _parse_whole(text: Column, ddl_type: str) -> Column:
     """Parse ``text`` as one JSON object, or give null if it is anything else.
@@ -36,6 +43,14 @@ def parse_object(text: Column, fields: str) -> Column:
     return _parse_whole(text, f"struct<{fields}, _seal: string>")
 
 
+def json_shape(text: Column) -> Column:
+    """``text`` with its string values and runs of digits replaced by "1", so that like documents become equal.
+
+    Names and types stay as they are, and the result is valid JSON exactly if ``text`` is.
+    """
+    return F.regexp_replace(text, _UP_TO_NEXT_VALUE, "${skipped}${opening}1${closing}")
+
+
 def typed_members(text: Column) -> Column:
     """The members of a complete JSON object as an array of ``(name, json_type, nested)``; null for other text.
 

@@ -70,14 +70,16 @@ def resume_history(
     baselines = materialize(latest_averages(usable_averages(earlier_averages)))
     monitor = Monitor(quotes, rules, last_quotes=last_quotes, baselines=baselines)
     output = replay_history(monitor, folder)
-    new_quotes = overlay(last_quotes, latest_quotes(monitor.kept), output.last_quotes.key)
-    new_baselines = overlay(baselines, latest_averages(output.averages.read()), output.baselines.key)
     with side_by_side(folder.spark) as start:
-        start(output.last_quotes.replace, new_quotes, output.last_quotes.next_version())
-        start(output.baselines.replace, new_baselines, output.baselines.next_version())
+        start(_store_state, output.last_quotes, last_quotes, latest_quotes(monitor.kept))
+        start(_store_state, output.baselines, baselines, latest_averages(output.averages.read()))
     return output
 
 
+def _store_state(table: KeyedTable, earlier: DataFrame, changes: DataFrame) -> None:
+    table.replace(overlay(earlier, materialize(changes), table.key), table.next_version())
+
+
 def backfill(payloads: DataFrame, watchlist: DataFrame, rules: Rules, folder: Folder) -> RunOutput:
     """Run every stage from landed responses to alarms, each reading the log that the stage before it wrote.
 

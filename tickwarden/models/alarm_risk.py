@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import clamp
 from tickwarden.functions.times import HOUR, MINUTE, floor_to
-from tickwarden.models.linear import fit_classifier, with_probability
+from tickwarden.models.linear import fit_classifier, probability
 from tickwarden.operators.alarms import is_alarm, score_log, usable_averages, with_deviation
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.nearby import with_nearby
@@ -79,7 +79,8 @@ def alarm_chances(average_log: DataFrame, rules: Rules, cutoff: datetime) -> Dat
     moves = score_log(ruled).where(F.col("deviation").isNotNull() & (_slot() >= start))
     slots = moves.groupBy(*SERIES, _slot().alias("slot")).agg(F.bool_or(is_alarm(rules)).alias("alarmed"))
     outcomes = with_nearby(slots, _outcome, time="slot", keys=SERIES, after=SLOT)
-    predictions = with_probability(model, features.where(F.col("slot") >= start), "chance")
+    chance = probability(model, _FEATURES).alias("probability")
+    predictions = features.where(F.col("slot") >= start).select(*SERIES, "slot", chance)
     return outcomes.join(predictions, [*SERIES, "slot"]).select(
-        *SERIES, F.timestamp_seconds("slot").alias("slot_start"), "alarm_next", F.col("chance").alias("probability")
+        *SERIES, F.timestamp_seconds("slot").alias("slot_start"), "alarm_next", "probability"
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.models.linear import fit_classifier, with_probability
+from tickwarden.models.linear import fit_classifier, probability
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.ingest import valid_quotes
 from tickwarden.operators.scan import with_recent
@@ -59,5 +59,5 @@ def train(features: DataFrame, verdicts: DataFrame, cutoff: datetime, model_fold
 
 def score(features: DataFrame, model_folder: Folder) -> DataFrame:
     """Give ``quote_features`` a ``bad_score`` from 0 to 1 with a stored model."""
-    scored = with_probability(PipelineModel.load(model_folder.path), features, "bad_score")
-    return scored.select("seq", "entityname", "bad_score")
+    model = LogisticRegressionModel.load(model_folder.path)
+    return features.select("seq", "entityname", probability(model, FEATURES).alias("bad_score"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -35,14 +34,9 @@ def cluster_feeds(quotes: DataFrame, kinds: int = 5, starts: int = 3) -> DataFra
     habits = materialize(feed_habits(quotes))
     if habits.isEmpty():
         return habits.withColumn("cluster_id", F.lit(0))
-    sized = habits.withColumn("size", F.log("records"))
-    standardise = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["size", "repeat_share", "delayed_share"], outputCol="habits"),
-            StandardScaler(inputCol="habits", outputCol="features", withMean=True),
-        ]
-    )
-    points = standardise.fit(sized).transform(sized)
+    assembler = VectorAssembler(inputCols=["size", "repeat_share", "delayed_share"], outputCol="habits")
+    vectors = assembler.transform(habits.withColumn("size", F.log("records")))
+    points = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     runs = [KMeans(k=kinds, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points) for seed in range(starts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*habits.columns, "cluster_id")

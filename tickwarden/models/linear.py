@@ -4,40 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.sources.scratch import materialize
 
 
-def _with_prior(examples: DataFrame, features: Sequence[str], labels: Sequence[float]) -> DataFrame:
-    """Add one all-zero example per label, so that a model exists, and is neutral, when there is no history."""
+def _training_set(examples: DataFrame, features: Sequence[str], prior_labels: Sequence[float]) -> DataFrame:
+    """Labels and feature vectors. An all-zero example per prior label gives a neutral model if there is no history."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(labels))).alias("label"), *[F.lit(0.0).alias(name) for name in features]
+        F.explode(F.lit(list(prior_labels))).alias("label"), *[F.lit(0.0).alias(name) for name in features]
     )
-    return examples.select(*[F.col(name).cast("double") for name in prior.columns]).unionByName(prior)
+    rows = examples.select(*[F.col(name).cast("double") for name in prior.columns]).unionByName(prior)
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """The model as a plain expression, which stays in generated code and builds no vectors."""
+    terms = (float(weight) * F.col(name).cast("double") for name, weight in zip(features, model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
+
+
+def fit_classifier(examples: DataFrame, features: Sequence[str]) -> LogisticRegressionModel:
     """A lightly regularised logistic regression for the boolean column ``label``."""
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=1e-3)]
-    return Pipeline(stages=stages).fit(materialize(_with_prior(examples, features, [0.0, 1.0])))
+    stored = materialize(examples.select("label", *features))
+    return LogisticRegression(regParam=1e-3).fit(_training_set(stored, features, [0.0, 1.0]))
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the chance, according to a ``fit_classifier`` model, that the label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """The chance, according to a ``fit_classifier`` model, that the label is true."""
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str]) -> Column:
-    """Fit ``label`` by least squares in one pass, and return the prediction as a plain column expression."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = assembler.transform(_with_prior(examples, features, [0.0]))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(training)
-    terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    """Fit ``label`` by least squares in one pass, and return the prediction."""
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(_training_set(examples, features, [0.0]))
+    return _weighted_sum(model, features)

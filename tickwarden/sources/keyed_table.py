@@ -13,7 +13,7 @@ from tickwarden.sources.schemas import column_names
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``base`` with the rows of ``changes`` inserted, or put in the place of those with the same ``key``."""
+    """``base`` with ``changes``, which are read twice, inserted or put in the place of the rows with their key."""
     untouched = base.join(changes.select(*key), list(key), "left_anti")
     return changes.select(*base.columns).unionByName(untouched)
 

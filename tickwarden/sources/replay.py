@@ -7,35 +7,34 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.sources.folders import table_writer
+from tickwarden.session import side_by_side
 from tickwarden.sources.logs import FolderLog, segment_name
 from tickwarden.sources.scratch import scratch_folder
 
 
-def _range_number(table: DataFrame, order: Column, parts: int) -> Column:
-    """Numbers ``parts`` consecutive ranges of ``order`` that hold about as many rows each."""
+def consecutive_loads(table: DataFrame, order: Column, parts: int) -> list[DataFrame]:
+    """Split a table into ``parts`` consecutive ranges, of about equal size, of a numeric ``order`` without nulls."""
     shares = [part / parts for part in range(1, parts)]
     cuts = table.agg(F.percentile_approx(order, shares, 100 * parts)).first()[0] if shares else None
-    return sum(((order > F.lit(cut)).cast("int") for cut in cuts or []), F.lit(0))
-
-
-def consecutive_loads(table: DataFrame, order: Column, parts: int) -> list[DataFrame]:
-    """Split a table into consecutive ranges of a numeric ``order`` that is never null."""
-    number = _range_number(table, order, parts)
-    return [table.where(number == part) for part in range(parts)]
+    loads, rest = [], table
+    for cut in cuts or []:
+        loads.append(rest.where(order <= cut))
+        rest = table.where(order > cut)
+    return [*loads, rest]
 
 
 def growing_log(table: DataFrame, order: Column, parts: int) -> Iterator[FolderLog]:
     """Copy a table into a scratch log one range of ``order`` at a time, yielding the log after each.
 
-    A table's files are in no particular order, so they cannot be streamed as they lie. The copy takes one pass
-    and no shuffle.
+    A table's files are in no particular order, so they cannot be streamed as they lie.
     """
     scratch = scratch_folder(table.sparkSession, "replay")
     waiting, log = scratch / "waiting", FolderLog(scratch / "log", table.schema.toDDL())
-    numbered = table.withColumn("part", _range_number(table, order, parts))
-    table_writer(numbered).partitionBy("part").parquet(waiting.path)
+    segments = {segment_name(number): load for number, load in enumerate(consecutive_loads(table, order, parts))}
+    with side_by_side(table.sparkSession) as start:
+        for name, load in segments.items():
+            start(waiting.publish, name, load)
     log.folder.create()
-    for part in waiting.numbered("part"):
-        log.folder.adopt(segment_name(part), waiting / f"part={part}")
+    for name in segments:
+        log.folder.adopt(name, waiting / name)
         yield log

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import is_finite
-from tickwarden.functions.times import MINUTE
+from tickwarden.functions.times import MINUTE, floor_to
 from tickwarden.operators.monitor import quote_blocks
 from tickwarden.operators.scan import as_of
 from tickwarden.operators.windows import WINDOW, Clock, with_average
@@ -60,10 +62,11 @@ class WindowCloser(StreamJob):
         closed = with_average(self.windowing.add_all(admission, batch))
 
         # A window is closed by the first clock reading at or after its deadline: an as-of lookup in reversed time.
+        # All deadlines fall on multiples of one step, so readings within a step are as good as equal.
+        step = MINUTE * max(math.gcd(*[part for rule in self.rules for part in (rule.windowtime, rule.grace)]), 1)
         deadline = F.col("window_start") + (F.col("windowtime") + F.col("grace")) * MINUTE
-        readings = admission.clocked.groupBy("entityname", (-F.col("stream_time")).alias("countdown")).agg(
-            F.min("seq").alias("closed_by_seq")
-        )
+        countdown = (-floor_to("stream_time", step)).alias("countdown")
+        readings = admission.clocked.groupBy("entityname", countdown).agg(F.min("seq").alias("closed_by_seq"))
         backwards = blocks.reordered(kept, "lastupdatedate").negated("countdown")
         with_closer = as_of(closed.withColumn("countdown", -deadline), readings, backwards, ["entityname"])
         batch.append(self.closed_windows, with_closer)
