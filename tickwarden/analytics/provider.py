@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickwarden.functions.json_text import json_shape, typed_members
 from tickwarden.functions.times import day_of_timestamp
 from tickwarden.operators.blocks import Blocks
-from tickwarden.operators.ingest import extract_quotes, spread
+from tickwarden.operators.ingest import extract_quotes
 from tickwarden.operators.scan import previous, scan
+from tickwarden.sources.sizing import spread
 
 
 def _poll_outcomes(payloads: DataFrame) -> DataFrame:

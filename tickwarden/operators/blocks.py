@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.sources.scratch import materialize
+from tickwarden.sources.sizing import SHUFFLE_PARTITIONS_SETTING
 
 BLOCK = "_block"
 LANES = 64
@@ -63,7 +64,7 @@ class Blocks:
         conf = rows.sparkSession.conf
         min_rows = min_rows or int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
         total = rows.count()
-        parts = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_PARTS)
+        parts = max(int(conf.get(SHUFFLE_PARTITIONS_SETTING)), _MIN_PARTS)
         hot_rows = max(min_rows, 2 * total / parts)
         if total <= hot_rows:
             return cls(order)

@@ -14,6 +14,7 @@ from tickwarden.functions.json_text import ascii_json_string, parse_object
 from tickwarden.functions.numbers import is_finite, parse_epoch, parse_number
 from tickwarden.functions.times import event_time
 from tickwarden.operators.blocks import Blocks
+from tickwarden.sources.sizing import spread
 
 QUOTE_FIELDS = ("entityname", "currentstockprice", "lastupdatedate")
 
@@ -22,8 +23,6 @@ QUOTE_FIELDS = ("entityname", "currentstockprice", "lastupdatedate")
 _RESPONSE_MEMBERS = "price: struct<regularMarketPrice: string, regularMarketTime: string>"
 _RECORD_MEMBERS = "entityname: string, currentstockprice: string, lastupdatedate: string"
 
-_TRIVIAL_BYTES, _SPLIT_BYTES = 256 << 10, 16 << 20
-
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a fault."""
@@ -71,19 +70,6 @@ def invalid_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.where(~is_valid_quote()).withColumn("reason", _first_fault(_quote_checks()))
 
 
-def spread(texts: DataFrame) -> DataFrame:
-    """Deal a modest input over all cores before it is parsed.
-
-    Parsing costs far more than reading, and a few megabytes of Parquet may be one row group, and so one task.
-    A large input has enough splits as it is, and is not shuffled.
-    """
-    if texts.isStreaming:
-        return texts
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    size = int(str(texts._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return texts.repartition(cores, "seq") if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES else texts
-
-
 def _with_values(rows: DataFrame, price: Column, time: Column) -> DataFrame:
     values = F.struct(parse_number(price).alias("currentstockprice"), parse_epoch(time).alias("lastupdatedate"))
     return rows.withColumn("_values", evaluated_once(values)).select(*rows.columns, "_values.*")

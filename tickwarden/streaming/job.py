@@ -21,6 +21,7 @@ from tickwarden.sources.keyed_table import KeyedTable
 from tickwarden.sources.logs import Log
 from tickwarden.sources.replay import growing_log
 from tickwarden.sources.scratch import scratch_scope
+from tickwarden.sources.sizing import partitions_fitted_to
 
 
 class MicroBatch:
@@ -91,7 +92,9 @@ class StreamJob(ABC):
     def replay(self, table: DataFrame, parts: int = 2, order: Column | None = None) -> Self:
         """Stream a stored table through a new job, stopping and resuming between ``parts`` ranges of ``seq``."""
         for log in growing_log(table, F.col("seq") if order is None else order, parts):
-            self.start(log.stream()).awaitTermination()
+            with partitions_fitted_to(table):
+                query = self.start(log.stream())
+            query.awaitTermination()
         return self
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
