@@ -87,6 +87,14 @@ def test_a_window_is_let_go_when_every_shard_has_passed_it_and_a_new_shard_gets_
     assert_same_rows(job.averages().where("entityname = 'a'"), [("a", 5, 0, 2, 20.0), ("a", 5, 600, 1, 2.0)])
 
 
+def test_a_longer_grace_after_a_restart_reopens_windows_with_their_totals(spark, folder):
+    history = quotes(spark, "a:10@0 a:2@600 a:30@1")
+    feed(TumblingAverager(folder, FIVE), history.where("seq <= 1"))
+    job = TumblingAverager(folder, (WindowRule(5, 60, 0.0),))
+    feed(job, history.where("seq = 2"))
+    assert_same_rows(job.averages(), [("a", 5, 0, 2, 20.0), ("a", 5, 600, 1, 2.0)])
+
+
 def test_a_response_that_lands_again_in_a_later_batch_is_published_once(rough, folder):
     job = QuotePublisher(folder, rough.watchlist)
     feed(job, rough.provider_payloads.where("seq < 1500"))

@@ -146,3 +146,25 @@ def key_conflicts(quotes: DataFrame) -> DataFrame:
         .where((F.col("names_of_key") > 1) | (F.col("keys_of_name") > 1))
         .select(*pairs.columns, "names_of_key", "keys_of_name")
     )
+
+
+def shard_loads(quotes: DataFrame) -> DataFrame:
+    """How evenly each day's keyed quotes are spread over the shards, and which key weighs most on each.
+
+    ``load`` is a shard's records as a multiple of the day's mean. If ``top_key_records`` alone exceeds that mean,
+    no other routing by key can even the shards out.
+    """
+    shards = materialize(
+        quotes.where(F.col("record_key").isNotNull())
+        .groupBy(day_of_timestamp("received_at").alias("received_day"), "shard", "record_key")
+        .count()
+        .groupBy("received_day", "shard")
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("*").alias("keys"),
+            F.min_by("record_key", F.struct(-F.col("count"), "record_key")).alias("top_key"),
+            F.max("count").alias("top_key_records"),
+        )
+    )
+    means = shards.groupBy("received_day").agg(F.avg("records").alias("mean"))
+    return shards.join(means, "received_day").withColumn("load", F.col("records") / F.col("mean")).drop("mean")

@@ -84,6 +84,21 @@ def spikes(quotes: DataFrame, reach: int = 3, min_distance: float = 0.02) -> Dat
     )
 
 
+def scale_repairs(quotes: DataFrame, max_miss: float = 0.05) -> DataFrame:
+    """The spikes that are merely in the wrong unit, such as cents for dollars, each with its ``repaired_price``.
+
+    Dividing such a price by a power of ten brings it within ``max_miss`` of the median around it.
+    """
+    price, median = F.col("currentstockprice"), F.col("local_median")
+    return (
+        spikes(quotes, min_distance=0.5)
+        .withColumn("power_of_ten", F.rint(F.log10(price) - F.log10(median)).cast("int"))
+        .withColumn("repaired_price", F.try_divide(price, F.pow(10, "power_of_ten")))
+        .where(relative_deviation(median, F.col("repaired_price")) <= max_miss)
+        .drop("local_median", "distance")
+    )
+
+
 def _cusum_step(slack: float, limit: float, state: tuple | None, step: float) -> tuple[float, float]:
     """The rising and the falling sum after a step. Both start again from zero after either passed the limit."""
     up, down = (0.0, 0.0) if state is None or max(state) > limit else state

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.analytics import alarm_reports, sketches, tolerances
+from tickwarden.analytics import alarm_reports, audits, sketches, tolerances
 from tickwarden.jobs.tolerance_history import ToleranceHistory
-from tickwarden.plans.definitions import LISTINGS, PUBLISHED, utc
+from tickwarden.plans.definitions import LISTINGS, PUBLISHED, published_stages, utc
 from tickwarden.sources.replay import consecutive_loads
 from tickwarden.sources.scratch import scratch_folder
 from tickwarden.sources.tables import Tables
@@ -191,6 +191,24 @@ SELECT entityname, windowtime, seq AS entry_seq, stockpriceavg AS entry_price, l
 FROM trades WINDOW in_order AS (PARTITION BY entityname, windowtime ORDER BY seq) QUALIFY rose"""
 
 
+def redelivery_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarms that exist only because an average was published again, and those that this has hidden."""
+    tables = Tables(spark, data_dir)
+    return audits.redelivery_effects(tables.average_log, tables.rules)
+
+
+_ONCE_EACH = """(
+    SELECT * FROM average_log
+    QUALIFY seq = min(seq) OVER (PARTITION BY entityname, windowtime, published_at, stockpriceavg))"""
+
+REDELIVERY_ALARMS_SQL = f"""
+WITH raised AS (WITH {PUBLISHED} SELECT * FROM alarms),
+     due AS (WITH {published_stages(_ONCE_EACH)} SELECT * FROM alarms)
+SELECT seq, entityname, windowtime, 'spurious' AS effect, deviation FROM raised ANTI JOIN due USING (seq)
+UNION ALL
+SELECT seq, entityname, windowtime, 'masked', deviation FROM due ANTI JOIN raised USING (seq)"""
+
+
 def alarm_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable draw of twenty alarms from each day and window size, for people to look at."""
     tables = Tables(spark, data_dir)

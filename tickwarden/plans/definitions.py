@@ -95,16 +95,19 @@ scored AS (SELECT *, {_DEVIATION} AS deviation FROM paired),
 alarms AS (SELECT * FROM scored WHERE deviation >= tolerance)"""
 
 
-MONITOR = monitor_stages()
-
-# usable, scored and alarms: the stored averages log, stage by stage.
-PUBLISHED = f"""
-usable AS (SELECT * FROM average_log WHERE entityname IS NOT NULL AND isfinite(stockpriceavg)),
+def published_stages(log: str = "average_log") -> str:
+    """A stored averages log, stage by stage: usable, scored and alarms."""
+    return f"""
+usable AS (SELECT * FROM {log} WHERE entityname IS NOT NULL AND isfinite(stockpriceavg)),
 paired AS (
     SELECT *, lag(stockpriceavg) OVER (PARTITION BY entityname, windowtime ORDER BY seq) AS prev_avg FROM usable),
 scored AS (SELECT *, {_DEVIATION} AS deviation FROM paired LEFT JOIN window_rules USING (windowtime)),
 alarms AS (SELECT * FROM scored WHERE deviation >= tolerance)"""
 
+
+MONITOR = monitor_stages()
+PUBLISHED = published_stages()
+
 # ticks: the first copy of each entity's positively priced updates.
 TICKS = """
 ticks AS (

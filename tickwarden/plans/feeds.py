@@ -98,6 +98,22 @@ FROM raw_quotes WHERE record_key IS NOT NULL AND entityname IS NOT NULL
 GROUP BY record_key, entityname QUALIFY names_of_key > 1 OR keys_of_name > 1"""
 
 
+def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's daily load against an even share, with its heaviest key, to see whether rerouting would help."""
+    return feed_health.shard_loads(Tables(spark, data_dir).raw_quotes)
+
+
+SHARD_BALANCE_SQL = f"""
+WITH per_key AS (
+    SELECT {utc("received_at")}::DATE AS received_day, shard, record_key, count(*) AS own
+    FROM raw_quotes WHERE record_key IS NOT NULL GROUP BY ALL),
+shards AS (
+    SELECT received_day, shard, sum(own)::BIGINT AS records, count(*) AS keys,
+           first(record_key ORDER BY own DESC, record_key) AS top_key, max(own) AS top_key_records
+    FROM per_key GROUP BY ALL)
+SELECT *, records / avg(records) OVER (PARTITION BY received_day) AS "load" FROM shards"""
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols the provider serves, fails on or never answers for, and which are not watched."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.analytics.audits import migration_changes
 from tickwarden.functions import json_text
 from tickwarden.jobs.history import backfill, replay_history, resume_history
 from tickwarden.jobs.publish import publish_series
@@ -84,6 +85,19 @@ WITH {monitor_stages(rules=_DEFAULT_RULES, clock="NULL", minute=60_000)}
 SELECT seq, entityname, windowtime, stockpriceavg, prev_avg, deviation FROM alarms"""
 
 
+def migration_alarm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alarms each series keeps, loses and gains in moving from the legacy windows to true minutes."""
+    tables = Tables(spark, data_dir)
+    return migration_changes(tables.raw_quotes, tables.rules)
+
+
+MIGRATION_ALARM_CHANGES_SQL = f"""
+WITH legacy AS (WITH {monitor_stages(clock="NULL", minute=60_000)} SELECT * FROM alarms)
+SELECT entityname, windowtime, count(*) FILTER (legacy.seq = migrated.seq) AS alarms_kept,
+       count(*) FILTER (migrated.seq IS NULL) AS alarms_lost, count(*) FILTER (legacy.seq IS NULL) AS alarms_gained
+FROM legacy FULL JOIN ({PRICE_ALARMS_SQL}) migrated USING (seq, entityname, windowtime) GROUP BY ALL"""
+
+
 def previous_quote_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid quote's time beside that of its key's previous quote, which is null for the first."""
     return duplicate_flag(spark, data_dir).select("seq", "record_key", "lastupdatedate", "prev_lastupdatedate")

@@ -204,6 +204,18 @@ FROM ticks WINDOW around AS (PARTITION BY entityname ORDER BY lastupdatedate ROW
 QUALIFY count(*) OVER around = 7 AND distance >= 0.02"""
 
 
+def price_scale_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lone prices that are off by a power of ten, such as cents for dollars, with what they should have been."""
+    return signals.scale_repairs(Tables(spark, data_dir).raw_quotes)
+
+
+PRICE_SCALE_REPAIRS_SQL = f"""
+SELECT seq, entityname, lastupdatedate, currentstockprice,
+       log10(currentstockprice / local_median)::INTEGER AS power_of_ten,
+       currentstockprice / pow(10, power_of_ten) AS repaired_price
+FROM ({PRICE_SPIKES_SQL}) WHERE power_of_ten <> 0 AND abs(repaired_price - local_median) / local_median <= 0.05"""
+
+
 def cusum_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow, steady drifts of over 1% whose single steps never reach a tolerance."""
     return signals.drifts(Tables(spark, data_dir).raw_quotes)
