@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from tests.made_up import arrow_table
 from tickwarden import WindowRule, cli
 from tickwarden.operators.records import decode_series_records
 from tickwarden.plans import monitor
+from tickwarden.plans.catalog import QUERIES
 from tickwarden.sources import schemas
 
 ROUGH_RULES = ["--rule", "5:0.00213", "--rule", "10:0.00271:0", "--rule", "15:0.00337:20"]
@@ -58,3 +61,8 @@ def test_the_live_monitor_follows_the_log_that_publishing_writes(spark, rough_di
 def test_a_named_query_can_be_stored(spark, rough_dir, folder):
     cli.main(["query", "tolerance_filter", "--input", rough_dir, "--output", folder.path], spark)
     assert_same_rows(spark.read.parquet(folder.path), run_sql(rough_dir, monitor.TOLERANCE_FILTER_SQL))
+
+
+def test_the_documentation_lists_every_named_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)

@@ -94,6 +94,8 @@ def test_a_topic_is_read_from_its_start_and_written_to_all_replicas(spark):
     assert topic.sink_options == {**shared, "topic": "quotes", "kafka.acks": "all"}
     with pytest.raises(ValueError, match="kafka://host:port/name"):
         open_log(spark, "kafka://one:9092", schemas.QUOTE_LOG)
+    with pytest.raises(ValueError, match="typed rows need a folder"):
+        open_log(spark, "kafka://one:9092/quotes", schemas.RAW_QUOTES)
 
 
 def test_topic_records_keep_their_order_in_both_directions(spark):

@@ -22,7 +22,7 @@ from tickwarden.sources.logs import FolderLog
 from tickwarden.sources.replay import growing_log
 from tickwarden.sources.tables import Tables
 from tickwarden.streaming.alerts import AlarmConfirmer, AlarmThrottle
-from tickwarden.streaming.chain import DeviationAlarmer, QuoteDeduplicator, RunningAverager
+from tickwarden.streaming.chain import DeviationAlarmer, LatestQuoteKeeper, QuoteDeduplicator, RunningAverager
 from tickwarden.streaming.ewma import EwmaAlarmer
 from tickwarden.streaming.feed_watch import HeavyKeyWatch, SilenceWatch
 from tickwarden.streaming.live_rules import LiveRulesMonitor, RuleBook
@@ -95,6 +95,20 @@ def test_a_longer_grace_after_a_restart_reopens_windows_with_their_totals(spark,
     assert_same_rows(job.averages(), [("a", 5, 0, 2, 20.0), ("a", 5, 600, 1, 2.0)])
 
 
+def test_a_small_batch_works_on_and_writes_only_its_own_part_of_a_large_table(spark, folder):
+    class Watched(LatestQuoteKeeper):
+        def process(self, rows, batch):
+            self.keys_read = batch.state_for(rows, self.latest_quotes).count()
+            super().process(rows, batch)
+
+    job = Watched(folder)
+    job.restore(frame(spark, schemas.QUOTE_STORE, [(f"k{n}", "old", float(n), n) for n in range(20_000)]))
+    feed(job, quotes(spark, "k7:1@7 k8:1@9 new:1@0"))
+    assert job.keys_read == 2 and job.latest_quotes.read().count() == 20_001
+    written = spark.read.parquet(f"{job.latest_quotes.folder.path}/changes=0")
+    assert_same_rows(written, [("k8", "k8", 1.0, 9, 1), ("new", "new", 1.0, 0, 2)])
+
+
 def test_a_response_that_lands_again_in_a_later_batch_is_published_once(rough, folder):
     job = QuotePublisher(folder, rough.watchlist)
     feed(job, rough.provider_payloads.where("seq < 1500"))

@@ -22,7 +22,7 @@ from tickwarden.rules import Rules, WindowRule, rule_set, rules_from_table
 from tickwarden.session import build_session
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
-from tickwarden.sources.logs import Log, open_log
+from tickwarden.sources.logs import Log, TopicLog, open_log
 from tickwarden.streaming.alerts import AlarmConfirmer, AlarmThrottle, PriceBoard
 from tickwarden.streaming.chain import DeviationAlarmer, LatestQuoteKeeper, QuoteDeduplicator, RunningAverager
 from tickwarden.streaming.ewma import EwmaAlarmer
@@ -74,7 +74,8 @@ class Run:
         return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
     def _input(self, schema: str) -> DataFrame:
-        return self._table(self.options.input, schema)
+        log = open_log(self.spark, self.options.input, schema)
+        return log.read() if isinstance(log, TopicLog) else self._table(self.options.input, schema)
 
     def _watchlist(self) -> DataFrame:
         return self._table(self.options.watchlist, schemas.WATCHLIST)
@@ -106,9 +107,9 @@ class Run:
         """Replay stored quotes from the state that an earlier run left."""
         if self.options.after:
             earlier = RunOutput(Folder(self.spark, self.options.after))
-            state = earlier.last_quotes.read(), earlier.baselines.read()
             if not earlier.last_quotes.versions() or not earlier.baselines.versions():
                 raise ValueError(f"{self.options.after} holds no finished run's state")
+            state = earlier.last_quotes.read(), earlier.baselines.read()
         else:
             last_quotes, averages = self.options.state
             state = self._table(last_quotes, schemas.QUOTE_STORE), self._table(averages, schemas.AVERAGE_LOG)
@@ -161,6 +162,8 @@ class Run:
     def stream_live_rules(self) -> None:
         """Raise alarms by rules that set-rules can change meanwhile."""
         rule_book = RuleBook(Folder(self.spark, self.options.rule_book))
+        if not rule_book.read():
+            raise ValueError(f"{self.options.rule_book} holds no rule; see set-rules")
         self._follow(LiveRulesMonitor(self.output, rule_book), schemas.RAW_QUOTES)
 
     def set_rules(self) -> None:

@@ -129,4 +129,6 @@ def open_log(spark: SparkSession, location: str, schema: str) -> Log:
     topic = parts.path.strip("/")
     if not parts.netloc or not topic:
         raise ValueError(f"a topic is written kafka://host:port/name, got {location!r}")
+    if "log_value" not in column_names(schema):
+        raise ValueError(f"{location} is a topic, which holds keyed records; typed rows need a folder")
     return TopicLog(spark, parts.netloc, topic, dict(parse_qsl(parts.query)))

@@ -13,7 +13,7 @@ _TRIVIAL_BYTES = 256 << 10
 _BYTES_PER_TASK = 16 << 20
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which for a table is the size of its files. Nothing is read."""
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
@@ -24,7 +24,7 @@ def spread(texts: DataFrame) -> DataFrame:
     Parsing costs far more than reading, and a few megabytes of Parquet may be one row group, and so one task.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    modest = not texts.isStreaming and _TRIVIAL_BYTES < _estimated_bytes(texts) < cores * _BYTES_PER_TASK
+    modest = not texts.isStreaming and _TRIVIAL_BYTES < estimated_bytes(texts) < cores * _BYTES_PER_TASK
     return texts.repartition(cores, "seq") if modest else texts
 
 
@@ -36,7 +36,7 @@ def partitions_fitted_to(table: DataFrame) -> Iterator[None]:
     """
     spark = table.sparkSession
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
-    useful = max(spark.sparkContext.defaultParallelism, _estimated_bytes(table) // _BYTES_PER_TASK)
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_TASK)
     if configured <= useful:
         yield
         return

@@ -52,7 +52,7 @@ class PriceBoard(StreamJob):
                 *[value.alias(name) for name, value in newest.items()],
             )
         )
-        shown = batch.state(self.board).select("entityname", F.struct("alarms", *newest).alias("shown"))
+        shown = batch.state_for(rows, self.board).select("entityname", F.struct("alarms", *newest).alias("shown"))
         merged = {name: F.coalesce(name, f"shown.{name}") for name in newest}
         merged["alarms"] = F.col("alarms") + F.coalesce("shown.alarms", F.lit(0))
         batch.upsert(self.board, news.join(shown, "entityname", "left").withColumns(merged))
@@ -74,7 +74,7 @@ class AlarmThrottle(StreamJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         alarms = batch.share(_timed_alarms(self.deviation.score_log(rows, batch), self.rules))
-        judged = batch.share(throttle(alarms, self._quiet, batch.state(self.waits)))
+        judged = batch.share(throttle(alarms, self._quiet, batch.state_for(alarms, self.waits)))
         sent = judged.where(F.col("held_back").isNotNull())
         batch.append(self.notifications, sent.withColumn("published_at", F.timestamp_micros("instant")))
         batch.upsert(self.waits, last_per_key(judged, SERIES, column_names(COOLDOWN_STATE)))

@@ -48,7 +48,7 @@ class EwmaAlarmer(StreamJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         price, time = F.col("currentstockprice"), F.col("lastupdatedate")
-        levels = batch.state(self.levels)
+        levels = batch.state_for(rows, self.levels)
         blocks = Blocks.plan(rows, "seq", ["entityname"])
         usable = rows.where(F.col("entityname").isNotNull() & is_finite(price) & (price > 0) & (time >= 0))
         reached = levels.select("entityname", F.col("level_time").alias("lastupdatedate"))

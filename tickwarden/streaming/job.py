@@ -20,8 +20,11 @@ from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable
 from tickwarden.sources.logs import Log
 from tickwarden.sources.replay import growing_log
-from tickwarden.sources.scratch import scratch_scope
-from tickwarden.sources.sizing import partitions_fitted_to
+from tickwarden.sources.scratch import materialize, scratch_scope
+from tickwarden.sources.sizing import estimated_bytes, partitions_fitted_to
+
+# State this many times larger than a micro-batch is worth narrowing down before it is shuffled.
+_LARGE_STATE_RATIO = 4
 
 
 class MicroBatch:
@@ -32,13 +35,26 @@ class MicroBatch:
     side, and the batch is committed when all have ended.
     """
 
-    def __init__(self, number: int, start: Start, cleanup: ExitStack) -> None:
-        self.number, self._start, self._cleanup = number, start, cleanup
+    def __init__(self, number: int, input_bytes: int, start: Start, cleanup: ExitStack) -> None:
+        self.number = number
+        self._input_bytes = input_bytes
+        self._start = start
+        self._cleanup = cleanup
 
     def state(self, table: KeyedTable) -> DataFrame:
         """The table as the previous batch left it."""
         return table.read(before=self.number)
 
+    def state_for(self, rows: DataFrame, table: KeyedTable) -> DataFrame:
+        """At least the part of ``state`` whose first key column occurs in ``rows``.
+
+        With far more keys than arrive in one batch, most of the table is then only scanned and never shuffled.
+        """
+        state, key = self.state(table), table.key[0]
+        if estimated_bytes(state) <= _LARGE_STATE_RATIO * self._input_bytes:
+            return state
+        return state.join(materialize(rows.select(key).distinct()), key, "left_semi")
+
     def share(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several writes need, until the batch ends."""
         self._cleanup.callback(rows.unpersist)
@@ -99,4 +115,4 @@ class StreamJob(ABC):
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(), ExitStack() as cleanup, side_by_side(rows.sparkSession) as start:
-            self.process(rows, MicroBatch(number, start, cleanup))
+            self.process(rows, MicroBatch(number, estimated_bytes(rows), start, cleanup))
