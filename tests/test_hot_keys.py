@@ -14,7 +14,7 @@ from tests.made_up import frame, instant
 from tickwarden import DEFAULT_RULES
 from tickwarden.analytics.alarm_reports import episodes
 from tickwarden.analytics.signals import finished_window_alarms
-from tickwarden.operators.blocks import BLOCK, LANES, Blocks
+from tickwarden.operators.blocks import BLOCK, LANES, MIN_BLOCK_ROWS_SETTING, Blocks
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.fold import Recurrence, fold
 from tickwarden.operators.nearby import with_trailing_moments
@@ -56,6 +56,16 @@ def test_a_large_table_is_split_under_the_default_settings(spark):
     assert largest_block(Blocks.plan(table, "seq", ["key"]).assign(table, "key")) < 60_000
 
 
+def test_more_shuffle_partitions_give_finer_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set(MIN_BLOCK_ROWS_SETTING, "1")
+    table = session.range(600_000).select(F.col("id").alias("seq"), F.expr("if(id % 3 = 0, -1, id % 999)").alias("key"))
+    blocks = Blocks.plan(table, "seq", ["key"])
+    assert len(blocks.hot["key"]) == 1 and len(blocks.cuts) <= 400
+    assert largest_block(blocks.assign(table, "key")) < 600_000 / 200
+
+
 def test_small_tables_and_keys_that_reduce_to_few_rows_stay_whole(spark, splitting, history):
     assert not Blocks.plan(frame(spark, SCHEMA, history), "seq", ["key"]).splits("key")
     assert not Blocks.plan(frame(splitting, SCHEMA, history), "seq", ["key"], grain=10**17).splits("key")

@@ -118,7 +118,8 @@ def test_the_archive_adds_late_quotes_to_their_day_and_leaves_other_days_alone(s
     def files(day="*"):
         return set(Path(folder.path).glob(f"quote_day={day}/*.parquet"))
 
-    history, archive = quotes(spark, "a:1@5 a:2@86400 a:3@5 a:4@6 a:5@172800"), QuoteArchive(folder)
+    history = quotes(spark, "a:1@5 a:2@86400 a:3@5 a:4@6 a:5@172800")
+    archive = QuoteArchive(folder)
     archive.load(history.where("seq < 2"))
     untouched = files("1970-01-02")
     archive.load(history.where("seq >= 2"))

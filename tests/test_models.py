@@ -18,7 +18,8 @@ from tickwarden.plans.learning import AVERAGE_CUTOFF, QUOTE_CUTOFF
 from tickwarden.sources import schemas
 
 # A moment in the trading hours after each cut-off, at which the tests end the input.
-QUOTES_END, AVERAGES_END = QUOTE_CUTOFF + timedelta(hours=15), AVERAGE_CUTOFF + timedelta(hours=15)
+QUOTES_END = QUOTE_CUTOFF + timedelta(hours=15)
+AVERAGES_END = AVERAGE_CUTOFF + timedelta(hours=15)
 
 HELD_OUT_WINDOWS = f"""
 WITH {TICKS},
@@ -128,7 +129,8 @@ def test_feeds_fall_into_tight_clusters(spark, medium_dir):
 
 
 def test_smoothing_equals_a_sum_over_all_state_sequences():
-    model, days = regimes.RegimeModel(), [np.array([0.1, 3.0, -2.0, 0.0]), np.array([1.0]), np.array([4.0, 0.2])]
+    model = regimes.RegimeModel()
+    days = [np.array([0.1, 3.0, -2.0, 0.0]), np.array([1.0]), np.array([4.0, 0.2])]
     stay, variance = np.array(model.persistence), np.array(model.variance)
     wild, transitions = [], np.zeros((2, 2))
     for day in days:

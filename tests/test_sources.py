@@ -30,7 +30,8 @@ def test_a_log_takes_each_segment_and_each_key_once(spark, folder):
 
 
 def test_a_failed_write_leaves_nothing_to_read(spark, folder):
-    log, rows = FolderLog(folder, SCHEMA), frame(spark, SCHEMA, [(1, "a"), (2, "b")]).repartition(2)
+    log = FolderLog(folder, SCHEMA)
+    rows = frame(spark, SCHEMA, [(1, "a"), (2, "b")]).repartition(2)
     with pytest.raises(Exception, match="disk full"):
         log.append(rows.withColumn("name", F.when(F.col("seq") == 2, F.raise_error("disk full")).otherwise("x")), 0)
     assert log.read().isEmpty()

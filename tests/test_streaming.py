@@ -78,7 +78,8 @@ def test_the_three_stages_chain_through_their_logs(rough, folder):
 
 
 def test_a_window_is_let_go_when_every_shard_has_passed_it_and_a_new_shard_gets_it_back(spark, folder):
-    history, job = quotes(spark, "a:10@0 b:1@0#1 a:2@600 b:1@600#1 a:30@1#2"), TumblingAverager(folder, FIVE)
+    history = quotes(spark, "a:10@0 b:1@0#1 a:2@600 b:1@600#1 a:30@1#2")
+    job = TumblingAverager(folder, FIVE)
     feed(job, history.where("seq <= 2"))
     assert job.windowing.open_windows.read().where("window_start = 0").count() == 2
     feed(job, history.where("seq = 3"))
@@ -150,7 +151,8 @@ def test_a_series_that_never_stops_alarming_is_throttled_exactly(splitting, fold
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_quotes_resume(spark, folder):
-    history, job = quotes(spark, "a:1@0 b:1@1 c:1@0 b:1@601 a:1@700 c:1@600"), SilenceWatch(folder)
+    history = quotes(spark, "a:1@0 b:1@1 c:1@0 b:1@601 a:1@700 c:1@600")
+    job = SilenceWatch(folder)
     feed(job, history.where("seq <= 3"))
     assert_same_rows(job.silences(), [("a", instant(0), None), ("c", instant(0), None)])
     feed(job, history.where("seq > 3"))
@@ -207,7 +209,8 @@ def test_rules_can_be_added_resized_and_retired_while_the_monitor_runs(spark, fo
         ({"fast": WindowRule(5, 5, 0.0), "slow": WindowRule(20, 20, 0.1), "new": WindowRule(1, 1, 0.0)}, "seq = 2"),
         ({"fast": WindowRule(5, 5, 1.5), "slow": WindowRule(20, 20, 0.1)}, "seq = 3"),
     ]
-    rule_book, log = RuleBook(folder / "rules"), FolderLog(folder / "input", schemas.RAW_QUOTES)
+    rule_book = RuleBook(folder / "rules")
+    log = FolderLog(folder / "input", schemas.RAW_QUOTES)
     rule_book.write(editions[0][0])
     job = LiveRulesMonitor(folder / "job", rule_book)
     query = job.start(log.stream(), every="100 milliseconds")

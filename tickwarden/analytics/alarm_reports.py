@@ -100,7 +100,9 @@ def storms(
 
 def follow_through(average_log: DataFrame, rules: Rules, horizon: int = 15 * MINUTE) -> DataFrame:
     """Whether each alarm's move still held at its series' last average within the next ``horizon`` seconds."""
-    before, now, later = F.col("prev_avg"), F.col("stockpriceavg"), F.col("later_avg")
+    before = F.col("prev_avg")
+    now = F.col("stockpriceavg")
+    later = F.col("later_avg")
     moves = _alarms(average_log, rules).where(now != before)
     probes = moves.withColumn("instant", _published() + horizon * MICROS_PER_SECOND)
     timeline = (
@@ -126,7 +128,8 @@ def positions(average_log: DataFrame, rules: Rules) -> DataFrame:
     previous falling one, together with the falling alarm that ends them.
     """
     before, now = F.col("prev_avg"), F.col("stockpriceavg")
-    rising_seq, falling_seq = F.when(now > before, F.col("seq")), F.when(now < before, F.col("seq"))
+    rising_seq = F.when(now > before, F.col("seq"))
+    falling_seq = F.when(now < before, F.col("seq"))
     blocks = series_blocks(average_log)
     signals = raise_alarms(score_log(average_log, blocks), rules).where((before > 0) & (now > 0) & (now != before))
     return (

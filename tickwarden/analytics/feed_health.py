@@ -25,7 +25,9 @@ def quality_report(quotes: DataFrame) -> DataFrame:
     ``invalid``, ``repeats`` and ``kept`` add up to ``records``. A repeat is ``revised`` if it brings another
     price, and a kept quote is ``out_of_order`` if its entity already had a later one.
     """
-    time, price, repeat = F.col("lastupdatedate"), F.col("currentstockprice"), F.col("repeat")
+    time = F.col("lastupdatedate")
+    price = F.col("currentstockprice")
+    repeat = F.col("repeat")
     blocks = Blocks.plan(quotes, "seq", ["record_key", "entityname"])
     before = {"prev_time": previous(time), "prev_price": previous(price)}
     flagged = scan(valid_quotes(quotes), blocks, ["record_key"], before).select(
@@ -106,14 +108,16 @@ def drop_causes(quotes: DataFrame, rules: Rules) -> DataFrame:
 def frozen_runs(quotes: DataFrame, min_polls: int = 10) -> DataFrame:
     """The stretches in which a key's quotes kept the same time for at least ``min_polls`` polls."""
     blocks = Blocks.plan(quotes, "seq", ["record_key"])
-    by_key, poll = blocks.cluster(valid_quotes(quotes), "record_key"), ["seq", "currentstockprice", "received_at"]
+    by_key = blocks.cluster(valid_quotes(quotes), "record_key")
+    poll = ["seq", "currentstockprice", "received_at"]
     before = {f"prev_{name}": previous(name) for name in ("lastupdatedate", *poll)}
     repeats = scan(by_key, blocks, ["record_key"], before).where("lastupdatedate = prev_lastupdatedate")
 
     # Only the repeats go on, the first of each run standing in for the quote that began it.
     begins_run = ~F.col("prev_repeat").eqNullSafe(F.col("prev_seq"))
-    chained = scan(repeats, blocks, ["record_key"], {"prev_repeat": previous("seq")})
-    own, repeated = F.struct(*poll), F.struct(*[F.col(f"prev_{name}").alias(name) for name in poll])
+    chained = scan(blocks.settle(repeats, "record_key"), blocks, ["record_key"], {"prev_repeat": previous("seq")})
+    own = F.struct(*poll)
+    repeated = F.struct(*[F.col(f"prev_{name}").alias(name) for name in poll])
     polls = F.when(begins_run, F.array(repeated, own)).otherwise(F.array(own))
     return (
         scan(chained, blocks, ["record_key"], {"first_seq": latest(F.when(begins_run, F.col("prev_seq")))})

@@ -63,7 +63,9 @@ def _timeline(alarms: DataFrame, watchlist: DataFrame, reach: int) -> DataFrame:
     alarm in the cell before, and everything after its first alarm in the cell. A ``border`` is -1 at the instant
     after which covered time begins and +1 at the instant where it ends.
     """
-    instant, cell, owner = F.col("instant"), floor_to("instant", reach), ["peer_group", "entityname"]
+    instant = F.col("instant")
+    cell = floor_to("instant", reach)
+    owner = ["peer_group", "entityname"]
     instants = with_peer_group(alarms, watchlist).select(*owner, F.unix_micros("published_at").alias("instant"))
     own = materialize(instants.groupBy(*owner, cell.alias("cell"), "instant").agg(F.count("*").alias("alarms")))
 
@@ -110,7 +112,8 @@ def _visits(timeline: pd.DataFrame, damping: float) -> pd.DataFrame:
     moment = timeline.groupby(["cell", "instant"]).ngroup().to_numpy()
     cell_start = np.searchsorted(timeline["cell"], timeline["cell"])
     moment_end = np.searchsorted(moment, moment, side="right")
-    alarms, border = timeline["alarms"].to_numpy(), timeline["border"].to_numpy()
+    alarms = timeline["alarms"].to_numpy()
+    border = timeline["border"].to_numpy()
     outgoing, incoming, loop = (np.bincount(owner, timeline[name]) for name in ("outgoing", "incoming", "loop"))
     linked = (outgoing > loop) | (incoming > loop)
     if not linked.any():
@@ -132,25 +135,29 @@ def _visits(timeline: pd.DataFrame, damping: float) -> pd.DataFrame:
 def _visits_by_jobs(timeline: DataFrame, damping: float) -> DataFrame:
     """The iteration of ``_visits`` as Spark jobs, with the scores stored after each."""
     weights = [F.sum(F.col(name) - F.col("loop")).alias(name) for name in ("outgoing", "incoming")]
-    entities = timeline.groupBy("entityname").agg(*weights, F.sum("loop").alias("loop"))
-    scores = materialize(entities.where((F.col("outgoing") > 0) | (F.col("incoming") > 0)))
-    count = max(scores.count(), 1)
-    scores = scores.withColumns({"score": F.lit(1 / count), "before": F.lit(0.0)})
-
+    entities = timeline.groupBy("peer_group", "entityname").agg(*weights, F.sum("loop").alias("loop"))
     has_edges = F.col("outgoing") > 0
     sent = F.when(has_edges, damping * F.col("score") / F.col("outgoing")).otherwise(0.0)
-    progress = [F.sum(F.when(has_edges, F.col("score"))), F.sum(F.abs(F.col("score") - F.col("before")))]
-    for _ in range(_iteration_limit(damping)):
-        passed_on, change = scores.agg(*[F.coalesce(measure, F.lit(0.0)) for measure in progress]).first()
-        restart = (1 - damping * passed_on) / count
-        if change < _CONVERGED:
-            break
+    restart = (1 - F.sum(sent * F.col("outgoing"))) / F.count("*")
+
+    # From scores of zero, the first iteration restarts everything, which spreads each group's score evenly.
+    scores = materialize(entities.where(has_edges | (F.col("incoming") > 0))).withColumn("score", F.lit(0.0))
+    for _ in range(_iteration_limit(damping) + 1):
         received = (
             timeline.join(scores.select("entityname", sent.alias("sent")), "entityname")
             .select("entityname", _covered(F.col("alarms") * F.col("sent")).alias("part"))
             .groupBy("entityname")
             .agg(F.sum("part").alias("received"))
         )
-        updated = {"before": F.col("score"), "score": F.col("received") - F.col("loop") * sent + restart}
-        scores = materialize(scores.join(received, "entityname").withColumns(updated).drop("received"))
-    return scores.select("entityname", (F.col("score") / restart).alias("visits"))
+        restarts = scores.groupBy("peer_group").agg(restart.alias("restart"))
+        score = F.col("received") - F.col("loop") * sent + F.col("restart")
+        scores = materialize(
+            scores.drop("restart")
+            .join(received, "entityname")
+            .join(restarts, "peer_group")
+            .withColumns({"score": score, "change": F.abs(score - F.col("score"))})
+            .drop("received")
+        )
+        if (scores.agg(F.sum("change")).first()[0] or 0.0) < _CONVERGED:
+            break
+    return scores.select("entityname", (F.col("score") / F.col("restart")).alias("visits"))

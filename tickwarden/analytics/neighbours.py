@@ -96,15 +96,18 @@ def _in_buckets(profiles: DataFrame, bits: int, hashes: int) -> DataFrame:
 
 def _closest(tiles: TilePair, count: int, min_similarity: float) -> Findings:
     """For each entity of either tile, its ``count`` most similar partners in the other."""
-    products, squares = np.zeros((len(tiles.left), len(tiles.right))), np.zeros(len(tiles.names))
+    products = np.zeros((len(tiles.left), len(tiles.right)))
+    squares = np.zeros(len(tiles.names))
     for values, _ in tiles.slices():
         products += values[tiles.left] @ values[tiles.right].T
         squares += (values * values).sum(axis=1)
-    cosines = np.minimum(products / np.sqrt(np.outer(squares[tiles.left], squares[tiles.right])), 1.0)
+    # The last digits depend on the order of summing; without them, equal cosines tie in whichever tile they arise.
+    cosines = np.around(products / np.sqrt(np.outer(squares[tiles.left], squares[tiles.right])), decimals=13)
     rows, columns = np.nonzero(tiles.distinct_pairs() & (cosines >= min_similarity))
     first, second = tiles.left[rows], tiles.right[columns]
 
-    own, other = np.concatenate([first, second]), np.concatenate([second, first])
+    own = np.concatenate([first, second])
+    other = np.concatenate([second, first])
     similarity = np.tile(cosines[rows, columns], 2)
     order = np.lexsort((other, -similarity, own))
     place = np.arange(len(order)) - np.searchsorted(own[order], own[order])

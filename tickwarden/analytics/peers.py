@@ -57,14 +57,18 @@ def _pearson(tiles: TilePair, min_shared: int) -> Findings:
     """The two rows, shared windows and correlation of every pair that shares enough windows and varies there."""
     sums = np.zeros((6, len(tiles.left), len(tiles.right)))
     for values, present in tiles.slices():
-        x, has_x, y, has_y = values[tiles.left], present[tiles.left], values[tiles.right].T, present[tiles.right].T
+        x = values[tiles.left]
+        has_x = present[tiles.left]
+        y = values[tiles.right].T
+        has_y = present[tiles.right].T
         sums += [has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y]
     chosen = tiles.distinct_pairs() & (sums[0] >= min_shared) & (sums[3] > 0) & (sums[4] > 0)
     rows, columns = np.nonzero(chosen)
     first, second = tiles.left[rows], tiles.right[columns]
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums[:, chosen]
 
-    spread_x, spread_y = sum_xx - sum_x**2 / shared, sum_yy - sum_y**2 / shared
+    spread_x = sum_xx - sum_x**2 / shared
+    spread_y = sum_yy - sum_y**2 / shared
     reliable = (spread_x > _CANCELLATION * sum_xx) & (spread_y > _CANCELLATION * sum_yy)
     correlation = (sum_xy - sum_x * sum_y / shared) / np.sqrt(np.where(reliable, spread_x * spread_y, np.nan))
     for pair in np.flatnonzero(~reliable):

@@ -76,7 +76,8 @@ def time_weighted_averages(quotes: DataFrame, rules: Rules, max_age: int = MAX_P
 
 def price_grid(quotes: DataFrame, step: int = MINUTE, max_age: int = MAX_PRICE_AGE) -> DataFrame:
     """Each entity's standing price at every multiple of ``step`` seconds; longer gaps than ``max_age`` stay empty."""
-    first, last = floor_to(F.col("lastupdatedate") + (step - 1), step), floor_to(F.col("until") - 1, step)
+    first = floor_to(F.col("lastupdatedate") + (step - 1), step)
+    last = floor_to(F.col("until") - 1, step)
     age = F.col("grid_time") - F.col("lastupdatedate")
     return (
         _standing_prices(quotes, max_age)
@@ -121,7 +122,9 @@ def daily_volatility(quotes: DataFrame) -> DataFrame:
 
 def worst_drawdowns(quotes: DataFrame) -> DataFrame:
     """Each entity's deepest fall from an earlier peak, the earliest of equals, and when it regained that peak."""
-    price, time, peak = F.col("currentstockprice"), F.col("lastupdatedate"), F.col("peak.price")
+    price = F.col("currentstockprice")
+    time = F.col("lastupdatedate")
+    peak = F.col("peak.price")
     blocks = tick_blocks(quotes)
     history = blocks.cluster(blocks.settle(ticks(quotes).drop("seq"), "entityname"), "entityname")
     highest_then_earliest = F.struct(price.alias("price"), (-time).alias("negated_time"))

@@ -78,7 +78,8 @@ def field_profile(payloads: DataFrame) -> DataFrame:
 
     Responses differ in their values but come in few shapes. They are counted by shape, and only those are parsed.
     """
-    day, shape = day_of_timestamp("fetched_at").alias("fetched_day"), json_shape(F.col("payload")).alias("shape")
+    day = day_of_timestamp("fetched_at").alias("fetched_day")
+    shape = json_shape(F.col("payload")).alias("shape")
     fields = F.array_distinct(F.flatten(F.transform(typed_members(F.col("shape")), _fields_of)))
     return (
         spread(payloads)

@@ -26,7 +26,9 @@ def clip_outliers(prices: np.ndarray, sizes: np.ndarray, sigmas: float) -> pd.Da
         sizes: How many of them belong to each window.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    remaining, passes, means = sizes.copy(), np.zeros(len(sizes), dtype=np.int32), np.zeros(len(sizes))
+    remaining = sizes.copy()
+    passes = np.zeros(len(sizes), dtype=np.int32)
+    means = np.zeros(len(sizes))
     while len(prices):
         mean = np.bincount(owner, prices, len(sizes)) / remaining
         distance = np.abs(prices - mean[owner])

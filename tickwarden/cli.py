@@ -53,7 +53,8 @@ class Run:
     """One invocation: its options, and the session that they are resolved against. Each command is a method."""
 
     def __init__(self, spark: SparkSession, options: Namespace) -> None:
-        self.spark, self.options = spark, options
+        self.spark = spark
+        self.options = options
 
     @property
     def output(self) -> Folder:

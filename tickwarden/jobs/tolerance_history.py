@@ -29,7 +29,8 @@ class ToleranceHistory:
     def load(self, changes: DataFrame) -> None:
         """Merge edits into the history. Only the series that they name are worked through and rewritten."""
         columns = schemas.column_names(schemas.TOLERANCE_CHANGES)
-        changes, stored = changes.select(*columns), self._edits.read().select(*columns)
+        changes = changes.select(*columns)
+        stored = self._edits.read().select(*columns)
         touched = stored.join(changes.select(*SERIES).distinct(), list(SERIES), "left_semi")
         blocks = Blocks.plan(_with_instant(changes.unionByName(stored)), "instant", ["entityname"])
         edits = _with_periods(winning_changes(changes.unionByName(touched)), blocks)

@@ -30,10 +30,13 @@ def _distance(one: Column, other: Column) -> Column:
 
 def quote_features(quotes: DataFrame) -> DataFrame:
     """Describe each valid quote by how it compares with its entity's last few, all of which arrived earlier."""
-    price, recent = F.col("currentstockprice"), F.col("recent_currentstockprice")
+    price = F.col("currentstockprice")
+    recent = F.col("recent_currentstockprice")
     history = with_recent(valid_quotes(quotes), Blocks.plan(quotes, "seq", ["entityname"]), "entityname", _HISTORY)
     history = history.withColumn("median", F.get(F.sort_array(recent), (F.size(recent) / 2).cast("int")))
-    median, last, second_last = F.col("median"), F.get(recent, 0), F.get(recent, 1)
+    median = F.col("median")
+    last = F.get(recent, 0)
+    second_last = F.get(recent, 1)
     pause = F.log1p(F.abs(F.coalesce(F.col("lastupdatedate") - F.get("recent_lastupdatedate", 0), F.lit(0))) / 600)
     features = {
         "from_median": _distance(price, median),

@@ -38,7 +38,9 @@ def _windows(quotes: DataFrame) -> DataFrame:
     def quantile(share: float) -> Column:
         return F.get(ranked, (F.size(ranked) * share).cast("int"))
 
-    last, second_last, median = F.get(prices, 0), F.get(prices, 1), quantile(0.5)
+    last = F.get(prices, 0)
+    second_last = F.get(prices, 1)
+    median = quantile(0.5)
     suspect = F.least(F.abs(_move(last, median)), F.abs(_move(last, second_last))) >= _ORDINARY
     return (
         ticks(quotes)
@@ -73,7 +75,8 @@ def window_features(quotes: DataFrame) -> DataFrame:
         columns = {"to_previous": to_previous, "next_avg": F.when(is_followed, F.lead("stockpriceavg").over(window))}
         for name, seconds in {"late": 15 * MINUTE, "hours": 2 * HOUR - WIDTH}.items():
             frame = window.rangeBetween(-seconds, Window.currentRow)
-            spread, step = F.avg("spread").over(frame), F.avg(F.abs(to_previous)).over(frame)
+            spread = F.avg("spread").over(frame)
+            step = F.avg(F.abs(to_previous)).over(frame)
             columns |= {f"spread_of_{name}": F.coalesce(spread, step), f"step_of_{name}": F.coalesce(step, spread)}
         return columns
 
@@ -85,7 +88,8 @@ def window_features(quotes: DataFrame) -> DataFrame:
 def _split(quotes: DataFrame, cutoff: datetime, features: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """The windows whose successor had ended by ``cutoff``, and the windows from ``cutoff`` on."""
     wanted = ["entityname", "window_start", "stockpriceavg", "anchor", "next_avg", *features]
-    windows, start = materialize(window_features(quotes).select(*wanted)), int(cutoff.timestamp())
+    windows = materialize(window_features(quotes).select(*wanted))
+    start = int(cutoff.timestamp())
     known = (F.col("window_start") <= start - 2 * WIDTH) & F.col("next_avg").isNotNull()
     return windows.where(known), windows.where(F.col("window_start") >= start)
 

@@ -25,10 +25,18 @@ LANES = 64
 MIN_BLOCK_ROWS_SETTING = "spark.tickwarden.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 131_072
 
-_MIN_PARTS = 8
-_BLOCKS_PER_HOT_KEY = 4
+# With fewer shuffle partitions than this, a key with a third of the rows would not count as hot.
+_MIN_PARTITIONS = 8
+
+# A key that is only just hot shows up this often in the sample, and has as many rows as this many whole blocks.
 _PROBES_PER_HOT_KEY = 1_000
+_BLOCKS_PER_HOT_KEY = 4
+_POSITIONS_PER_BLOCK = 50
+
+# Cuts are doubles, which tell whole numbers apart only up to here.
 _EXACT_DOUBLES = 2**53
+
+# The block numbers of a key that is not hot, of a hot key's rows without an order, and of its first other rows.
 _WHOLE_KEY, _SEED_BLOCK, _FIRST_BLOCK = 0, 1, 2
 
 
@@ -64,11 +72,11 @@ class Blocks:
         conf = rows.sparkSession.conf
         min_rows = min_rows or int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
         total = rows.count()
-        parts = max(int(conf.get(SHUFFLE_PARTITIONS_SETTING)), _MIN_PARTS)
-        hot_rows = max(min_rows, 2 * total / parts)
+        partitions = max(int(conf.get(SHUFFLE_PARTITIONS_SETTING)), _MIN_PARTITIONS)
+        hot_rows = max(min_rows, 2 * total / partitions)
         if total <= hot_rows:
             return cls(order)
-        hot, quantiles = _probe(rows, order, keys, hot_rows, math.ceil(_BLOCKS_PER_HOT_KEY * total / hot_rows))
+        hot, quantiles = _probe(rows, order, keys, total, hot_rows)
         if grain is None:
             return cls(order, hot, _cuts(quantiles))
         cuts = _cuts(quantiles, min_gap=grain * hot_rows / _BLOCKS_PER_HOT_KEY)
@@ -78,7 +86,8 @@ class Blocks:
         """The same hot keys, cut along another column of ``rows``. Reads nothing if no key is hot."""
         if not self.hot:
             return Blocks(order)
-        quantiles = rows.agg(_quantiles(F.col(order).cast("double"), len(self.cuts) + 1)).first()[0]
+        total = max(rows.count(), 1)
+        _, quantiles = _probe(rows, order, [], total, hot_rows=_BLOCKS_PER_HOT_KEY * total / (len(self.cuts) + 1))
         return Blocks(order, self.hot, _cuts(quantiles))
 
     def renamed(self, order: str) -> Blocks:
@@ -138,40 +147,44 @@ class Blocks:
 
 
 def _probe(
-    rows: DataFrame, order: str, keys: Sequence[str], hot_rows: float, parts: int
-) -> tuple[dict[str, list[int]], list[float] | None]:
-    """Estimate from one sample which keys have over ``hot_rows`` rows, and the quantiles of ``order``."""
+    rows: DataFrame, order: str, keys: Sequence[str], total: int, hot_rows: float
+) -> tuple[dict[str, list[int]], list[float]]:
+    """Estimate from one sample which keys have over ``hot_rows`` rows, and where blocks of ``order`` should end.
+
+    Like Spark's own range partitioning, it fetches a fixed number of positions per block.
+    """
+    block_count = math.ceil(_BLOCKS_PER_HOT_KEY * total / hot_rows)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
+    is_fetched = F.rand(seed=1) < _POSITIONS_PER_BLOCK * block_count / (total * fraction)
+    position = F.when(is_fetched, F.col(order).cast("double"))
+
     # The whole table is measured as one more key column, with a single value.
     hashes = [*[F.when(F.col(key).isNotNull(), F.xxhash64(key)) for key in keys], F.lit(0)]
     is_whole = F.col("column") == len(keys)
-    quantiles = _quantiles(F.when(is_whole, F.col(order).cast("double")), parts)
     found = (
         rows.select(order, *keys)
         .sample(fraction, seed=0)
-        .select(order, F.posexplode(F.array(*hashes)).alias("column", "hash"))
+        .withColumn("position", position)
+        .select("position", F.posexplode(F.array(*hashes)).alias("column", "hash"))
         .where(F.col("hash").isNotNull())
         .groupBy("column", "hash")
-        .agg(F.count("*").alias("probes"), quantiles.alias("quantiles"))
+        .agg(F.count("*").alias("probes"), F.collect_list(F.when(is_whole, F.col("position"))).alias("positions"))
         .where(is_whole | (F.col("probes") > hot_rows * fraction))
     )
-    hot, whole = {}, None
+    hot, positions = {}, []
     for row in found.collect():
         if row["column"] == len(keys):
-            whole = row["quantiles"]
+            positions = sorted(row["positions"])
         else:
             hot.setdefault(keys[row["column"]], []).append(row["hash"])
-    return hot, whole
-
-
-def _quantiles(position: Column, parts: int) -> Column:
-    return F.percentile_approx(position, [part / parts for part in range(1, parts)], 20 * parts)
+    step = max(math.ceil(len(positions) / block_count), 1)
+    return hot, positions[step::step]
 
 
-def _cuts(quantiles: Sequence[float] | None, min_gap: float = 0.0) -> list[float]:
+def _cuts(quantiles: Sequence[float], min_gap: float = 0.0) -> list[float]:
     """The finite quantiles that lie more than ``min_gap`` apart; always at least one."""
     cuts: list[float] = []
-    for quantile in filter(math.isfinite, quantiles or ()):
+    for quantile in filter(math.isfinite, quantiles):
         if not cuts or quantile - cuts[-1] > min_gap:
             cuts.append(quantile)
     return cuts or [0.0]

@@ -40,10 +40,12 @@ class TilePair:
 
     def __init__(self, table: pa.Table, left_tile: int, right_tile: int) -> None:
         table = table.sort_by("entityname")
-        windows, tiles = table["windows"].combine_chunks(), table["_tile"].to_numpy()
+        windows = table["windows"].combine_chunks()
+        tiles = table["_tile"].to_numpy()
         lengths = windows.value_lengths().to_numpy()
         self.names = table["entityname"].to_numpy()
-        self.left, self.right = np.flatnonzero(tiles == left_tile), np.flatnonzero(tiles == right_tile)
+        self.left = np.flatnonzero(tiles == left_tile)
+        self.right = np.flatnonzero(tiles == right_tile)
         self._is_one_tile = left_tile == right_tile
         self._rows = np.repeat(np.arange(len(table)), lengths)
         self._offsets = np.concatenate([[0], np.cumsum(lengths)])

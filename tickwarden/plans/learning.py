@@ -18,7 +18,8 @@ AVERAGE_CUTOFF = datetime(2025, 6, 4, tzinfo=UTC)
 def bad_quote_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = QUOTE_CUTOFF) -> DataFrame:
     """Learn from manual verdicts, store the model, and score how likely each later quote's price is wrong."""
     tables = Tables(spark, data_dir)
-    features, model_folder = bad_quotes.quote_features(tables.raw_quotes), scratch_folder(spark, "classifier") / "model"
+    features = bad_quotes.quote_features(tables.raw_quotes)
+    model_folder = scratch_folder(spark, "classifier") / "model"
     bad_quotes.train(features, tables.quote_reviews, cutoff, model_folder)
     return bad_quotes.score(features.where(F.col("received_at") >= cutoff), model_folder)
 

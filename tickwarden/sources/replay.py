@@ -29,7 +29,8 @@ def growing_log(table: DataFrame, order: Column, parts: int) -> Iterator[FolderL
     A table's files are in no particular order, so they cannot be streamed as they lie.
     """
     scratch = scratch_folder(table.sparkSession, "replay")
-    waiting, log = scratch / "waiting", FolderLog(scratch / "log", table.schema.toDDL())
+    waiting = scratch / "waiting"
+    log = FolderLog(scratch / "log", table.schema.toDDL())
     segments = {segment_name(number): load for number, load in enumerate(consecutive_loads(table, order, parts))}
     with side_by_side(table.sparkSession) as start:
         for name, load in segments.items():

@@ -34,7 +34,8 @@ class PriceBoard(StreamJob):
 
     def __init__(self, folder: Folder, rules: Rules, sizes: tuple[int, ...] = (5, 10, 15)) -> None:
         super().__init__(folder)
-        self.rules, self.sizes = rules, sizes
+        self.rules = rules
+        self.sizes = sizes
         averages = ", ".join(f"avg_{size} double" for size in sizes)
         schema = f"entityname string, {averages}, last_seq bigint, alarms bigint, last_alarm_at timestamp"
         self.board = KeyedTable(folder / "board", schema, ("entityname",))
@@ -106,7 +107,9 @@ class AlarmConfirmer(StreamJob):
         within_seconds: int = 60,
     ) -> None:
         super().__init__(folder)
-        self.rules, self.size, self.witnesses = rules, size, witnesses
+        self.rules = rules
+        self.size = size
+        self.witnesses = witnesses
         self._reach = within_seconds * MICROS_PER_SECOND
         self.alarms = KeyedTable(folder / "alarms", _TIMED_ALARMS, ("seq",))
         self.confirmed = FolderLog(folder / "confirmed", _CONFIRMED_ALARMS)

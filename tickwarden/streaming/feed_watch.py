@@ -43,7 +43,8 @@ class SilenceWatch(StreamJob):
         return named.select("seq", "entityname", F.unix_micros("received_at").alias("heard"))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        earlier, blocks = batch.state(self.last_heard), Blocks.plan(rows, "seq", ["entityname"])
+        earlier = batch.state(self.last_heard)
+        blocks = Blocks.plan(rows, "seq", ["entityname"])
         paired = scan(rows, blocks, ["entityname"], {"before": greatest("heard", inclusive=False)}, seeds=earlier)
         ended = paired.where(F.col("heard") - F.col("before") > self._quiet).withColumns(
             {"silent_from": F.timestamp_micros("before"), "resumed_at": F.timestamp_micros("heard")}
@@ -94,7 +95,8 @@ class HeavyKeyWatch(StreamJob):
 
     def __init__(self, folder: Folder, capacity: int = 400, lanes: int = 8) -> None:
         super().__init__(folder)
-        self.capacity, self.lanes = capacity, lanes
+        self.capacity = capacity
+        self.lanes = lanes
         self.summaries = KeyedTable(folder / "summaries", _SUMMARIES, ("shard", "lane"))
 
     def prepare(self, source: DataFrame) -> DataFrame:

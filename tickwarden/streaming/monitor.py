@@ -32,7 +32,8 @@ class QuotePublisher(StreamJob):
         self, folder: Folder, watchlist: DataFrame, quote_log: Log | None = None, shards: int = DEFAULT_SHARDS
     ) -> None:
         super().__init__(folder)
-        self.watchlist, self.shards = watchlist, shards
+        self.watchlist = watchlist
+        self.shards = shards
         self.quote_log = quote_log or FolderLog(folder / "quote_log", schemas.QUOTE_LOG)
         self.rejects = FolderLog(folder / "rejected_payloads", schemas.REJECTED_PAYLOADS)
 

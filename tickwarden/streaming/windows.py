@@ -89,7 +89,10 @@ class HoppingAverager(StreamJob):
         self, folder: Folder, width: int = 15, hop: int = 5, max_offset: int = 1800, arrival_disorder: int | None = None
     ) -> None:
         super().__init__(folder)
-        self.width, self.hop, self.max_offset, self.arrival_disorder = width, hop, max_offset, arrival_disorder
+        self.width = width
+        self.hop = hop
+        self.max_offset = max_offset
+        self.arrival_disorder = arrival_disorder
         self.windows = KeyedTable(folder / "windows", _HOPPING_WINDOWS, ("entityname", "window_start"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
