@@ -1,13 +1,14 @@
-"""Session defaults, and running independent Spark actions side by side."""
+"""Session defaults, settings for a single action, and running independent actions side by side."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +35,26 @@ def build_session(name: str = "tickwarden", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with the settings of ``spark`` and some more, which other users of ``spark`` never see."""
+    sibling = spark.newSession()
+    defaults = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The plan of ``rows`` in another session of the same application."""
+    view = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Start]:
     """Give a function ``start(action, *arguments)`` that runs a Spark action in the background.

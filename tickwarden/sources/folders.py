@@ -29,6 +29,12 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers other than Spark's."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         file_system, path = self._locate()

@@ -9,8 +9,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwarden.session import moved_to, session_with
 from tickwarden.sources.folders import Folder, table_writer
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -38,13 +41,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, into: Folder | None = None, release_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     The table outlives lost executors and cuts the lineage. Later steps can prune its columns and push filters
     into it, and Spark knows its true size when it decides whether to broadcast it.
+
+    Args:
+        into: A new folder to use instead, for a table that must outlast the current ``scratch_scope``.
+        release_shuffles: Have Spark drop this step's shuffle files at once, not at some later garbage collection,
+            so that a job needs disk for its largest step and not for all of them.
     """
     spark = rows.sparkSession
-    table = scratch_folder(spark, "table")
-    table_writer(rows).mode("append").parquet(table.path)
+    table = into or scratch_folder(spark, "table")
+    written = moved_to(session_with(spark, _RELEASE_SHUFFLES), rows) if release_shuffles else rows
+    table_writer(written).mode("append").parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
