@@ -1,0 +1,58 @@
+"""Work that follows one order through a whole table, without sending the table to one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickwarden.llm.columns import let
+from tickwarden.sources.scratch import materialize
+from tickwarden.sources.sizing import SHUFFLE_PARTITIONS_SETTING
+
+# Ranges between randomly drawn keys differ in size, so each shuffle partition gets several.
+_RANGES_PER_PARTITION = 16
+
+
+class Ranges:
+    """Consecutive ranges of a sort key. Their number follows the shuffle partitions, not the data.
+
+    They decide where rows are processed, never what the result is.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column) -> None:
+        self._most = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+        drawn = rows.select(key.alias("key")).orderBy(F.xxhash64("key"), "key").limit(self._most)
+        self._starts = materialize(drawn.agg(F.sort_array(F.collect_set("key")).alias("starts")))
+
+    def numbered(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the number of the range that holds ``key``."""
+
+        def search(starts: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                start = F.try_element_at(starts, passed + step)
+                return F.when(start <= key, passed + step).otherwise(passed)
+
+            steps = [1 << bit for bit in reversed(range(self._most.bit_length()))]
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+        return rows.withColumn(name, self._starts.scalar()).withColumn(name, let(F.col(name), search))
+
+
+def totals_before(rows: DataFrame, key: Column, **amounts: Column) -> DataFrame:
+    """Add, for each named amount, its sum over the rows that come earlier by ``key``; 0 for the first row.
+
+    Rows with equal keys come in any order. ``rows`` is read three times, so it should be a stored table.
+    """
+    own = [amount.alias(name) for name, amount in amounts.items()]
+    keyed = rows.select(F.struct("*").alias("_row"), key.alias("_key"), *own)
+    ranged = Ranges(keyed, F.col("_key")).numbered(keyed, F.col("_key"), "_range")
+
+    def before(name: str, window: Window) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = ranged.groupBy("_range").agg(*[F.sum(name).alias(name) for name in amounts])
+    carried = F.struct(*[before(name, Window.orderBy("_range")).alias(name) for name in amounts])
+    within = Window.partitionBy("_range").orderBy("_key")
+    return ranged.join(F.broadcast(totals.select("_range", carried.alias("_carried"))), "_range").select(
+        "_row.*", *[(F.col("_carried")[name] + before(name, within)).alias(name) for name in amounts]
+    )
