@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.times import MINUTE, day_of_timestamp
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.ingest import is_valid_quote, valid_quotes
+from tickwarden.operators.joins import lookup
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.scan import greatest, latest, previous, scan
 from tickwarden.operators.windows import assign_windows, is_on_time
@@ -142,11 +143,10 @@ def key_conflicts(quotes: DataFrame) -> DataFrame:
         .groupBy("record_key", "entityname")
         .agg(F.count("*").alias("records"), F.min("seq").alias("first_seq"))
     )
-    names = pairs.groupBy("record_key").agg(F.count("*").alias("names_of_key"))
-    keys = pairs.groupBy("entityname").agg(F.count("*").alias("keys_of_name"))
+    names = materialize(pairs.groupBy("record_key").agg(F.count("*").alias("names_of_key")))
+    keys = materialize(pairs.groupBy("entityname").agg(F.count("*").alias("keys_of_name")))
     return (
-        pairs.join(names, "record_key")
-        .join(keys, "entityname")
+        lookup(lookup(pairs, names, ["record_key"], spread="entityname"), keys, ["entityname"], spread="record_key")
         .where((F.col("names_of_key") > 1) | (F.col("keys_of_name") > 1))
         .select(*pairs.columns, "names_of_key", "keys_of_name")
     )

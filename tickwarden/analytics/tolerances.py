@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.numbers import finite_or_null, is_finite
 from tickwarden.operators.alarms import is_alarm, score_log, series_blocks
 from tickwarden.operators.blocks import Blocks
+from tickwarden.operators.joins import salted_join
 from tickwarden.operators.scan import as_of, greatest, least, scan, total
 from tickwarden.operators.windows import SERIES, rule_setting
 from tickwarden.rules import Rules
@@ -121,5 +122,5 @@ def subscription_counts(average_log: DataFrame, subscriptions: DataFrame, rules:
     )
     so_far = {"alarms": total("alarms"), "first_seq": least("first_seq"), "last_seq": greatest("last_seq")}
     answers = scan(scale, Blocks.plan(scale, "depth", ["entityname"]), SERIES, so_far).where("wished")
-    answered = wishes.join(answers, [*SERIES, "depth"], "left").fillna(0, ["alarms"])
+    answered = salted_join(wishes, answers, [*SERIES, "depth"], "subscription_id", "left").fillna(0, ["alarms"])
     return answered.select("subscription_id", "user_id", "tolerance", "alarms", "first_seq", "last_seq")

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
 The number of steps grows with the logarithm of a component's size, however long its chains are, and no step
-adds edges.
+adds edges. A node may have any number of neighbours: they are only ever aggregated, or joined in lanes.
 """
 
 from __future__ import annotations
@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.sources.scratch import materialize
+from tickwarden.operators.joins import lookup
+from tickwarden.sources.scratch import Iterates, materialize, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on one of the two-column ``edges``, its ``root``: the least node that it is connected to."""
     one, other = edges.columns
-    links = edges.where(F.col(one) != F.col(other))
-    links = materialize(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")))
+    links, iterates = edges.where(F.col(one) != F.col(other)), Iterates(edges.sparkSession)
+    links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    links = iterates.store(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        with scratch_scope():
+            links = iterates.store(_small_star(materialize(_large_star(links))))
     return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
 
 
@@ -31,12 +34,13 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    least = materialize(links.groupBy("node").agg(F.min("root")).toDF("root", "least"))
+    joined = lookup(links, least, ["root"], spread="node", how="left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
-    neighbours = links.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
-    return least.union(neighbours).toDF("node", "root").distinct()
+    least = materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+    neighbours = lookup(links, least, ["node"], spread="root").where(F.col("root") != F.col("least"))
+    return least.union(neighbours.select("root", "least")).toDF("node", "root").distinct()

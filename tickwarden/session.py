@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def side_by_side(spark: SparkSession) -> Iterator[Start]:
     with ThreadPoolExecutor() as pool:
 
         def start(action: Callable[..., object], *arguments: object) -> None:
-            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments))
 
         yield start
     for future in started:

@@ -41,7 +41,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, *, into: Folder | None = None, release_shuffles: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, *, into: Folder | None = None, dictionaries: bool = True, release_shuffles: bool = False
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     The table outlives lost executors and cuts the lineage. Later steps can prune its columns and push filters
@@ -49,11 +51,28 @@ def materialize(rows: DataFrame, *, into: Folder | None = None, release_shuffles
 
     Args:
         into: A new folder to use instead, for a table that must outlast the current ``scratch_scope``.
+        dictionaries: Whether Parquet should try dictionaries, which for hashes is wasted work.
         release_shuffles: Have Spark drop this step's shuffle files at once, not at some later garbage collection,
             so that a job needs disk for its largest step and not for all of them.
     """
     spark = rows.sparkSession
     table = into or scratch_folder(spark, "table")
     written = moved_to(session_with(spark, _RELEASE_SHUFFLES), rows) if release_shuffles else rows
-    table_writer(written).mode("append").parquet(table.path)
+    table_writer(written).option("parquet.enable.dictionary", dictionaries).mode("append").parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
+
+
+class Iterates:
+    """Scratch tables for the steps of an iteration, each of which is removed as soon as the next is stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_folder(spark, "iterates")
+        self._release = ExitStack()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The table that the call before returned can no longer be read afterwards."""
+        release = ExitStack()
+        stored = materialize(rows, into=self._folder.temporary_child("step", until=release))
+        self._release.close()
+        self._release = release
+        return stored
