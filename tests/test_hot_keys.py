@@ -16,10 +16,13 @@ from tickwarden.analytics.alarm_reports import episodes
 from tickwarden.analytics.signals import finished_window_alarms
 from tickwarden.operators.blocks import BLOCK, LANES, MIN_BLOCK_ROWS_SETTING, Blocks
 from tickwarden.operators.components import connected_components
-from tickwarden.operators.fold import Recurrence, fold
+from tickwarden.operators.fold import Recurrence, fold, in_lanes
+from tickwarden.operators.joins import MAX_BROADCAST_BYTES_SETTING, fits_broadcast, lookup
 from tickwarden.operators.nearby import with_trailing_moments
+from tickwarden.operators.ranges import totals_before
 from tickwarden.operators.scan import as_of, greatest, latest, least, previous, scan, total, with_recent
 from tickwarden.operators.ticks import tick_blocks
+from tickwarden.session import session_with
 from tickwarden.sources import schemas
 
 SCHEMA = "key string, seq bigint, value bigint"
@@ -113,14 +116,38 @@ def test_fold_is_exact_even_for_a_recurrence_that_never_forgets(table_and_blocks
     table, blocks = table_and_blocks
 
     def step(state, seq):
-        return ((0 if state is None else state[0] * 31 + seq) % 1_000_003,)
+        return ((state[0] * 31 + seq) % 1_000_003,)
 
     states, expected = {key: (value,) for key, value in SEEDS.items()}, []
     for key, seq, value in history:
-        states[key] = step(states.get(key), seq)
+        states[key] = step(states.get(key, (0,)), seq)
         expected.append((key, seq, value, *states[key]))
     seeds = frame(table.sparkSession, "key string, digest bigint", list(SEEDS.items()))
-    assert_same_rows(fold(table, blocks, ["key"], Recurrence(step, ["seq"], "digest bigint"), seeds=seeds), expected)
+    rows_run = table.sparkSession.sparkContext.accumulator(0)
+
+    def advance(firsts, starts, seqs):
+        rows_run.add(len(seqs))
+        return in_lanes(step, firsts, starts, seqs)
+
+    digests = Recurrence(advance, ["seq"], "digest bigint", initial=(0,))
+    assert_same_rows(fold(table, blocks, ["key"], digests, seeds=seeds), expected)
+    assert rows_run.value <= len(history) + 4 * sum(key == "hot" for key, _, _ in history)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("limit", ["-1", "1000"])
+def test_a_lookup_equals_a_join_whether_it_is_broadcast_or_salted(spark, history, how, limit):
+    session = session_with(spark, {MAX_BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, names = frame(session, SCHEMA, history), frame(session, "key string, extra bigint", list(SEEDS.items()))
+    assert fits_broadcast(names) == (limit != "-1") and not fits_broadcast(table)
+    assert_same_rows(lookup(table, names, ["key"], spread="seq", how=how), table.join(names, "key", how))
+
+
+def test_totals_follow_one_order_through_all_ranges(spark, history):
+    ordered = sorted(history)
+    expected = [(*row, n, sum(value or 0 for _, _, value in ordered[:n])) for n, row in enumerate(ordered)]
+    found = totals_before(frame(spark, SCHEMA, history), F.struct("key", "seq"), rank=F.lit(1), sum=F.col("value"))
+    assert_same_rows(found, expected)
 
 
 def test_a_salted_lookup_equals_a_join(table_and_blocks, history):

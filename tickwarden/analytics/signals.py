@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tickwarden.functions.evaluation import evaluated_once
 from tickwarden.functions.numbers import clamp, is_finite, log_ratio, relative_deviation
 from tickwarden.functions.times import MINUTE
 from tickwarden.operators.alarms import raise_alarms
-from tickwarden.operators.fold import Recurrence, fold
+from tickwarden.operators.fold import Recurrence, States, fold, in_lanes
 from tickwarden.operators.nearby import with_trailing_moments
 from tickwarden.operators.scan import previous, scan, with_recent
 from tickwarden.operators.ticks import tick_blocks, ticks
@@ -99,10 +100,10 @@ def scale_repairs(quotes: DataFrame, max_miss: float = 0.05) -> DataFrame:
     )
 
 
-def _cusum_step(slack: float, limit: float, state: tuple | None, step: float) -> tuple[float, float]:
-    """The rising and the falling sum after a step. Both start again from zero after either passed the limit."""
-    up, down = (0.0, 0.0) if state is None or max(state) > limit else state
-    return max(0.0, up + step - slack), max(0.0, down - step - slack)
+def _cusum_step(slack: float, limit: float, sums: States, step: np.ndarray) -> States:
+    """The rising and the falling sums after a step. Both start again from zero after either passed the limit."""
+    up, down = np.where(np.maximum(*sums) > limit, 0.0, sums)
+    return np.maximum(up + step - slack, 0.0), np.maximum(down - step - slack, 0.0)
 
 
 def drifts(quotes: DataFrame, limit: float = 0.01, slack: float = 0.0003, max_step: float = 0.003) -> DataFrame:
@@ -116,7 +117,8 @@ def drifts(quotes: DataFrame, limit: float = 0.01, slack: float = 0.0003, max_st
     paired = scan(ticks(quotes), blocks, ["entityname"], {"before": previous("currentstockprice")})
     step = clamp(log_ratio(F.col("currentstockprice"), F.col("before")), -max_step, max_step)
     steps = paired.where(F.col("before").isNotNull()).select("entityname", "lastupdatedate", step.alias("step"))
-    cusum = Recurrence(partial(_cusum_step, slack, limit), ["step"], "up double, down double")
+    advance = partial(in_lanes, partial(_cusum_step, slack, limit))
+    cusum = Recurrence(advance, ["step"], "up double, down double", initial=(0.0, 0.0))
     sums = fold(blocks.settle(steps, "entityname"), blocks, ["entityname"], cusum)
     direction = F.when(F.col("up") > limit, "up").otherwise("down").alias("direction")
     drift = F.greatest("up", "down")

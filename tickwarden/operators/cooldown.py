@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.operators.alarms import series_blocks
 from tickwarden.operators.blocks import Blocks
-from tickwarden.operators.fold import Recurrence, fold
+from tickwarden.operators.fold import Recurrence, States, fold
 from tickwarden.operators.scan import as_of, greatest, scan, total
 from tickwarden.operators.windows import SERIES
 from tickwarden.sources.scratch import materialize
@@ -23,14 +24,34 @@ from tickwarden.sources.scratch import materialize
 COOLDOWN_STATE = "sent_at bigint, waiting bigint, held_back bigint"
 
 
-def _step(quiet: int, state: tuple | None, instant: int, skipped: int) -> tuple[int, int, int | None]:
-    """When the series last sent, how many alarms wait, and how many this one reports if it is sent."""
-    if state is None:
-        return instant, 0, 0
-    sent_at, waiting, _ = state
-    if instant - sent_at >= quiet:
-        return instant, 0, waiting + skipped
-    return sent_at, waiting + skipped + 1, None
+# The ``held_back`` of an alarm that is not sent, and the ``sent_at`` of a series that has sent none.
+NOT_SENT, _NEVER = -1, -(2**63)
+
+
+def _advance(quiet: int, firsts: np.ndarray, starts: States, instant: np.ndarray, skipped: np.ndarray) -> States:
+    """After each alarm: when its series last sent, how many alarms wait, and how many it reports if it is sent."""
+    start_sent_at, start_waiting, _ = starts
+    rows, times = len(instant), np.sort(instant)
+    ends = np.append(firsts[1:], rows)
+    run = np.repeat(np.arange(len(firsts)), ends - firsts)
+    reached = np.maximum.accumulate(run * rows + np.searchsorted(times, instant))
+
+    def next_sent(runs: np.ndarray, sent_at: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(reached, runs * rows + np.searchsorted(times, sent_at + quiet))
+        return np.where(found < ends[runs], found, rows)
+
+    is_sent, hops = np.zeros(rows + 1, bool), np.append(next_sent(run, instant), rows)
+    is_sent[next_sent(np.arange(len(firsts)), start_sent_at)] = True
+    for _ in range(rows.bit_length()):
+        is_sent[hops[is_sent]], hops = True, hops[hops]
+
+    last = np.maximum.accumulate(np.where(is_sent[:-1], np.arange(rows), -1))
+    has_sent, passed = last >= firsts[run], np.cumsum(skipped + 1)
+    waiting = passed - np.where(has_sent, passed[last], ((passed - skipped - 1)[firsts] - start_waiting)[run])
+    waited = np.roll(waiting, 1)
+    waited[firsts] = start_waiting
+    held_back = np.where(is_sent[:-1], waited + skipped, NOT_SENT)
+    return np.where(has_sent, instant[last], start_sent_at[run]), waiting, held_back
 
 
 def throttle(alarms: DataFrame, quiet: int, waits: DataFrame) -> DataFrame:
@@ -40,15 +61,17 @@ def throttle(alarms: DataFrame, quiet: int, waits: DataFrame) -> DataFrame:
         waits: The ``COOLDOWN_STATE`` that each series starts from.
 
     Returns:
-        At least the sent alarms and each series' last one, with the state after each. ``held_back`` is null
-        unless the alarm is sent.
+        At least the sent alarms and each series' last one, with the state after each. ``held_back`` is
+        ``NOT_SENT`` unless the alarm is sent.
     """
+    if quiet <= 0:
+        raise ValueError("the quiet period must be positive")
     blocks = series_blocks(alarms)
     rows = alarms.withColumn("skipped", F.lit(0).cast("bigint"))
     if blocks.splits("entityname"):
         hot = blocks.is_hot("entityname")
         rows = rows.where(~hot).unionByName(_thinned(alarms.where(hot), blocks, quiet, waits))
-    cooldown = Recurrence(partial(_step, quiet), ["instant", "skipped"], COOLDOWN_STATE)
+    cooldown = Recurrence(partial(_advance, quiet), ["instant", "skipped"], COOLDOWN_STATE, (_NEVER, 0, NOT_SENT))
     return fold(rows, Blocks("seq"), SERIES, cooldown, seeds=waits).drop("skipped")
 
 

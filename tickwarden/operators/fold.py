@@ -1,40 +1,82 @@
 """Step-by-step recurrences along each key's history, for rules that no window function can express.
 
-Rows stream through the recurrence in sorted Arrow batches, so no key is ever held in memory. The blocks of a
-hot key all run at once, at first from a guessed state. Each block whose predecessor ended on another state than
-it assumed is then run again, until none is left, which makes the result exactly that of one serial pass. For a
-recurrence that forgets its past within a block, two or three passes are enough; others may need one per block.
+Rows stream through the recurrence in sorted Arrow batches, so no key is ever held in memory, and each batch is
+solved as whole arrays. The blocks of a hot key all run at once, at first from a guessed state. Those whose
+predecessor ended on another state than they assumed are run again, until none is left, which makes the result that
+of one serial pass. A recurrence that forgets its past within a block needs two or three passes. If guessing has not
+settled it by then, only each key's first open block is run, so the total work stays linear.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickwarden.operators.blocks import BLOCK, Blocks
 from tickwarden.sources.schemas import column_names
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.scratch import Iterates, materialize
+
+_GUESSING_PASSES = 2
+_LANE_ROWS = 128
+
+# One array for each column of a state.
+States = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """How a key's state follows from its previous state and the next row.
+    """How a key's states follow from its rows.
 
     Attributes:
-        step: Takes the state, or None before a key's first row, and the row's ``inputs``; returns the new state.
-        inputs: The columns that ``step`` reads.
-        state: The DDL of the state tuple. Its names must differ from those of the rows' columns.
+        advance: Solves a batch, which is some runs of one key's rows each. It takes the positions at which the runs
+            begin, the states that they begin from and an array for each of ``inputs``, and returns the states after
+            all rows.
+        inputs: The columns that ``advance`` reads.
+        state: The DDL of the state. Its names must differ from those of the rows' columns.
+        initial: The state before a key's first row.
     """
 
-    step: Callable[..., tuple]
+    advance: Callable[..., States]
     inputs: Sequence[str]
     state: str
+    initial: tuple
+
+    def or_initial(self, start: Column) -> Column:
+        """``start``, or the initial state where that is null."""
+        return F.coalesce(start, F.struct(*map(F.lit, self.initial)).cast(StructType.fromDDL(self.state)))
+
+
+def in_lanes(step: Callable[..., States], firsts: np.ndarray, starts: States, *inputs: np.ndarray) -> States:
+    """A ``Recurrence.advance`` for any ``step`` that takes many states and inputs to the next states at once.
+
+    The runs are cut into short lanes, which all step together. Like blocks, they begin from a guess and are repeated
+    until each begins from the state on which the one before it ends.
+    """
+    run = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(inputs[0])))
+    heads = np.flatnonzero((np.arange(len(run)) - firsts[run]) % _LANE_ROWS == 0)
+    lengths, continuing = np.diff(heads, append=len(run)), np.flatnonzero(heads != firsts[run[heads]])
+    assumed, states = [start[run[heads]] for start in starts], [start[run] for start in starts]
+    lanes = np.arange(len(heads))
+    while len(lanes):
+        lanes = lanes[np.argsort(-lengths[lanes])]
+        current = [each[lanes] for each in assumed]
+        for offset, running in enumerate(np.searchsorted(-lengths[lanes], -np.arange(lengths[lanes[0]]))):
+            rows = heads[lanes[:running]] + offset
+            current = step([each[:running] for each in current], *(values[rows] for values in inputs))
+            for state, reached in zip(states, current, strict=True):
+                state[rows] = reached
+        handed_over = [state[heads[continuing] - 1] for state in states]
+        lanes = continuing[np.any([new != old[continuing] for new, old in zip(handed_over, assumed)], axis=0)]
+        for new, old in zip(handed_over, assumed):
+            old[continuing] = new
+    return states
 
 
 def fold(
@@ -64,23 +106,28 @@ def _settled_starts(
 ) -> DataFrame:
     """The true state at the start of every block of ``rows``. A seed counts as a block that ends on its state."""
     group = [*keys, BLOCK]
-    rows = rows.select(*dict.fromkeys([*group, order, *recurrence.inputs]))
+    # Stored by block, so that a pass over a few blocks reads only those.
+    needed = rows.select(*dict.fromkeys([*group, order, *recurrence.inputs]))
+    rows = materialize(needed.repartition(*group).sortWithinPartitions(BLOCK))
     ending = F.max_by(F.struct(*column_names(recurrence.state)), order).alias("_end")
-    handed_over = F.lag("_end").over(Window.partitionBy(*keys).orderBy(BLOCK))
+    in_order = Window.partitionBy(*keys).orderBy(BLOCK)
+    is_open = ~recurrence.or_initial(F.col("_start")).eqNullSafe(recurrence.or_initial(F.col("_assumed")))
 
     runs = _run(rows, None, group, order, recurrence).groupBy(*group).agg(ending)
     if seeds is not None:
         runs = runs.unionByName(seeds.withColumnRenamed("_start", "_end"))
     runs = runs.withColumn("_assumed", F.lit(None).cast(runs.schema["_end"].dataType))
-    while True:
-        runs = materialize(runs.withColumn("_start", handed_over))
-        confirmed = F.col("_start").eqNullSafe(F.col("_assumed"))
-        corrected = runs.where(~confirmed).select(*group, "_start")
-        if corrected.isEmpty():
+    iterates = Iterates(rows.sparkSession)
+    for passes in count():
+        is_due = is_open if passes < _GUESSING_PASSES else is_open & (F.count_if(is_open).over(in_order) == 1)
+        runs = iterates.store(runs.withColumn("_start", F.lag("_end").over(in_order)).withColumn("_due", is_due))
+        due = runs.where("_due").select(*group, "_start")
+        if not (numbers := due.agg(F.collect_set(BLOCK)).collect()[0][0]):
             return runs.select(*group, "_start")
-        rerun = _run(rows.join(corrected, group, "left_semi"), corrected, group, order, recurrence)
-        ends = rerun.groupBy(*group).agg(ending).join(corrected.withColumnRenamed("_start", "_assumed"), group)
-        runs = runs.where(confirmed).drop("_start").unionByName(ends)
+        due_rows = rows.where(F.col(BLOCK).isin(numbers)).join(due, group, "left_semi")
+        rerun = _run(due_rows, due, group, order, recurrence)
+        ends = rerun.groupBy(*group).agg(ending).join(due.withColumnRenamed("_start", "_assumed"), group)
+        runs = runs.where("NOT _due").drop("_start", "_due").unionByName(ends)
 
 
 def _run(
@@ -88,23 +135,17 @@ def _run(
 ) -> DataFrame:
     """One pass over each group, from its row in ``starts`` if it has one."""
     state_type = StructType.fromDDL(recurrence.state)
-    state_fields = to_arrow_schema(state_type)
-    columns, step, inputs = rows.columns, recurrence.step, recurrence.inputs
+    columns, names, advance, inputs = rows.columns, state_type.names, recurrence.advance, recurrence.inputs
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
+        states = None
         for batch in batches:
-            given = iter(batch.filter(batch["_first"])["_start"].to_pylist())
-            values = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("_first", *inputs)))
-            states = []
-            for first, *row in values:
-                if first:
-                    start = next(given)
-                    state = None if start is None else tuple(start.values())
-                state = step(state, *row)
-                states.append(state)
-            added = [pa.array(part, field.type) for part, field in zip(zip(*states), state_fields)]
-            yield pa.RecordBatch.from_arrays([*batch.select(columns).columns, *added], [*columns, *state_fields.names])
+            firsts = np.flatnonzero(batch["_first"].to_numpy(zero_copy_only=False))
+            begins = [each.to_numpy() for each in batch["_start"].take(firsts).flatten()]
+            if not batch["_first"][0].as_py():
+                firsts, begins = np.append(0, firsts), [np.append(old[-1], new) for old, new in zip(states, begins)]
+            states = advance(firsts, begins, *(batch[name].to_numpy() for name in inputs))
+            yield pa.record_batch([*batch.select(columns).columns, *states], [*columns, *names])
 
     # A start state enters as a row without an order, which sorts just before the first row of its group.
     if starts is None:
@@ -112,6 +153,7 @@ def _run(
     else:
         merged = rows.unionByName(starts, allowMissingColumns=True)
     window = Window.partitionBy(*group).orderBy(order)
-    marked = merged.withColumns({"_first": F.lag(order).over(window).isNull(), "_start": F.lag("_start").over(window)})
+    start = recurrence.or_initial(F.lag("_start").over(window))
+    marked = merged.withColumns({"_first": F.lag(order).over(window).isNull(), "_start": start})
     in_order = marked.where(F.col(order).isNotNull()).sortWithinPartitions(*group, order)
     return in_order.mapInArrow(run_partition, StructType([*rows.schema.toNullable(), *state_type]))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import is_finite, relative_deviation
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.dedup import last_per_key
-from tickwarden.operators.fold import Recurrence, fold
+from tickwarden.operators.fold import Recurrence, States, fold
 from tickwarden.operators.ingest import QUOTE_FIELDS
 from tickwarden.operators.scan import greatest, scan
 from tickwarden.operators.ticks import tick_blocks
@@ -23,13 +24,30 @@ from tickwarden.streaming.job import MicroBatch, StreamJob
 _ALARMS = "seq bigint, entityname string, currentstockprice double, baseline double, deviation double"
 _STATE = "level double, level_time bigint, baseline double"
 
+_NO_TIME = -1
 
-def _decay_step(half_life: float, state: tuple | None, price: float, time: int) -> tuple[float, int, float | None]:
-    """The weighted average after a quote, the quote's time, and the average before it."""
-    if state is None:
-        return price, time, None
-    level, level_time, _ = state
-    return level + (1 - 0.5 ** ((time - level_time) / half_life)) * (price - level), time, level
+
+def _decay(half_life: float, firsts: np.ndarray, starts: States, price: np.ndarray, time: np.ndarray) -> States:
+    """The weighted average after each quote, the quote's time, and the average before it, or NaN for a first quote.
+
+    A step scales the average and adds to it, and so do any two steps in a row. Doubling thus solves all at once.
+    """
+
+    def before(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[firsts] = start
+        return shifted
+
+    start_level, start_time, _ = starts
+    last_time = before(time, start_time)
+    scale = np.where(last_time == _NO_TIME, 0.0, 0.5 ** ((time - np.maximum(last_time, 0)) / half_life))
+    level = (1 - scale) * price
+    level[firsts] += scale[firsts] * start_level
+    scale[firsts] = 0
+    for reach in (1 << doublings for doublings in range(len(level).bit_length())):
+        level[reach:] += scale[reach:] * level[:-reach]
+        scale[reach:] *= scale[:-reach]
+    return level, time, np.where(last_time == _NO_TIME, np.nan, before(level, start_level))
 
 
 class EwmaAlarmer(StreamJob):
@@ -44,7 +62,8 @@ class EwmaAlarmer(StreamJob):
         self.tolerance = tolerance
         self.alarms = FolderLog(folder / "alarms", _ALARMS)
         self.levels = KeyedTable(folder / "levels", f"entityname string, {_STATE}", ("entityname",))
-        self._decay = Recurrence(partial(_decay_step, half_life), ["currentstockprice", "lastupdatedate"], _STATE)
+        inputs = ["currentstockprice", "lastupdatedate"]
+        self._decay = Recurrence(partial(_decay, half_life), inputs, _STATE, initial=(0.0, _NO_TIME, 0.0))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         price, time = F.col("currentstockprice"), F.col("lastupdatedate")
@@ -53,7 +72,7 @@ class EwmaAlarmer(StreamJob):
         usable = rows.where(F.col("entityname").isNotNull() & is_finite(price) & (price > 0) & (time >= 0))
         reached = levels.select("entityname", F.col("level_time").alias("lastupdatedate"))
         timed = scan(usable, blocks, ["entityname"], {"reached": greatest(time, inclusive=False)}, seeds=reached)
-        advancing = timed.where(time > F.coalesce("reached", F.lit(-1))).select("seq", *QUOTE_FIELDS)
+        advancing = timed.where(time > F.coalesce("reached", F.lit(_NO_TIME))).select("seq", *QUOTE_FIELDS)
 
         # From here on time and arrival run in step, at one quote per second at most, so few entities stay hot.
         advancing = blocks.settle(advancing, "entityname")
