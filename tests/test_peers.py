@@ -10,6 +10,8 @@ from tests.made_up import frame, instant
 from tickwarden.analytics import peers
 from tickwarden.analytics.leaders import leader_ranks
 from tickwarden.analytics.neighbours import hash_layout, nearest_entities
+from tickwarden.operators.ticks import returns
+from tickwarden.operators.tiles import PERIOD_WINDOWS, return_profiles
 from tickwarden.plans import peers as peer_plans
 from tickwarden.plans.definitions import LISTINGS, PUBLISHED, RETURNS
 from tickwarden.sources import schemas
@@ -39,6 +41,21 @@ def test_equal_returns_give_no_correlation_and_long_histories_lose_none(spark):
     assert_same_rows(found, [("a", "b", "all", 4999, correlation)])
 
 
+def test_histories_are_cut_into_periods_whose_findings_add_up(spark):
+    steps = np.random.default_rng(1).normal(0, 0.001, (2, 3 * PERIOD_WINDOWS)) * [[1], [0.3]]
+    # "stairs" has equal returns within each period, but not across them; "rising" has equal ones throughout.
+    stairs = [price for top in (100.5, 101.0, 101.5) for price in [100.0, top, 0.0] * (PERIOD_WINDOWS // 3)]
+    prices = {"a": np.exp(steps[0].cumsum()), "b": np.exp(steps.sum(axis=0).cumsum()), "stairs": stairs}
+    table = quotes_from_prices(spark, {**prices, "rising": [100.0, 101.0, 0.0] * PERIOD_WINDOWS})
+    assert max(len(row.returns) for row in return_profiles(returns(table)).collect()) == PERIOD_WINDOWS
+
+    watchlist = frame(spark, schemas.WATCHLIST, [(name, name, None, "all") for name in ("a", "stairs", "rising")])
+    correlation = np.corrcoef(steps[0, 1::3], np.log(stairs[1::3]))[0, 1]
+    assert_same_rows(peers.correlations(table, watchlist), [("a", "stairs", "all", PERIOD_WINDOWS, correlation)])
+    cosine = true_neighbours(["a", "b"], steps.cumsum(axis=0)[:, 1:])[1]["a", "b"]
+    assert_same_rows(nearest_entities(table).where("entityname < 'c'"), [("a", "b", cosine), ("b", "a", cosine)])
+
+
 def page_rank(data_dir, damping):
     edges = sql_rows(
         data_dir,
@@ -66,9 +83,9 @@ def test_leader_ranks(spark, request, source):
     assert_same_rows(peer_plans.alarm_leader_rank(spark, data_dir), page_rank(data_dir, damping=0.85))
 
 
-def test_groups_too_large_for_a_task_are_ranked_together_with_the_small_ones(medium):
-    ranks = leader_ranks(medium.average_log, medium.rules, medium.watchlist, damping=0.3, max_task_rows=250)
-    assert_same_rows(ranks, page_rank(medium.folder, damping=0.3))
+def test_a_group_of_several_blocks_converges_to_the_same_ranks(rough):
+    ranks = leader_ranks(rough.average_log, rough.rules, rough.watchlist, block_size=3)
+    assert_same_rows(ranks, page_rank(rough.folder, damping=0.85))
 
 
 def true_neighbours(names, vectors):
@@ -79,11 +96,13 @@ def true_neighbours(names, vectors):
     return {(a, b) for a, best in ranked.items() for _, b in best if cosines[a, b] >= 0.5}, cosines
 
 
-def test_few_entities_get_their_exact_neighbours(spark, medium_dir):
+def test_hashing_finds_nearly_all_neighbours_in_the_sample(spark, medium_dir):
     moves = sql_frame(medium_dir, f"WITH {RETURNS} FROM returns WHERE abs(log_return) <= 0.02 AND log_return <> 0")
     vectors = moves.pivot(index="entityname", columns="window_start").dropna(thresh=20).fillna(0)
     pairs, cosines = true_neighbours(list(vectors.index), vectors.to_numpy())
-    assert_same_rows(peer_plans.similar_entities(spark, medium_dir), [(*pair, cosines[pair]) for pair in pairs])
+    found = {(one, other): cosine for one, other, cosine in peer_plans.similar_entities(spark, medium_dir).collect()}
+    assert found == pytest.approx({pair: cosines[pair] for pair in found})
+    assert len(pairs.intersection(found)) >= 0.95 * len(pairs) > 0
 
 
 def test_hashing_finds_nearly_all_neighbours_also_among_many_copies(spark):
@@ -91,6 +110,7 @@ def test_hashing_finds_nearly_all_neighbours_also_among_many_copies(spark):
     steps = 0.001 * (1.1 * rng.normal(size=(60, 60)).repeat(6, axis=0) + rng.normal(size=(360, 60)))
     steps[240:] = steps[0]
     names = [f"entity {number:03d}" for number in rng.permutation(len(steps))]
+    assert hash_layout(2, tile_size=512, similarity=0.5, recall=0.9) == (3, 7)
     assert hash_layout(240, tile_size=16, similarity=0.5, recall=0.9) == (4, 11)
 
     prices = dict(zip(names, np.exp(steps.cumsum(axis=1))))

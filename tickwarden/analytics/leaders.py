@@ -1,9 +1,12 @@
 """Ranking the entities whose alarms come first and are followed by their peers'.
 
 The ranking is a PageRank in which the edge from B to A weighs the number of B's alarms that closely follow one of
-A's. Those edges can number the square of a peer group's size, so they are never listed. Instead each entity
+A's. Those edges can number the square of a peer group's size, so they are not all listed. Instead each entity
 *covers* the time just after its alarms, and what flows to it is the sum over all alarms in that time: a difference
 of running sums along the group's timeline. One iteration thus costs one pass over the alarms.
+
+Only the edges within small blocks of peers are listed. Each iteration solves those blocks exactly (block Jacobi),
+and leaves just the flow between blocks to converge. Groups of the usual size are done after one iteration.
 """
 
 from __future__ import annotations
@@ -18,10 +21,12 @@ from pyspark.sql import functions as F
 from tickwarden.analytics.listings import with_peer_group
 from tickwarden.functions.times import MICROS_PER_SECOND, floor_to
 from tickwarden.operators.alarms import raise_alarms, score_log
+from tickwarden.operators.joins import lookup, salted_join
 from tickwarden.rules import Rules
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.scratch import Iterates, materialize, scratch_scope
 
 _CONVERGED = 1e-11
+_OWNER = ("peer_group", "entityname")
 
 
 def leader_ranks(
@@ -31,29 +36,39 @@ def leader_ranks(
     windowtime: int = 5,
     within_seconds: int = 120,
     damping: float = 0.85,
-    max_task_rows: int = 1_000_000,
+    block_size: int = 128,
 ) -> DataFrame:
     """The ``score`` of every entity that leads or follows a peer; the scores add up to one.
 
     No edge leaves a peer group, and restarts spread evenly. So each group can be solved by itself for the
-    expected visits per restart, and the visits need only be scaled to add up to one. Groups whose timeline has
-    up to ``max_task_rows`` rows are solved inside one task, and larger ones by Spark jobs.
-    """
-    alarms = raise_alarms(score_log(average_log.where(F.col("windowtime") == windowtime)), rules)
-    timeline = materialize(_with_edge_weights(_timeline(alarms, watchlist, within_seconds * MICROS_PER_SECOND)))
-    large = timeline.groupBy("peer_group").count().where(F.col("count") > max_task_rows)
+    expected visits per restart, and the visits need only be scaled to add up to one.
 
-    def solved_in_tasks(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy("peer_group")
-        return groups.applyInPandas(lambda group: _visits(group, damping), "entityname string, visits double")
+    Args:
+        block_size: About how many peers make a block. It changes the number of iterations, not the scores.
 
-    if large.isEmpty():
-        visits = solved_in_tasks(timeline)
-    else:
-        spread = _visits_by_jobs(materialize(timeline.join(large, "peer_group", "left_semi")), damping)
-        visits = solved_in_tasks(timeline.join(large, "peer_group", "left_anti")).unionByName(spread)
-    visits = materialize(visits)
-    return visits.select("entityname", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+    Raises:
+        RuntimeError: If the scores have not converged after as many iterations as ``damping`` should need.
+    """
+    reach = within_seconds * MICROS_PER_SECOND
+    alarms = raise_alarms(score_log(average_log.where(F.col("windowtime") == windowtime)), rules)
+    timeline = materialize(_with_edge_weights(_timeline(alarms, watchlist, reach)))
+    entities = materialize(_in_blocks(timeline, block_size))
+    edges = materialize(_edges_within_blocks(timeline, entities))
+    timeline = timeline.select(*_OWNER, "cell", "instant", "alarms", "border").repartition("peer_group", "cell")
+    timeline = timeline.sortWithinPartitions("peer_group", "cell", "instant").persist()
+    try:
+        iterates = Iterates(timeline.sparkSession)
+        state = entities.withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
+        for _ in range(2 * math.ceil(math.log(_CONVERGED) / math.log(damping))):
+            with scratch_scope():
+                corrected = materialize(_corrected(state, edges, damping))
+                state = iterates.store(_with_residual(corrected, timeline, damping))
+            error, total = state.agg(F.sum(F.abs("residual")), F.sum("visits")).collect()[0]
+            if total is None or error <= _CONVERGED * total:
+                return state.select("entityname", (F.col("visits") / (total or 1.0)).alias("score"))
+    finally:
+        timeline.unpersist()
+    raise RuntimeError(f"the leader ranks have not converged; their error is still {error / total:.1e}")
 
 
 def _timeline(alarms: DataFrame, watchlist: DataFrame, reach: int) -> DataFrame:
@@ -65,13 +80,12 @@ def _timeline(alarms: DataFrame, watchlist: DataFrame, reach: int) -> DataFrame:
     """
     instant = F.col("instant")
     cell = floor_to("instant", reach)
-    owner = ["peer_group", "entityname"]
-    instants = with_peer_group(alarms, watchlist).select(*owner, F.unix_micros("published_at").alias("instant"))
-    own = materialize(instants.groupBy(*owner, cell.alias("cell"), "instant").agg(F.count("*").alias("alarms")))
+    instants = with_peer_group(alarms, watchlist).select(*_OWNER, F.unix_micros("published_at").alias("instant"))
+    own = materialize(instants.groupBy(*_OWNER, cell.alias("cell"), "instant").agg(F.count("*").alias("alarms")))
 
-    since = own.select(*owner, "cell", instant.alias("since"))
-    until = own.select(*owner, (cell + reach).alias("cell"), (instant + reach).alias("until"))
-    spans = since.unionByName(until, allowMissingColumns=True).groupBy(*owner, "cell")
+    since = own.select(*_OWNER, "cell", instant.alias("since"))
+    until = own.select(*_OWNER, (cell + reach).alias("cell"), (instant + reach).alias("until"))
+    spans = since.unionByName(until, allowMissingColumns=True).groupBy(*_OWNER, "cell")
     spans = spans.agg(F.min("since").alias("since"), F.max("until").alias("until"))
     borders = [
         (F.when(F.col("until").isNotNull(), F.least("until", "since")), 1),
@@ -79,7 +93,7 @@ def _timeline(alarms: DataFrame, watchlist: DataFrame, reach: int) -> DataFrame:
         (F.when(F.col("since").isNotNull(), F.col("cell") + reach), 1),
     ]
     listed = F.array(*[F.struct(at.alias("instant"), F.lit(sign).alias("border")) for at, sign in borders])
-    marks = spans.select(*owner, "cell", F.inline(listed)).where(instant.isNotNull())
+    marks = spans.select(*_OWNER, "cell", F.inline(listed)).where(instant.isNotNull())
     return own.unionByName(marks, allowMissingColumns=True).fillna(0, ["alarms", "border"])
 
 
@@ -100,64 +114,51 @@ def _with_edge_weights(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _iteration_limit(damping: float) -> int:
-    """Every iteration shrinks the error by ``damping`` at least, so this many always converge."""
-    return math.ceil(math.log(_CONVERGED / 2) / math.log(damping))
-
-
-def _visits(timeline: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """Power iteration over one group's timeline."""
-    timeline = timeline.sort_values(["cell", "instant"])
-    owner, names = pd.factorize(timeline["entityname"])
-    moment = timeline.groupby(["cell", "instant"]).ngroup().to_numpy()
-    cell_start = np.searchsorted(timeline["cell"], timeline["cell"])
-    moment_end = np.searchsorted(moment, moment, side="right")
-    alarms = timeline["alarms"].to_numpy()
-    border = timeline["border"].to_numpy()
-    outgoing, incoming, loop = (np.bincount(owner, timeline[name]) for name in ("outgoing", "incoming", "loop"))
-    linked = (outgoing > loop) | (incoming > loop)
-    if not linked.any():
-        return pd.DataFrame()
-
-    share = np.divide(damping, outgoing - loop, out=np.zeros(len(names)), where=outgoing > loop)
-    score = linked / linked.sum()
-    for _ in range(_iteration_limit(damping)):
-        sent = score * share
-        restart = (1 - damping * score[outgoing > loop].sum()) / linked.sum()
-        running = np.concatenate([[0.0], np.cumsum(alarms * sent[owner])])
-        received = np.bincount(owner, border * (running[moment_end] - running[cell_start])) - loop * sent
-        score, before = (received + restart) * linked, score
-        if np.abs(score - before).sum() < _CONVERGED:
-            break
-    return pd.DataFrame({"entityname": names[linked], "visits": score[linked] / restart})
-
-
-def _visits_by_jobs(timeline: DataFrame, damping: float) -> DataFrame:
-    """The iteration of ``_visits`` as Spark jobs, with the scores stored after each."""
+def _in_blocks(timeline: DataFrame, block_size: int) -> DataFrame:
+    """Each entity on an edge, with its ``block``, its ``outgoing`` weight to others and its ``loop``."""
     weights = [F.sum(F.col(name) - F.col("loop")).alias(name) for name in ("outgoing", "incoming")]
-    entities = timeline.groupBy("peer_group", "entityname").agg(*weights, F.sum("loop").alias("loop"))
-    has_edges = F.col("outgoing") > 0
-    sent = F.when(has_edges, damping * F.col("score") / F.col("outgoing")).otherwise(0.0)
-    restart = (1 - F.sum(sent * F.col("outgoing"))) / F.count("*")
-
-    # From scores of zero, the first iteration restarts everything, which spreads each group's score evenly.
-    scores = materialize(entities.where(has_edges | (F.col("incoming") > 0))).withColumn("score", F.lit(0.0))
-    for _ in range(_iteration_limit(damping) + 1):
-        received = (
-            timeline.join(scores.select("entityname", sent.alias("sent")), "entityname")
-            .select("entityname", _covered(F.col("alarms") * F.col("sent")).alias("part"))
-            .groupBy("entityname")
-            .agg(F.sum("part").alias("received"))
-        )
-        restarts = scores.groupBy("peer_group").agg(restart.alias("restart"))
-        score = F.col("received") - F.col("loop") * sent + F.col("restart")
-        scores = materialize(
-            scores.drop("restart")
-            .join(received, "entityname")
-            .join(restarts, "peer_group")
-            .withColumns({"score": score, "change": F.abs(score - F.col("score"))})
-            .drop("received")
-        )
-        if (scores.agg(F.sum("change")).first()[0] or 0.0) < _CONVERGED:
-            break
-    return scores.select("entityname", (F.col("score") / F.col("restart")).alias("visits"))
+    entities = timeline.groupBy(*_OWNER).agg(*weights, F.sum("loop").alias("loop")).where("outgoing + incoming > 0")
+    counts = entities.groupBy("peer_group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    block = F.pmod(F.xxhash64("entityname"), F.col("blocks")).alias("block")
+    return salted_join(entities, counts, ["peer_group"], "entityname").select(*_OWNER, block, "outgoing", "loop")
+
+
+def _edges_within_blocks(timeline: DataFrame, entities: DataFrame) -> DataFrame:
+    """The ``weight`` of each edge whose ``follower`` and ``leader`` share a block."""
+    placed = lookup(timeline, entities.select("entityname", "block"), ["entityname"], spread="instant")
+    place = ["peer_group", "block", "cell"]
+    alarms = placed.where("alarms > 0").selectExpr(*place, "entityname AS follower", "instant", "alarms")
+    borders = placed.where("border != 0").selectExpr(*place, "entityname AS leader", "instant AS border_at", "border")
+    pairs = alarms.join(borders, place).where("follower != leader AND instant <= border_at")
+    return pairs.groupBy("peer_group", "block", "follower", "leader").agg(F.expr("sum(alarms * border) AS weight"))
+
+
+def _corrected(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Add to the ``visits`` of every block what makes its ``residual`` vanish, were the other blocks to stay put."""
+
+    def solve(block: pd.DataFrame, own_edges: pd.DataFrame) -> pd.DataFrame:
+        leader, follower = (pd.Index(block["entityname"]).get_indexer(own_edges[end]) for end in ("leader", "follower"))
+        system = np.eye(len(block))
+        system[leader, follower] = -damping * own_edges["weight"] / block["outgoing"].to_numpy()[follower].clip(min=1)
+        return block.assign(visits=block["visits"] + np.linalg.solve(system, block["residual"]))
+
+    blocks, block_edges = (rows.groupBy("peer_group", "block") for rows in (state, edges))
+    return blocks.cogroup(block_edges).applyInPandas(solve, state.schema.toNullable()).drop("residual")
+
+
+def _with_residual(state: DataFrame, timeline: DataFrame, damping: float) -> DataFrame:
+    """Scale each group's ``visits`` to one restart per entity, and add by how much they fall short of their inflow."""
+    sent = F.when(F.col("outgoing") > 0, damping * F.col("visits") / F.col("outgoing")).otherwise(0.0)
+    received = (
+        lookup(timeline, state.select("entityname", sent.alias("sent")), ["entityname"], spread="instant")
+        .select("entityname", _covered(F.col("alarms") * F.col("sent")).alias("part"))
+        .groupBy("entityname")
+        .agg(F.sum("part").alias("received"))
+    )
+    restarts = state.groupBy("peer_group").agg(F.avg(F.col("visits") - sent * F.col("outgoing")).alias("restarts"))
+    scaled = {
+        "visits": F.col("visits") / F.col("restarts"),
+        "residual": 1 + (F.col("received") - F.col("loop") * sent - F.col("visits")) / F.col("restarts"),
+    }
+    joined = salted_join(state, restarts, ["peer_group"], "entityname").join(received, "entityname")
+    return joined.withColumns(scaled).drop("received", "restarts")

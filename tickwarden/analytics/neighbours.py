@@ -1,25 +1,25 @@
 """Finding, among all entities, those whose prices move most like each one's.
 
 Entities are hashed into buckets by random hyperplanes (Charikar, STOC 2002), several times over, and exact
-cosines are computed only within a bucket. At a threshold of 0.5 the work grows as the number of entities to the
-power 1.6.
+cosines are computed only within a bucket. The method and its recall are the same for any number of entities. At a
+threshold of 0.5 the work grows as that number to the power 1.6.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwarden.operators.joins import salted_join
 from tickwarden.operators.ticks import plausible_returns
 from tickwarden.operators.tiles import TILE_SIZE, Findings, TilePair, compare_in_tiles, return_profiles
 from tickwarden.sources.scratch import materialize
 
-_NEIGHBOURS = "entityname string, neighbour string, similarity double"
+_MIN_BITS = 3
 
 
 def nearest_entities(
@@ -27,7 +27,7 @@ def nearest_entities(
     count: int = 5,
     min_similarity: float = 0.5,
     min_moves: int = 20,
-    recall: float = 0.9,
+    recall: float = 0.95,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Up to ``count`` neighbours per entity, by the cosine of their five-minute returns.
@@ -37,24 +37,31 @@ def nearest_entities(
         recall: The chance that a pair at exactly ``min_similarity`` is found; closer pairs do better.
         tile_size: About how many entities one task compares with as many others.
     """
-    profiles = return_profiles(plausible_returns(quotes).where(F.col("log_return") != 0))
-    fingerprint = F.struct(F.xxhash64("windows", "returns"), F.hash("windows", "returns"))
-    profiles = materialize(profiles.where(F.size("returns") >= min_moves).withColumn("twins", fingerprint))
-
-    # Ties go to the least name, so among identical profiles only the first few can be anybody's neighbours.
+    profiles = materialize(return_profiles(plausible_returns(quotes).where(F.col("log_return") != 0)))
+    squares = F.aggregate("returns", F.lit(0.0), lambda total, move: total + move * move)
+    digests = [F.bit_xor(digest("windows", "returns")) for digest in (F.xxhash64, F.hash)]
+    measures = F.sum(F.size("returns")).alias("moves"), F.sqrt(F.sum(squares)).alias("length")
+    entities = profiles.groupBy("entityname").agg(*measures, F.struct(*digests).alias("twins"))
+    entities = materialize(entities.where(F.col("moves") >= min_moves))
+
+    # Ties go to the least name, so among identical histories only the first few can be anybody's neighbours.
     # The others are left out of the search and simply get those first twins.
     by_name = F.row_number().over(Window.partitionBy("twins").orderBy("entityname"))
-    searched = materialize(profiles.withColumn("twin", by_name).where(F.col("twin") <= count + 1))
+    searched = materialize(entities.withColumn("twin", by_name).where(F.col("twin") <= count + 1))
     first_twins = searched.where(F.col("twin") <= count).select("twins", F.col("entityname").alias("neighbour"))
-    left_out = profiles.join(searched, "entityname", "left_anti").join(first_twins, "twins")
-
-    bucketed = _in_buckets(searched, *hash_layout(searched.count(), tile_size, min_similarity, recall))
-    closest = partial(_closest, count=count, min_similarity=min_similarity)
+    left_out = salted_join(entities.join(searched, "entityname", "left_anti"), first_twins, ["twins"], "entityname")
+
+    scaled = F.transform("returns", lambda move: move / F.col("length")).alias("returns")
+    units = profiles.join(searched, "entityname").select("entityname", "period", "windows", scaled)
+    bucketed = _in_buckets(units, *hash_layout(searched.count(), tile_size, min_similarity, recall))
+    parts = compare_in_tiles(bucketed, "bucket", _dot_products, "one string, other string, part double", tile_size)
+    once_each = parts.groupBy("one", "other", "period").agg(F.max("part").alias("part"))
+    # The last digits depend on the order of summing; without them, equal cosines tie wherever they arise.
+    cosines = once_each.groupBy("one", "other").agg(F.round(F.sum("part"), 13).alias("similarity"))
     best_first = Window.partitionBy("entityname").orderBy(F.desc("similarity"), "neighbour")
     return (
-        compare_in_tiles(bucketed, "bucket", closest, _NEIGHBOURS, tile_size)
-        .groupBy("entityname", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
+        cosines.where(F.col("similarity") >= min_similarity)
+        .select(F.stack(F.lit(2), "one", "other", "other", "one").alias("entityname", "neighbour"), "similarity")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .drop("place")
@@ -63,53 +70,32 @@ def nearest_entities(
 
 
 def hash_layout(entities: int, tile_size: int, similarity: float, recall: float) -> tuple[int, int]:
-    """The hyperplanes per hash that make buckets of about a tile, and the number of hashes that ``recall`` needs.
-
-    For a few tiles of entities that would be more work than a single bucket, which then also misses nothing.
-    """
-    bits = math.ceil(math.log2(max(entities / tile_size, 1)))
-    if bits == 0:
-        return 0, 1
+    """The hyperplanes per hash that keep buckets within a tile, and the number of hashes that ``recall`` needs."""
+    bits = max(math.ceil(math.log2(max(entities, 1) / tile_size)), _MIN_BITS)
     same_bucket = (1 - math.acos(similarity) / math.pi) ** bits
-    hashes = math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
-    return (bits, hashes) if hashes < 2**bits else (0, 1)
+    return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
 
 def _in_buckets(profiles: DataFrame, bits: int, hashes: int) -> DataFrame:
-    """Each profile once per hash, with its ``bucket`` there; no two hashes share a bucket number."""
-    profiles = profiles.select("entityname", "windows", "returns")
-    if bits == 0:
-        return profiles.withColumn("bucket", F.lit(0))
+    """Each profile once per hash, with its entity's ``bucket`` there; no two hashes share a bucket number."""
 
-    @F.pandas_udf("array<bigint>")
-    def buckets(windows: pd.Series, returns: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<double>")
+    def projections(windows: pd.Series, returns: pd.Series) -> pd.Series:
         # Each window seeds its own coordinate of the hyperplanes, so all tasks agree without sharing anything.
         known = np.unique(np.concatenate(windows.to_list()))
         planes = np.stack([np.random.default_rng(seed).standard_normal(hashes * bits, np.float32) for seed in known])
-        weights, offsets = 1 << np.arange(bits), np.arange(hashes) << bits
-        sides = (values @ planes[np.searchsorted(known, own)] > 0 for own, values in zip(windows, returns))
-        return pd.Series([side.reshape(hashes, bits) @ weights + offsets for side in sides])
-
-    hashed = materialize(profiles.withColumn("bucket", buckets("windows", "returns")))
-    return hashed.withColumn("bucket", F.explode("bucket"))
-
-
-def _closest(tiles: TilePair, count: int, min_similarity: float) -> Findings:
-    """For each entity of either tile, its ``count`` most similar partners in the other."""
-    products = np.zeros((len(tiles.left), len(tiles.right)))
-    squares = np.zeros(len(tiles.names))
-    for values, _ in tiles.slices():
-        products += values[tiles.left] @ values[tiles.right].T
-        squares += (values * values).sum(axis=1)
-    # The last digits depend on the order of summing; without them, equal cosines tie in whichever tile they arise.
-    cosines = np.around(products / np.sqrt(np.outer(squares[tiles.left], squares[tiles.right])), decimals=13)
-    rows, columns = np.nonzero(tiles.distinct_pairs() & (cosines >= min_similarity))
-    first, second = tiles.left[rows], tiles.right[columns]
-
-    own = np.concatenate([first, second])
-    other = np.concatenate([second, first])
-    similarity = np.tile(cosines[rows, columns], 2)
-    order = np.lexsort((other, -similarity, own))
-    place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
-    best = order[place < count]
-    return tiles.names[own[best]], tiles.names[other[best]], similarity[best]
+        return pd.Series([values @ planes[np.searchsorted(known, own)] for own, values in zip(windows, returns)])
+
+    def side(bit: int) -> Column:
+        return F.shiftleft((F.sum(F.col("distances")[F.col("hash") * bits + bit]) > 0).cast("long"), bit)
+
+    projected = profiles.select("entityname", projections("windows", "returns").alias("distances"))
+    per_hash = projected.withColumn("hash", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))))
+    bucket = sum(map(side, range(bits)), F.shiftleft(F.col("hash").cast("long"), bits))
+    buckets = materialize(per_hash.groupBy("entityname", "hash").agg(bucket.alias("bucket")).drop("hash"))
+    return profiles.join(buckets, "entityname")
+
+
+def _dot_products(tiles: TilePair) -> Findings:
+    ordered = np.minimum(*tiles.pairs), np.maximum(*tiles.pairs)
+    return *map(tiles.names.take, ordered), tiles.products(tiles.values, tiles.values)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.analytics.listings import with_peer_group
+from tickwarden.functions.numbers import clamp
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.components import connected_components
+from tickwarden.operators.joins import salted_join
 from tickwarden.operators.scan import scan, total
 from tickwarden.operators.ticks import plausible_returns, returns
 from tickwarden.operators.tiles import TILE_SIZE, Findings, TilePair, compare_in_tiles, return_profiles
@@ -21,6 +21,12 @@ MIN_SHARED_WINDOWS = 20
 # A variance below this share of the sum of squares has lost too many digits to be taken from sums.
 _CANCELLATION = 1e-6
 
+# A spread is a sum of squared distances from the mean; for both sides together, of products of such distances.
+_MOMENTS = (
+    "entity_a string, entity_b string, shared bigint, mean_a double, mean_b double, "
+    "spread_a double, spread_b double, cross_spread double"
+)
+
 
 def divergences(quotes: DataFrame, watchlist: DataFrame, min_gap: float = 0.01, min_peers: int = 3) -> DataFrame:
     """The five-minute returns that lie at least ``min_gap`` from the median of their peer group."""
@@ -48,66 +54,49 @@ def _peer_medians(own: DataFrame) -> DataFrame:
     )
 
 
-def _peer_profiles(quotes: DataFrame, watchlist: DataFrame, min_shared: int) -> DataFrame:
-    profiles = return_profiles(plausible_returns(quotes)).where(F.size("returns") >= min_shared)
-    return materialize(with_peer_group(profiles, watchlist))
-
-
-def _pearson(tiles: TilePair, min_shared: int) -> Findings:
-    """The two rows, shared windows and correlation of every pair that shares enough windows and varies there."""
-    sums = np.zeros((6, len(tiles.left), len(tiles.right)))
-    for values, present in tiles.slices():
-        x = values[tiles.left]
-        has_x = present[tiles.left]
-        y = values[tiles.right].T
-        has_y = present[tiles.right].T
-        sums += [has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y]
-    chosen = tiles.distinct_pairs() & (sums[0] >= min_shared) & (sums[3] > 0) & (sums[4] > 0)
-    rows, columns = np.nonzero(chosen)
-    first, second = tiles.left[rows], tiles.right[columns]
-    shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums[:, chosen]
-
-    spread_x = sum_xx - sum_x**2 / shared
-    spread_y = sum_yy - sum_y**2 / shared
-    reliable = (spread_x > _CANCELLATION * sum_xx) & (spread_y > _CANCELLATION * sum_yy)
-    correlation = (sum_xy - sum_x * sum_y / shared) / np.sqrt(np.where(reliable, spread_x * spread_y, np.nan))
-    for pair in np.flatnonzero(~reliable):
-        x, y = tiles.shared_returns(first[pair], second[pair])
-        if np.ptp(x) > 0 and np.ptp(y) > 0:
-            correlation[pair] = np.corrcoef(x, y)[0, 1]
-    varies = ~np.isnan(correlation)
-    return first[varies], second[varies], shared[varies].astype(np.int64), correlation[varies].clip(-1, 1)
+def _moments(tiles: TilePair) -> Findings:
+    """The ``_MOMENTS`` of every pair, over the windows that it shares in one period."""
+    values, present, (first, second) = tiles.values, tiles.present, tiles.pairs
+    shared = tiles.products(present, present)
+    means = np.array([tiles.products(values, present), tiles.products(present, values)]) / shared
+    squares = np.array([tiles.products(values**2, present), tiles.products(present, values**2)])
+    spreads, cross = squares - shared * means**2, tiles.products(values, values) - shared * means.prod(axis=0)
 
+    # Measured from one of their own, equal returns have a spread of exactly zero and close ones lose no digits.
+    doubtful = np.flatnonzero((shared > 1) & (spreads < _CANCELLATION * squares).any(axis=0))
+    for some in np.array_split(doubtful, len(doubtful) // TILE_SIZE + 1):
+        both, own = present[first[some]] * present[second[some]], values[[first[some], second[some]]]
+        origins = own[:, np.arange(len(some)), both.argmax(axis=1)]
+        means[:, some] = origins + ((own - origins[..., None]) * both).sum(axis=2) / shared[some]
+        offsets = (own - means[:, some, None]) * both
+        spreads[:, some], cross[some] = (offsets**2).sum(axis=2), offsets.prod(axis=0).sum(axis=1)
 
-def _correlated_names(tiles: TilePair, min_shared: int) -> Findings:
-    first, second, shared, correlation = _pearson(tiles, min_shared)
-    return tiles.names[np.minimum(first, second)], tiles.names[np.maximum(first, second)], shared, correlation
+    rows, means, spreads = (np.where(first < second, each, each[::-1]) for each in (tiles.pairs, means, spreads))
+    return *map(tiles.names.take, rows), shared.astype(np.int64), *means, *spreads, cross
 
 
 def correlations(
     quotes: DataFrame, watchlist: DataFrame, min_shared: int = MIN_SHARED_WINDOWS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The Pearson correlation of each two peers' returns, over the windows in which both have one."""
-    found = compare_in_tiles(
-        _peer_profiles(quotes, watchlist, min_shared),
-        "peer_group",
-        partial(_correlated_names, min_shared=min_shared),
-        "entity_a string, entity_b string, shared_windows bigint, correlation double",
-        tile_size,
-    )
-    return found.select("entity_a", "entity_b", "peer_group", "shared_windows", "correlation")
+    profiles = materialize(with_peer_group(return_profiles(plausible_returns(quotes)), watchlist))
+    pair, shared = ["entity_a", "entity_b", "peer_group"], F.col("shared")
+    # The periods' means are measured from the least of them too.
+    offsets = {side: F.col(f"mean_{side}") - F.min(f"mean_{side}").over(Window.partitionBy(*pair)) for side in "ab"}
 
+    def merged(within: str, one: str, other: str) -> Column:
+        between = F.sum(shared * F.col(one) * F.col(other))
+        return F.sum(within) + between - F.sum(shared * F.col(one)) * F.sum(shared * F.col(other)) / F.sum(shared)
 
-def _spanning_links(tiles: TilePair, min_shared: int, min_correlation: float) -> Findings:
-    """At most one link per entity that together connect whatever the correlated pairs of these tiles connect."""
-    first, second, _, correlation = _pearson(tiles, min_shared)
-    first, second = first[correlation >= min_correlation], second[correlation >= min_correlation]
-    least = np.arange(len(tiles.names))
-    while (least[first] != least[second]).any():
-        np.minimum.at(least, first, least[second])
-        np.minimum.at(least, second, least[first])
-        least = least[least]
-    return tiles.names, tiles.names[least]
+    scale = F.sqrt(merged("spread_a", "a", "a") * merged("spread_b", "b", "b"))
+    correlation = clamp(F.try_divide(merged("cross_spread", "a", "b"), scale), -1.0, 1.0)
+    return (
+        compare_in_tiles(profiles, "peer_group", _moments, _MOMENTS, tile_size)
+        .withColumns(offsets)
+        .groupBy(*pair)
+        .agg(F.sum(shared).alias("shared_windows"), correlation.alias("correlation"))
+        .where((F.col("shared_windows") >= min_shared) & F.col("correlation").isNotNull())
+    )
 
 
 def comoving_groups(
@@ -118,13 +107,7 @@ def comoving_groups(
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Group the peers that are correlated directly or through a chain. A group goes by its least name."""
-    links = compare_in_tiles(
-        _peer_profiles(quotes, watchlist, min_shared),
-        "peer_group",
-        partial(_spanning_links, min_shared=min_shared, min_correlation=min_correlation),
-        "entityname string, linked_to string",
-        tile_size,
-    )
-    members = connected_components(links.drop("peer_group")).toDF("entityname", "group_name")
+    links = correlations(quotes, watchlist, min_shared, tile_size).where(F.col("correlation") >= min_correlation)
+    members = connected_components(links.select("entity_a", "entity_b")).toDF("entityname", "group_name")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select("entityname", "group_name", "group_size")
+    return salted_join(members, sizes, ["group_name"], "entityname").select("entityname", "group_name", "group_size")

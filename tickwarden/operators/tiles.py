@@ -1,12 +1,13 @@
-"""Comparing entities' return histories as matrix products, a tile of entities at a time.
+"""Comparing entities' returns as matrix products, one tile of entities and period of time at a time.
 
-Joining returns on their window would shuffle a row per pair of entities and window. Here each entity is one row,
-a group of any size is dealt into tiles, and every task multiplies two tiles and emits only what it finds.
+Joining returns on their window would shuffle a row per pair of entities and window. Here an entity has one row per
+period of about a week, a group of any size is dealt into tiles, and every task multiplies two tiles for one period.
+What it finds can be added up over the periods, so no row or task ever holds a whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,90 +16,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-TILE_SIZE = 512
+from tickwarden.functions.times import floor_to
+from tickwarden.operators.joins import lookup
+from tickwarden.operators.ticks import RETURN_SECONDS
+from tickwarden.sources.scratch import materialize
 
-_WINDOWS_PER_SLICE = 2048
+TILE_SIZE = 512
+PERIOD_WINDOWS = 2016
 
-Findings = tuple[np.ndarray, ...]
+Findings = tuple[np.ndarray | pa.Array, ...]
 
 
 def return_profiles(returns: DataFrame) -> DataFrame:
-    """One row per entity, with its ``windows`` in order and the ``returns`` there: 288 a day at most."""
+    """One row per entity and ``period``, with its ``windows`` in order and the ``returns`` there."""
     points = F.sort_array(F.collect_list(F.struct("window_start", "log_return"))).alias("points")
     arrays = {"windows": F.col("points.window_start"), "returns": F.col("points.log_return")}
-    return returns.groupBy("entityname").agg(points).withColumns(arrays).drop("points")
+    period = floor_to("window_start", PERIOD_WINDOWS * RETURN_SECONDS).alias("period")
+    return returns.groupBy("entityname", period).agg(points).withColumns(arrays).drop("points")
 
 
 class TilePair:
-    """The profiles of two tiles, or of one tile that meets itself, as a sparse matrix with a row per entity.
+    """One period of two tiles, or of one tile that meets itself, as matrices with a row per entity.
 
     Attributes:
         names: The entities, in byte order.
-        left: The rows of the first tile.
-        right: The rows of the second tile.
+        values: The returns, with a column per window in which any entity has one; zero where there is none.
+        present: One where there is a return.
     """
 
     def __init__(self, table: pa.Table, left_tile: int, right_tile: int) -> None:
         table = table.sort_by("entityname")
-        windows = table["windows"].combine_chunks()
-        tiles = table["_tile"].to_numpy()
-        lengths = windows.value_lengths().to_numpy()
-        self.names = table["entityname"].to_numpy()
-        self.left = np.flatnonzero(tiles == left_tile)
-        self.right = np.flatnonzero(tiles == right_tile)
-        self._is_one_tile = left_tile == right_tile
-        self._rows = np.repeat(np.arange(len(table)), lengths)
-        self._offsets = np.concatenate([[0], np.cumsum(lengths)])
-        self._columns = np.unique(windows.flatten().to_numpy(), return_inverse=True)[1]
-        self._values = table["returns"].combine_chunks().flatten().to_numpy()
-
-    def distinct_pairs(self) -> np.ndarray:
-        """A ``left`` by ``right`` mask that selects every pair of different entities once."""
-        return (self.left[:, None] < self.right[None, :]) | (not self._is_one_tile)
-
-    def slices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The matrix as dense slices of bounded width: the returns, and ones where a return exists."""
-        width = self._columns.max() + 1
-        for start in range(0, width, _WINDOWS_PER_SLICE):
-            inside = (self._columns >= start) & (self._columns < start + _WINDOWS_PER_SLICE)
-            cells = self._rows[inside], self._columns[inside] - start
-            values, present = np.zeros((2, len(self.names), min(_WINDOWS_PER_SLICE, width - start)))
-            values[cells], present[cells] = self._values[inside], 1.0
-            yield values, present
-
-    def shared_returns(self, first: int, second: int) -> tuple[np.ndarray, np.ndarray]:
-        """Two rows' returns in the windows where both have one."""
-        one, other = (slice(*self._offsets[row : row + 2]) for row in (first, second))
-        _, here, there = np.intersect1d(self._columns[one], self._columns[other], return_indices=True)
-        return self._values[one][here], self._values[other][there]
+        windows, tiles = table["windows"].combine_chunks(), table["_tile"].to_numpy()
+        distinct, columns = np.unique(windows.flatten().to_numpy(), return_inverse=True)
+        cells = np.repeat(np.arange(len(table)), windows.value_lengths().to_numpy()), columns
+        self.names = table["entityname"].combine_chunks()
+        self.values, self.present = np.zeros((2, len(table), len(distinct)))
+        self.values[cells], self.present[cells] = table["returns"].combine_chunks().flatten().to_numpy(), 1.0
+
+        self._left, self._right = np.flatnonzero(tiles == left_tile), np.flatnonzero(tiles == right_tile)
+        overlap = self.present[self._left] @ self.present[self._right].T > 0
+        self._paired = np.nonzero(np.triu(overlap, 1) if left_tile == right_tile else overlap)
+
+    @property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two rows of every pair of different entities that share a window, each pair once."""
+        return self._left[self._paired[0]], self._right[self._paired[1]]
+
+    def products(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For each of ``pairs``, the dot product of its first row in ``one`` with its second row in ``other``."""
+        return (one[self._left] @ other[self._right].T)[self._paired]
 
 
 def compare_in_tiles(
     profiles: DataFrame, group: str, compare: Callable[[TilePair], Findings], findings: str, tile_size: int
 ) -> DataFrame:
-    """Let every two entities of a ``group`` meet in exactly one call of ``compare``.
+    """Let every two entities of a ``group`` meet, for each period, in exactly one call of ``compare``.
 
     Args:
         profiles: ``return_profiles`` with the ``group`` column. They are read twice.
         compare: Returns one array per column of ``findings``.
-        findings: The DDL of the result, to which ``group`` is added.
+        findings: The DDL of the result, to which ``group`` and ``period`` are added.
         tile_size: About how many entities make a tile.
     """
-    schema = StructType([*StructType.fromDDL(findings), profiles.schema[group]]).toNullable()
+    cohort = [group, "period"]
+    schema = StructType([*StructType.fromDDL(findings), *profiles.select(*cohort).schema]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def compare_tiles(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        group_value, left_tile, right_tile = key
+        *shared, left_tile, right_tile = key
         found = compare(TilePair(table, left_tile.as_py(), right_tile.as_py()))
-        return pa.table([*found, pa.repeat(group_value, len(found[0]))], schema=arrow_schema)
+        return pa.table([*found, *(pa.repeat(value, len(found[0])) for value in shared)], schema=arrow_schema)
 
-    counts = profiles.groupBy(group).agg(F.ceil(F.count("*") / tile_size).cast("int").alias("_tiles"))
+    counts = profiles.groupBy(*cohort).agg(F.ceil(F.count("*") / tile_size).cast("int").alias("_tiles"))
     tiles = F.coalesce("_tiles", F.lit(1))
     return (
-        profiles.join(counts.where(F.col("_tiles") > 1), group, "left")
+        lookup(profiles, materialize(counts.where(F.col("_tiles") > 1)), cohort, spread="entityname", how="left")
         .withColumn("_tile", F.pmod(F.xxhash64("entityname"), tiles).cast("int"))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"_left": F.least("_tile", "_partner"), "_right": F.greatest("_tile", "_partner")})
-        .groupBy(group, "_left", "_right")
+        .groupBy(*cohort, "_left", "_right")
         .applyInArrow(compare_tiles, schema)
     )
