@@ -7,11 +7,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, sql_frame
 from tests.made_up import frame, instant
 from tickwarden.models import alarm_risk, anomalies, bad_quotes, next_window, regimes
+from tickwarden.models.feed_kinds import cluster_feeds
 from tickwarden.plans import learning
 from tickwarden.plans.definitions import PUBLISHED, STORED_QUOTES, TICKS
 from tickwarden.plans.learning import AVERAGE_CUTOFF, QUOTE_CUTOFF
@@ -176,3 +178,27 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     factors = {(row.entityname, row.hour): row.main_factor for row in top}
     assert factors.pop(("prompt", 15)) in ("silence", "volume")
     assert factors == {("prompt", 3): "delay", ("prompt", 7): "repeats", ("prompt", 11): "price"}
+
+
+def test_a_spell_of_large_moves_is_wild_and_a_gap_ends_a_spell(spark):
+    steps = np.random.default_rng(7).normal(0, 0.001, 200)
+    steps[100:140] = np.resize([0.03, -0.03], 40)
+    ticks = [("a", float(price), 300 * window) for window, price in enumerate(np.exp(steps.cumsum())) if window != 50]
+    table = frame(spark, schemas.RAW_QUOTES, [(seq, 0, "k", *tick, instant(0)) for seq, tick in enumerate(ticks)])
+    spells = regimes.spells(table).selectExpr("spell_start div 300 AS first", "spell_end div 300 AS end", "regime")
+    assert_same_rows(spells, [(1, 50, "calm"), (52, 100, "calm"), (100, 140, "wild"), (140, 200, "calm")])
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        regimes.fit(regimes.scaled_days(table), max_iterations=1)
+
+
+def test_clusters_that_have_not_converged_are_reported(medium):
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        cluster_feeds(medium.raw_quotes, starts=1, max_iterations=1)
+
+
+def test_a_silence_across_hours_gets_rows_and_the_highest_scores(spark):
+    minutes = [minute for minute in range(48 * 60) if not 605 <= minute < 835]
+    rows = [(minute, 0, "a", "a", 100.0 + minute % 7 / 100, 60 * minute, instant(60 * minute)) for minute in minutes]
+    scores = anomalies.anomaly_scores(frame(spark, schemas.RAW_QUOTES, rows)).where("anomaly_score > 2")
+    found = scores.selectExpr("unix_seconds(received_hour) div 3600 AS hour", "records", "silent_minutes")
+    assert_same_rows(found, [(10, 5, 55), (11, 0, 115), (12, 0, 175), (13, 5, 230)])

@@ -72,14 +72,12 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
 
     An hour may have several summaries, as when its quotes came in several loads.
     """
-    starts = {"hour": F.col("hour"), "day": floor_timestamp("hour", DAY), "all": F.lit(None).cast("timestamp")}
+    estimates = [
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.hll_sketch_estimate(F.hll_union_agg("entity_sketch", True)).alias("entities"),
+        F.hll_sketch_estimate(F.hll_union_agg("update_sketch", True)).alias("updates"),
+    ]
+    starts = {"hour": F.col("hour"), "day": floor_timestamp("hour", DAY)}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    return (
-        summaries.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("records").alias("records"),
-            F.hll_sketch_estimate(F.hll_union_agg("entity_sketch")).alias("entities"),
-            F.hll_sketch_estimate(F.hll_union_agg("update_sketch")).alias("updates"),
-        )
-    )
+    by_period = summaries.select("*", F.inline(F.array(*periods))).groupBy("grain", "period_start").agg(*estimates)
+    return by_period.unionByName(summaries.agg(F.lit("all").alias("grain"), *estimates), allowMissingColumns=True)

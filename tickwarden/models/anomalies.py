@@ -3,46 +3,78 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import HOUR, MINUTE, floor_timestamp
+from tickwarden.functions.times import HOUR, MINUTE, floor_to
 from tickwarden.operators.ingest import valid_quotes
 from tickwarden.sources.scratch import materialize
 
 # An entity's norm leans on the whole feed's as if that were this many more hours of its own.
 _BORROWED_HOURS = 2
 
+# So many empty hours in a row are taken for the time between two sessions. They still count as silence.
+_SESSION_BREAK = 8 * HOUR
+
 
 def hourly_behaviour(quotes: DataFrame) -> DataFrame:
     """Per entity and hour of arrival: its relative price range, delay, repeats and longest run of silence.
 
-    Delays are averaged on a logarithmic scale, so that one absurd time does not speak for the whole hour.
+    Delays are averaged on a logarithmic scale, so that one absurd time does not speak for the whole hour. A silence
+    counts from the quote before it, in whichever hour that came. An hour without quotes has only its silence.
     """
     price, arrival = F.col("currentstockprice"), F.unix_seconds("received_at")
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.pmod(arrival, HOUR) / MINUTE).cast("int"))
     updates = (
         valid_quotes(quotes)
-        .groupBy("entityname", floor_timestamp("received_at", HOUR).alias("received_hour"), "lastupdatedate")
+        .groupBy("entityname", floor_to(arrival, HOUR).alias("hour"), "lastupdatedate")
         .agg(
             F.count("*").alias("copies"),
             F.min(price).alias("low"),
             F.max(price).alias("high"),
             F.sum(F.asinh((arrival - F.col("lastupdatedate").cast("double")) / MINUTE)).alias("delay"),
             F.bit_or(minute_bit).alias("minutes"),
+            F.min(floor_to(arrival, MINUTE)).alias("first_heard"),
+            F.max(floor_to(arrival, MINUTE)).alias("last_heard"),
         )
     )
     records, low, high = F.sum("copies"), F.min("low"), F.max("high")
     scale = F.greatest(F.abs(low), F.abs(high))
     # One bit per minute with a quote: the runs of zeros between the first and the last one are the silences.
     silences = F.split(F.btrim(F.bin(F.bit_or("minutes")), F.lit("0")), "1")
-    return updates.groupBy("entityname", "received_hour").agg(
+    hours = updates.groupBy("entityname", "hour").agg(
         records.alias("records"),
         F.when(scale > 0, high / scale - low / scale).otherwise(0.0).alias("price_range"),
         (F.sinh(F.sum("delay") / records) * MINUTE).alias("typical_delay"),
         (1 - F.count("*") / records).alias("repeat_share"),
         F.length(F.array_max(silences)).alias("silent_minutes"),
+        F.min("first_heard").alias("first_heard"),
+        F.max("last_heard").alias("last_heard"),
+    )
+    return _with_silence_between(materialize(hours))
+
+
+def _with_silence_between(hours: DataFrame) -> DataFrame:
+    """Count the silences at both ends of each hour, and add the hours of a session that have no quote at all."""
+    # An entity has one row per hour here, however many quotes it has.
+    in_order = Window.partitionBy("entityname").orderBy("hour")
+    paired = hours.withColumn("silent_from", F.lag("last_heard").over(in_order))
+
+    def minutes_until(end: Column, since: str = "silent_from") -> Column:
+        return ((end - F.col(since)) / MINUTE - 1).cast("bigint")
+
+    after = F.when(F.lead("hour").over(in_order).isNotNull(), minutes_until(F.col("hour") + HOUR, since="last_heard"))
+    longest = F.greatest(minutes_until(F.col("first_heard")), "silent_minutes", after)
+    heard = paired.withColumn("silent_minutes", longest)
+    first_empty = floor_to("silent_from", HOUR) + HOUR
+    empty = (
+        paired.where((F.col("hour") - first_empty).between(HOUR, _SESSION_BREAK - HOUR))
+        .select("entityname", "silent_from", F.explode(F.sequence(first_empty, F.col("hour") - 1, F.lit(HOUR))))
+        .select("entityname", F.col("col").alias("hour"), minutes_until(F.col("col") + HOUR).alias("silent_minutes"))
     )
+    both = heard.unionByName(empty, allowMissingColumns=True).fillna(0, ["records"])
+    named = both.withColumn("hour", F.timestamp_seconds("hour")).withColumnRenamed("hour", "received_hour")
+    return named.drop("first_heard", "last_heard", "silent_from")
 
 
 def _traits() -> dict[str, Column]:
@@ -52,7 +84,7 @@ def _traits() -> dict[str, Column]:
         "delay": F.asinh(F.col("typical_delay") / MINUTE),
         "repeats": F.col("repeat_share"),
         "silence": F.log1p("silent_minutes"),
-        "volume": F.log("records"),
+        "volume": F.log1p("records"),
     }
 
 
@@ -67,11 +99,12 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
     overall = hours.agg(*[F.coalesce(F.avg(trait), F.lit(0.0)) for trait in traits.values()]).first()
     norms = hours.groupBy("entityname").agg(
         *[
-            ((F.sum(trait) + _BORROWED_HOURS * mean) / (F.count("*") + _BORROWED_HOURS)).alias(name)
+            ((F.sum(trait) + _BORROWED_HOURS * mean) / (F.count(trait) + _BORROWED_HOURS)).alias(name)
             for (name, trait), mean in zip(traits.items(), overall)
         ]
     )
-    offsets = hours.join(norms, "entityname").withColumns({name: trait - F.col(name) for name, trait in traits.items()})
+    distances = {name: F.coalesce(trait - F.col(name), F.lit(0.0)) for name, trait in traits.items()}
+    offsets = hours.join(norms, "entityname").withColumns(distances)
 
     products = [F.coalesce(F.avg(F.col(one) * F.col(other)), F.lit(0.0)) for one in traits for other in traits]
     covariance = np.array(list(offsets.agg(*products).first())).reshape(len(traits), len(traits))

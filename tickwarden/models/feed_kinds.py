@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -29,14 +31,20 @@ def feed_habits(quotes: DataFrame, min_records: int = 20, max_delay: int = 300)
     )
 
 
-def cluster_feeds(quotes: DataFrame, kinds: int = 5, starts: int = 3) -> DataFrame:
-    """Add ``cluster_id`` to ``feed_habits``: the best of several k-means runs over the standardised habits."""
+def cluster_feeds(quotes: DataFrame, kinds: int = 5, starts: int = 3, max_iterations: int = 300) -> DataFrame:
+    """Add ``cluster_id`` to ``feed_habits``: the best of several k-means runs over the standardised habits.
+
+    It warns if that run has not converged within ``max_iterations``.
+    """
     habits = materialize(feed_habits(quotes))
     if habits.isEmpty():
         return habits.withColumn("cluster_id", F.lit(0))
     assembler = VectorAssembler(inputCols=["size", "repeat_share", "delayed_share"], outputCol="habits")
     vectors = assembler.transform(habits.withColumn("size", F.log("records")))
     points = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    runs = [KMeans(k=kinds, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points) for seed in range(starts)]
+    k_means = KMeans(k=kinds, maxIter=max_iterations, predictionCol="cluster_id")
+    runs = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means has not converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return best.transform(points).select(*habits.columns, "cluster_id")

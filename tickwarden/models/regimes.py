@@ -7,6 +7,7 @@ pass over entity-days, and Spark adds up their expected counts.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import clamp
 from tickwarden.functions.times import DAY, floor_to
-from tickwarden.operators.ticks import RETURN_SECONDS, plausible_returns
+from tickwarden.operators.ticks import RETURN_SECONDS, returns
 from tickwarden.sources.scratch import materialize
 
 # Keeps the calm state from collapsing onto the many returns that are exactly zero.
@@ -74,7 +75,7 @@ def scaled_days(quotes: DataFrame) -> DataFrame:
     typical = F.when(F.col("typical") > 0, F.col("typical")).otherwise(1.0)
     scaled = F.transform("returns", lambda move: clamp(move / typical, -_LARGEST_MOVE, _LARGEST_MOVE))
     return (
-        plausible_returns(quotes)
+        returns(quotes)
         .groupBy("entityname", floor_to("window_start", DAY).alias("day"))
         .agg(points.alias("points"), F.sum(F.abs("log_return")).alias("moved"))
         .withColumn("typical", F.sum("moved").over(entity) / F.sum(F.size("points")).over(entity))
@@ -86,13 +87,15 @@ def scaled_days(quotes: DataFrame) -> DataFrame:
 def fit(days: DataFrame, precision: float = 0.01, max_iterations: int = 50) -> RegimeModel:
     """Improve the model on stored ``scaled_days`` until no parameter changes by more than ``precision``.
 
-    Days on which a price never moved are a fault of the feed, and say nothing about calm markets.
+    Days on which a price never moved are a fault of the feed, and say nothing about calm markets. If
+    ``max_iterations`` do not suffice, it warns and returns the model so far.
     """
     model, days = RegimeModel(), days.where(F.exists("scaled", lambda move: move != 0))
     for _ in range(max_iterations):
         model, before = _improved(model, days), model
         if np.allclose(model.variance + model.persistence, before.variance + before.persistence, rtol=precision):
-            break
+            return model
+    warnings.warn(f"the regime model has not converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return model
 
 
@@ -125,7 +128,7 @@ def _improved(model: RegimeModel, days: DataFrame) -> RegimeModel:
 
 
 def spells(quotes: DataFrame) -> DataFrame:
-    """Cut each entity's days into calm and wild spells.
+    """Cut each entity's days into calm and wild spells. A window without a return also ends a spell.
 
     ``spell_start`` and the exclusive ``spell_end`` are epoch seconds. ``volatility`` is the root mean square of
     the spell's returns, and ``confidence`` the model's mean belief in its ``regime``.
@@ -140,10 +143,11 @@ def spells(quotes: DataFrame) -> DataFrame:
 
     in_day = Window.partitionBy("entityname", "day").orderBy("windows")
     wild = F.col("chance") > 0.5
+    begins = (wild != F.lag(wild).over(in_day)) | (F.col("windows") - F.lag("windows").over(in_day) > RETURN_SECONDS)
     return (
         days.withColumn("chance", wild_chances("scaled"))
         .select("entityname", "day", F.inline(F.arrays_zip("windows", "returns", "chance")))
-        .withColumn("spell", F.count_if(wild != F.lag(wild).over(in_day)).over(in_day))
+        .withColumn("spell", F.count_if(begins).over(in_day))
         .groupBy("entityname", "day", "spell", F.when(wild, "wild").otherwise("calm").alias("regime"))
         .agg(
             F.min("windows").alias("spell_start"),
