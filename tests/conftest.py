@@ -42,16 +42,21 @@ def splitting(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _sample(name: str) -> str:
+    samples = os.environ.get("TEST_DATA_DIR") or pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return str(Path(samples) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample of the tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A sample that is large enough to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.sources import schemas
+from tickwarden.sources.logs import FolderLog
+from tickwarden.streaming.job import StreamJob
 
 START = int(datetime(2025, 6, 9, 22, 30, tzinfo=UTC).timestamp())
 LONG_MAX = 2**63 - 1
@@ -57,6 +59,14 @@ def quotes(spark: SparkSession, text: str) -> DataFrame:
     return frame(spark, schemas.RAW_QUOTES, rows)
 
 
+def feed(job: StreamJob, rows: DataFrame) -> FolderLog:
+    """Add rows to the job's input log, and run the job from its checkpoint until it has caught up."""
+    log = FolderLog(job.folder / "input", ", ".join(" ".join(column) for column in rows.dtypes))
+    log.append(rows, len(log.folder.numbered("segment")))
+    job.start(log).awaitTermination()
+    return log
+
+
 def _feed(rng: random.Random, count: int) -> list[tuple]:
     """Three hours of quotes across midnight, two fifths of them from one entity.
 

@@ -21,6 +21,8 @@ def record(name='"a"', price="1.5", time="7", extra=""):
     return f'{{"entityname": {name},\n "currentstockprice": {price}, "lastupdatedate": {time}{extra}}}'.encode()
 
 
+OVERSIZED = [f'"big": {"9" * 1500}', f'"{"n" * 60_000}": 1', f'"deep": {"[" * 1200}"]"{"]" * 1200}, "after": [1]']
+
 # A record's value, and either its quote or the reason for rejecting it.
 RECORDS = [
     (record(), ("a", 1.5, 7)),
@@ -34,6 +36,15 @@ RECORDS = [
     (record(name='""'), ("", 1.5, 7)),
     (record(extra=', "origin": {"lastupdatedate": 9, "x": NaN}, "_seal": []'), ("a", 1.5, 7)),
     (record(extra=', "lastupdatedate": 8'), ("a", 1.5, 8)),
+    (record(time="1749110418.99999999"), ("a", 1.5, 1749110418)),
+    (record(time="7." + "9" * 40), ("a", 1.5, 7)),
+    *[(record(name=name), (name, 1.5, 7)) for name in ("1.50", "1e2", "-0.10E+3")],
+    (record(name=json.dumps('say "entityname": 1.50')), ('say "entityname": 1.50', 1.5, 7)),
+    (record(price="1." + "0" * 1500), ("a", 1.0, 7)),
+    *[(record(extra=f", {member}"), ("a", 1.5, 7)) for member in OVERSIZED],
+    *[(record(extra=f", {member}")[:-2] + b",}", "malformed_json") for member in OVERSIZED],
+    (record(time="07.5"), "malformed_json"),
+    (record(extra=', "open": ' + "[" * 1200), "malformed_json"),
     (None, "malformed_json"),
     (b"", "malformed_json"),
     (b"null", "malformed_json"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -14,13 +15,17 @@ from tests.made_up import frame, instant, quotes
 from tickwarden import WindowRule
 from tickwarden.jobs.archive import QuoteArchive
 from tickwarden.jobs.history import RunOutput, backfill, replay_history, resume_history
-from tickwarden.jobs.publish import publish_quotes, publish_series
+from tickwarden.jobs.publish import publish_alarms, publish_averages, publish_quotes
 from tickwarden.jobs.restatement import restate_windows
 from tickwarden.jobs.tolerance_history import ToleranceHistory
+from tickwarden.jobs.upkeep import reshard_quotes, trim_averages
 from tickwarden.operators.ingest import QUOTE_FIELDS, valid_quotes
 from tickwarden.operators.monitor import Monitor
 from tickwarden.plans import ingest, monitor
 from tickwarden.sources import schemas
+from tickwarden.sources.logs import FolderLog
+from tickwarden.sources.scratch import scratch_folder
+from tickwarden.sources.tables import Tables
 
 FIVE = (WindowRule(5, 5, 0.0),)
 
@@ -67,10 +72,24 @@ def test_published_series_are_keyed_json_records(spark, rough_dir, query, measur
 
 
 def test_series_are_published_once_and_in_order(rough, folder):
-    averages = Monitor(rough.raw_quotes, rough.rules).averages
+    history, log = Monitor(rough.raw_quotes, rough.rules), FolderLog(folder, schemas.SERIES_RECORDS)
     for _ in range(2):
-        publish_series(averages, "stockpriceavg", folder)
-    assert seqs_in_file_order(folder) == sorted(row.seq for row in averages.collect())
+        publish_averages(history, log)
+    assert seqs_in_file_order(folder) == sorted(row.seq for row in history.averages.collect())
+
+
+def test_published_alarms_are_not_mixed_with_those_of_another_tolerance(rough, folder):
+    log = publish_alarms(rough.average_log, FIVE, FolderLog(folder, schemas.SERIES_RECORDS))
+    with pytest.raises(ValueError, match="other settings"):
+        publish_alarms(rough.average_log, (WindowRule(5, 5, 0.9),), log)
+
+
+def test_a_job_that_splits_hot_keys_leaves_no_scratch_table(splitting, rough_dir, folder):
+    tables, scratch = Tables(splitting, rough_dir), Path(scratch_folder(splitting, "probe").path.removeprefix("file:"))
+    before, history = set(scratch.parent.iterdir()), Monitor(tables.raw_quotes, tables.rules)
+    output = replay_history(history, folder)
+    assert set(scratch.parent.iterdir()) == before
+    assert_same_rows(output.alarms.read(), history.alarms)
 
 
 def test_a_replay_accounts_for_every_quote_however_often_it_runs(rough, folder):
@@ -78,7 +97,7 @@ def test_a_replay_accounts_for_every_quote_however_often_it_runs(rough, folder):
         output = replay_history(Monitor(rough.raw_quotes, rough.rules), folder)
     assert_same_rows(output.alarms.read(), run_sql(rough.folder, monitor.PRICE_ALARMS_SQL))
     averages = run_sql(rough.folder, monitor.RUNNING_WINDOW_AVERAGE_SQL)
-    assert_same_rows(output.averages.read().drop("deviation"), averages)
+    assert_same_rows(output.averages.read().drop("deviation", "published_at"), averages)
     reasons = [row.reason for row in output.rejected_quotes.read().collect()]
     assert set(reasons) == {"missing_key", "missing_entity", "bad_price", "bad_time"}
     assert len(reasons) == rough.raw_quotes.count() - valid_quotes(rough.raw_quotes).count()
@@ -151,3 +170,37 @@ def test_a_backdated_edit_splits_a_period_and_revives_an_edit_that_had_changed_n
     for _ in range(2):
         history.load(edits((3, math.nan, 20)))
         assert_same_rows(periods(), [(10, 20, 1), (20, 30, 3), (30, None, 2)])
+
+
+def test_trimming_keeps_recent_rows_and_the_baselines_they_need(spark, folder):
+    old, recent = instant(99), instant(100)
+    series = [(1.0, old), (2.0, old), (math.nan, old), (3.0, recent), (1.0, old), (0.0, old), (None, recent)]
+    rows = [(seq, "a", 5, *average) for seq, average in enumerate(series)]
+    rows += [(7, "a", 30, -1.0, old), (8, None, 5, 1.0, old), (9, None, 5, 1.0, recent)]
+    for _ in range(2):
+        trimmed = trim_averages(frame(spark, schemas.AVERAGE_LOG, rows), folder / "once", recent).read()
+        assert_same_rows(trimmed, [rows[seq] for seq in (1, 3, 5, 6, 7, 9)])
+    assert_same_rows(trim_averages(trimmed, folder / "twice", recent).read(), trimmed)
+
+
+def test_resharding_keeps_chains_together_and_evens_out_the_rest(spark, folder):
+    groups = {
+        "hot": [("hot", "hot")] * 90,
+        "chain": [("k1", "x"), ("k2", "x"), ("k2", "y"), ("k3", "y"), ("k3", None), (None, "x")],
+        "same spelling": [("x", "k1")] * 8,
+        **{f"plain {n}": [(f"key {n}", f"name {n}")] * (n % 9 + 1) for n in range(30)},
+        **{f"nameless {n}": [(None, None)] for n in range(60)},
+    }
+    members = [(group, *pair) for group, pairs in groups.items() for pair in pairs]
+    rows = [(seq, 0, key, name, 1.0, 0, instant(0)) for seq, (_, key, name) in enumerate(members)]
+    table = frame(spark, schemas.RAW_QUOTES, rows)
+    for _ in range(2):
+        resharded = reshard_quotes(table, folder, shards=8).read()
+    assert_same_rows(resharded.drop("shard"), table.drop("shard"))
+    assert seqs_in_file_order(folder) == list(range(len(rows)))
+
+    loads = defaultdict(Counter)
+    for row in resharded.collect():
+        loads[row.shard][members[row.seq][0]] += 1
+    assert sum(map(len, loads.values())) == len(groups) and set(loads) <= set(range(8)) and loads[0] == {"hot": 90}
+    assert all(load.total() - min(load.values()) <= len(rows) / 8 for load in loads.values())

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, instant
+from tickwarden.session import session_with
 from tickwarden.sources import schemas
-from tickwarden.sources.keyed_table import KeyedTable
+from tickwarden.sources.keyed_table import DailyTable, KeyedTable
 from tickwarden.sources.logs import FolderLog, from_kafka, open_log, to_kafka
 from tickwarden.sources.replay import consecutive_loads, growing_log
-from tickwarden.sources.scratch import scratch_folder, scratch_scope
+from tickwarden.sources.scratch import Iterates, materialize, scratch_folder, scratch_scope
+from tickwarden.sources.sizing import session_fitted_to
 
 SCHEMA = "seq bigint, name string"
 
@@ -62,6 +64,37 @@ def test_a_keyed_table_prunes_only_the_old_versions_that_it_wrote_itself(spark,
     assert_same_rows(table.read(before=6), rows)
 
 
+def test_a_daily_table_reads_and_compacts_only_the_days_that_it_touches(spark, folder):
+    def files(day):
+        return set(Path(folder.path).glob(f"day={day}/*/*.parquet"))
+
+    table = DailyTable(folder, SCHEMA, ("seq",), seconds="seq", max_changes=2)
+    table.upsert(frame(spark, SCHEMA, [(5, "old"), (86400, "first"), (2**63 - 1, "absurd")]), 0)
+    old_files = files(0)
+    for version in range(1, 5):
+        for _ in range(2):
+            table.upsert(frame(spark, SCHEMA, [(86401, f"v{version}")]), version)
+    assert files(0) == old_files and (folder / "day=1").numbered("snapshot") == [0, 3]
+    assert_same_rows(table.read(), [(5, "old"), (86400, "first"), (86401, "v4"), (2**63 - 1, "absurd")])
+    assert_same_rows(table.read(before=3, days=[1, 2]), [(86400, "first"), (86401, "v2")])
+
+
+def test_an_iteration_keeps_only_its_last_table(spark):
+    iterates = Iterates(spark)
+    first = iterates.store(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert iterates.store(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
+def test_settings_for_one_step_never_reach_the_callers_session(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "999"})
+    before = session.conf.getAll
+    assert session_fitted_to(session.range(5)).conf.get("spark.sql.shuffle.partitions") != "999"
+    assert materialize(session.range(5).distinct(), release_shuffles=True).count() == 5
+    assert session.conf.getAll == before and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_replayed_pieces_are_consecutive_and_complete(spark):
     rows = [(seq**3, str(seq)) for seq in range(-30, 30)]
     table = frame(spark, SCHEMA, rows[::-1])
@@ -91,7 +124,8 @@ def test_a_topic_is_read_from_its_start_and_written_to_all_replicas(spark):
     # The broker names are made up for the test; nothing connects to them.
     topic = open_log(spark, "kafka://one:9092,two:9092/quotes?maxOffsetsPerTrigger=500", schemas.QUOTE_LOG)
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "500"}
-    assert topic.source_options == {**shared, "subscribe": "quotes", "startingOffsets": "earliest"}
+    headers = {"includeHeaders": "true"}
+    assert topic.source_options == {**shared, "subscribe": "quotes", "startingOffsets": "earliest", **headers}
     assert topic.sink_options == {**shared, "topic": "quotes", "kafka.acks": "all"}
     with pytest.raises(ValueError, match="kafka://host:port/name"):
         open_log(spark, "kafka://one:9092", schemas.QUOTE_LOG)
@@ -102,7 +136,9 @@ def test_a_topic_is_read_from_its_start_and_written_to_all_replicas(spark):
 def test_topic_records_keep_their_order_in_both_directions(spark):
     places = [(0, 1), (1, 0), (0, 0), (0, 2**40)]
     rows = [(bytes([partition]), b"%d" % offset, partition, offset, instant(0)) for partition, offset in places]
-    log = from_kafka(frame(spark, "key binary, value binary, partition int, offset bigint, timestamp timestamp", rows))
+    received = frame(spark, "key binary, value binary, partition int, offset bigint, timestamp timestamp", rows)
+    log = from_kafka(received.withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>")))
+    log = log.drop("source")
     assert log.dtypes == frame(spark, schemas.QUOTE_LOG, []).dtypes
     assert log.select("seq").distinct().count() == len(places)
     sent = to_kafka(log, segment=3).collect()

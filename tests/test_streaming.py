@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, sql_rows
-from tests.made_up import frame, instant, quotes
+from tests.made_up import feed, frame, instant, quotes
 from tickwarden import WindowRule
 from tickwarden.operators.ingest import decoded_quotes
 from tickwarden.operators.records import decode_series_records
 from tickwarden.plans import ingest, live, monitor
 from tickwarden.plans.definitions import LOGGED_QUOTES, monitor_stages
+from tickwarden.session import session_with
 from tickwarden.sources import schemas
 from tickwarden.sources.logs import FolderLog
 from tickwarden.sources.replay import growing_log
@@ -27,21 +28,16 @@ from tickwarden.streaming.ewma import EwmaAlarmer
 from tickwarden.streaming.feed_watch import HeavyKeyWatch, SilenceWatch
 from tickwarden.streaming.live_rules import LiveRulesMonitor, RuleBook
 from tickwarden.streaming.monitor import PriceMonitor, QuotePublisher
-from tickwarden.streaming.windows import HoppingAverager, TumblingAverager
+from tickwarden.streaming.windows import HoppingAverager, TumblingAverager, WindowCloser
 
 FIVE = (WindowRule(5, 5, 0.0),)
 
 
-def feed(job, rows):
-    """Add rows to the job's input log, and run the job from its checkpoint until it has caught up."""
-    log = FolderLog(job.folder / "input", ", ".join(" ".join(column) for column in rows.dtypes))
-    log.append(rows, len(log.folder.numbered("segment")))
-    job.start(log.stream()).awaitTermination()
-
-
 class BrokenLog:
     """An output that cannot be reached."""
 
+    is_keyed = True
+
     def append(self, rows, segment):
         raise OSError("the output is unreachable")
 
@@ -50,16 +46,16 @@ def test_the_monitor_loses_and_doubles_nothing_when_a_batch_fails_halfway(rough,
     for step, log in enumerate(growing_log(rough.quote_log, F.col("seq"), parts=3)):
         if step == 1:
             with pytest.raises(StreamingQueryException, match="unreachable"):
-                PriceMonitor(folder, rough.rules, alarms=BrokenLog()).start(log.stream()).awaitTermination()
+                PriceMonitor(folder, rough.rules, alarms=BrokenLog()).start(log).awaitTermination()
             assert (folder / "averages").numbered("segment") == [0, 1]
         job = PriceMonitor(folder, rough.rules)
-        job.start(log.stream()).awaitTermination()
+        job.start(log).awaitTermination()
 
     def check(written, stage):
         statement = f"WITH {monitor_stages(LOGGED_QUOTES)} SELECT {', '.join(written.columns)} FROM {stage}"
         assert_same_rows(written, run_sql(rough.folder, statement))
 
-    check(job.rejects.read(), "records WHERE reason IS NOT NULL")
+    check(job.rejected_records.read(), "records WHERE reason IS NOT NULL")
     check(decoded_quotes(job.kept_quotes.read()), "kept")
     check(job.dedup.latest_quotes.read(), "kept QUALIFY seq = max(seq) OVER (PARTITION BY record_key)")
     check(decode_series_records(job.averages.read(), "stockpriceavg").drop("series_key", "log_value"), "averages")
@@ -72,7 +68,7 @@ def test_the_three_stages_chain_through_their_logs(rough, folder):
     alarmer = DeviationAlarmer(folder / "alarmer", rough.rules)
     for log in growing_log(rough.raw_quotes, F.col("seq"), parts=2):
         for job, source in [(dedup, log), (averager, dedup.kept_quotes), (alarmer, averager.averages)]:
-            job.start(source.stream()).awaitTermination()
+            job.start(source).awaitTermination()
     assert_same_rows(alarmer.alarms.read(), run_sql(rough.folder, monitor.PRICE_ALARMS_SQL))
     assert dedup.rejects.read().select("reason").distinct().count() == 4
 
@@ -88,6 +84,17 @@ def test_a_window_is_let_go_when_every_shard_has_passed_it_and_a_new_shard_gets_
     assert_same_rows(job.averages().where("entityname = 'a'"), [("a", 5, 0, 2, 20.0), ("a", 5, 600, 1, 2.0)])
 
 
+def test_an_idle_shard_holds_no_window_open_and_finds_its_own_again_day_after_day(spark, folder):
+    history = quotes(spark, "a:10@0#1 a:20@86400 a:1@200000 a:30@1#1 a:40@86401#1")
+    job = TumblingAverager(folder, FIVE)
+    for arrivals in ("seq <= 1", "seq = 2"):
+        feed(job, history.where(arrivals))
+    assert job.windowing.open_windows.read().count() == 1
+    for arrivals in ("seq = 3", "seq = 4"):
+        feed(job, history.where(arrivals))
+    assert_same_rows(job.averages(), [("a", 5, 0, 2, 20.0), ("a", 5, 86400, 2, 30.0), ("a", 5, 199800, 1, 1.0)])
+
+
 def test_a_longer_grace_after_a_restart_reopens_windows_with_their_totals(spark, folder):
     history = quotes(spark, "a:10@0 a:2@600 a:30@1")
     feed(TumblingAverager(folder, FIVE), history.where("seq <= 1"))
@@ -121,9 +128,37 @@ def test_a_response_that_lands_again_in_a_later_batch_is_published_once(rough, f
     assert_same_rows(rejects, run_sql(rough.folder, ingest.PAYLOAD_REJECTS_SQL))
 
 
-def test_hopping_windows_need_no_order_when_they_keep_all_state(rough, folder):
+def test_hopping_windows_need_no_order(rough, folder):
     job = HoppingAverager(folder).replay(rough.raw_quotes, order=F.hash("seq"))
-    assert_same_rows(job.windows.read(), run_sql(rough.folder, live.STREAM_HOPPING_AVERAGE_SQL))
+    assert_same_rows(job.averages(), run_sql(rough.folder, live.STREAM_HOPPING_AVERAGE_SQL))
+
+
+def test_no_quote_is_too_late_for_its_hopping_windows_and_none_counts_twice(spark, folder):
+    history, job = quotes(spark, "a:10@100000 a:11@100001 b:20@1000 a:10@100000"), HoppingAverager(folder)
+    for seq in range(4):
+        feed(job, history.where(F.col("seq") == seq))
+    expected = [("a", start, 2, 10.5) for start in (99300, 99600, 99900)] + [("b", n * 300, 1, 20.0) for n in (1, 2, 3)]
+    assert_same_rows(job.averages(), expected)
+
+
+def test_a_longer_grace_after_a_restart_never_publishes_a_window_again(spark, folder):
+    history = quotes(spark, "a:10@0 a:2@600 a:30@1 a:5@9000")
+    feed(WindowCloser(folder, FIVE), history.where("seq <= 1"))
+    job = WindowCloser(folder, (WindowRule(5, 60, 0.0),))
+    feed(job, history.where("seq > 1"))
+    assert_same_rows(job.closed_windows.read(), [("a", 5, 0, 1, 1, 10.0), ("a", 5, 600, 3, 1, 2.0)])
+    assert_same_rows(job.windowing.open_windows.read(), [("a", 5, 9000, 1, 5.0)])
+    assert not job.windowing.windows.folder.exists()
+
+
+def test_a_shorter_grace_after_a_restart_publishes_what_it_closes_at_the_next_quote(spark, folder):
+    history = quotes(spark, "a:10@0 a:2@600 b:7@0 b:8@600 a:5@9000 b:9@601")
+    feed(WindowCloser(folder, (WindowRule(5, 60, 0.0),)), history.where("seq <= 3"))
+    job = WindowCloser(folder, FIVE)
+    for seq in (4, 5):
+        feed(job, history.where(F.col("seq") == seq))
+    expected = [("a", 5, 0, 4, 1, 10.0), ("a", 5, 600, 4, 1, 2.0), ("b", 5, 0, 5, 1, 7.0)]
+    assert_same_rows(job.closed_windows.read(), expected)
 
 
 def test_an_alarm_is_confirmed_once_whenever_its_witnesses_arrive(spark, folder):
@@ -150,6 +185,12 @@ def test_a_series_that_never_stops_alarming_is_throttled_exactly(splitting, fold
     assert_same_rows(notifications.select("seq", "held_back"), [(b, b - a - 1) for a, b in pairwise([0, *sent])])
 
 
+def test_throttling_and_weighted_averages_carry_on_across_arrow_batches(spark, rough_dir):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
+    assert_same_rows(live.stream_alarm_cooldown(session, rough_dir), run_sql(rough_dir, live.STREAM_ALARM_COOLDOWN_SQL))
+    assert_same_rows(live.stream_ewma_alarms(session, rough_dir), serial_ewma_alarms(rough_dir, half_life=300))
+
+
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_quotes_resume(spark, folder):
     history = quotes(spark, "a:1@0 b:1@1 c:1@0 b:1@601 a:1@700 c:1@600")
     job = SilenceWatch(folder)
@@ -213,7 +254,7 @@ def test_rules_can_be_added_resized_and_retired_while_the_monitor_runs(spark, fo
     log = FolderLog(folder / "input", schemas.RAW_QUOTES)
     rule_book.write(editions[0][0])
     job = LiveRulesMonitor(folder / "job", rule_book)
-    query = job.start(log.stream(), every="100 milliseconds")
+    query = job.start(log, every="100 milliseconds")
     try:
         for segment, (rules, arrivals) in enumerate(editions):
             rule_book.write(rules)

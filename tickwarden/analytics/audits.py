@@ -1,4 +1,4 @@
-"""Comparing the alarms that the same history raises when it is read in two ways."""
+"""Comparing the alarms that the same history raises when it is read in two ways, and accounting for logs."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.operators.alarms import raise_alarms, score_log, series_blocks, usable_averages
-from tickwarden.operators.ingest import QUOTE_FIELDS
+from tickwarden.operators.ingest import QUOTE_FIELDS, decoded_quotes
 from tickwarden.operators.monitor import Monitor
-from tickwarden.operators.windows import SERIES, Clock, TimeUnit
+from tickwarden.operators.records import decode_series_records
+from tickwarden.operators.windows import SERIES, Clock, TimeUnit, each_rule
 from tickwarden.rules import Rules
 from tickwarden.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def migration_changes(quotes: DataFrame, rules: Rules) -> DataFrame:
 
     Both monitors use the same tolerances, so the counts show what the change of windows alone does.
     """
-    kept = materialize(Monitor(quotes).kept.select("seq", "shard", "record_key", *QUOTE_FIELDS))
+    kept = materialize(Monitor(quotes).kept.select("seq", "shard", "record_key", *QUOTE_FIELDS, "received_at"))
     legacy = Monitor(kept, rules, Clock.SINGLE, TimeUnit.MILLISECONDS, deduplicated=True)
     current = Monitor(kept, rules, deduplicated=True)
     before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
@@ -55,3 +56,13 @@ def redelivery_effects(average_log: DataFrame, rules: Rules) -> DataFrame:
     )
     effect = F.when(F.col("due").isNull(), "spurious").when(F.col("raised").isNull(), "masked").alias("effect")
     return both.select("seq", *SERIES, effect, F.coalesce("raised", "due").alias("deviation")).dropna(subset="effect")
+
+
+def log_accounts(kept: DataFrame, averages: DataFrame, alarms: DataFrame, rules: Rules) -> DataFrame:
+    """Per entity and rule, the records in each of the monitor's three keyed logs, and the last average."""
+    quotes = decoded_quotes(kept).groupBy("entityname").agg(F.count("*").alias("quotes"))
+    published = decode_series_records(averages, "stockpriceavg").groupBy(*SERIES)
+    published = published.agg(F.count("*").alias("averages"), F.max_by("stockpriceavg", "seq").alias("last_avg"))
+    raised = decode_series_records(alarms, "deviation").groupBy(*SERIES).agg(F.count("*").alias("alarms"))
+    joined = quotes.select("*", each_rule(rules)).join(published, [*SERIES], "left").join(raised, [*SERIES], "left")
+    return joined.select(*SERIES, "quotes", "averages", "alarms", "last_avg").fillna(0, ["averages", "alarms"])

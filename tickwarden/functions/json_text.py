@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickwarden.functions.evaluation import let
+
+# Spark's parser refuses numbers of over 1,000 characters, nesting of over 1,000 levels, and very long names.
+_PARSER_LIMIT = 990
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _ESCAPE_OR_PLAIN_RUN = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
@@ -31,16 +39,61 @@ def _parse_whole(text: Column, ddl_type: str) -> Column:
     def first_if_sealed(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0))
 
-    return F.get(F.transform(F.array(pair), first_if_sealed), 0)
+    return let(pair, first_if_sealed)
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: Column, fields: str, verbatim: Sequence[str] = ()) -> Column:
     """A struct of the DDL ``fields`` of a complete JSON object; null for any other text.
 
     Bare ``NaN`` and ``Infinity`` count as numbers. A member read as a string gives its JSON text if it has
-    another type.
+    another type. No length of a name or number, and no depth of nesting, makes an object unreadable.
+
+    Args:
+        verbatim: Names of members whose fractional numbers must keep their own spelling, and not that of a double.
     """
-    return _parse_whole(text, f"struct<{fields}, _seal: string>")
+
+    def parsed(whole: Column) -> Column:
+        return _parse_whole(whole, f"struct<{fields}, _seal: string>")
+
+    def with_retry(whole: Column) -> Column:
+        retried = F.when(F.octet_length(whole) > _PARSER_LIMIT, let(_within_parser_limits(whole), parsed))
+        return F.coalesce(parsed(whole), retried)
+
+    if verbatim:
+        member = rf'("(?<!\\")(?:{"|".join(verbatim)})"\s*+:\s*+)(?=-?\d++[.eE])({_NUMBER})'
+        text = F.regexp_replace(text, member, '$1"$2"')
+    return let(text, with_retry)
+
+
+def _within_parser_limits(text: Column) -> Column:
+    """``text`` with overlong numbers as strings, overlong names emptied, and what is nested too deep as 0."""
+    token = rf'"{_VALID_CHARACTERS}"(?:\s*+:)?|[\[\]{{}}]|[-+.\w]++|[^"\[\]{{}}\w-]++|"'
+
+    def tamed(piece: Column) -> Column:
+        return (
+            F.when(F.octet_length(piece) <= _PARSER_LIMIT, piece)
+            .when(piece.rlike(f"^{_NUMBER}$"), F.concat(F.lit('"'), piece, F.lit('"')))
+            .when(piece.startswith('"') & piece.endswith(":"), '"":')
+            .otherwise(piece)
+        )
+
+    def flattened(pieces: Column) -> Column:
+        def visit(walk: Column, piece: Column) -> Column:
+            depth = walk["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+            crossed = (depth > _PARSER_LIMIT) != (walk["depth"] > _PARSER_LIMIT)
+            cuts = F.when(crossed, F.concat(walk["cuts"], F.array(walk["place"] + 1))).otherwise(walk["cuts"])
+            return F.struct((walk["place"] + 1).alias("place"), depth.alias("depth"), cuts.alias("cuts"))
+
+        def spliced(cuts: Column) -> Column:
+            def shallow(cut: Column) -> Column:
+                return F.array_join(F.slice(pieces, cuts[cut] + 1, cuts[cut + 1] - cuts[cut] - 1), "")
+
+            return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2)), shallow), "0")
+
+        start = F.expr("named_struct('place', 0, 'depth', 0, 'cuts', array(0))")
+        return let(F.concat(F.aggregate(pieces, start, visit)["cuts"], F.array(F.size(pieces) + 1)), spliced)
+
+    return let(F.transform(F.regexp_extract_all(text, F.lit(token), 0), tamed), flattened)
 
 
 def json_shape(text: Column) -> Column:
@@ -75,7 +128,7 @@ def _last_entries(members: Column) -> Column:
         overriding = F.filter(newest_first, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
         return F.when(F.size(F.array_distinct(names)) == F.size(names), newest_first).otherwise(overriding)
 
-    return F.get(F.transform(F.array(F.reverse(F.map_entries(members))), keep_last), 0)
+    return let(F.reverse(F.map_entries(members)), keep_last)
 
 
 def _described(entry: Column) -> Column:

@@ -48,5 +48,6 @@ def parse_number(text: Column) -> Column:
 
 def parse_epoch(text: Column) -> Column:
     """The time that ``text`` spells, cut to a whole number; null if it is negative or beyond 64 bits."""
-    cut = F.floor(text.try_cast("decimal(38, 18)")).try_cast("bigint")
+    # The cast would round a longer fraction, perhaps up to the next second.
+    cut = F.floor(F.regexp_replace(text, r"(\.\d{18})\d++", "$1").try_cast("decimal(38, 18)")).try_cast("bigint")
     return F.when(text.rlike(r"^\d++$"), text.try_cast("bigint")).when(parse_number(text).between(0, 1e19), cut)

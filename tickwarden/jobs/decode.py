@@ -12,6 +12,7 @@ from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable
 from tickwarden.sources.logs import FolderLog
+from tickwarden.sources.scratch import scratch_scope
 
 
 def store_typed_quotes(log: DataFrame, output: Folder) -> FolderLog:
@@ -28,6 +29,7 @@ def quarantine_records(log: DataFrame, output: Folder) -> FolderLog:
     return rejects
 
 
+@scratch_scope()
 def rebuild_latest_quotes(log: DataFrame, output: Folder) -> KeyedTable:
     """Write ``latest_quotes``, each key's last accepted quote, as the monitor would have left it."""
     blocks = Blocks.plan(log.withColumn("record_key", F.col("log_key").cast("string")), "seq", ["record_key"])

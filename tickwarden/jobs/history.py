@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tickwarden.jobs.publish import publish_quotes
@@ -16,7 +18,7 @@ from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable, overlay
 from tickwarden.sources.logs import FolderLog
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.scratch import materialize, scratch_scope
 
 
 class RunOutput:
@@ -44,20 +46,33 @@ class RunOutput:
 
     def store_results(self, monitor: Monitor) -> None:
         """Write the averages, and then the alarms from the written averages, so the monitor runs only once."""
-        self.folder.claim(" ".join([*map(str, monitor.rules), monitor.clock.value, monitor.unit.value]))
+        self.folder.claim(monitor.settings)
         self.averages.append_missing(monitor.scored, ["seq", "windowtime"])
         self.alarms.append_missing(raise_alarms(self.averages.read(), monitor.rules), ["seq", "windowtime"])
 
 
-def replay_history(monitor: Monitor, folder: Folder) -> RunOutput:
-    """Write the monitor's averages and alarms, and quarantine the quotes that it cannot use."""
-    output = RunOutput(folder)
+@scratch_scope()
+def replay_history(monitor: Monitor, folder: Folder, *, leave_state: bool = True) -> RunOutput:
+    """Write the monitor's averages and alarms, and quarantine the quotes that it cannot use.
+
+    Args:
+        leave_state: Also write the two tables that a later run can resume from.
+    """
+    # The stages of a monitor may lie in scratch tables, which end with this job; so it works on a copy.
+    output, monitor = RunOutput(folder), replace(monitor)
+    folder.claim(monitor.settings)
     with side_by_side(folder.spark) as start:
         start(output.rejected_quotes.append_missing, invalid_quotes(monitor.quotes), ["seq"])
+        if leave_state:
+            monitor = replace(monitor, quotes=materialize(monitor.kept), deduplicated=True)
+            start(_store_state, output.last_quotes, monitor.last_quotes, latest_quotes(monitor.kept))
         output.store_results(monitor)
+        if leave_state:
+            _store_state(output.baselines, monitor.baselines, latest_averages(output.averages.read()))
     return output
 
 
+@scratch_scope()
 def resume_history(
     quotes: DataFrame, rules: Rules, last_quotes: DataFrame, earlier_averages: DataFrame, folder: Folder
 ) -> RunOutput:
@@ -68,18 +83,15 @@ def resume_history(
     start afresh.
     """
     baselines = materialize(latest_averages(usable_averages(earlier_averages)))
-    monitor = Monitor(quotes, rules, last_quotes=last_quotes, baselines=baselines)
-    output = replay_history(monitor, folder)
-    with side_by_side(folder.spark) as start:
-        start(_store_state, output.last_quotes, last_quotes, latest_quotes(monitor.kept))
-        start(_store_state, output.baselines, baselines, latest_averages(output.averages.read()))
-    return output
+    return replay_history(Monitor(quotes, rules, last_quotes=last_quotes, baselines=baselines), folder)
 
 
-def _store_state(table: KeyedTable, earlier: DataFrame, changes: DataFrame) -> None:
-    table.replace(overlay(earlier, materialize(changes), table.key), table.next_version())
+def _store_state(table: KeyedTable, earlier: DataFrame | None, changes: DataFrame) -> None:
+    state = changes if earlier is None else overlay(earlier, materialize(changes), table.key)
+    table.replace(state, table.next_version())
 
 
+@scratch_scope()
 def backfill(payloads: DataFrame, watchlist: DataFrame, rules: Rules, folder: Folder) -> RunOutput:
     """Run every stage from landed responses to alarms, each reading the log that the stage before it wrote.
 

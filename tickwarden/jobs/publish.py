@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.operators.alarms import raise_alarms, score_log
 from tickwarden.operators.ingest import accepted, extract_quotes, rejected, symbol_blocks, watched, watched_polls
+from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.records import quote_records, series_records
+from tickwarden.rules import Rules
 from tickwarden.session import side_by_side
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
-from tickwarden.sources.logs import FolderLog
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.logs import FolderLog, Log
+from tickwarden.sources.scratch import materialize, scratch_scope
 
 DEFAULT_SHARDS = 8
 
@@ -19,21 +24,23 @@ DEFAULT_SHARDS = 8
 def raw_log_records(polls: DataFrame, shards: int) -> DataFrame:
     """The readable polls of watched symbols as raw log records; all records of a key go to one shard."""
     routing = {"shard": F.pmod(F.hash("record_key"), shards), "received_at": F.col("fetched_at")}
-    return quote_records(accepted(polls)).withColumns(routing)
+    # Sorting before encoding shuffles narrow rows, and ranges of seq are even however skewed the keys are.
+    return quote_records(accepted(polls).orderBy("seq")).withColumns(routing)
 
 
 def _payload_quarantine(output: Folder) -> FolderLog:
     return FolderLog(output / "rejected_payloads", schemas.REJECTED_PAYLOADS)
 
 
+@scratch_scope()
 def publish_quotes(
-    payloads: DataFrame, watchlist: DataFrame, output: Folder, shards: int = DEFAULT_SHARDS
-) -> FolderLog:
-    """Turn the responses for watched symbols into the raw log ``quote_log``, which is returned.
+    payloads: DataFrame, watchlist: DataFrame, output: Folder, shards: int = DEFAULT_SHARDS, log: Log | None = None
+) -> Log:
+    """Turn the responses for watched symbols into the raw ``log``, by default the folder ``quote_log``; returns it.
 
     Responses that hold no quote go to ``rejected_payloads``, with the reason.
     """
-    log = FolderLog(output / "quote_log", schemas.QUOTE_LOG)
+    log = log or FolderLog(output / "quote_log", schemas.QUOTE_LOG)
     polls = materialize(watched_polls(payloads, watchlist))
     with side_by_side(output.spark) as start:
         start(_payload_quarantine(output).append_missing, rejected(polls), ["seq"])
@@ -49,8 +56,25 @@ def quarantine_payloads(payloads: DataFrame, watchlist: DataFrame, output: Folde
     return log
 
 
-def publish_series(rows: DataFrame, measure: str, output: Folder) -> FolderLog:
-    """Write averages or alarms of all window sizes to one keyed log; see ``series_records``."""
-    log = FolderLog(output, schemas.KEYED_RECORDS)
-    log.append_missing(series_records(rows, measure), ["seq", "log_key"])
+def publish_series(rows: DataFrame, measure: str, log: Log, settings: str) -> Log:
+    """Write averages or alarms of all window sizes to one keyed ``log``, in ``seq`` order; see ``series_records``.
+
+    Args:
+        settings: What decided the rows. A rerun adds only what is missing, so a folder is refused for other ones.
+    """
+    if isinstance(log, FolderLog):
+        log.folder.claim(f"{measure} {settings}")
+    log.append_missing(series_records(rows.orderBy("seq"), measure), ["seq", "log_key"])
     return log
+
+
+@scratch_scope()
+def publish_averages(monitor: Monitor, log: Log) -> Log:
+    """Publish the running averages of stored quotes."""
+    return publish_series(replace(monitor).averages, "stockpriceavg", log, monitor.settings)
+
+
+@scratch_scope()
+def publish_alarms(average_log: DataFrame, rules: Rules, log: Log) -> Log:
+    """Publish the alarms in a stored averages log."""
+    return publish_series(raise_alarms(score_log(average_log), rules), "deviation", log, " ".join(map(str, rules)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import WINDOW, is_on_time
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.scratch import materialize, scratch_scope
 
 _SCHEMA = (
     "entityname string, windowtime int, window_start bigint, "
@@ -33,13 +35,14 @@ def corrected(windows: DataFrame) -> DataFrame:
     return windows.where(F.col("restated_count") > F.col("published_count"))
 
 
+@scratch_scope()
 def restate_windows(monitor: Monitor, folder: Folder) -> KeyedTable:
     """Store the on-time windows, then merge in the corrected ones, inserting those that had only late quotes.
 
     The two are separate versions of the table, so what was first published stays readable.
     """
     table = KeyedTable(folder, _SCHEMA, WINDOW)
-    windows = materialize(window_versions(monitor))
+    windows = materialize(window_versions(replace(monitor)))
     as_published = {"restated_count": F.col("published_count"), "restated_avg": F.col("published_avg")}
     table.replace(windows.where(F.col("published_count") > 0).withColumns(as_published), table.next_version())
     table.upsert(corrected(windows), table.next_version())

@@ -17,7 +17,7 @@ from tickwarden.operators.scan import scan, total
 from tickwarden.operators.windows import TOTALS, WINDOW, TimeUnit, assign_windows, is_on_time, with_average
 from tickwarden.rules import Rules
 
-_COLUMNS = ("seq", *WINDOW, *TOTALS, "stockpriceavg")
+_COLUMNS = ("seq", *WINDOW, *TOTALS, "stockpriceavg", "published_at")
 
 # A baseline poses as the only quote of a window before the epoch, where no real quote can fall.
 _BEFORE_EPOCH = -1
@@ -28,6 +28,8 @@ def running_averages(
 ) -> DataFrame:
     """For each quote and rule under which it is on time: the count, sum and average of its window so far.
 
+    An average's ``published_at`` is the time at which its quote was received.
+
     Args:
         clocked: Kept quotes with their ``stream_time``.
         open_windows: The totals that windows had reached before these quotes.
@@ -72,7 +74,8 @@ def _accumulate(
     baselines: DataFrame | None,
 ) -> DataFrame:
     """The running averages, each series' preceded by its baseline."""
-    parts = [clocked.select("seq", "entityname", "currentstockprice", "lastupdatedate", "stream_time")]
+    published_at = F.col("received_at").alias("published_at")
+    parts = [clocked.select("seq", "entityname", "currentstockprice", "lastupdatedate", "stream_time", published_at)]
     if open_windows is not None:
         start, count = F.col("window_start"), F.col("stockpricecounter")
         parts.append(_as_quotes(open_windows, start, count, "stockpriceaccumulator"))

@@ -18,10 +18,11 @@ from tickwarden.sources.sizing import spread
 
 QUOTE_FIELDS = ("entityname", "currentstockprice", "lastupdatedate")
 
-# The members that are read from a provider response and from a raw log record. They are parsed as text,
-# because numbers also arrive as strings.
+# The members that are read from a provider response, a raw log record and a published average. They are parsed as
+# text, because numbers also arrive as strings.
 _RESPONSE_MEMBERS = "price: struct<regularMarketPrice: string, regularMarketTime: string>"
 _RECORD_MEMBERS = "entityname: string, currentstockprice: string, lastupdatedate: string"
+_AVERAGE_MEMBERS = "entityname: string, windowtime: string, stockpriceavg: string"
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -75,11 +76,34 @@ def _with_values(rows: DataFrame, price: Column, time: Column) -> DataFrame:
     return rows.withColumn("_values", evaluated_once(values)).select(*rows.columns, "_values.*")
 
 
+def _with_members(log: DataFrame, members: str) -> DataFrame:
+    text = F.col("log_value").cast("string")
+    parsed = parse_object(text, members, verbatim=["entityname", "lastupdatedate"])
+    return spread(log).withColumn("_json", evaluated_once(F.when(F.is_valid_utf8(text), parsed)))
+
+
+def decode_averages(log: DataFrame) -> DataFrame:
+    """Add the series, ``stockpriceavg``, ``published_at`` and ``reason`` to the records of an averages log."""
+    typed = {
+        "entityname": F.col("_json.entityname"),
+        "windowtime": F.col("_json.windowtime").try_cast("int"),
+        "stockpriceavg": parse_number(F.col("_json.stockpriceavg")),
+        "published_at": F.col("received_at"),
+    }
+    checks = {
+        "malformed_json": F.col("_json").isNotNull(),
+        "missing_entity": F.col("entityname").isNotNull(),
+        "bad_window": F.col("windowtime").isNotNull(),
+        "bad_average": F.col("stockpriceavg").isNotNull() & is_finite("stockpriceavg"),
+        "missing_position": F.col("seq").isNotNull() & F.col("received_at").isNotNull(),
+    }
+    decoded = _with_members(log, _AVERAGE_MEMBERS).withColumns(typed)
+    return decoded.withColumn("reason", _first_fault(checks)).drop("_json")
+
+
 def decode_records(log: DataFrame) -> DataFrame:
     """Add ``record_key``, the typed quote fields and ``reason`` to raw log records."""
-    text = F.col("log_value").cast("string")
-    members = F.when(F.is_valid_utf8(text), parse_object(text, _RECORD_MEMBERS))
-    parsed = spread(log).withColumn("_json", evaluated_once(members))
+    parsed = _with_members(log, _RECORD_MEMBERS)
     named = parsed.withColumns({"record_key": F.col("log_key").cast("string"), "entityname": F.col("_json.entityname")})
     typed = _with_values(named, F.col("_json.currentstockprice"), F.col("_json.lastupdatedate"))
     checks = {"malformed_json": F.col("_json").isNotNull(), **_quote_checks()}
@@ -93,7 +117,8 @@ def decoded_quotes(log: DataFrame) -> DataFrame:
 
 def extract_quotes(payloads: DataFrame) -> DataFrame:
     """Add the price, the time and ``reason`` to provider responses."""
-    parsed = spread(payloads).withColumn("_json", evaluated_once(parse_object(F.col("payload"), _RESPONSE_MEMBERS)))
+    members = parse_object(F.col("payload"), _RESPONSE_MEMBERS, verbatim=["regularMarketTime"])
+    parsed = spread(payloads).withColumn("_json", evaluated_once(members))
     typed = _with_values(parsed, F.col("_json.price.regularMarketPrice"), F.col("_json.price.regularMarketTime"))
     checks = {"malformed_json": F.col("_json").isNotNull(), **_value_checks()}
     return typed.withColumn("reason", _first_fault(checks)).drop("_json")

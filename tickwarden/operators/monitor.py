@@ -46,6 +46,11 @@ class Monitor:
     baselines: DataFrame | None = None
     deduplicated: bool = False
 
+    @property
+    def settings(self) -> str:
+        """What decides the results besides the input, for ``Folder.claim``."""
+        return " ".join([*map(str, self.rules), self.clock.value, self.unit.value])
+
     @cached_property
     def blocks(self) -> Blocks:
         """How hot keys, clocks and entities are split."""
@@ -68,7 +73,7 @@ class Monitor:
         if self.clock is Clock.SINGLE and not blocks.splits(self.clock.key):
             # One clock sees every quote, so it is split however few they are.
             blocks = Blocks.plan(self.clock.route(self.quotes), "seq", [self.clock.key], min_rows=1)
-        kept = self.clock.route(self.kept).select("seq", "shard", *QUOTE_FIELDS)
+        kept = self.clock.route(self.kept).select("seq", "shard", *QUOTE_FIELDS, "received_at")
         return with_stream_time(blocks.settle(kept, self.clock.key), blocks, self.clock.key)
 
     @cached_property

@@ -1,4 +1,4 @@
-"""The wire format: quotes, averages and alarms as keyed JSON records, in ``seq`` order."""
+"""The wire format: quotes, averages and alarms as keyed JSON records."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from tickwarden.functions.json_text import series_key
 from tickwarden.operators.ingest import QUOTE_FIELDS
 from tickwarden.operators.windows import SERIES
 
+# Where an average or alarm comes from. Each source has its own ``seq``, and all history precedes what is live.
+HISTORY, LIVE = "history", "live"
+
 
 def _encoded(rows: DataFrame, key: Column, fields: Sequence[str]) -> DataFrame:
-    # Sorting before encoding shuffles narrow rows, and ranges of seq are even however skewed the keys are.
     value = F.to_json(F.struct(*fields))
-    return rows.orderBy("seq").withColumns({"log_key": key.cast("binary"), "log_value": value.cast("binary")})
+    return rows.withColumns({"log_key": key.cast("binary"), "log_value": value.cast("binary")})
 
 
 def quote_records(quotes: DataFrame) -> DataFrame:
@@ -28,18 +30,19 @@ def kept_quote_records(kept: DataFrame) -> DataFrame:
     return _encoded(kept, F.col("record_key"), [*QUOTE_FIELDS, "isduplicate"])
 
 
-def series_records(rows: DataFrame, measure: str) -> DataFrame:
-    """Add ``log_key`` and ``log_value`` to averages or alarms.
+def series_records(rows: DataFrame, measure: str, source: str = HISTORY) -> DataFrame:
+    """Add ``log_key`` and ``log_value`` to averages or alarms, and beside them ``received_at`` and ``source``.
 
     Args:
         measure: ``stockpriceavg`` or ``deviation``. An infinite one is written as the string "Infinity".
     """
-    return _encoded(rows, series_key("entityname", F.col("windowtime")), [*SERIES, measure])
+    encoded = _encoded(rows, series_key("entityname", F.col("windowtime")), [*SERIES, measure])
+    return encoded.withColumns({"received_at": F.col("published_at"), "source": F.lit(source)})
 
 
-def decode_series_records(records: DataFrame, measure: str) -> DataFrame:
-    """Read averages or alarms back from their records, beside the key and value as text."""
+def decode_series_records(records: DataFrame, measure: str, *beside: str) -> DataFrame:
+    """Read this library's own averages or alarms back, with the key and value as text and the columns ``beside``."""
     key, value = (F.col(name).cast("string") for name in ("log_key", "log_value"))
     fields = F.json_tuple(value, *SERIES, measure).alias(*SERIES, measure)
-    decoded = records.select("seq", key.alias("series_key"), value.alias("log_value"), fields)
+    decoded = records.select(*beside, "seq", key.alias("series_key"), value.alias("log_value"), fields)
     return decoded.withColumns({"windowtime": F.col("windowtime").cast("int"), measure: F.col(measure).cast("double")})

@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.plans import alarms, feeds, ingest, learning, live, monitor, peers, prices
+from tickwarden.plans import alarms, feeds, ingest, learning, live, monitor, peers, prices, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (ingest, monitor, live, alarms, feeds, prices, peers, learning)
+    for module in (ingest, monitor, live, upkeep, alarms, feeds, prices, peers, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -5,14 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.analytics.audits import log_accounts
 from tickwarden.operators.ingest import QUOTE_FIELDS, decoded_quotes
 from tickwarden.operators.records import decode_series_records
-from tickwarden.plans.definitions import LOGGED_QUOTES, MONITOR, PUBLISHED, STORED_TIME, monitor_stages, utc
+from tickwarden.plans.definitions import (
+    LOGGED_QUOTES,
+    MONITOR,
+    PUBLISHED,
+    STORED_QUOTES,
+    STORED_TIME,
+    monitor_stages,
+    utc,
+)
 from tickwarden.plans.monitor import RUNNING_WINDOW_AVERAGE_SQL, TOLERANCE_FILTER_SQL, WINDOW_AVERAGE_SQL
+from tickwarden.sources import schemas
+from tickwarden.sources.logs import FolderLog
+from tickwarden.sources.replay import growing_log
 from tickwarden.sources.scratch import scratch_folder
 from tickwarden.sources.tables import Tables
 from tickwarden.streaming.alerts import AlarmConfirmer, AlarmThrottle, PriceBoard
 from tickwarden.streaming.chain import DeviationAlarmer, LatestQuoteKeeper, QuoteDeduplicator, RunningAverager
+from tickwarden.streaming.chart import AverageChart
 from tickwarden.streaming.ewma import EwmaAlarmer
 from tickwarden.streaming.feed_watch import HeavyKeyWatch, SilenceWatch
 from tickwarden.streaming.monitor import PriceMonitor, QuotePublisher
@@ -37,10 +50,65 @@ STREAM_PRICE_ALARMS_SQL = f"""
 WITH {monitor_stages(LOGGED_QUOTES)} SELECT seq, entityname, windowtime, deviation FROM alarms"""
 
 
+def backfill_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored history in bulk, let the live monitor go on from it, and read all alarms back."""
+    tables = Tables(spark, data_dir)
+    job = PriceMonitor(scratch_folder(spark, "monitor"), tables.rules).publish_history(tables.raw_quotes)
+    alarms = job.replay(tables.quote_log).alarms.read()
+    return decode_series_records(alarms, "deviation", "source").drop("series_key", "log_value")
+
+
+_HISTORY_THEN_LIVE = f"""
+feed AS (SELECT *, 'history' AS source FROM (WITH {STORED_QUOTES} FROM valid)
+         UNION ALL BY NAME SELECT *, 'live' AS source FROM (WITH {LOGGED_QUOTES} FROM valid)),
+valid AS (SELECT * EXCLUDE (seq), seq AS own_seq, row_number() OVER (ORDER BY source, feed.seq) AS seq FROM feed)"""
+
+BACKFILL_TO_LIVE_SQL = f"""
+WITH {monitor_stages(_HISTORY_THEN_LIVE)}
+SELECT source, own_seq AS seq, entityname, windowtime, deviation FROM alarms"""
+
+
+def stream_average_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute-by-minute chart that a separate job keeps from the records that the live monitor publishes."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "chart")
+    monitor, charter = PriceMonitor(folder / "monitor", tables.rules), AverageChart(folder / "charter")
+    for log in growing_log(tables.quote_log, F.col("seq"), parts=2):
+        monitor.start(log).awaitTermination()
+        charter.start(monitor.averages).awaitTermination()
+    return charter.chart.read()
+
+
+STREAM_AVERAGE_CHART_SQL = f"""
+WITH {monitor_stages(LOGGED_QUOTES)}
+SELECT entityname, windowtime, date_trunc('minute', {utc("received_at")}) AS chart_minute, count(*) AS updates,
+       min(stockpriceavg) AS low_avg, max(stockpriceavg) AS high_avg, arg_max(stockpriceavg, seq) AS last_avg,
+       max(seq) AS last_seq
+FROM averages GROUP BY ALL"""
+
+
+def stream_keyed_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three stages as separate jobs joined only by keyed JSON logs, and count what each log received."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "stages")
+    kept, latest = (FolderLog(folder / name, schemas.QUOTE_LOG) for name in ("kept", "latest"))
+    averages, alarms = (FolderLog(folder / name, schemas.SERIES_RECORDS) for name in ("averages", "alarms"))
+    for log in growing_log(tables.quote_log, F.col("seq"), parts=2):
+        QuoteDeduplicator(folder / "deduplicator", kept, latest).start(log).awaitTermination()
+        RunningAverager(folder / "averager", tables.rules, averages).start(kept).awaitTermination()
+        DeviationAlarmer(folder / "alarmer", tables.rules, alarms).start(averages).awaitTermination()
+    return log_accounts(kept.read(), averages.read(), alarms.read(), tables.rules)
+
+
+STREAM_KEYED_STAGES_SQL = f"""
+WITH {monitor_stages(LOGGED_QUOTES)}
+SELECT entityname, windowtime, count(*) AS quotes, count(stockpriceavg) AS averages,
+       count(*) FILTER (deviation >= scored.tolerance) AS alarms, arg_max(stockpriceavg, seq) AS last_avg
+FROM windowed LEFT JOIN scored USING (seq, entityname, windowtime) GROUP BY ALL"""
+
+
 def stream_dedup_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first live stage: the log of quotes that do not merely repeat their key's last update."""
     job = QuoteDeduplicator(scratch_folder(spark, "dedup"))
-    return job.replay(Tables(spark, data_dir).raw_quotes).kept_quotes.read()
+    return job.replay(Tables(spark, data_dir).raw_quotes).kept_quotes.read().drop("received_at")
 
 
 STREAM_DEDUP_CONSECUTIVE_SQL = f"""
@@ -50,7 +118,8 @@ WITH {MONITOR} SELECT seq, shard, record_key, entityname, currentstockprice, las
 def stream_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second live stage: each window's average so far, after every on-time quote."""
     tables = Tables(spark, data_dir)
-    return RunningAverager(scratch_folder(spark, "averager"), tables.rules).replay(tables.raw_quotes).averages.read()
+    job = RunningAverager(scratch_folder(spark, "averager"), tables.rules).replay(tables.raw_quotes)
+    return job.averages.read().drop("published_at")
 
 
 STREAM_RUNNING_AVERAGE_SQL = RUNNING_WINDOW_AVERAGE_SQL
@@ -107,12 +176,8 @@ GROUP BY ALL"""
 
 
 def stream_hopping_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifteen-minute averages that advance every five minutes, counting each distinct update once.
-
-    The result does not depend on order, so quotes are fed by ``received_at``. That lets the watermark expire state.
-    """
-    job = HoppingAverager(scratch_folder(spark, "hopping"), arrival_disorder=0)
-    return job.replay(Tables(spark, data_dir).raw_quotes, order=F.unix_seconds("received_at")).windows.read()
+    """Fifteen-minute averages that advance every five minutes, counting each distinct update once."""
+    return HoppingAverager(scratch_folder(spark, "hopping")).replay(Tables(spark, data_dir).raw_quotes).averages()
 
 
 STREAM_HOPPING_AVERAGE_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwarden.analytics.audits import migration_changes
 from tickwarden.functions import json_text
 from tickwarden.jobs.history import backfill, replay_history, resume_history
-from tickwarden.jobs.publish import publish_series
+from tickwarden.jobs.publish import publish_alarms, publish_averages
 from tickwarden.jobs.restatement import corrected, restate_windows
 from tickwarden.operators.alarms import raise_alarms, score_log, usable_averages
 from tickwarden.operators.dedup import last_per_key
@@ -40,7 +40,7 @@ def _monitor(spark: SparkSession, data_dir: str) -> Monitor:
 
 def price_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored quotes into averages and alarms, and read the alarms back: the flagship job."""
-    return replay_history(_monitor(spark, data_dir), scratch_folder(spark, "replay")).alarms.read()
+    return replay_history(_monitor(spark, data_dir), scratch_folder(spark, "replay"), leave_state=False).alarms.read()
 
 
 PRICE_ALARMS_SQL = f"WITH {MONITOR} SELECT seq, entityname, windowtime, deviation FROM alarms"
@@ -75,7 +75,7 @@ def legacy_alarm_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     Teams who migrate from such a deployment can compare its alarms with those of ``price_alarms``.
     """
     monitor = Monitor(Tables(spark, data_dir).raw_quotes, DEFAULT_RULES, Clock.SINGLE, TimeUnit.MILLISECONDS)
-    return raise_alarms(monitor.scored, DEFAULT_RULES).drop("window_start")
+    return raise_alarms(monitor.scored, DEFAULT_RULES).drop("window_start", "published_at")
 
 
 _DEFAULT_RULES = "(VALUES (5, 5, 0), (10, 10, 0), (15, 15, 0)) rules(windowtime, grace, tolerance)"
@@ -129,8 +129,8 @@ WITH {MONITOR} SELECT seq, record_key, entityname, currentstockprice, lastupdate
 def dedup_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated quotes to a keyed JSON log, and decode it as the next stage would."""
     log = FolderLog(scratch_folder(spark, "kept"), schemas.KEYED_RECORDS)
-    log.append_missing(kept_quote_records(Monitor(Tables(spark, data_dir).raw_quotes).kept), ["seq"])
-    return decoded_quotes(log.read())
+    log.append_missing(kept_quote_records(Monitor(Tables(spark, data_dir).raw_quotes).kept.orderBy("seq")), ["seq"])
+    return decoded_quotes(log.read()).drop("received_at")
 
 
 DEDUP_LOG_ROUNDTRIP_SQL = DEDUP_CONSECUTIVE_SQL
@@ -205,7 +205,7 @@ MULTI_WINDOW_UNION_SQL = f"SELECT entityname, windowtime, window_start, stockpri
 
 def running_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each on-time quote and rule, the average of its window so far."""
-    return _monitor(spark, data_dir).averages
+    return _monitor(spark, data_dir).averages.drop("published_at")
 
 
 RUNNING_WINDOW_AVERAGE_SQL = f"""
@@ -214,7 +214,7 @@ WITH {MONITOR} SELECT seq, entityname, windowtime, window_start, stockpriceavg F
 
 def average_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running averages as consumers get them: by series, without the window's bounds."""
-    return _monitor(spark, data_dir).averages.drop("window_start")
+    return running_window_average(spark, data_dir).drop("window_start")
 
 
 AVERAGE_RECORD_SQL = f"WITH {MONITOR} SELECT seq, entityname, windowtime, stockpriceavg FROM averages"
@@ -222,7 +222,8 @@ AVERAGE_RECORD_SQL = f"WITH {MONITOR} SELECT seq, entityname, windowtime, stockp
 
 def averages_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every running average as a keyed JSON record, and read the records back."""
-    log = publish_series(_monitor(spark, data_dir).averages, "stockpriceavg", scratch_folder(spark, "averages"))
+    log = FolderLog(scratch_folder(spark, "averages"), schemas.SERIES_RECORDS)
+    publish_averages(_monitor(spark, data_dir), log)
     return decode_series_records(log.read(), "stockpriceavg")
 
 
@@ -282,5 +283,6 @@ TOLERANCE_FILTER_SQL = f"WITH {PUBLISHED} SELECT seq, entityname, windowtime, de
 
 def alarms_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the alarms in the averages log as keyed JSON records, and read the records back."""
-    log = publish_series(tolerance_filter(spark, data_dir), "deviation", scratch_folder(spark, "alarms"))
+    tables, log = Tables(spark, data_dir), FolderLog(scratch_folder(spark, "alarms"), schemas.SERIES_RECORDS)
+    publish_alarms(tables.average_log, tables.rules, log)
     return decode_series_records(log.read(), "deviation")

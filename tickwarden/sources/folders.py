@@ -56,6 +56,12 @@ class Folder:
             until.callback(file_system.delete, path, True)
         return child
 
+    def visible_names(self) -> list[str]:
+        """The names in the folder that Spark's readers do not pass over."""
+        file_system, path = self._locate()
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named ``<label>=<number>``, in ascending order."""
         file_system, pattern = (self / f"{label}=*")._locate()
@@ -69,11 +75,12 @@ class Folder:
             raise ValueError(f"{self.path} was written with other settings than {settings!r}; use a new folder")
         (self / f"_settings={checksum}").create()
 
-    def adopt(self, name: str, source: Folder) -> None:
-        """Move ``source`` here as the new subfolder ``name``."""
+    def adopt(self, name: str, source: Folder) -> Callable[[], object]:
+        """Move ``source``, which this run wrote, here as the new subfolder ``name``; returns what removes it again."""
         file_system, target = (self / name)._locate()
         if file_system.exists(target) or not file_system.rename(source._locate()[1], target):
             raise OSError(f"could not move {source.path} to {target.toString()}")
+        return partial(file_system.delete, target, True)
 
     def publish(self, name: str, rows: DataFrame) -> Callable[[], object] | None:
         """Store ``rows`` as the Parquet subfolder ``name``, unless that is already there.
@@ -84,13 +91,11 @@ class Folder:
         Returns:
             If this call made the subfolder, a function that removes it again.
         """
-        file_system, target = (self / name)._locate()
-        if file_system.exists(target):
+        if (self / name).exists():
             return None
         draft = self / f"_draft-{uuid.uuid4().hex}"
         table_writer(rows).parquet(draft.path)
-        self.adopt(name, draft)
-        return partial(file_system.delete, target, True)
+        return self.adopt(name, draft)
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:

@@ -1,16 +1,21 @@
-"""A Parquet table with one row per key that takes numbered, repeatable upserts."""
+"""Parquet tables with one row per key that take numbered, repeatable upserts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.sources.folders import Folder, no_rows
+from tickwarden.functions.times import DAY
+from tickwarden.sources.folders import Folder, no_rows, table_writer
 from tickwarden.sources.schemas import column_names
 
+# Day numbers start again after about eleven years, which bounds the number of folders whatever times come.
+_DAY_CYCLE = 4096
+
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``base`` with ``changes``, which are read twice, inserted or put in the place of the rows with their key."""
@@ -45,49 +50,103 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before the given version."""
-        snapshot, changes = self._parts(before)
-        if snapshot is None:
-            return no_rows(self.folder.spark, self.schema)
-        base = self.folder.spark.read.schema(self.schema).parquet((self.folder / f"snapshot={snapshot}").path)
-        return overlay(base, self._newest_changes(changes), self.key) if changes else base
+        return _merged(self, [self.parts(before)])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Repeating a version changes nothing."""
-        snapshot, changes = self._parts(before=version)
-        if snapshot is None:
+        if not (parts := self.parts(before=version)):
             self.replace(rows, version)
-        elif len(changes) >= self.max_changes:
+        elif len(parts) > self.max_changes:
             self.replace(overlay(self.read(before=version), rows, self.key), version)
         else:
-            self._write("changes", rows, version)
+            self._own(version, self.folder.publish(f"changes={version}", rows.select(*column_names(self.schema))))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. Repeating a version changes nothing."""
-        self._write("snapshot", rows, version)
+        self._own(version, self.folder.publish(f"snapshot={version}", rows.select(*column_names(self.schema))))
+
+    def adopt(self, written: Folder, version: int, *, whole: bool) -> None:
+        """Take over rows that are already written, as the ``whole`` table or as changes to it."""
+        name = f"{'snapshot' if whole else 'changes'}={version}"
+        self.folder.create()
+        if not (self.folder / name).exists():
+            self._own(version, self.folder.adopt(name, written))
+
+    def parts(self, before: int | None = None) -> list[str]:
+        """The paths of the snapshot in force and of the changes after it."""
+
+        def visible(label: str) -> list[int]:
+            return [version for version in self.folder.numbered(label) if before is None or version < before]
+
+        if not (snapshots := visible("snapshot")):
+            return []
+        changes = [f"changes={version}" for version in visible("changes") if version > snapshots[-1]]
+        return [(self.folder / name).path for name in (f"snapshot={snapshots[-1]}", *changes)]
+
+    def _own(self, version: int, remove: Callable[[], object] | None) -> None:
+        if remove:
+            self._removers[version] = remove
         oldest_kept = self.folder.numbered("snapshot")[-1 - self.kept_snapshots :][0]
         for outdated in [own for own in self._removers if own < oldest_kept]:
             self._removers.pop(outdated)()
 
-    def _write(self, label: str, rows: DataFrame, version: int) -> None:
-        if remove := self.folder.publish(f"{label}={version}", self._conformed(rows)):
-            self._removers[version] = remove
 
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        def visible(label: str) -> list[int]:
-            return [version for version in self.folder.numbered(label) if before is None or version < before]
+@dataclass(frozen=True)
+class DailyTable:
+    """A history kept as one ``KeyedTable`` per day, so that a step reads and compacts only the days it touches.
+
+    Attributes:
+        seconds: An SQL expression for a row's time in epoch seconds. Rows with one key have one time.
+    """
 
-        snapshots = visible("snapshot")
-        if not snapshots:
-            return None, []
-        return snapshots[-1], [version for version in visible("changes") if version > snapshots[-1]]
-
-    def _newest_changes(self, versions: list[int]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, changes bigint").option("basePath", self.folder.path)
-        changes = reader.parquet(*[(self.folder / f"changes={version}").path for version in versions])
-        if len(versions) > 1:
-            values = [name for name in column_names(self.schema) if name not in self.key]
-            changes = changes.groupBy(*self.key).agg(*[F.max_by(name, "changes").alias(name) for name in values])
-        return self._conformed(changes)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*column_names(self.schema))
+    folder: Folder
+    schema: str
+    key: tuple[str, ...]
+    seconds: str
+    max_changes: int = 20
+    _days: dict[int, KeyedTable] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """The numbers of the days that ``rows`` fall in."""
+        return [day for (day,) in rows.select(self._day_number()).distinct().collect()]
+
+    def read(self, before: int | None = None, days: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some of its days, now or as it stood before the given version."""
+        days = self.folder.numbered("day") if days is None else days
+        return _merged(self, [self._day(day).parts(before) for day in days])
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace cached ``rows``, which hold each key once. Repeating a version completes it."""
+        parts = {day: self._day(day).parts(before=version) for day in self.days_of(rows)}
+        if due := [paths for paths in parts.values() if len(paths) > self.max_changes]:
+            rows = overlay(_merged(self, due), rows, self.key)
+        with ExitStack() as cleanup:
+            draft = self.folder.temporary_child("_draft", until=cleanup)
+            dated = rows.select(*column_names(self.schema), self._day_number().alias("day"))
+            table_writer(dated).partitionBy("day").mode("append").parquet(draft.path)
+            for day, paths in parts.items():
+                self._day(day).adopt(draft / f"day={day}", version, whole=not paths or paths in due)
+
+    def _day_number(self) -> Column:
+        return F.expr(f"pmod(({self.seconds}) div {DAY}, {_DAY_CYCLE})")
+
+    def _day(self, day: int) -> KeyedTable:
+        table = KeyedTable(self.folder / f"day={day}", self.schema, self.key, self.max_changes, kept_snapshots=1)
+        return self._days.setdefault(day, table)
+
+
+def _merged(table: KeyedTable | DailyTable, parts: list[list[str]]) -> DataFrame:
+    """The rows of some snapshots, each listed with its changes, that share no key."""
+    spark, columns = table.folder.spark, column_names(table.schema)
+    snapshots, changed = [paths[0] for paths in parts if paths], [path for paths in parts for path in paths[1:]]
+    if not snapshots:
+        return no_rows(spark, table.schema)
+    base = spark.read.schema(table.schema).parquet(*snapshots)
+    if not changed:
+        return base
+    reader = spark.read.schema(f"{table.schema}, changes bigint").option("basePath", table.folder.path)
+    changes = reader.parquet(*changed)
+    if any(len(paths) > 2 for paths in parts):
+        newest = [F.max_by(name, "changes").alias(name) for name in columns if name not in table.key]
+        changes = changes.groupBy(*table.key).agg(F.max("changes"), *newest)
+    return overlay(base, changes.select(*columns), table.key)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.sources.folders import Folder, no_rows
@@ -15,16 +15,29 @@ from tickwarden.sources.schemas import column_names
 # A record's seq is its offset followed by this many bits of its partition number.
 _PARTITION_BITS = 16
 
+_SEGMENT = "segment"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class FolderLog:
     """A log stored as ``segment=<n>`` subfolders, each of which appears whole and never changes.
 
-    Any Parquet reader can read the folder, and any Parquet folder of the right schema can be read as a log.
+    Any Parquet reader can read the folder, and any Parquet folder of the right schema can be read as a log. Its
+    files then count as segments, in the order in which they were written.
+
+    Attributes:
+        batch_bytes: A follower's micro-batch ends with the segment in which this many bytes are reached.
     """
 
     folder: Folder
     schema: str
+    batch_bytes: int = 1 << 30
+
+    @property
+    def is_keyed(self) -> bool:
+        """Whether it holds keyed JSON records, and not typed rows."""
+        return "log_value" in column_names(self.schema)
 
     def read(self) -> DataFrame:
         """Everything written so far."""
@@ -34,12 +47,27 @@ class FolderLog:
         return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        """Follow the log from its earliest record.
+        """Follow the log's files from the oldest; ``rows_of`` turns each micro-batch of them into rows."""
+        self.folder.create()
+        files = self.folder.spark.readStream.format("binaryFile").option("maxBytesPerTrigger", self.batch_bytes)
+        return files.schema(_FILES).load(self.folder.path, recursiveFileLookup=True).select("path")
 
-        Each micro-batch takes all new segments. It never takes part of one, so batches keep the log's order.
+    def rows_of(self, files: DataFrame) -> DataFrame | None:
+        """The rows, with whatever columns they have, that a micro-batch of ``stream`` stands for, if any.
+
+        A segment's files are in no order, so the batch that gets the first of them by name takes them all.
         """
-        self.folder.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
+        spark, paths, first_files = self.folder.spark, [], {}
+        for (path,) in files.collect():
+            parent, _, name = path.rpartition("/")
+            if not parent.rpartition("/")[2].startswith(f"{_SEGMENT}="):
+                paths.append(path)
+                continue
+            if parent not in first_files:
+                first_files[parent] = min(Folder(spark, parent).visible_names())
+            if name == first_files[parent]:
+                paths.append(parent)
+        return spark.read.parquet(*paths, recursiveFileLookup=True) if paths else None
 
     def append(self, rows: DataFrame, segment: int) -> None:
         """Add ``rows`` as the numbered segment. Repeating a segment adds nothing."""
@@ -47,15 +75,15 @@ class FolderLog:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` the log does not hold yet, so that a rerun adds nothing twice."""
-        segments = self.folder.numbered("segment")
+        segments = self.folder.numbered(_SEGMENT)
         if segments:
             rows = rows.join(self.read().select(*key), list(key), "left_anti").orderBy(*key)
         self.append(rows, max(segments, default=-1) + 1)
 
 
 def segment_name(segment: int) -> str:
-    """The subfolder of a segment; names sort as the numbers do."""
-    return f"segment={segment:010d}"
+    """The subfolder of a segment; names sort as the numbers do, from -1 on."""
+    return f"{_SEGMENT}={segment:010d}"
 
 
 @dataclass(frozen=True)
@@ -67,11 +95,13 @@ class TopicLog:
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    is_keyed = True
+
     @property
     def source_options(self) -> dict[str, str]:
-        """The connector's settings for reading the topic from its earliest record."""
+        """The connector's settings for reading the topic from its earliest record, in batches of bounded size."""
         wanted = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
-        return {**wanted, **self.options}
+        return {**wanted, "includeHeaders": "true", "maxOffsetsPerTrigger": "20000000", **self.options}
 
     @property
     def sink_options(self) -> dict[str, str]:
@@ -80,34 +110,53 @@ class TopicLog:
 
     def read(self) -> DataFrame:
         """Everything the topic holds now."""
-        return from_kafka(self.spark.read.format("kafka").options(**self.source_options).load())
+        return self.rows_of(self.spark.read.format("kafka").options(**self.source_options).load())
 
     def stream(self) -> DataFrame:
-        """Follow the topic from its earliest record."""
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.source_options).load())
+        """Follow the topic from its earliest record; ``rows_of`` turns each micro-batch into rows."""
+        return self.spark.readStream.format("kafka").options(**self.source_options).load()
+
+    def rows_of(self, records: DataFrame) -> DataFrame:
+        """The connector's ``records`` as log rows, with a record that is among them twice counted once."""
+        return from_kafka(records).dropDuplicates(["source", "seq", "log_key"])
 
     def append(self, rows: DataFrame, segment: int) -> None:
         """Send ``rows``. A repeated segment is sent again; its number goes along as a header."""
         to_kafka(rows, segment).write.format("kafka").options(**self.sink_options).save()
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Send the rows whose ``key`` the topic does not hold yet, so that a rerun sends nothing twice."""
+        self.append(rows.join(self.read().select(*key), list(key), "left_anti"), segment=0)
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """The connector's rows as raw log rows, with a ``seq`` that is unique and rises within each partition."""
+    """The connector's rows as log rows.
+
+    What ``to_kafka`` put in the headers is restored. A record from another producer gets its partition as
+    ``shard``, its timestamp as ``received_at``, and a ``seq`` that is unique and rises within the partition.
+    """
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
+
+    position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
-        F.col("partition").alias("shard"),
+        F.coalesce(header("seq").try_cast("bigint"), position).alias("seq"),
+        F.coalesce(header("shard").try_cast("int"), "partition").alias("shard"),
         F.col("key").alias("log_key"),
         F.col("value").alias("log_value"),
-        F.col("timestamp").alias("received_at"),
+        F.coalesce(F.timestamp_micros(header("received_at").try_cast("bigint")), "timestamp").alias("received_at"),
+        header("source").alias("source"),
     )
 
 
 def to_kafka(records: DataFrame, segment: int) -> DataFrame:
-    """Keyed records as the connector's rows, with the headers that let a consumer drop a repeated delivery.
+    """Keyed records as the connector's rows, with what stands beside each value as headers.
 
     A topic keeps a key's order only if one producer sends all of that key, hence one task per key.
     """
-    headers = {"segment": F.lit(segment), "seq": F.col("seq")}
+    beside = {name: F.col(name) for name in ("seq", "shard", "source")} | {"received_at": F.unix_micros("received_at")}
+    headers = {_SEGMENT: F.lit(segment)} | {name: value for name, value in beside.items() if name in records.columns}
     entries = [
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in headers.items()
@@ -132,3 +181,10 @@ def open_log(spark: SparkSession, location: str, schema: str) -> Log:
     if "log_value" not in column_names(schema):
         raise ValueError(f"{location} is a topic, which holds keyed records; typed rows need a folder")
     return TopicLog(spark, parts.netloc, topic, dict(parse_qsl(parts.query)))
+
+
+def with_columns_of(schema: str, rows: DataFrame) -> DataFrame:
+    """The columns that ``schema`` declares, in its types. Parquet would read a missing one as nulls; this refuses."""
+    if missing := [name for name in column_names(schema) if name not in rows.columns]:
+        raise ValueError(f"the input lacks {', '.join(missing)}; it has {', '.join(rows.columns)}")
+    return rows.select(*[F.col(name).cast(kind) for name, kind in map(str.split, schema.split(","))])

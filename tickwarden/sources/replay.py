@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwarden.session import side_by_side
 from tickwarden.sources.logs import FolderLog, segment_name
 from tickwarden.sources.scratch import scratch_folder
+from tickwarden.sources.sizing import session_fitted_to
 
 
 def consecutive_loads(table: DataFrame, order: Column, parts: int) -> list[DataFrame]:
@@ -28,7 +29,7 @@ def growing_log(table: DataFrame, order: Column, parts: int) -> Iterator[FolderL
 
     A table's files are in no particular order, so they cannot be streamed as they lie.
     """
-    scratch = scratch_folder(table.sparkSession, "replay")
+    scratch = scratch_folder(session_fitted_to(table), "replay")
     waiting = scratch / "waiting"
     log = FolderLog(scratch / "log", table.schema.toDDL())
     segments = {segment_name(number): load for number, load in enumerate(consecutive_loads(table, order, parts))}

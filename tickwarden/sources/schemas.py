@@ -1,4 +1,4 @@
-"""The declared schemas, as DDL. Nothing in the library infers a schema."""
+"""The declared schemas, as DDL."""
 
 _QUOTE = "entityname string, currentstockprice double, lastupdatedate bigint"
 _SERIES = "entityname string, windowtime int"
@@ -16,10 +16,11 @@ ALARM_SUBSCRIPTIONS = f"subscription_id bigint, user_id bigint, {_SERIES}, toler
 QUOTE_REVIEWS = "seq bigint, is_bad boolean"
 
 # Logs that jobs write
-KEYED_RECORDS = "seq bigint, log_key binary, log_value binary"
+KEYED_RECORDS = "seq bigint, log_key binary, log_value binary, received_at timestamp"
+SERIES_RECORDS = f"{KEYED_RECORDS}, source string"
 TYPED_QUOTES = f"seq bigint, shard int, record_key string, {_QUOTE}, event_time timestamp"
-KEPT_QUOTES = f"seq bigint, shard int, record_key string, {_QUOTE}, isduplicate boolean"
-AVERAGES = f"seq bigint, {_SERIES}, window_start bigint, stockpriceavg double"
+KEPT_QUOTES = f"{RAW_QUOTES}, isduplicate boolean"
+AVERAGES = f"seq bigint, {_SERIES}, window_start bigint, stockpriceavg double, published_at timestamp"
 SCORED_AVERAGES = f"{AVERAGES}, deviation double"
 ALARMS = f"seq bigint, {_SERIES}, deviation double"
 REJECTED_QUOTES = f"{RAW_QUOTES}, reason string"

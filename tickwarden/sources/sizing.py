@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from tickwarden.session import session_with
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -24,24 +23,17 @@ def spread(texts: DataFrame) -> DataFrame:
     Parsing costs far more than reading, and a few megabytes of Parquet may be one row group, and so one task.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    modest = not texts.isStreaming and _TRIVIAL_BYTES < estimated_bytes(texts) < cores * _BYTES_PER_TASK
+    modest = _TRIVIAL_BYTES < estimated_bytes(texts) < cores * _BYTES_PER_TASK
     return texts.repartition(cores, "seq") if modest else texts
 
 
-@contextmanager
-def partitions_fitted_to(table: DataFrame) -> Iterator[None]:
-    """Give a streaming query that starts in this block no more shuffle partitions than ``table`` can use.
+def session_fitted_to(table: DataFrame) -> SparkSession:
+    """A session for streaming ``table``, with no more shuffle partitions than it can use.
 
-    State stores and cached rows are never coalesced, and every partition of theirs costs files in each batch.
+    Cached rows are never coalesced, and every partition of theirs costs files in each batch.
     """
     spark = table.sparkSession
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_TASK)
-    if configured <= useful:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, useful)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+    if int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)) <= useful:
+        return spark
+    return session_with(spark, {SHUFFLE_PARTITIONS_SETTING: str(useful)})

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MICROS_PER_SECOND, MINUTE, floor_to
 from tickwarden.operators.alarms import is_alarm, raise_alarms
-from tickwarden.operators.cooldown import COOLDOWN_STATE, throttle
+from tickwarden.operators.cooldown import COOLDOWN_STATE, NOT_SENT, throttle
 from tickwarden.operators.dedup import last_per_key
 from tickwarden.operators.windows import SERIES
 from tickwarden.rules import Rules
 from tickwarden.sources.folders import Folder
-from tickwarden.sources.keyed_table import KeyedTable
+from tickwarden.sources.keyed_table import DailyTable, KeyedTable
 from tickwarden.sources.logs import FolderLog
 from tickwarden.sources.schemas import column_names
-from tickwarden.streaming.job import MicroBatch, StreamJob
+from tickwarden.sources.scratch import materialize
+from tickwarden.streaming.job import AverageFollower, MicroBatch
 from tickwarden.streaming.stages import DeviationStage
 
 _NOTIFICATIONS = (
     "seq bigint, entityname string, windowtime int, published_at timestamp, deviation double, held_back bigint"
 )
 _TIMED_ALARMS = "seq bigint, entityname string, windowtime int, instant bigint, deviation double"
+_SECONDS = f"instant div {MICROS_PER_SECOND}"
 _CONFIRMED_ALARMS = "seq bigint, entityname string, published_at timestamp, deviation double"
 
 
@@ -29,7 +31,7 @@ def _newest_where(value: str, condition: Column) -> Column:
     return F.max_by(value, F.when(condition, F.col("seq")))
 
 
-class PriceBoard(StreamJob):
+class PriceBoard(AverageFollower):
     """Keeps ``board``: one line per entity with its newest average for each of ``sizes`` and its alarm tally."""
 
     def __init__(self, folder: Folder, rules: Rules, sizes: tuple[int, ...] = (5, 10, 15)) -> None:
@@ -59,7 +61,7 @@ class PriceBoard(StreamJob):
         batch.upsert(self.board, news.join(shown, "entityname", "left").withColumns(merged))
 
 
-class AlarmThrottle(StreamJob):
+class AlarmThrottle(AverageFollower):
     """Appends to ``notifications`` at most one alarm per series in any ``quiet_seconds``.
 
     Each says how many alarms were held back since the one before. Those do not extend the wait.
@@ -76,7 +78,7 @@ class AlarmThrottle(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         alarms = batch.share(_timed_alarms(self.deviation.score_log(rows, batch), self.rules))
         judged = batch.share(throttle(alarms, self._quiet, batch.state_for(alarms, self.waits)))
-        sent = judged.where(F.col("held_back").isNotNull())
+        sent = judged.where(F.col("held_back") != NOT_SENT)
         batch.append(self.notifications, sent.withColumn("published_at", F.timestamp_micros("instant")))
         batch.upsert(self.waits, last_per_key(judged, SERIES, column_names(COOLDOWN_STATE)))
 
@@ -86,11 +88,11 @@ def _timed_alarms(scored: DataFrame, rules: Rules) -> DataFrame:
     return raise_alarms(scored, rules).select("seq", *SERIES, instant, "deviation")
 
 
-class AlarmConfirmer(StreamJob):
+class AlarmConfirmer(AverageFollower):
     """Appends to ``confirmed`` the alarms of one window size that all ``witnesses`` sizes back at about that time.
 
     An average may be republished with its old time at any later point, so no alarm ever stops waiting. All are
-    kept in a table, of which a batch reads only the stretch of time that its own alarms reach.
+    kept by day, and a batch takes only those near its own alarms, of the same entities.
 
     Args:
         size: The window size whose alarms are to be confirmed.
@@ -111,19 +113,20 @@ class AlarmConfirmer(StreamJob):
         self.size = size
         self.witnesses = witnesses
         self._reach = within_seconds * MICROS_PER_SECOND
-        self.alarms = KeyedTable(folder / "alarms", _TIMED_ALARMS, ("seq",))
+        self.alarms = DailyTable(folder / "alarms", _TIMED_ALARMS, ("seq", "windowtime", "instant"), _SECONDS)
         self.confirmed = FolderLog(folder / "confirmed", _CONFIRMED_ALARMS)
         self.deviation = DeviationStage(folder)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         fresh = batch.share(_timed_alarms(self.deviation.score_log(rows, batch), self.rules))
-        earliest, latest = fresh.agg(F.min("instant"), F.max("instant")).first()
-        if earliest is None:
-            return
         batch.upsert(self.alarms, fresh)
         # A fresh alarm can confirm one a reach away, whose other witnesses lie up to a reach further still.
-        nearby = F.col("instant").between(earliest - 2 * self._reach, latest + 2 * self._reach)
-        known = batch.state(self.alarms).where(nearby).withColumn("known", F.lit(True))
+        cell = floor_to("instant", self._reach)
+        near = F.explode(F.sequence(cell - 2 * self._reach, cell + 2 * self._reach, F.lit(self._reach)))
+        cells = materialize(fresh.select("entityname", near.alias("cell")).distinct())
+        ends = cells.select(F.explode(F.array("cell", F.col("cell") + self._reach)).alias("instant"))
+        stored = self.alarms.read(batch.number, self.alarms.days_of(ends)).withColumn("cell", cell)
+        known = stored.join(cells, ["entityname", "cell"], "left_semi").drop("cell").withColumn("known", F.lit(True))
         batch.append(self.confirmed, self._newly_confirmed(fresh.withColumn("known", F.lit(False)).unionByName(known)))
 
     def _newly_confirmed(self, alarms: DataFrame) -> DataFrame:

@@ -1,36 +1,48 @@
-"""The monitor's stages as separate jobs, each writing a typed log that the next one follows."""
+"""The monitor's stages as separate jobs, each writing a log that the next one follows.
+
+By default that log holds typed rows and lies in the job's folder. Given a keyed log, in a folder or a topic, a job
+writes keyed JSON records there instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.alarms import raise_alarms
+from tickwarden.operators.alarms import raise_alarms, series_blocks
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.ingest import invalid_quotes
 from tickwarden.operators.monitor import quote_blocks
 from tickwarden.rules import Rules
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
-from tickwarden.sources.logs import FolderLog
-from tickwarden.streaming.job import MicroBatch, StreamJob
+from tickwarden.sources.logs import FolderLog, Log
+from tickwarden.streaming.job import BEFORE_FIRST_BATCH, AverageFollower, MicroBatch, StreamJob
+from tickwarden.streaming.outputs import append_kept, append_series
 from tickwarden.streaming.stages import DedupStage, DeviationStage, WindowStage
 
-_BEFORE_FIRST_BATCH = -1
-
 
 class QuoteDeduplicator(StreamJob):
-    """Appends the quotes that bring a new update to ``kept_quotes``, and the invalid ones to ``rejected_quotes``."""
+    """Appends the quotes that bring a new update to ``kept_quotes``, and quarantines the invalid ones.
 
-    def __init__(self, folder: Folder) -> None:
+    Args:
+        latest_log: A second log for the same quotes, such as a compacted topic that keeps each key's latest.
+    """
+
+    def __init__(self, folder: Folder, kept_quotes: Log | None = None, latest_log: Log | None = None) -> None:
         super().__init__(folder)
-        self.kept_quotes = FolderLog(folder / "kept_quotes", schemas.KEPT_QUOTES)
+        self.kept_quotes = kept_quotes or FolderLog(folder / "kept_quotes", schemas.KEPT_QUOTES)
+        self.latest_log = latest_log
         self.rejects = FolderLog(folder / "rejected_quotes", schemas.REJECTED_QUOTES)
         self.dedup = DedupStage(folder)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        batch.append(self.kept_quotes, self.dedup.keep(rows, Blocks.plan(rows, "seq", ["record_key"]), batch))
-        batch.append(self.rejects, invalid_quotes(rows))
+        blocks = Blocks.plan(rows, "seq", ["record_key"])
+        kept = self.dedup.keep(rows, blocks, batch)
+        for log in filter(None, (self.kept_quotes, self.latest_log)):
+            append_kept(batch, log, kept, blocks)
+        if not batch.was_decoded:
+            batch.append(self.rejects, invalid_quotes(rows))
 
 
 class LatestQuoteKeeper(StreamJob):
@@ -44,7 +56,7 @@ class LatestQuoteKeeper(StreamJob):
     def restore(self, quote_store: DataFrame) -> None:
         """Begin from a copy of a stored table, whose rows have no ``seq``. A job that has begun ignores this."""
         if not self.latest_quotes.versions():
-            self.latest_quotes.replace(quote_store.withColumn("seq", F.lit(None).cast("bigint")), _BEFORE_FIRST_BATCH)
+            self.latest_quotes.replace(quote_store.withColumn("seq", F.lit(None).cast("bigint")), BEFORE_FIRST_BATCH)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         self.dedup.keep(rows, Blocks.plan(rows, "seq", ["record_key"]), batch)
@@ -56,27 +68,29 @@ class RunningAverager(StreamJob):
     It drops repeats itself, so it can follow raw quotes as well as the kept quotes of a ``QuoteDeduplicator``.
     """
 
-    def __init__(self, folder: Folder, rules: Rules) -> None:
+    def __init__(self, folder: Folder, rules: Rules, averages: Log | None = None) -> None:
         super().__init__(folder)
         self.rules = rules
-        self.averages = FolderLog(folder / "averages", schemas.AVERAGES)
+        self.averages = averages or FolderLog(folder / "averages", schemas.AVERAGES)
         self.dedup = DedupStage(folder)
         self.windowing = WindowStage(folder)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         blocks = quote_blocks(rows)
         admission = self.windowing.admit(self.dedup.keep(rows, blocks, batch), self.rules, blocks, batch)
-        batch.append(self.averages, self.windowing.average_each(admission, batch))
+        append_series(batch, self.averages, self.windowing.average_each(admission, batch), "stockpriceavg", blocks)
 
 
-class DeviationAlarmer(StreamJob):
+class DeviationAlarmer(AverageFollower):
     """Follows published averages and appends to ``alarms`` those that moved by at least their tolerance."""
 
-    def __init__(self, folder: Folder, rules: Rules) -> None:
+    def __init__(self, folder: Folder, rules: Rules, alarms: Log | None = None) -> None:
         super().__init__(folder)
         self.rules = rules
-        self.alarms = FolderLog(folder / "alarms", schemas.ALARMS)
+        self.alarms = alarms or FolderLog(folder / "alarms", schemas.ALARMS)
         self.deviation = DeviationStage(folder)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        batch.append(self.alarms, raise_alarms(self.deviation.score_log(rows, batch), self.rules))
+        blocks = series_blocks(rows)
+        alarms = raise_alarms(self.deviation.score_log(rows, batch, blocks), self.rules)
+        append_series(batch, self.alarms, alarms, "deviation", blocks)

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import replace
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwarden.functions.times import MICROS_PER_SECOND, MINUTE
 from tickwarden.operators.blocks import Blocks
+from tickwarden.operators.feeds import QUOTES
 from tickwarden.operators.scan import greatest, scan
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import KeyedTable
 from tickwarden.sources.logs import FolderLog
-from tickwarden.sources.schemas import column_names
 from tickwarden.streaming.job import MicroBatch, StreamJob
 
 _SILENCES = "entityname string, silent_from timestamp, resumed_at timestamp"
-_COUNTERS = "records bigint, keys array<string>, counts array<bigint>"
-_SUMMARIES = f"shard int, lane int, {_COUNTERS}"
+_SUMMARIES = "shard int, records bigint, keys array<string>, counts array<bigint>"
 
 
 class SilenceWatch(StreamJob):
@@ -38,11 +34,9 @@ class SilenceWatch(StreamJob):
         self.ongoing = KeyedTable(folder / "ongoing", _SILENCES, ("entityname",))
         self.ended = FolderLog(folder / "ended", _SILENCES)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        named = source.where(F.col("entityname").isNotNull())
-        return named.select("seq", "entityname", F.unix_micros("received_at").alias("heard"))
-
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        named = rows.where(F.col("entityname").isNotNull())
+        rows = named.select("seq", "entityname", F.unix_micros("received_at").alias("heard"))
         earlier = batch.state(self.last_heard)
         blocks = Blocks.plan(rows, "seq", ["entityname"])
         paired = scan(rows, blocks, ["entityname"], {"before": greatest("heard", inclusive=False)}, seeds=earlier)
@@ -64,60 +58,47 @@ class SilenceWatch(StreamJob):
         return self.ended.read().unionByName(self.ongoing.read())
 
 
-def _count_keys(
-    capacity: int, group: tuple[int, int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge quotes into a Misra-Gries summary of at most ``capacity`` counters.
-
-    No counter is too high, and none is too low by more than ``records / (capacity + 1)``.
-    """
-    records, keys, counts = state.get if state.exists else (0, [], [])
-    counters = pd.Series(counts, index=pd.Index(keys, dtype=object), dtype="int64")
-    for chunk in chunks:
-        records += len(chunk)
-        counters = counters.add(chunk["record_key"].value_counts(), fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            counters -= counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > 0]
-    summary = (records, counters.index.tolist(), counters.tolist())
-    state.update(summary)
-    yield pd.DataFrame([(*group, *summary)], columns=column_names(_SUMMARIES))
+def _with_record_key(log: DataFrame) -> DataFrame:
+    """Every record counts towards its key, so no value is read and none is rejected."""
+    return log.withColumns({"record_key": F.col("log_key").cast("string"), "reason": F.lit(None).cast("string")})
 
 
 class HeavyKeyWatch(StreamJob):
     """Spots the keys that hold a large share of a shard, with state that does not grow with the number of keys.
 
-    Each shard's quotes are dealt over ``lanes`` summaries regardless of key, so that neither a hot shard nor a
-    hot key lands on one task. Adding the summaries up keeps their error bound.
+    Each shard has a Misra-Gries summary of at most ``capacity`` counters, into which every batch's exact counts are
+    merged. No counter is too high, and none is too low by more than the shard's records over ``capacity + 1``.
     """
 
-    output_mode = "update"
+    feed = replace(QUOTES, typed="shard int, record_key string", decode=_with_record_key)
 
-    def __init__(self, folder: Folder, capacity: int = 400, lanes: int = 8) -> None:
+    def __init__(self, folder: Folder, capacity: int = 400) -> None:
         super().__init__(folder)
         self.capacity = capacity
-        self.lanes = lanes
-        self.summaries = KeyedTable(folder / "summaries", _SUMMARIES, ("shard", "lane"))
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        keyed = source.where(F.col("record_key").isNotNull())
-        dealt = keyed.select("shard", F.pmod(F.hash("seq"), self.lanes).alias("lane"), "record_key")
-        return dealt.groupBy("shard", "lane").applyInPandasWithState(
-            partial(_count_keys, self.capacity), _SUMMARIES, _COUNTERS, self.output_mode, GroupStateTimeout.NoTimeout
-        )
+        self.summaries = KeyedTable(folder / "summaries", _SUMMARIES, ("shard",))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        batch.upsert(self.summaries, rows)
+        keyed, earlier = rows.where(F.col("record_key").isNotNull()), batch.state(self.summaries)
+        tallies = keyed.select("shard", F.lit(1).alias("records")).union(earlier.select("shard", "records"))
+        records = tallies.groupBy("shard").agg(F.sum("records").alias("records"))
+
+        counters = keyed.withColumn("counter", F.lit(1)).unionByName(_counters(earlier).drop("records"))
+        merged = counters.groupBy("shard", "record_key").agg(F.sum("counter").alias("counter"))
+        # Spark applies this limit in every task before the shuffle by shard, so a shard of any size is no burden.
+        place = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("counter"), "record_key"))
+        top = merged.withColumn("place", place).where(F.col("place") <= self.capacity + 1)
+        excess = F.max(F.when(F.col("place") > self.capacity, F.col("counter")).otherwise(0))
+        lowered = top.withColumn("counter", F.col("counter") - excess.over(Window.partitionBy("shard")))
+        listed = lowered.where("counter > 0").groupBy("shard").agg(F.collect_list(F.struct("*")).alias("kept"))
+        arrays = {"keys": F.col("kept.record_key"), "counts": F.col("kept.counter")}
+        batch.replace(self.summaries, records.join(listed, "shard", "left").withColumns(arrays))
 
     def heavy_keys(self, share: float = 0.02) -> DataFrame:
         """Every key with at least ``share`` of its shard, and none that falls short by over ``1 / capacity``."""
-        summaries = self.summaries.read()
-        totals = summaries.groupBy("shard").agg(F.sum("records").alias("shard_records"))
-        estimates = (
-            summaries.select("shard", F.inline(F.arrays_zip("keys", "counts")))
-            .groupBy("shard", F.col("keys").alias("record_key"))
-            .agg(F.sum("counts").alias("estimated_records"))
-        )
-        could_be_heavy = F.col("estimated_records") >= F.col("shard_records") * (share - 1 / self.capacity)
-        heavy = estimates.join(totals, "shard").where(could_be_heavy)
-        return heavy.select("shard", "record_key", "shard_records", "estimated_records")
+        could_be_heavy = F.col("counter") >= F.col("records") * (share - 1 / self.capacity)
+        heavy = _counters(self.summaries.read()).where(could_be_heavy)
+        return heavy.selectExpr("shard", "record_key", "records AS shard_records", "counter AS estimated_records")
+
+
+def _counters(summaries: DataFrame) -> DataFrame:
+    return summaries.select("shard", "records", F.inline(F.arrays_zip("keys", "counts")).alias("record_key", "counter"))

@@ -1,27 +1,33 @@
 """What all streaming jobs share: one checkpointed query whose micro-batches write exactly once.
 
-Work that ignores order keeps its state in Spark's state store. Work that depends on arrival order runs the batch
-operators on each micro-batch, seeded from small tables, because a state store would hand all rows of a hot key
-or shard to a single task.
+Each micro-batch runs the batch operators, seeded from stored tables. A state store would hand all rows of a hot
+key or shard to a single task, and a watermark would make results depend on where batches are cut.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwarden.operators.feeds import AVERAGES, QUOTES
+from tickwarden.operators.ingest import accepted, rejected
+from tickwarden.operators.records import HISTORY, LIVE
 from tickwarden.session import Start, side_by_side
 from tickwarden.sources.folders import Folder
-from tickwarden.sources.keyed_table import KeyedTable
-from tickwarden.sources.logs import Log
+from tickwarden.sources.keyed_table import DailyTable, KeyedTable
+from tickwarden.sources.logs import FolderLog, Log, with_columns_of
 from tickwarden.sources.replay import growing_log
 from tickwarden.sources.scratch import materialize, scratch_scope
-from tickwarden.sources.sizing import estimated_bytes, partitions_fitted_to
+from tickwarden.sources.sizing import estimated_bytes
+
+# The number under which a job stores what it is given before its stream begins.
+BEFORE_FIRST_BATCH = -1
 
 # State this many times larger than a micro-batch is worth narrowing down before it is shuffled.
 _LARGE_STATE_RATIO = 4
@@ -33,10 +39,16 @@ class MicroBatch:
     Tables are read as they stood before the batch, and every write is named after the batch. So a batch that is
     retried after a crash computes the same rows and writes only what is still missing. The writes run side by
     side, and the batch is committed when all have ended.
+
+    Attributes:
+        source: Whether its rows are history or live.
+        was_decoded: Whether they came as records, of which the unusable ones are already quarantined.
     """
 
-    def __init__(self, number: int, input_bytes: int, start: Start, cleanup: ExitStack) -> None:
+    def __init__(self, number: int, source: str, input_bytes: int, start: Start, cleanup: ExitStack) -> None:
         self.number = number
+        self.source = source
+        self.was_decoded = False
         self._input_bytes = input_bytes
         self._start = start
         self._cleanup = cleanup
@@ -55,6 +67,11 @@ class MicroBatch:
             return state
         return state.join(materialize(rows.select(key).distinct()), key, "left_semi")
 
+    def history_for(self, rows: DataFrame, table: DailyTable) -> DataFrame:
+        """The rows that earlier batches stored under the keys of ``rows``. Only those rows' days are read."""
+        keys = materialize(rows.select(*table.key).distinct())
+        return table.read(self.number, table.days_of(keys)).join(keys, list(table.key), "left_semi")
+
     def share(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several writes need, until the batch ends."""
         self._cleanup.callback(rows.unpersist)
@@ -64,7 +81,7 @@ class MicroBatch:
         """Start adding ``rows`` to a log."""
         self._start(log.append, rows, self.number)
 
-    def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
+    def upsert(self, table: KeyedTable | DailyTable, rows: DataFrame) -> None:
         """Start merging ``rows`` into a table."""
         self._start(table.upsert, rows, self.number)
 
@@ -74,45 +91,70 @@ class MicroBatch:
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint, state and outputs live in one folder. Started again on that folder, it resumes."""
+    """A job whose checkpoint, state and outputs live in one folder. Started again on that folder, it resumes.
 
-    output_mode = "append"
+    It follows a log of its ``feed``, typed or keyed. Records that it cannot read go to ``rejected_records`` with
+    the reason, and a log that lacks a needed column stops it before anything is written.
+    """
+
+    feed = QUOTES
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The part of the job that runs as streaming operators."""
-        return source
+    @property
+    def rejected_records(self) -> FolderLog:
+        """The keyed records that could not be read."""
+        return FolderLog(self.folder / "rejected_records", f"{self.feed.keyed}, reason string")
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Start the writes for one micro-batch of prepared rows."""
+        """Start the writes for one micro-batch of typed rows."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream whose micro-batches come in ``seq`` order.
+    def start(self, log: Log, every: str | None = None) -> StreamingQuery:
+        """Follow a log, in micro-batches of bounded size.
 
         Args:
             every: The trigger interval, such as "10 seconds". Without it the job stops when it has caught up.
         """
+
+        def run_batch(arrived: DataFrame, number: int) -> None:
+            if (rows := log.rows_of(arrived)) is not None:
+                self._take(rows, number)
+
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**trigger)
-            .foreachBatch(self._run_batch)
-            .start()
-        )
+        writer = log.stream().writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+        return writer.trigger(**trigger).foreachBatch(run_batch).start()
 
     def replay(self, table: DataFrame, parts: int = 2, order: Column | None = None) -> Self:
         """Stream a stored table through a new job, stopping and resuming between ``parts`` ranges of ``seq``."""
         for log in growing_log(table, F.col("seq") if order is None else order, parts):
-            with partitions_fitted_to(table):
-                query = self.start(log.stream())
-            query.awaitTermination()
+            self.start(log).awaitTermination()
         return self
 
-    def _run_batch(self, rows: DataFrame, number: int) -> None:
-        with scratch_scope(), ExitStack() as cleanup, side_by_side(rows.sparkSession) as start:
-            self.process(rows, MicroBatch(number, estimated_bytes(rows), start, cleanup))
+    def _take(self, rows: DataFrame, number: int, source: str = LIVE) -> None:
+        with _micro_batch(rows, number, source) as batch:
+            if self.feed.holds_records(rows):
+                records = batch.share(self.feed.decoded(rows))
+                batch.append(self.rejected_records, rejected(records))
+                rows, batch.was_decoded = accepted(records), True
+            self.process(with_columns_of(self.feed.typed, rows), batch)
+
+
+class AverageFollower(StreamJob):
+    """A job that follows published averages. History that shares a micro-batch with live averages goes first."""
+
+    feed = AVERAGES
+
+    def _take(self, rows: DataFrame, number: int, source: str = LIVE) -> None:
+        is_history = F.col("source").eqNullSafe(HISTORY)
+        if "source" in rows.columns and not rows.where(is_history).isEmpty():
+            super()._take(rows.where(is_history), 2 * number - 1, HISTORY)
+            rows = rows.where(~is_history)
+        super()._take(rows, 2 * number, source)
+
+
+@contextmanager
+def _micro_batch(rows: DataFrame, number: int, source: str) -> Iterator[MicroBatch]:
+    with scratch_scope(), ExitStack() as cleanup, side_by_side(rows.sparkSession) as start:
+        yield MicroBatch(number, source, estimated_bytes(rows), start, cleanup)

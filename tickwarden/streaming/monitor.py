@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.jobs.publish import DEFAULT_SHARDS, raw_log_records
 from tickwarden.operators.alarms import raise_alarms
-from tickwarden.operators.ingest import accepted, decode_records, distinct_polls, rejected, symbol_blocks, watched
+from tickwarden.operators.feeds import RESPONSES
+from tickwarden.operators.ingest import distinct_polls, invalid_quotes, rejected, symbol_blocks, watched
 from tickwarden.operators.monitor import quote_blocks
-from tickwarden.operators.records import kept_quote_records, series_records
+from tickwarden.operators.records import HISTORY
 from tickwarden.operators.windows import Clock, TimeUnit
 from tickwarden.rules import Rules
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
+from tickwarden.sources.keyed_table import DailyTable
 from tickwarden.sources.logs import FolderLog, Log
-from tickwarden.streaming.job import MicroBatch, StreamJob
+from tickwarden.streaming.job import BEFORE_FIRST_BATCH, MicroBatch, StreamJob
+from tickwarden.streaming.outputs import append_kept, append_series
 from tickwarden.streaming.stages import DedupStage, DeviationStage, WindowStage
 
 
 class QuotePublisher(StreamJob):
     """Publishes a quote for each readable response of a watched symbol, and quarantines the other responses.
 
-    A response can land again at any later time, so the state store remembers every ``seq``.
+    A response can land again at any later time, so ``seen`` remembers every ``seq``, by the day it was fetched.
 
     Args:
         quote_log: The raw log to write. By default it lies in the job's folder.
     """
 
+    feed = RESPONSES
+
     def __init__(
         self, folder: Folder, watchlist: DataFrame, quote_log: Log | None = None, shards: int = DEFAULT_SHARDS
     ) -> None:
@@ -36,13 +43,13 @@ class QuotePublisher(StreamJob):
         self.shards = shards
         self.quote_log = quote_log or FolderLog(folder / "quote_log", schemas.QUOTE_LOG)
         self.rejects = FolderLog(folder / "rejected_payloads", schemas.REJECTED_PAYLOADS)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return distinct_polls(source)
+        polls = "seq bigint, fetched_at timestamp"
+        self.seen = DailyTable(folder / "seen", polls, ("seq", "fetched_at"), "unix_seconds(fetched_at)")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        landed = batch.share(rows)
-        polls = watched(landed, self.watchlist, symbol_blocks(landed))
+        landed = batch.share(distinct_polls(rows).join(batch.history_for(rows, self.seen), "seq", "left_anti"))
+        polls = watched(landed, self.watchlist, symbol_blocks(rows))
+        batch.upsert(self.seen, landed)
         batch.append(self.quote_log, raw_log_records(polls, self.shards))
         batch.append(self.rejects, rejected(polls))
 
@@ -51,7 +58,7 @@ class PriceMonitor(StreamJob):
     """All stages in one query: decodes the raw log and writes kept quotes, averages and alarms as keyed JSON.
 
     Each of the three outputs may be a topic or a folder, and by default lies in the job's folder. Unusable
-    records go to ``rejected_records`` there.
+    records go to ``rejected_records`` there, and invalid typed quotes to ``rejected_quotes``.
     """
 
     def __init__(
@@ -67,22 +74,42 @@ class PriceMonitor(StreamJob):
     ) -> None:
         super().__init__(folder)
         self.rules = rules
-        self.kept_quotes = kept_quotes or FolderLog(folder / "kept_quotes", schemas.KEYED_RECORDS)
-        self.averages = averages or FolderLog(folder / "averages", schemas.KEYED_RECORDS)
-        self.alarms = alarms or FolderLog(folder / "alarms", schemas.KEYED_RECORDS)
-        self.rejects = FolderLog(folder / "rejected_records", schemas.REJECTED_RECORDS)
+        self.kept_quotes = kept_quotes or FolderLog(folder / "kept_quotes", schemas.QUOTE_LOG)
+        self.averages = averages or FolderLog(folder / "averages", schemas.SERIES_RECORDS)
+        self.alarms = alarms or FolderLog(folder / "alarms", schemas.SERIES_RECORDS)
+        self.rejected_quotes = FolderLog(folder / "rejected_quotes", schemas.REJECTED_QUOTES)
         self.dedup = DedupStage(folder)
         self.windowing = WindowStage(folder, clock, unit)
         self.deviation = DeviationStage(folder)
+        self._history_begun, self._history_done = folder / "_history_begun", folder / "_history_done"
+
+    def publish_history(self, quotes: DataFrame) -> Self:
+        """Publish the averages and alarms of stored quotes in one batch job, before the stream begins.
+
+        The stream then goes on from their last quotes, clocks, windows and averages, without reading them. Once this
+        has finished, calling it again does nothing.
+        """
+        if not self._history_done.exists():
+            if (self.folder / "checkpoint").exists():
+                raise ValueError(f"the monitor in {self.folder.path} is already live; history must come first")
+            self._history_begun.create()
+            self._take(quotes, BEFORE_FIRST_BATCH, HISTORY)
+            self._history_done.create()
+        return self
+
+    def start(self, log: Log, every: str | None = None) -> StreamingQuery:
+        if self._history_begun.exists() and not self._history_done.exists():
+            raise ValueError(f"the history of {self.folder.path} is only partly published; publish it again first")
+        return super().start(log, every)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        only_if_rejected = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("log_key", "log_value")}
-        records = batch.share(decode_records(rows).withColumns(only_if_rejected))
-        blocks = quote_blocks(records, self.windowing.clock)
-        batch.append(self.rejects, rejected(records))
-        kept = self.dedup.keep(accepted(records), blocks, batch)
-        batch.append(self.kept_quotes, kept_quote_records(kept))
+        blocks = quote_blocks(rows, self.windowing.clock)
+        if not batch.was_decoded:
+            batch.append(self.rejected_quotes, invalid_quotes(rows))
+        kept = self.dedup.keep(rows, blocks, batch)
+        if batch.source != HISTORY:
+            append_kept(batch, self.kept_quotes, kept, blocks)
         admission = self.windowing.admit(kept, self.rules, blocks, batch)
         scored = self.deviation.score_quotes(self.windowing, admission, batch)
-        batch.append(self.averages, series_records(scored, "stockpriceavg"))
-        batch.append(self.alarms, series_records(raise_alarms(scored, self.rules), "deviation"))
+        append_series(batch, self.averages, scored, "stockpriceavg", blocks)
+        append_series(batch, self.alarms, raise_alarms(scored, self.rules), "deviation", blocks)

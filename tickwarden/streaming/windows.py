@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import is_finite
 from tickwarden.functions.times import MINUTE, floor_to
+from tickwarden.operators.ingest import QUOTE_FIELDS
 from tickwarden.operators.monitor import quote_blocks
 from tickwarden.operators.scan import as_of
-from tickwarden.operators.windows import WINDOW, Clock, with_average
+from tickwarden.operators.windows import SERIES, TOTALS, WINDOW, Clock, with_average
 from tickwarden.rules import Rules
 from tickwarden.sources.folders import Folder
-from tickwarden.sources.keyed_table import KeyedTable
+from tickwarden.sources.keyed_table import DailyTable, KeyedTable
 from tickwarden.sources.logs import FolderLog
 from tickwarden.streaming.job import MicroBatch, StreamJob
 from tickwarden.streaming.stages import DedupStage, WindowStage
@@ -23,7 +24,9 @@ _CLOSED_WINDOWS = (
     "entityname string, windowtime int, window_start bigint, "
     "closed_by_seq bigint, stockpricecounter bigint, stockpriceavg double"
 )
-_HOPPING_WINDOWS = "entityname string, window_start bigint, stockpricecounter bigint, stockpriceavg double"
+_PUBLISHED = "entityname string, windowtime int, published_through bigint"
+_UPDATES = "entityname string, currentstockprice double, lastupdatedate bigint"
+_HOPPING_TOTALS = "entityname string, window_start bigint, stockpricecounter bigint, stockpriceaccumulator double"
 
 
 class TumblingAverager(StreamJob):
@@ -46,20 +49,28 @@ class TumblingAverager(StreamJob):
 
 
 class WindowCloser(StreamJob):
-    """Appends each window to ``closed_windows`` exactly once, when its entity's own clock ends its grace."""
+    """Appends each window to ``closed_windows`` exactly once, when its entity's own clock ends its grace.
+
+    Of closed windows it keeps only each series' last start, in ``published``. After a restart with a longer grace
+    they stay closed; with a shorter one, the entity's next quote closes the windows that are overdue.
+    """
 
     def __init__(self, folder: Folder, rules: Rules) -> None:
         super().__init__(folder)
         self.rules = rules
         self.closed_windows = FolderLog(folder / "closed_windows", _CLOSED_WINDOWS)
+        self.published = KeyedTable(folder / "published", _PUBLISHED, SERIES)
         self.dedup = DedupStage(folder)
-        self.windowing = WindowStage(folder, Clock.ENTITY)
+        self.windowing = WindowStage(folder, Clock.ENTITY, reopening=False)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         blocks = quote_blocks(rows, Clock.ENTITY)
         kept = self.dedup.keep(rows, blocks, batch)
         admission = self.windowing.admit(kept, self.rules, blocks, batch)
-        closed = with_average(self.windowing.add_all(admission, batch))
+        ended = self.windowing.add_all(admission, batch).join(batch.state_for(kept, self.published), [*SERIES], "left")
+        is_new = F.col("window_start") > F.coalesce("published_through", F.lit(-1))
+        closed = batch.share(with_average(ended.where(is_new)))
+        batch.upsert(self.published, closed.groupBy(*SERIES).agg(F.max("window_start").alias("published_through")))
 
         # A window is closed by the first clock reading at or after its deadline: an as-of lookup in reversed time.
         # All deadlines fall on multiples of one step, so readings within a step are as good as equal.
@@ -73,46 +84,41 @@ class WindowCloser(StreamJob):
 
 
 class HoppingAverager(StreamJob):
-    """Keeps ``windows``: overlapping averages in which each distinct entity, time and price counts once.
+    """Keeps overlapping averages in which each distinct entity, time and price counts once, whenever it comes.
+
+    The updates counted so far and the windows' totals are kept by day, so a batch reads only its own days.
 
     Args:
         width: The windows' width in minutes.
         hop: The minutes between the starts of two windows.
         max_offset: Quotes timed more than this many seconds before or after their arrival are passed over.
-        arrival_disorder: The most seconds by which ``received_at`` ever steps back in the stream. If it is known,
-            a watermark can expire state without ever dropping a quote. If not, all state is kept.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self, folder: Folder, width: int = 15, hop: int = 5, max_offset: int = 1800, arrival_disorder: int | None = None
-    ) -> None:
+    def __init__(self, folder: Folder, width: int = 15, hop: int = 5, max_offset: int = 1800) -> None:
         super().__init__(folder)
+        folder.claim(f"{width} {hop}")
         self.width = width
         self.hop = hop
         self.max_offset = max_offset
-        self.arrival_disorder = arrival_disorder
-        self.windows = KeyedTable(folder / "windows", _HOPPING_WINDOWS, ("entityname", "window_start"))
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        arrival = F.unix_seconds("received_at")
-        timely = F.col("lastupdatedate").between(arrival - self.max_offset, arrival + self.max_offset)
-        # The state store compares bytes; adding zero turns -0.0 into 0.0.
-        updates = source.where(F.col("entityname").isNotNull() & is_finite("currentstockprice") & timely).select(
-            "entityname",
-            F.timestamp_seconds("lastupdatedate").alias("event_time"),
-            (F.col("currentstockprice") + 0.0).alias("price"),
-        )
-        if self.arrival_disorder is not None:
-            updates = updates.withWatermark("event_time", f"{2 * self.max_offset + self.arrival_disorder + 1} seconds")
-        window = F.window("event_time", f"{self.width} minutes", f"{self.hop} minutes")
-        return (
-            updates.dropDuplicates()
-            .groupBy("entityname", window)
-            .agg(F.count("*").alias("stockpricecounter"), F.avg("price").alias("stockpriceavg"))
-            .withColumn("window_start", F.unix_seconds("window.start"))
-        )
+        self.updates = DailyTable(folder / "updates", _UPDATES, QUOTE_FIELDS, "lastupdatedate")
+        self.windows = DailyTable(folder / "windows", _HOPPING_TOTALS, ("entityname", "window_start"), "window_start")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        batch.upsert(self.windows, rows)
+        arrival, time = F.unix_seconds("received_at"), F.col("lastupdatedate")
+        timely = time.between(arrival - self.max_offset, arrival + self.max_offset)
+        usable = rows.where(F.col("entityname").isNotNull() & is_finite("currentstockprice") & timely)
+        fresh = batch.share(usable.select(*QUOTE_FIELDS).subtract(batch.history_for(usable, self.updates)))
+        batch.upsert(self.updates, fresh)
+
+        latest = floor_to(time, self.hop * MINUTE)
+        starts = F.sequence(latest, latest - self.width * MINUTE, F.lit(-self.hop * MINUTE))
+        placed = fresh.withColumn("window_start", F.explode(starts))
+        added = placed.where(time < F.col("window_start") + self.width * MINUTE).select(
+            *self.windows.key, F.lit(1).alias(TOTALS[0]), F.col("currentstockprice").alias(TOTALS[1])
+        )
+        totals = added.unionByName(batch.history_for(added, self.windows)).groupBy(*self.windows.key)
+        batch.upsert(self.windows, batch.share(totals.agg(*[F.sum(name).alias(name) for name in TOTALS])))
+
+    def averages(self) -> DataFrame:
+        """The count and average of each window so far."""
+        return with_average(self.windows.read()).drop("stockpriceaccumulator")
