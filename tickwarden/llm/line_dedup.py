@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.columns import WHITE_SPACE, document_key, let
+from tickwarden.functions.evaluation import let
+from tickwarden.llm.columns import WHITE_SPACE, document_key
 from tickwarden.operators.joins import lookup
 from tickwarden.sources.scratch import materialize
 

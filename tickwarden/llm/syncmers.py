@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.llm.columns import let
-from tickwarden.llm.ranges import Ranges
+from tickwarden.functions.evaluation import let
+from tickwarden.operators.ranges import Ranges
 
 _LEAST_LONG = -(1 << 63)
 _HASH_BITS = 32
