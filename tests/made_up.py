@@ -50,13 +50,18 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def quotes(spark: SparkSession, text: str) -> DataFrame:
+def quote_rows(text: str) -> list[tuple]:
     """Raw quotes in arrival order, from words such as ``a:100@300``: entity, price and time, then maybe ``#shard``."""
     rows = []
     for seq, word in enumerate(text.split()):
         name, price, time, shard = [*word.replace("@", ":").replace("#", ":").split(":"), "0"][:4]
         rows.append((seq, int(shard), name, name, float(price), int(time), instant(min(int(time), 2**32))))
-    return frame(spark, schemas.RAW_QUOTES, rows)
+    return rows
+
+
+def quotes(spark: SparkSession, text: str) -> DataFrame:
+    """``quote_rows`` as a DataFrame."""
+    return frame(spark, schemas.RAW_QUOTES, quote_rows(text))
 
 
 def feed(job: StreamJob, rows: DataFrame) -> FolderLog:
