@@ -13,6 +13,13 @@ from tickwarden.sources.sizing import SHUFFLE_PARTITIONS_SETTING
 _RANGES_PER_PARTITION = 16
 
 
+def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those with the least hashes of ``key``. ``rows`` is read twice."""
+    # Every task would send its own ``size`` rows to the one that picks, were most not ruled out beforehand.
+    hashed, share = F.shiftrightunsigned(F.xxhash64(key), 1), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(hashed <= share * 2.0**63).orderBy(hashed, key).limit(size)
+
+
 class Ranges:
     """Consecutive ranges of a sort key. Their number follows the shuffle partitions, not the data.
 
@@ -21,7 +28,7 @@ class Ranges:
 
     def __init__(self, rows: DataFrame, key: Column) -> None:
         self._most = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
-        drawn = rows.select(key.alias("key")).orderBy(F.xxhash64("key"), "key").limit(self._most)
+        drawn = draw(rows.select(key.alias("key")), "key", self._most)
         self._starts = materialize(drawn.agg(F.sort_array(F.collect_set("key")).alias("starts")))
 
     def numbered(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
