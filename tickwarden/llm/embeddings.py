@@ -20,6 +20,7 @@ from tickwarden.llm.arrays import spanning_links
 from tickwarden.llm.grouping import with_component_id
 from tickwarden.llm.sharing import share
 from tickwarden.operators.joins import lookup
+from tickwarden.operators.ranges import draw
 from tickwarden.sources.scratch import materialize
 
 _MAX_CENTROID_VALUES = 1 << 24
@@ -89,7 +90,7 @@ class EmbeddingDedup:
         cells = max(min(self.cells or math.isqrt(count), count, _MAX_CENTROID_VALUES // width), 1)
         is_drawn = F.pmod("digest.low", F.lit(count)) < cells * self.fit_rows_per_cell
         sample = materialize(distinct.where(is_drawn).select("embedding"))
-        seeds = distinct.orderBy("digest").limit(cells).select("embedding").toArrow()
+        seeds = draw(distinct, "digest", cells).select("embedding").toArrow()
         centroids = _unit_rows(seeds["embedding"].combine_chunks(), width)
         for _ in range(self.iterations):
             sums = _cell_sums(sample, centroids)

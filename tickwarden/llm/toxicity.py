@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm.arrays import rows_of, run_starts
 from tickwarden.llm.sharing import share
+from tickwarden.operators.ranges import draw
 from tickwarden.sources.scratch import materialize
 
 # Words and pairs are hashed into separate ranges of slots, and the intercept has the slot after them.
@@ -101,6 +102,7 @@ class Ftrl:
     Attributes:
         alpha: With ``beta``, a feature's learning rate is ``alpha / (beta + sqrt(its squared gradients so far))``.
         l1: A weight stays zero until the feature's gradients add up to this.
+        monotone: Allow no negative weight but the intercept, so that padding a text cannot hide what is toxic in it.
     """
 
     epochs: int = 6
@@ -108,6 +110,7 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 3.0
     l2: float = 0.0
+    monotone: bool = True
 
     def minimise(self, examples: Sequence[tuple[np.ndarray, bool]]) -> tuple[np.ndarray, np.ndarray]:
         """The slots that end with a weight, and those weights, from each example's distinct slots and label."""
@@ -116,15 +119,18 @@ class Ftrl:
         for _ in range(self.epochs):
             for slots, toxic in map(examples.__getitem__, shuffler.permutation(len(examples))):
                 own_sums, own_squares, values = sums.take(slots), squares.take(slots), _values(slots)
-                weights = self._weights(own_sums, own_squares)
+                weights = self._weights(slots, own_sums, own_squares)
                 gradients = (_logistic(weights @ values) - toxic) * values
                 squares[slots] = grown = own_squares + gradients**2
                 sums[slots] = own_sums + gradients - (np.sqrt(grown) - np.sqrt(own_squares)) / self.alpha * weights
         slots = np.flatnonzero(np.abs(sums) > self.l1)
-        return slots, self._weights(sums[slots], squares[slots]).astype(np.float64)
+        weights = self._weights(slots, sums[slots], squares[slots]).astype(np.float64)
+        return slots[weights != 0], weights[weights != 0]
 
-    def _weights(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    def _weights(self, slots: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
         beyond_l1 = sums - np.clip(sums, -self.l1, self.l1)
+        if self.monotone:
+            np.minimum(beyond_l1, 0, out=beyond_l1, where=slots != _INTERCEPT_SLOT)
         return -beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
 
@@ -143,7 +149,7 @@ def fit_toxicity(
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = draw(materialize(verdicts.join(docs.select("doc_id").distinct(), "doc_id")), "doc_id", max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     identity = [F.xxhash64("text").alias("key"), F.monotonically_increasing_id().alias("serial")]
     examples = materialize(examples.select(*identity, "toxic", _word_hashes().alias("words")))
