@@ -8,6 +8,8 @@ rules out most other pairs. No filter loses a match, and what passes is verified
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from tickwarden.functions.evaluation import let
 from tickwarden.llm.columns import WHITE_SPACE, document_key
 from tickwarden.operators.joins import lookup
-from tickwarden.sources.scratch import materialize
+from tickwarden.sources.scratch import materialize, scratch_folder, scratch_scope
 
-# A token is a word's rarity level above the low bits of its hash. Words that share a token only cost time.
+# A token is a word's rarity level above a short hash of it. Words that share a token only cost time.
 _HASH_BITS = 25
 _TOP_LEVEL = 63
+_LEVELS_PER_DOUBLING = 2
+
+_DIGEST = ("digest", "more_digest")
 
 # What a posting knows of its line. ``rest`` counts the tokens from this one to the end.
 _SKETCH = ("size", "rest", "bits", "more_bits")
@@ -60,12 +65,14 @@ class LineDedup:
         becomes empty. Rows with equal id and text count as one document and get the same result; different texts
         under one id are ordered by their hash.
         """
-        removed = self.repeated_lines(docs).groupBy("place.document")
-        by_document = materialize(removed.agg(F.sort_array(F.collect_set("place.line")).alias("removed")))
+        result = scratch_folder(docs.sparkSession, "removed-lines")
+        with scratch_scope():
+            numbers = F.sort_array(F.collect_set("place.line")).alias("removed")
+            by_document = materialize(self.repeated_lines(docs).groupBy("place.document").agg(numbers), into=result)
 
         def remaining(lines: Column) -> Column:
-            numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-            return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
         keyed = docs.select(F.struct("*").alias("given"), document_key().alias("document"))
         text = F.when(F.col("removed").isNull(), F.col("given.text"))
@@ -79,58 +86,44 @@ class LineDedup:
         """The ``place`` of each line to remove, as ``document`` key and ``line`` number; a place may come twice."""
         split = docs.select(document_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
         lines = split.select(F.struct("document", "line").alias("place"), "text")
-        sketches = materialize(self._sketch(lines))
+        hashed = materialize(_hashed(lines), dictionaries=False).where("size > 0")
 
-        groups = sketches.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        groups = hashed.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         firsts = materialize(groups.where("copies > 1").drop("copies"), release_shuffles=True)
-        repeats = lookup(sketches.select("digest", "place", "serial"), firsts, ["digest"], spread="serial")
+        repeats = lookup(hashed.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
         copies = materialize(repeats.where("place > first").select("serial", "place"), release_shuffles=True)
-        distinct = lookup(sketches.drop("digest"), copies.select("serial"), ["serial"], how="left_anti")
+        distinct = lookup(hashed.drop(*_DIGEST), copies.select("serial"), ["serial"], how="left_anti")
 
-        chosen = materialize(lookup(sketches.drop("digest"), self._screen(distinct), ["serial"]))
-        worded = lookup(lines, chosen, ["place"]).withColumn("words", _words(F.col("text"))).drop("text")
-        near_copies = self._near_copies(materialize(worded, release_shuffles=True))
+        sketches = materialize(self._with_prefix(distinct), dictionaries=False, release_shuffles=True)
+        chosen = materialize(lookup(sketches, self._screen(sketches), ["serial"]), release_shuffles=True)
+        texts = lookup(lines, chosen.select("place", "serial"), ["place"]).drop("place")
+        worded = chosen.join(texts, "serial").withColumn("words", _words(F.col("text"))).drop("text")
+        near_copies = self._near_copies(materialize(worded, dictionaries=False, release_shuffles=True))
         return reduce(DataFrame.union, [found.select("place") for found in (copies, *near_copies)])
 
-    def _rarity_levels(self, lines: DataFrame) -> DataFrame:
-        """One row with an array that holds, for each slot of word hashes, the level of its count in the corpus."""
-        words = lines.select(F.explode(F.split(F.lower("text"), WHITE_SPACE)).alias("word"))
-        slots = words.select(F.pmod(F.hash("word"), F.lit(self.rarity_slots)).cast("long").alias("id"))
-        counts = slots.union(lines.sparkSession.range(self.rarity_slots)).groupBy("id").count()
-        level = F.least(F.floor(2 * F.log2("count")), F.lit(_TOP_LEVEL))
-        in_order = F.sort_array(F.collect_list(F.col("id") * (_TOP_LEVEL + 1) + level))
+    def _rarity_levels(self, hashed: DataFrame) -> DataFrame:
+        """One row with an array that holds, for each slot of word hashes, the level of its count in all lines."""
+        slots = hashed.select(F.explode("hashes").alias("hash")).select(F.col("hash") % self.rarity_slots)
+        every_slot = hashed.sparkSession.range(self.rarity_slots).select(F.col("id").cast("int").alias("slot"))
+        counts = every_slot.union(slots).groupBy("slot").count()
+        level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
+        in_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * (_TOP_LEVEL + 1) + level))
         shifted = F.transform(in_order, lambda entry: F.shiftleft(entry.bitwiseAND(_TOP_LEVEL), _HASH_BITS).cast("int"))
         return materialize(counts.agg(shifted.alias("levels")), release_shuffles=True)
 
-    def _sketch(self, lines: DataFrame) -> DataFrame:
-        """For each line with words: a ``serial``, a 128-bit ``digest``, its ``size``, ``prefix`` and bitmap."""
+    def _with_prefix(self, hashed: DataFrame) -> DataFrame:
+        """Replace each line's ``hashes`` by the ``prefix`` of its tokens, rarest first."""
 
         def tokens(levels: Column) -> Column:
-            def token(hashed: Column) -> Column:
-                return levels[F.pmod(hashed, F.lit(self.rarity_slots))] + hashed.bitwiseAND((1 << _HASH_BITS) - 1)
-
-            return F.sort_array(F.transform(F.transform(_words(F.col("text")), lambda word: F.hash(word)), token))
-
-        def bitmap(chosen: Column) -> Column:
-            one = F.lit(1).cast("long")
-            return F.aggregate(chosen, one - 1, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at)))
+            # Spark sorts an array much faster if it knows that no element is null.
+            zero = F.lit(0)
+            return F.transform("hashes", lambda low: F.coalesce(levels[low % self.rarity_slots].bitwiseOR(low), zero))
 
         slack = 1 - self._ratio
-        prefix_length = F.expr(f"int(size(tokens) * {slack.numerator}L div {slack.denominator}) + 1")
-        return (
-            lines.where(~F.col("text").rlike(rf"\A{WHITE_SPACE}*+\z"))
-            .withColumn("tokens", self._rarity_levels(lines).scalar())
-            .withColumn("tokens", let(F.col("tokens"), tokens))
-            .select(
-                "place",
-                F.monotonically_increasing_id().alias("serial"),
-                F.unhex(F.md5("text")).alias("digest"),
-                F.size("tokens").alias("size"),
-                F.slice("tokens", 1, prefix_length).alias("prefix"),
-                bitmap(F.col("tokens")).alias("bits"),
-                bitmap(F.filter("tokens", lambda token: token.bitwiseAND(64) != 0)).alias("more_bits"),
-            )
-        )
+        length = F.expr(f"int(size * {slack.numerator}L div {slack.denominator}) + 1")
+        leveled = hashed.withColumn("levels", self._rarity_levels(hashed).scalar())
+        prefix = F.slice(F.sort_array(let(F.col("levels"), tokens)), 1, length)
+        return leveled.withColumn("prefix", prefix).drop("hashes", "levels")
 
     def _may_match(self, one: str, other: str) -> Column:
         """The bitmap, length and positional filters, for two postings of a token."""
@@ -139,19 +132,22 @@ class LineDedup:
         )
         above, below = self._ratio.numerator, self._ratio.denominator
         # A word that only one of the lines has flips one bit of the 128: in ``upper``, or else in the rest.
-        upper = more_bits.bitwiseXOR(other_more_bits)
-        unshared = F.bit_count(upper) + F.bit_count(bits.bitwiseXOR(other_bits).bitwiseXOR(upper))
+        # Both halves folded together say less, but rule out nearly every pair at half the cost.
+        folded, upper = bits.bitwiseXOR(other_bits), more_bits.bitwiseXOR(other_more_bits)
+        allowance = (size + other_size) * (below - above)
         return (
-            (unshared * (below + above) <= (size + other_size) * (below - above))
+            (F.bit_count(folded) * (below + above) <= allowance)
             & (F.least(size, other_size) * below >= F.greatest(size, other_size) * above)
             & (F.least(rest, other_rest) * (below + above) >= (size + other_size) * above)
+            & ((F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))) * (below + above) <= allowance)
         )
 
     def _crowded(self, postings: DataFrame) -> DataFrame:
         """The tokens with too many postings for one task, and the number of ``tiles`` to cut them into."""
-        counts = postings.groupBy("token").count().where(F.col("count") > self.max_postings)
+        least_level = min(int(_LEVELS_PER_DOUBLING * math.log2(self.max_postings)), _TOP_LEVEL)
+        counts = postings.where(F.col("token") >= least_level << _HASH_BITS).groupBy("token").count()
         tiles = F.ceil(F.col("count") / self.max_postings).cast("int")
-        return materialize(counts.select("token", tiles.alias("tiles")), release_shuffles=True)
+        return materialize(counts.select("token", tiles.alias("tiles")).where("tiles > 1"), release_shuffles=True)
 
     def _screen(self, sketches: DataFrame) -> DataFrame:
         """The ``serial`` of each line that may match another. A semi-join finds them without listing any pair."""
@@ -206,7 +202,36 @@ class LineDedup:
 
 
 def _words(line: Column) -> Column:
-    return F.array_except(F.split(F.lower(line), WHITE_SPACE), F.array(F.lit("")))
+    return F.array_except(_pieces(line), F.array(F.lit("")))
+
+
+def _pieces(line: Column) -> Column:
+    """A line's lower-cased words, and maybe empty strings. Splitting at one character is much the faster."""
+    has_only_spaces = ~line.rlike(r"[\x09-\x0D]")
+    return F.when(has_only_spaces, F.split(F.lower(line), " ")).otherwise(F.split(F.lower(line), WHITE_SPACE))
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    """For each line: a ``serial``, a 128-bit digest, and the number, short ``hashes`` and bitmap of its words."""
+
+    def bitmap(flips: Callable[[Column], Column]) -> Column:
+        def flipped(bits: Column, low: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(low).cast("long"), low))
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), flipped)
+
+    full = F.transform(_pieces(F.col("text")), lambda word: F.xxhash64(word))
+    worded = lines.withColumn("full", F.array_except(full, F.array(F.xxhash64(F.lit("")))))
+    short = F.transform("full", lambda each: F.shiftrightunsigned(each, 64 - _HASH_BITS).cast("int"))
+    return worded.withColumns({"size": F.size("full"), "hashes": short}).select(
+        "place",
+        F.monotonically_increasing_id().alias("serial"),
+        *[F.xxhash64(F.lit(half), "text").alias(half) for half in _DIGEST],
+        "size",
+        "hashes",
+        bitmap(lambda low: F.lit(1)).alias("bits"),
+        bitmap(lambda low: F.shiftright(low, _HASH_BITS - 1)).alias("more_bits"),
+    )
 
 
 def _postings(sketches: DataFrame, *identity: str) -> DataFrame:
