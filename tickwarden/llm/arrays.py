@@ -25,6 +25,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values``, which are not negative, in order, and the number of each given one among them."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(values, return_inverse=True)
+    # Sorting numbers that carry their own place is several times faster than sorting places by their numbers.
+    tagged = np.sort(values << place_bits | np.arange(len(values)))
+    firsts, numbers = run_starts(tagged >> place_bits), np.empty_like(values)
+    numbers[tagged & (1 << place_bits) - 1] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(values)))
+    return tagged[firsts] >> place_bits, numbers
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -14,6 +14,9 @@ from tickwarden.llm.arrays import offsets_of
 
 WORD = np.dtype("<i8")
 
+# So many keys keep the arrays of a search within the processor's cache.
+_KEYS_AT_ONCE = 1 << 14
+
 # For each byte, the places of its set bits, lowest first.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
@@ -73,16 +76,19 @@ class EliasFano:
 
     def successor(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key, the place of the first number that is not less, and whether that number is the key."""
+        parts = map(self._successor, np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def _successor(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bucket, low = np.minimum(keys >> self._low_bits, self._buckets), keys & (1 << self._low_bits) - 1
-        first = np.where(bucket > 0, self._bucket_end(np.maximum(bucket - 1, 0)), 0)
-        bucket_end = self._bucket_end(bucket)
-        end, active = bucket_end.copy(), np.flatnonzero(first < bucket_end)
-        while len(active):
-            middle = (first[active] + end[active]) >> 1
-            is_less = self._low[middle] < low[active]
-            first[active[is_less]], end[active[~is_less]] = middle[is_less] + 1, middle[~is_less]
-            active = active[first[active] < end[active]]
-        return first, (first < bucket_end) & (self._low[first] == low)
+        places, bucket_end = self._bucket_end(np.maximum(bucket - 1, 0)) * (bucket > 0), self._bucket_end(bucket)
+        # A binary search of the low bits within each bucket. Only the few large buckets need its long steps.
+        sizes = bucket_end - places
+        for step in (1 << bit for bit in reversed(range(int(sizes.max(initial=0)).bit_length()))):
+            large = np.flatnonzero(sizes >= step)
+            further = np.minimum(places[large] + step, bucket_end[large])
+            places[large] += (further - places[large]) * (self._low[further - 1] < low[large])
+        return places, (places < bucket_end) & (self._low[places] == low)
 
     def _bucket_end(self, buckets: np.ndarray) -> np.ndarray:
         return self._select(buckets, self._zeros_before, 0xFF) - buckets

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import IntCodec, offsets_of, run_starts
+from tickwarden.llm.arrays import IntCodec, numbered, offsets_of, run_starts
 from tickwarden.llm.elias_fano import WORD
 from tickwarden.llm.files import new_file, open_file
 from tickwarden.llm.sharing import share
@@ -68,7 +68,7 @@ class NgramModel:
         encoded = scratch_folder(self.folder.spark, "tokens")
         with scratch_scope():
             chunks = self._vocabulary.encode(split_into_chunks(docs, F.lit(False)))
-            chunks = materialize(chunks, into=encoded, release_shuffles=True)
+            chunks = materialize(chunks, into=encoded, dictionaries=False, release_shuffles=True)
         return self._score(chunks)
 
     def fit_and_score(self, docs: DataFrame, training: Column) -> DataFrame:
@@ -87,8 +87,9 @@ class NgramModel:
         encoded = scratch_folder(spark, "tokens")
         with scratch_scope():
             chunks = split_into_chunks(docs, training)
-            materialize(rank_words(chunks), into=self.folder / "vocabulary", release_shuffles=True)
-            chunks = materialize(self._vocabulary.encode(chunks), into=encoded, release_shuffles=True)
+            materialize(rank_words(chunks), into=self.folder / "vocabulary", dictionaries=False, release_shuffles=True)
+            chunks = self._vocabulary.encode(chunks)
+            chunks = materialize(chunks, into=encoded, dictionaries=False, release_shuffles=True)
         shards = math.ceil(self._vocabulary.unigrams.tokens / self.shard_tokens)
         shards = max(shards, spark.sparkContext.defaultParallelism)
         materialize(self._build_tries(chunks, shards), into=self.folder / "manifest", release_shuffles=True)
@@ -122,7 +123,8 @@ class NgramModel:
                 yield pa.record_batch({"shard": [shard], "trie_bytes": [trie.nbytes]})
 
         blocks = chunks.select("training", "lengths", "tokens").mapInArrow(count, f"{_TRIGRAM_BLOCKS}, counts binary")
-        return blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, "shard long, trie_bytes long")
+        by_shard = blocks.repartition("shard").sortWithinPartitions("shard")
+        return by_shard.mapInArrow(build, "shard long, trie_bytes long")
 
     def _score(self, chunks: DataFrame) -> DataFrame:
         totals = self._steps_by_shard(chunks).groupBy("chunk").applyInArrow(_add_up, "chunk long, steps array<long>")
@@ -187,9 +189,10 @@ def _trigrams(chunk: dict, end_id: int, codec: IntCodec) -> Trigrams:
 
 def _merged(counted: list[np.ndarray], id_limit: int) -> list[np.ndarray]:
     """Three columns of ids and one of counts, sorted and with equal trigrams added up."""
-    previous, word, bigrams = distinct_children(counted[0], counted[1], id_limit)
-    bigrams, earlier, trigrams = distinct_children(bigrams, counted[2], id_limit)
-    return [previous[bigrams], word[bigrams], earlier, np.bincount(trigrams, counted[3]).astype(np.int64)]
+    previous, nodes = numbered(counted[0])
+    contexts, word, nodes = distinct_children(nodes, counted[1], id_limit)
+    bigrams, earlier, nodes = distinct_children(nodes, counted[2], id_limit)
+    return [previous[contexts][bigrams], word[bigrams], earlier, np.bincount(nodes, counted[3]).astype(np.int64)]
 
 
 def _blocks(columns: list[np.ndarray], payload: str, shards: int, codec: IntCodec) -> pa.RecordBatch:

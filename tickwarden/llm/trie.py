@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickwarden.llm.arrays import offsets_of, run_starts
+from tickwarden.llm.arrays import numbered, offsets_of, run_starts
 from tickwarden.llm.elias_fano import EliasFano, PackedInts
 from tickwarden.llm.vocabulary import Unigrams
 
@@ -71,8 +71,9 @@ class _Level:
 
 def distinct_children(parents: np.ndarray, words: np.ndarray, id_limit: int) -> tuple[np.ndarray, ...]:
     """The distinct pairs of parent and word in order, and the number of each given pair among them."""
-    pairs, numbers = np.unique(parents * id_limit + words, return_inverse=True)
-    return *np.divmod(pairs, id_limit), numbers
+    pairs, numbers = numbered(parents * id_limit + words)
+    parents = pairs // id_limit
+    return parents, pairs - parents * id_limit, numbers
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
@@ -85,7 +86,7 @@ class TrigramTrie:
     @staticmethod
     def encode(trigrams: Trigrams, counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:
         """A trie from all occurrences of some bigrams. A trigram may be listed more than once."""
-        contexts, nodes = np.unique(trigrams.previous, return_inverse=True)
+        contexts, nodes = numbered(trigrams.previous)
         context_of, words, nodes = distinct_children(nodes, trigrams.word, unigrams.id_limit)
         bigram_counts = np.bincount(nodes, counts)
         bigram_of, earlier, nodes = distinct_children(nodes, trigrams.earlier, unigrams.id_limit)

@@ -87,11 +87,12 @@ def split_into_chunks(docs: DataFrame, training: Column) -> DataFrame:
                 "counts": np.bincount(counted, minlength=len(coded.dictionary)),
             }
             yield pa.record_batch({**_as_one_row(lists), "tokens": [codec.pack(places)]})
+        pa.default_memory_pool().release_unused()
 
     flag = F.coalesce(training, F.lit(False)).alias("training")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), flag, whole_text().alias("text"))
     chunks = texts.mapInArrow(split, f"{_DOCUMENTS}, words array<string>, counts array<long>, tokens binary")
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), dictionaries=False)
 
 
 def rank_words(chunks: DataFrame) -> DataFrame:
@@ -137,7 +138,8 @@ class Vocabulary:
                 carried = {name: chunk[name] for name in ("chunk", "doc_ids", "training", "lengths")}
                 yield pa.record_batch({**carried, **_as_one_row(totals), "tokens": [codec.pack(ids[places])]})
 
-        words = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(self.table, "word")
+        words = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
+        words = words.join(self.table.hint("shuffle_hash"), "word")
         entries = F.collect_list(F.shiftleft("id", _PLACE_BITS) + F.col("place")).alias("found")
         # All of a chunk's entries are needed in one row, so collecting parts of them before the shuffle saves nothing.
         found = words.repartition("chunk").groupBy("chunk").agg(entries)
