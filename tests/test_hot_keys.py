@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -148,6 +149,7 @@ def test_totals_follow_one_order_through_all_ranges(spark, history):
     expected = [(*row, n, sum(value or 0 for _, _, value in ordered[:n])) for n, row in enumerate(ordered)]
     found = totals_before(frame(spark, SCHEMA, history), F.struct("key", "seq"), rank=F.lit(1), sum=F.col("value"))
     assert_same_rows(found, expected)
+    assert not re.search(r"scalar-subquery#\d+ \[\] AS", str(found._jdf.queryExecution().optimizedPlan().toString()))
 
 
 def test_a_salted_lookup_equals_a_join(table_and_blocks, history):

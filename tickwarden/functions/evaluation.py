@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     An outer expression inside an array function's lambda is otherwise computed, or copied, once per element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_shared_value(rows: DataFrame, name: str, single: DataFrame, body: Callable[[Column], Column]) -> DataFrame:
+    """Add ``body(value)`` as ``name``, where the value is all that the table ``single`` holds, and may be large.
+
+    Spark refuses a subquery within an array function, so it enters as a column that the optimizer then inlines. The
+    generator keeps it from merging into earlier projections instead, where it would be copied into every row.
+    """
+    fenced = rows.withColumn(name, evaluated_once(F.lit(0)))
+    return fenced.withColumn(name, single.scalar()).withColumn(name, let(F.col(name), body))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.evaluation import let
+from tickwarden.functions.evaluation import with_shared_value
 from tickwarden.sources.scratch import materialize
 from tickwarden.sources.sizing import SHUFFLE_PARTITIONS_SETTING
 
@@ -42,7 +42,7 @@ class Ranges:
             steps = [1 << bit for bit in reversed(range(self._most.bit_length()))]
             return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-        return rows.withColumn(name, self._starts.scalar()).withColumn(name, let(F.col(name), search))
+        return with_shared_value(rows, name, self._starts, search)
 
 
 def totals_before(rows: DataFrame, key: Column, **amounts: Column) -> DataFrame:

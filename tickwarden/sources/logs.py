@@ -23,11 +23,11 @@ _FILES = "path string, modificationTime timestamp, length bigint, content binary
 class FolderLog:
     """A log stored as ``segment=<n>`` subfolders, each of which appears whole and never changes.
 
-    Any Parquet reader can read the folder, and any Parquet folder of the right schema can be read as a log. Its
-    files then count as segments, in the order in which they were written.
+    Any Parquet reader can read the folder, and any Parquet folder of the right schema can be read as a log.
 
     Attributes:
-        batch_bytes: A follower's micro-batch ends with the segment in which this many bytes are reached.
+        batch_bytes: A follower's micro-batch ends with the segment in which this many bytes are reached. Files
+            that lie outside segments may be in any order, so a folder that has such is followed without a limit.
     """
 
     folder: Folder
@@ -49,8 +49,10 @@ class FolderLog:
     def stream(self) -> DataFrame:
         """Follow the log's files from the oldest; ``rows_of`` turns each micro-batch of them into rows."""
         self.folder.create()
-        files = self.folder.spark.readStream.format("binaryFile").option("maxBytesPerTrigger", self.batch_bytes)
-        return files.schema(_FILES).load(self.folder.path, recursiveFileLookup=True).select("path")
+        files = self.folder.spark.readStream.format("binaryFile").schema(_FILES)
+        if all(name.startswith(f"{_SEGMENT}=") for name in self.folder.visible_names()):
+            files = files.option("maxBytesPerTrigger", self.batch_bytes)
+        return files.load(self.folder.path, recursiveFileLookup=True).select("path")
 
     def rows_of(self, files: DataFrame) -> DataFrame | None:
         """The rows, with whatever columns they have, that a micro-batch of ``stream`` stands for, if any.

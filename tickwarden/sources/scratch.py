@@ -24,7 +24,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwarden-"))
+    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).temporary_child("tickwarden").path)
     return context.getCheckpointDir()
 
 
