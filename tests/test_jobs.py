@@ -89,7 +89,7 @@ def test_a_job_that_splits_hot_keys_leaves_no_scratch_table(splitting, rough_dir
     before, history = set(scratch.parent.iterdir()), Monitor(tables.raw_quotes, tables.rules)
     output = replay_history(history, folder)
     assert set(scratch.parent.iterdir()) == before
-    assert_same_rows(output.alarms.read(), history.alarms)
+    assert_same_rows(output.alarms.read(), history.alarms.drop("published_at"))
 
 
 def test_a_replay_accounts_for_every_quote_however_often_it_runs(rough, folder):

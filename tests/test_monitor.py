@@ -106,4 +106,5 @@ ANY_QUOTE = st.tuples(st.sampled_from("aab"), st.integers(-2, 5), st.sampled_fro
 def test_split_keys_give_the_alarms_of_a_serial_monitor(splitting, history):
     rules = (WindowRule(1, 2, 0.2), WindowRule(2, 3, 0.0))
     text = " ".join(f"{name}:{price}@{time}#{shard}" for name, price, time, shard in history)
-    assert_same_rows(Monitor(quotes(splitting, text), rules).alarms, alarms_one_quote_at_a_time(history, rules))
+    alarms = Monitor(quotes(splitting, text), rules).alarms.drop("published_at")
+    assert_same_rows(alarms, alarms_one_quote_at_a_time(history, rules))

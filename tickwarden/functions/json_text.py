@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.evaluation import let
 
-# Spark's parser refuses numbers of over 1,000 characters, nesting of over 1,000 levels, and very long names.
-_PARSER_LIMIT = 990
+# Spark's parser refuses numbers of over 1,000 characters, nesting of over 1,000 levels, and names of over 50,000.
+_PARSER_LIMIT, _NAME_LIMIT = 990, 50_000
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -52,17 +52,15 @@ def parse_object(text: Column, fields: str, verbatim: Sequence[str] = ()) -> Col
         verbatim: Names of members whose fractional numbers must keep their own spelling, and not that of a double.
     """
 
-    def parsed(whole: Column) -> Column:
-        return _parse_whole(whole, f"struct<{fields}, _seal: string>")
-
-    def with_retry(whole: Column) -> Column:
-        retried = F.when(F.octet_length(whole) > _PARSER_LIMIT, let(_within_parser_limits(whole), parsed))
-        return F.coalesce(parsed(whole), retried)
+    def readable(whole: Column) -> Column:
+        size, nests = F.octet_length(whole), F.regexp_count(whole, F.lit(r"[\[{]"))
+        may_break_limit = (size > _NAME_LIMIT) | (nests > _PARSER_LIMIT) | whole.rlike(rf"[\d.eE+-]{{{_PARSER_LIMIT}}}")
+        return F.when((size > _PARSER_LIMIT) & may_break_limit, _within_parser_limits(whole)).otherwise(whole)
 
     if verbatim:
         member = rf'("(?<!\\")(?:{"|".join(verbatim)})"\s*+:\s*+)(?=-?\d++[.eE])({_NUMBER})'
         text = F.regexp_replace(text, member, '$1"$2"')
-    return let(text, with_retry)
+    return let(let(text, readable), lambda whole: _parse_whole(whole, f"struct<{fields}, _seal: string>"))
 
 
 def _within_parser_limits(text: Column) -> Column:

@@ -109,4 +109,4 @@ class Monitor:
     @cached_property
     def alarms(self) -> DataFrame:
         """The averages that moved by at least their tolerance."""
-        return raise_alarms(self.scored, self.rules).select("seq", *SERIES, "deviation")
+        return raise_alarms(self.scored, self.rules).select("seq", *SERIES, "deviation", "published_at")
