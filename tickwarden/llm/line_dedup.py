@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.evaluation import let
+from tickwarden.functions.evaluation import let, with_shared_value
 from tickwarden.llm.columns import WHITE_SPACE, document_key
-from tickwarden.operators.joins import lookup
+from tickwarden.operators.joins import lookup, salted_join
+from tickwarden.session import moved_to, session_with
 from tickwarden.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A token is a word's rarity level above a short hash of it. Words that share a token only cost time.
@@ -84,46 +85,68 @@ class LineDedup:
 
     def repeated_lines(self, docs: DataFrame) -> DataFrame:
         """The ``place`` of each line to remove, as ``document`` key and ``line`` number; a place may come twice."""
-        split = docs.select(document_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        keyed = docs.select(document_key().alias("document"), "text")
+        split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         lines = split.select(F.struct("document", "line").alias("place"), "text")
-        hashed = materialize(_hashed(lines), dictionaries=False).where("size > 0")
+        sketches = materialize(self._sketch(lines), dictionaries=False).where("size > 0")
 
-        groups = hashed.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        groups = sketches.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         firsts = materialize(groups.where("copies > 1").drop("copies"), release_shuffles=True)
-        repeats = lookup(hashed.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
+        repeats = lookup(sketches.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
         copies = materialize(repeats.where("place > first").select("serial", "place"), release_shuffles=True)
-        distinct = lookup(hashed.drop(*_DIGEST), copies.select("serial"), ["serial"], how="left_anti")
-
-        sketches = materialize(self._with_prefix(distinct), dictionaries=False, release_shuffles=True)
-        chosen = materialize(lookup(sketches, self._screen(sketches), ["serial"]), release_shuffles=True)
-        texts = lookup(lines, chosen.select("place", "serial"), ["place"]).drop("place")
-        worded = chosen.join(texts, "serial").withColumn("words", _words(F.col("text"))).drop("text")
-        near_copies = self._near_copies(materialize(worded, dictionaries=False, release_shuffles=True))
+        distinct = lookup(sketches, copies.select("serial"), ["serial"], how="left_anti")
+
+        crowded = self._crowded(distinct)
+        chosen = lookup(sketches.drop(*_DIGEST), self._screen(distinct, crowded), ["serial"])
+        suspects = materialize(chosen, dictionaries=False, release_shuffles=True)
+        texts = lookup(lines, suspects.select("place", "serial"), ["place"])
+        texts = materialize(texts, dictionaries=False, release_shuffles=True)
+        near_copies = self._near_copies(suspects, crowded, texts)
         return reduce(DataFrame.union, [found.select("place") for found in (copies, *near_copies)])
 
-    def _rarity_levels(self, hashed: DataFrame) -> DataFrame:
-        """One row with an array that holds, for each slot of word hashes, the level of its count in all lines."""
-        slots = hashed.select(F.explode("hashes").alias("hash")).select(F.col("hash") % self.rarity_slots)
-        every_slot = hashed.sparkSession.range(self.rarity_slots).select(F.col("id").cast("int").alias("slot"))
-        counts = every_slot.union(slots).groupBy("slot").count()
+    def _rarity_levels(self, lines: DataFrame) -> DataFrame:
+        """One row with an array that holds, for each slot of word hashes, the level of its count in the corpus."""
+        # Spark counts much faster while all slots fit into the first level of its hash table.
+        first_level_bits = min(max(self.rarity_slots.bit_length() - 1, 10), 20)
+        settings = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(first_level_bits)}
+        session = session_with(lines.sparkSession, settings)
+        words = moved_to(session, lines).select(F.explode(_pieces(F.col("text"))).alias("word"))
+        slots = words.select(_short(F.xxhash64("word")) % self.rarity_slots)
+        counts = session.range(self.rarity_slots).union(slots).groupBy("id").count()
         level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-        in_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * (_TOP_LEVEL + 1) + level))
+        in_order = F.sort_array(F.collect_list(F.col("id") * (_TOP_LEVEL + 1) + level))
         shifted = F.transform(in_order, lambda entry: F.shiftleft(entry.bitwiseAND(_TOP_LEVEL), _HASH_BITS).cast("int"))
         return materialize(counts.agg(shifted.alias("levels")), release_shuffles=True)
 
-    def _with_prefix(self, hashed: DataFrame) -> DataFrame:
-        """Replace each line's ``hashes`` by the ``prefix`` of its tokens, rarest first."""
+    def _sketch(self, lines: DataFrame) -> DataFrame:
+        """For each line: a ``serial``, a 128-bit digest, and the ``size``, ``prefix`` and bitmap of its tokens."""
 
         def tokens(levels: Column) -> Column:
-            # Spark sorts an array much faster if it knows that no element is null.
-            zero = F.lit(0)
-            return F.transform("hashes", lambda low: F.coalesce(levels[low % self.rarity_slots].bitwiseOR(low), zero))
-
-        slack = 1 - self._ratio
-        length = F.expr(f"int(size * {slack.numerator}L div {slack.denominator}) + 1")
-        leveled = hashed.withColumn("levels", self._rarity_levels(hashed).scalar())
-        prefix = F.slice(F.sort_array(let(F.col("levels"), tokens)), 1, length)
-        return leveled.withColumn("prefix", prefix).drop("hashes", "levels")
+            def token(hashed: Column) -> Column:
+                # Spark sorts an array much faster if it knows that no element is null.
+                return F.coalesce(levels[_short(hashed) % self.rarity_slots].bitwiseOR(_short(hashed)), F.lit(0))
+
+            return F.transform("hashes", token)
+
+        def bitmap(flips: Callable[[Column], Column]) -> Column:
+            def flipped(bits: Column, token: Column) -> Column:
+                return bits.bitwiseXOR(F.call_function("shiftleft", flips(token).cast("long"), token))
+
+            return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
+
+        hashes, slack = F.transform(_pieces(F.col("text")), lambda word: F.xxhash64(word)), 1 - self._ratio
+        hashed = lines.withColumns({half: F.xxhash64(F.lit(half), "text") for half in _DIGEST})
+        hashed = hashed.withColumn("hashes", F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))).drop("text")
+        prefix_length = F.expr(f"int(size(tokens) * {slack.numerator}L div {slack.denominator}) + 1")
+        return with_shared_value(hashed, "tokens", self._rarity_levels(lines), tokens).select(
+            "place",
+            F.monotonically_increasing_id().alias("serial"),
+            *_DIGEST,
+            F.size("tokens").alias("size"),
+            F.slice(F.sort_array("tokens"), 1, prefix_length).alias("prefix"),
+            bitmap(lambda token: F.lit(1)).alias("bits"),
+            bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1)).alias("more_bits"),
+        )
 
     def _may_match(self, one: str, other: str) -> Column:
         """The bitmap, length and positional filters, for two postings of a token."""
@@ -142,62 +165,61 @@ class LineDedup:
             & ((F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))) * (below + above) <= allowance)
         )
 
-    def _crowded(self, postings: DataFrame) -> DataFrame:
+    def _crowded(self, sketches: DataFrame) -> DataFrame:
         """The tokens with too many postings for one task, and the number of ``tiles`` to cut them into."""
         least_level = min(int(_LEVELS_PER_DOUBLING * math.log2(self.max_postings)), _TOP_LEVEL)
-        counts = postings.where(F.col("token") >= least_level << _HASH_BITS).groupBy("token").count()
+        tokens = sketches.select(F.explode("prefix").alias("token"))
+        counts = tokens.where(F.col("token") >= least_level << _HASH_BITS).groupBy("token").count()
         tiles = F.ceil(F.col("count") / self.max_postings).cast("int")
         return materialize(counts.select("token", tiles.alias("tiles")).where("tiles > 1"), release_shuffles=True)
 
-    def _screen(self, sketches: DataFrame) -> DataFrame:
+    def _screen(self, sketches: DataFrame, crowded: DataFrame) -> DataFrame:
         """The ``serial`` of each line that may match another. A semi-join finds them without listing any pair."""
-        postings = _postings(sketches, "serial")
-        marked = lookup(postings, self._crowded(postings), ["token"], spread="serial", how="left")
-        sparse = marked.where("tiles IS NULL").drop("tiles")
+        postings = _postings(sketches, crowded)
+        sparse = postings.where("tiles = 1").select("token", "serial", *_SKETCH)
         partnered = F.expr("one.token = other.token") & self._may_match("one", "other")
         partnered &= F.expr("one.serial != other.serial")
         found = sparse.alias("one").join(sparse.alias("other").hint("merge"), partnered, "left_semi")
-        suspects = found.select("serial").union(marked.where("tiles IS NOT NULL").select("serial"))
+        suspects = found.select("serial").union(postings.where("tiles > 1").select("serial"))
         return materialize(suspects.distinct(), release_shuffles=True)
 
-    def _near_copies(self, suspects: DataFrame) -> list[DataFrame]:
+    def _near_copies(self, suspects: DataFrame, crowded: DataFrame, texts: DataFrame) -> list[DataFrame]:
         """Tables of the ``suspects`` that match an earlier one.
 
-        One match settles a line, so each first tries the earliest open line of each of its tokens, for as long as
-        that settles a quarter of them. Large groups of near copies go that way, at a cost linear in their size.
-        Only the lines that are still open meet all earlier postings of their tokens.
+        One match settles a line, so each first tries the earliest open line in each of its tiles, for as long as
+        that settles a quarter of the crowded postings. Large groups of near copies go that way, at a cost linear in
+        their size. Only the lines that are still open meet all earlier postings of their tokens.
         """
-        settled, still_open, open_count = [], suspects, suspects.count()
-        while open_count:
-            postings = _postings(still_open, "place", "serial")
-            earliest = postings.groupBy("token").agg(F.min(F.struct("place", "serial", *_SKETCH)).alias("earlier"))
-            pairs = lookup(_as_side(postings, "later"), materialize(earliest), ["token"], spread="later.serial")
-            settled.append(self._verified(pairs, suspects))
-            still_open = materialize(lookup(still_open.drop("words"), settled[-1], ["serial"], how="left_anti"))
-            open_before, open_count = open_count, still_open.count()
-            if 4 * open_count > 3 * open_before:
+        side, own_tile = F.struct("place", "serial", *_SKETCH), F.pmod(F.hash("serial"), "tiles")
+        settled, still_open, crowding = [], suspects, _postings(suspects, crowded).where("tiles > 1").count()
+        while True:
+            earliest = F.first(side).over(Window.partitionBy("token", own_tile).orderBy("place"))
+            pairs = _postings(still_open, crowded).select(side.alias("later"), earliest.alias("earlier"))
+            settled.append(self._verified(pairs, texts))
+            still_open = materialize(lookup(still_open, settled[-1].drop("place"), ["serial"], how="left_anti"))
+            before, crowding = crowding, _postings(still_open, crowded).where("tiles > 1").count()
+            if crowding <= self.max_postings or 4 * crowding > 3 * before:
                 break
 
-        index = _postings(suspects, "place", "serial")
-        crowded, tiles = self._crowded(index), F.coalesce("tiles", F.lit(1))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        later = _postings(still_open, crowded).select("token", side.alias("later"), every_tile.alias("tile"))
+        earlier = _postings(suspects, crowded).select("token", side.alias("earlier"), own_tile.alias("tile"))
+        return [*settled, self._verified(later.join(earlier, ["token", "tile"]), texts)]
 
-        def tiled(postings: DataFrame, side: str, tile: Column) -> DataFrame:
-            marked = lookup(_as_side(postings, side), crowded, ["token"], spread=f"{side}.serial", how="left")
-            return marked.select("token", side, tile.alias("tile"))
-
-        earlier = tiled(index, "earlier", F.pmod(F.hash("earlier.serial"), tiles))
-        later = tiled(_postings(still_open, "place", "serial"), "later", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        return [*settled, self._verified(later.join(earlier, ["token", "tile"]), suspects)]
-
-    def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``serial`` and ``place`` of each ``later`` line of ``pairs`` that truly matches its ``earlier`` one."""
         candidates = pairs.where(self._may_match("later", "earlier") & F.expr("earlier.place < later.place"))
-        candidates = materialize(candidates.select("later.serial", F.col("earlier.serial").alias("witness")).distinct())
-        witnesses = suspects.select(F.col("serial").alias("witness"), F.col("words").alias("witness_words"))
-        compared = lookup(candidates, witnesses, ["witness"], spread="serial").join(suspects, "serial")
-        shared = F.size(F.array_intersect("words", "witness_words")).cast("long")
-        either = F.size("words") + F.size("witness_words") - shared
-        matches = compared.where(shared * self._ratio.denominator >= either * self._ratio.numerator)
+        candidates = candidates.select("later.serial", F.col("earlier.serial").alias("witness")).distinct()
+        witnesses = texts.select(F.col("serial").alias("witness"), F.col("text").alias("witness_text"))
+        compared = salted_join(materialize(candidates, release_shuffles=True), witnesses, ["witness"], "serial")
+
+        def is_similar(both: Column) -> Column:
+            shared = F.size(F.array_intersect(both[0], both[1])).cast("long")
+            above, below = self._ratio.numerator, self._ratio.denominator
+            return shared * (below + above) >= (F.size(both[0]) + F.size(both[1])).cast("long") * above
+
+        words = F.array(_words(F.col("text")), _words(F.col("witness_text")))
+        matches = compared.join(texts, "serial").where(let(words, is_similar))
         return materialize(matches.select("serial", "place").distinct(), release_shuffles=True)
 
 
@@ -211,34 +233,13 @@ def _pieces(line: Column) -> Column:
     return F.when(has_only_spaces, F.split(F.lower(line), " ")).otherwise(F.split(F.lower(line), WHITE_SPACE))
 
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """For each line: a ``serial``, a 128-bit digest, and the number, short ``hashes`` and bitmap of its words."""
-
-    def bitmap(flips: Callable[[Column], Column]) -> Column:
-        def flipped(bits: Column, low: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flips(low).cast("long"), low))
-
-        return F.aggregate("hashes", F.lit(0).cast("long"), flipped)
-
-    full = F.transform(_pieces(F.col("text")), lambda word: F.xxhash64(word))
-    worded = lines.withColumn("full", F.array_except(full, F.array(F.xxhash64(F.lit("")))))
-    short = F.transform("full", lambda each: F.shiftrightunsigned(each, 64 - _HASH_BITS).cast("int"))
-    return worded.withColumns({"size": F.size("full"), "hashes": short}).select(
-        "place",
-        F.monotonically_increasing_id().alias("serial"),
-        *[F.xxhash64(F.lit(half), "text").alias(half) for half in _DIGEST],
-        "size",
-        "hashes",
-        bitmap(lambda low: F.lit(1)).alias("bits"),
-        bitmap(lambda low: F.shiftright(low, _HASH_BITS - 1)).alias("more_bits"),
-    )
-
-
-def _postings(sketches: DataFrame, *identity: str) -> DataFrame:
-    """One row per ``token`` of each line's prefix."""
-    exploded = sketches.select("*", F.posexplode("prefix").alias("position", "token"))
-    return exploded.withColumn("rest", F.col("size") - F.col("position")).select("token", *identity, *_SKETCH)
+def _short(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS).cast("int")
 
 
-def _as_side(postings: DataFrame, side: str) -> DataFrame:
-    return postings.select("token", F.struct("place", "serial", *_SKETCH).alias(side))
+def _postings(sketches: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row per ``token`` of each line's prefix, with the number of ``tiles`` of that token."""
+    exploded = sketches.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    marked = lookup(exploded, crowded, ["token"], spread="serial", how="left")
+    # Only ``tiles`` can be null, but Spark compares the other columns faster once it knows that they are not.
+    return marked.withColumn("rest", F.col("size") - F.col("position")).fillna(1, ["tiles", "serial", *_SKETCH])
