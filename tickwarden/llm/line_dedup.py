@@ -150,19 +150,17 @@ class LineDedup:
 
     def _may_match(self, one: str, other: str) -> Column:
         """The bitmap, length and positional filters, for two postings of a token."""
-        (size, rest, bits, more_bits), (other_size, other_rest, other_bits, other_more_bits) = (
-            [F.col(f"{side}.{name}").cast("long") for name in _SKETCH] for side in (one, other)
+        (size, rest, bits), (other_size, other_rest, other_bits) = (
+            [F.col(f"{side}.{name}").cast("long") for name in ("size", "rest", "bits")] for side in (one, other)
         )
         above, below = self._ratio.numerator, self._ratio.denominator
-        # A word that only one of the lines has flips one bit of the 128: in ``upper``, or else in the rest.
-        # Both halves folded together say less, but rule out nearly every pair at half the cost.
-        folded, upper = bits.bitwiseXOR(other_bits), more_bits.bitwiseXOR(other_more_bits)
         allowance = (size + other_size) * (below - above)
+        # ``bits`` alone say less than the whole bitmap, but rule out nearly every pair at half the cost.
         return (
-            (F.bit_count(folded) * (below + above) <= allowance)
+            (F.bit_count(bits.bitwiseXOR(other_bits)) * (below + above) <= allowance)
             & (F.least(size, other_size) * below >= F.greatest(size, other_size) * above)
             & (F.least(rest, other_rest) * (below + above) >= (size + other_size) * above)
-            & ((F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))) * (below + above) <= allowance)
+            & (_unshared(one, other) * (below + above) <= allowance)
         )
 
     def _crowded(self, sketches: DataFrame) -> DataFrame:
@@ -186,16 +184,22 @@ class LineDedup:
     def _near_copies(self, suspects: DataFrame, crowded: DataFrame, texts: DataFrame) -> list[DataFrame]:
         """Tables of the ``suspects`` that match an earlier one.
 
-        One match settles a line, so each first tries the earliest open line in each of its tiles, for as long as
-        that settles a quarter of the crowded postings. Large groups of near copies go that way, at a cost linear in
-        their size. Only the lines that are still open meet all earlier postings of their tokens.
+        One match settles a line. So each first looks at the earliest and the preceding open line in its tiles, and
+        tries the likeliest of them, for as long as that settles a quarter of the crowded postings. Large groups of
+        near copies go that way, at a cost linear in their size. Only the lines that are still open then meet all
+        earlier postings of their tokens.
         """
-        side, own_tile = F.struct("place", "serial", *_SKETCH), F.pmod(F.hash("serial"), "tiles")
+        side, own_tile = F.struct("place", "serial", *_SKETCH), F.pmod(F.xxhash64("serial", "token"), "tiles")
+        in_tile = Window.partitionBy("token", own_tile).orderBy("place")
+        is_candidate = self._may_match("later", "earlier") & F.expr("earlier.place < later.place")
+        likeliest = F.min_by("earlier.serial", _unshared("later", "earlier")).alias("witness")
+
         settled, still_open, crowding = [], suspects, _postings(suspects, crowded).where("tiles > 1").count()
         while True:
-            earliest = F.first(side).over(Window.partitionBy("token", own_tile).orderBy("place"))
-            pairs = _postings(still_open, crowded).select(side.alias("later"), earliest.alias("earlier"))
-            settled.append(self._verified(pairs, texts))
+            seen = F.array(F.first("later").over(in_tile), F.lag("later").over(in_tile))
+            looking = _postings(still_open, crowded).withColumn("later", side).select("later", seen.alias("seen"))
+            pairs = looking.select("later", F.explode("seen").alias("earlier")).where(is_candidate)
+            settled.append(self._verified(pairs.groupBy("later.serial").agg(likeliest), texts))
             still_open = materialize(lookup(still_open, settled[-1].drop("place"), ["serial"], how="left_anti"))
             before, crowding = crowding, _postings(still_open, crowded).where("tiles > 1").count()
             if crowding <= self.max_postings or 4 * crowding > 3 * before:
@@ -204,12 +208,12 @@ class LineDedup:
         every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
         later = _postings(still_open, crowded).select("token", side.alias("later"), every_tile.alias("tile"))
         earlier = _postings(suspects, crowded).select("token", side.alias("earlier"), own_tile.alias("tile"))
-        return [*settled, self._verified(later.join(earlier, ["token", "tile"]), texts)]
+        pairs = later.join(earlier, ["token", "tile"]).where(is_candidate)
+        candidates = pairs.selectExpr("later.serial", "earlier.serial AS witness").distinct()
+        return [*settled, self._verified(candidates, texts)]
 
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``serial`` and ``place`` of each ``later`` line of ``pairs`` that truly matches its ``earlier`` one."""
-        candidates = pairs.where(self._may_match("later", "earlier") & F.expr("earlier.place < later.place"))
-        candidates = candidates.select("later.serial", F.col("earlier.serial").alias("witness")).distinct()
+    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``serial`` and ``place`` of each candidate line that truly matches a ``witness`` named beside it."""
         witnesses = texts.select(F.col("serial").alias("witness"), F.col("text").alias("witness_text"))
         compared = salted_join(materialize(candidates, release_shuffles=True), witnesses, ["witness"], "serial")
 
@@ -233,6 +237,15 @@ def _pieces(line: Column) -> Column:
     return F.when(has_only_spaces, F.split(F.lower(line), " ")).otherwise(F.split(F.lower(line), WHITE_SPACE))
 
 
+def _unshared(one: str, other: str) -> Column:
+    """At most the number of words that only one of two lines has, since each flips one bit of their 128.
+
+    ``more_bits`` are one half of those, and ``bits`` both halves folded together.
+    """
+    folded, half = (F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in ("bits", "more_bits"))
+    return F.bit_count(half) + F.bit_count(folded.bitwiseXOR(half))
+
+
 def _short(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - _HASH_BITS).cast("int")
 
