@@ -99,7 +99,7 @@ def test_a_stored_model_prefers_the_word_order_that_it_learned(spark, folder):
     NgramModel(folder / "few", SMOOTHING).fit(training)
     NgramModel(folder / "many", SMOOTHING, shard_tokens=10).fit(training)
     few, many = (NgramModel(folder / name).score(unseen).orderBy("doc_id").collect() for name in ("few", "many"))
-    assert few == many
+    assert few == many and spark.read.parquet(f"{folder.path}/many/frequent_bigrams").count() > 50
     assert few[0].score > few[0].base_score / 3 and few[1].score < few[1].base_score
     assert [row.n_known for row in few] == [61, 61, 1, 1]
     with pytest.raises(FileExistsError):

@@ -1,8 +1,10 @@
 """A trigram language model that grows with its corpus: trained, stored and queried in shards.
 
 Every n-gram of the training texts is kept. A bigram's hash names its shard, so a frequent word is spread over all
-of them. Texts are scored by sending their tokens to the shards, whose tries the tasks map into memory, and adding
-up what comes back. Tokens cross the shuffles as compressed columns, one row per chunk of text and shard.
+of them, as is a very frequent bigram.
+
+Texts are scored by sending their tokens to the shards, whose tries the tasks map into memory, and adding up what
+comes back. Tokens cross the shuffles as compressed columns, one row per chunk of text and shard.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +26,24 @@ from tickwarden.llm.arrays import IntCodec, numbered, offsets_of, run_starts
 from tickwarden.llm.elias_fano import WORD
 from tickwarden.llm.files import new_file, open_file
 from tickwarden.llm.sharing import share
-from tickwarden.llm.trie import STEPS_PER_DECADE, Smoothing, Trigrams, TrigramTrie, distinct_children, token_steps
-from tickwarden.llm.vocabulary import VOCABULARY, Vocabulary, rank_words, split_into_chunks
+from tickwarden.llm.trie import (
+    STEPS_PER_DECADE,
+    Sharding,
+    Smoothing,
+    Trigrams,
+    TrigramTrie,
+    distinct_children,
+    token_steps,
+)
+from tickwarden.llm.vocabulary import VOCABULARY, Unigrams, Vocabulary, rank_words, split_into_chunks
 from tickwarden.operators.joins import lookup
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _TRIGRAM_BLOCKS = "shard long, previous binary, word binary, earlier binary"
+_BIGRAM_COUNTS = "bigram long, count long"
 _TOKENS_AT_ONCE = 1 << 20
 
-# Two large odd numbers, for hashing a bigram by multiplication.
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -79,6 +88,20 @@ class NgramModel:
     def _vocabulary(self) -> Vocabulary:
         return Vocabulary(self.folder.spark.read.schema(VOCABULARY).parquet((self.folder / "vocabulary").path))
 
+    @property
+    def _unigrams(self) -> Unigrams:
+        return self._vocabulary.unigrams
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        """What every task needs of the stored model: its ``Unigrams``, ``Smoothing`` and ``Sharding``."""
+        spark = self.folder.spark
+        settings = spark.read.parquet((self.folder / "settings").path).first().asDict()
+        frequent = spark.read.schema(_BIGRAM_COUNTS).parquet((self.folder / "frequent_bigrams").path)
+        columns = (column.to_numpy() for column in frequent.toArrow().sort_by("bigram").columns)
+        sharding = Sharding(settings.pop("shards"), settings.pop("word_limit"), *columns)
+        return share(spark, (self._unigrams, Smoothing(**settings), sharding))
+
     def _fit(self, docs: DataFrame, training: Column) -> DataFrame:
         """Store the model, and return the encoded chunks of ``docs``."""
         if (self.folder / "vocabulary").exists():
@@ -90,34 +113,48 @@ class NgramModel:
             materialize(rank_words(chunks), into=self.folder / "vocabulary", dictionaries=False, release_shuffles=True)
             chunks = self._vocabulary.encode(chunks)
             chunks = materialize(chunks, into=encoded, dictionaries=False, release_shuffles=True)
-        shards = math.ceil(self._vocabulary.unigrams.tokens / self.shard_tokens)
-        shards = max(shards, spark.sparkContext.defaultParallelism)
-        materialize(self._build_tries(chunks, shards), into=self.folder / "manifest", release_shuffles=True)
-        settings = [F.lit(value).alias(name) for name, value in {"shards": shards, **asdict(self.smoothing)}.items()]
-        self.folder.publish("settings", spark.range(0, 1, numPartitions=1).select(*settings))
+        shards = max(math.ceil(self._unigrams.tokens / self.shard_tokens), spark.sparkContext.defaultParallelism)
+        word_limit = int(self._unigrams.first_ids[np.count_nonzero(self._unigrams.counts > self.shard_tokens)])
+        settings = {"shards": shards, "word_limit": word_limit, **asdict(self.smoothing)}
+        self.folder.publish("settings", spark.createDataFrame(pa.Table.from_pylist([settings])))
+        self.folder.publish("frequent_bigrams", self._frequent_bigrams(chunks, word_limit))
+        materialize(self._build_tries(chunks), into=self.folder / "manifest", release_shuffles=True)
         return chunks
 
-    def _build_tries(self, chunks: DataFrame, shards: int) -> DataFrame:
+    def _frequent_bigrams(self, chunks: DataFrame, word_limit: int) -> DataFrame:
+        """The bigrams with more tokens than a shard should get, of which there are fewer than shards."""
+        end_id = self._unigrams.end_id
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codec = IntCodec()
+            for chunk in _rows(batches):
+                previous, word, _ = _training_trigrams(chunk, end_id, codec)
+                both_frequent = np.maximum(previous, word) < word_limit
+                keys = previous[both_frequent] * word_limit + word[both_frequent]
+                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["bigram", "count"])
+
+        counts = chunks.select("training", "lengths", "tokens").mapInArrow(count, _BIGRAM_COUNTS)
+        return counts.groupBy("bigram").agg(F.sum("count").alias("count")).where(F.col("count") > self.shard_tokens)
+
+    def _build_tries(self, chunks: DataFrame) -> DataFrame:
         """Write a trie for each ``shard`` that gets a token, and list their sizes."""
         (self.folder / "tries").create()
-        uri, smoothing = (self.folder / "tries").uri, self.smoothing
-        shared = share(self.folder.spark, self._vocabulary.unigrams)
+        uri, shared = (self.folder / "tries").uri, self._shared
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec, unigrams = IntCodec(), shared.value
+            codec, (unigrams, _, sharding) = IntCodec(), shared.value
             for chunk in _rows(batches):
-                learned = np.repeat(chunk["training"], chunk["lengths"])
-                trigrams = [ids[learned] for ids in _trigrams(chunk, unigrams.end_id, codec)]
+                trigrams = _training_trigrams(chunk, unigrams.end_id, codec)
                 counted = _merged([*trigrams, np.ones_like(trigrams[0])], unigrams.id_limit)
-                yield _blocks(counted, "counts", shards, codec)
+                yield _blocks(counted, "counts", sharding, codec)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec, unigrams = IntCodec(), shared.value
+            codec, (unigrams, smoothing, sharding) = IntCodec(), shared.value
             for shard, blocks in groupby(_rows(batches), itemgetter("shard")):
                 counted = None
                 for _, _, more in _gathered(blocks, "counts", codec):
                     counted = _merged(list(map(np.append, counted, more)), unigrams.id_limit) if counted else more
-                trie = TrigramTrie.encode(Trigrams(*counted[:3]), counted[3], unigrams, smoothing)
+                trie = TrigramTrie.encode(Trigrams(*counted[:3]), counted[3], unigrams, smoothing, sharding)
                 with new_file(f"{uri}/{shard}.trie") as stream:
                     stream.write(trie)
                 yield pa.record_batch({"shard": [shard], "trie_bytes": [trie.nbytes]})
@@ -133,31 +170,28 @@ class NgramModel:
             F.col("doc_ids").alias("doc_id"),
             F.col("lengths").alias("n_tokens"),
             F.col("known").alias("n_known"),
-            F.lit(self._vocabulary.unigrams.tokens).cast("long").alias("train_tokens"),
+            F.lit(self._unigrams.tokens).cast("long").alias("train_tokens"),
             F.col("base_scores").alias("base_score"),
             F.least(F.col("steps") / STEPS_PER_DECADE, F.lit(0.0)).alias("score"),
         )
 
     def _steps_by_shard(self, chunks: DataFrame) -> DataFrame:
         """For each ``chunk`` and shard, what the shard adds to the log probability of some ``documents``."""
-        spark = self.folder.spark
-        settings = spark.read.parquet((self.folder / "settings").path).first().asDict()
-        uri, shards, smoothing = (self.folder / "tries").uri, settings.pop("shards"), Smoothing(**settings)
-        shared = share(spark, self._vocabulary.unigrams)
+        spark, uri, shared = self.folder.spark, (self.folder / "tries").uri, self._shared
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = IntCodec()
+            codec, (unigrams, _, sharding) = IntCodec(), shared.value
             for chunk in _rows(batches):
                 documents = np.repeat(np.arange(len(chunk["lengths"])), chunk["lengths"])
-                blocks = _blocks([*_trigrams(chunk, shared.value.end_id, codec), documents], "documents", shards, codec)
+                blocks = _blocks([*_trigrams(chunk, unigrams.end_id, codec), documents], "documents", sharding, codec)
                 yield blocks.append_column("chunk", pa.repeat(chunk["chunk"], len(blocks)))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = IntCodec()
+            codec, (unigrams, smoothing, _) = IntCodec(), shared.value
             for (shard, size), blocks in groupby(_rows(batches), itemgetter("shard", "trie_bytes")):
                 trie = _mapped_trie(f"{uri}/{shard}.trie") if size else None
                 for chunk_ids, lengths, (*tokens, documents) in _gathered(blocks, "documents", codec):
-                    steps = token_steps(Trigrams(*tokens), trie, shared.value, smoothing)
+                    steps = token_steps(Trigrams(*tokens), trie, unigrams, smoothing)
                     parts = (np.split(column, np.cumsum(lengths)[:-1]) for column in (documents, steps))
                     rows = [_document_sums(*block, codec) for block in zip(chunk_ids, *parts, strict=True)]
                     yield pa.RecordBatch.from_pylist(rows)
@@ -165,7 +199,7 @@ class NgramModel:
         sent = f"{_TRIGRAM_BLOCKS}, documents binary, chunk long"
         blocks = chunks.select("chunk", "lengths", "tokens").mapInArrow(send, sent)
         manifest = spark.read.parquet((self.folder / "manifest").path)
-        # Any number of tasks can read one shard, so Spark is free to split one that a frequent bigram crowds.
+        # Any number of tasks can read one shard, so Spark is free to split one that a frequent trigram crowds.
         by_shard = lookup(blocks, manifest, ["shard"], how="left").hint("rebalance", "shard")
         answers = "chunk long, documents binary, least long, excess binary"
         return by_shard.sortWithinPartitions("shard").mapInArrow(answer, answers)
@@ -187,6 +221,11 @@ def _trigrams(chunk: dict, end_id: int, codec: IntCodec) -> Trigrams:
     return Trigrams(padded[1:-1], padded[2:], np.where(padded[1:-1] == end_id, end_id, padded[:-2]))
 
 
+def _training_trigrams(chunk: dict, end_id: int, codec: IntCodec) -> Trigrams:
+    learned = np.repeat(chunk["training"], chunk["lengths"])
+    return Trigrams(*(ids[learned] for ids in _trigrams(chunk, end_id, codec)))
+
+
 def _merged(counted: list[np.ndarray], id_limit: int) -> list[np.ndarray]:
     """Three columns of ids and one of counts, sorted and with equal trigrams added up."""
     previous, nodes = numbered(counted[0])
@@ -195,10 +234,9 @@ def _merged(counted: list[np.ndarray], id_limit: int) -> list[np.ndarray]:
     return [previous[contexts][bigrams], word[bigrams], earlier, np.bincount(nodes, counted[3]).astype(np.int64)]
 
 
-def _blocks(columns: list[np.ndarray], payload: str, shards: int, codec: IntCodec) -> pa.RecordBatch:
+def _blocks(columns: list[np.ndarray], payload: str, sharding: Sharding, codec: IntCodec) -> pa.RecordBatch:
     """One row per shard with its part of three columns of ids and a fourth named ``payload``, in their order."""
-    hashes = (columns[0].astype(np.uint64) * _MIXERS[0] ^ columns[1].astype(np.uint64)) * _MIXERS[1]
-    places = np.sort(((hashes >> 32) % shards << 32).astype(np.int64) | np.arange(len(hashes)))
+    places = np.sort(sharding.shard_of(Trigrams(*columns[:3])) << 32 | np.arange(len(columns[0])))
     shard, order = places >> 32, places & 0xFFFFFFFF
     firsts = run_starts(shard)
     packed = [pa.array(map(codec.pack, np.split(column[order], firsts)[1:]), pa.binary()) for column in columns]

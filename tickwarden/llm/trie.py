@@ -26,6 +26,9 @@ from tickwarden.llm.vocabulary import Unigrams
 # Log probabilities are quantised to whole numbers of steps. They take about 11 bits, and add up in any order.
 STEPS_PER_DECADE = 256
 
+# Two large odd numbers, for hashing a bigram by multiplication.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
 
 class Trigrams(NamedTuple):
     """Word ids in the order of the trie's levels."""
@@ -43,6 +46,41 @@ class Smoothing:
     trigram_prior: float = 200.0
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """Which of ``shards`` tries holds a trigram: the one that its bigram hashes to, unless that is too frequent.
+
+    The trigrams of such a bigram are spread over all shards, each of which gets a node for it with its whole count.
+
+    Attributes:
+        frequent: Those bigrams in ascending order, as ``previous * word_limit + word``.
+        counts: Their counts.
+        word_limit: No word of theirs has this id or a greater one.
+    """
+
+    shards: int
+    word_limit: int
+    frequent: np.ndarray
+    counts: np.ndarray
+
+    def whole_counts(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The count of each bigram that is spread, and 0 for the others."""
+        counts = np.zeros_like(word)
+        if len(self.frequent):
+            some = np.flatnonzero(np.maximum(previous, word) < self.word_limit)
+            keys = previous[some] * self.word_limit + word[some]
+            places = np.searchsorted(self.frequent[:-1], keys)
+            counts[some] = self.counts[places] * (self.frequent[places] == keys)
+        return counts
+
+    def shard_of(self, trigrams: Trigrams) -> np.ndarray:
+        """The number of each trigram's shard."""
+        previous, word, earlier = (ids.view(np.uint64) for ids in trigrams)
+        is_spread = self.whole_counts(trigrams.previous, trigrams.word) > 0
+        hashes = ((previous * _MIXERS[0] ^ word) * _MIXERS[1] >> 32) + earlier * is_spread
+        return hashes.view(np.int64) % self.shards
+
+
 class _Level:
     """The children of the level above: monotone pointers to each parent's range, and the words in those ranges.
 
@@ -84,11 +122,13 @@ class TrigramTrie:
     """Scores tokens from the words that ``encode`` made, which may be a memory-mapped file."""
 
     @staticmethod
-    def encode(trigrams: Trigrams, counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) -> np.ndarray:
-        """A trie from all occurrences of some bigrams. A trigram may be listed more than once."""
+    def encode(
+        trigrams: Trigrams, counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing, sharding: Sharding
+    ) -> np.ndarray:
+        """A trie from all trigrams of one shard. A trigram may be listed more than once."""
         contexts, nodes = numbered(trigrams.previous)
         context_of, words, nodes = distinct_children(nodes, trigrams.word, unigrams.id_limit)
-        bigram_counts = np.bincount(nodes, counts)
+        bigram_counts = np.maximum(np.bincount(nodes, counts), sharding.whole_counts(contexts[context_of], words))
         bigram_of, earlier, nodes = distinct_children(nodes, trigrams.earlier, unigrams.id_limit)
 
         bigram_probability = bigram_counts + smoothing.bigram_prior * unigrams.probability(words)
