@@ -21,16 +21,18 @@ _KEYS_AT_ONCE = 1 << 14
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
 
+def _runs(keys: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)
+
+
 class PackedInts:
-    """Integers in as many bits each as the gap between the least and the greatest needs, 56 at most."""
+    """Integers in as many bits each as the gap between the least and the greatest needs."""
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         """The words that store ``values``."""
         least, greatest = (int(values.min()), int(values.max())) if len(values) else (0, 0)
         width = (greatest - least).bit_length()
-        if width > 56:
-            raise ValueError("the values are too far apart to pack")
         at, excess = np.arange(len(values)) * width, (values - least).astype(np.int64)
         words = np.zeros(len(values) * width // 64 + 2, WORD)
         np.add.at(words, at >> 6, excess << (at & 63))
@@ -40,11 +42,13 @@ class PackedInts:
     def __init__(self, stored: np.ndarray) -> None:
         size, self._width, self._least = stored[:3].tolist()
         self.rest = stored[3 + size :]
-        self._word_at_byte = np.ndarray(8 * size - 7, WORD, stored[3 : 3 + size], strides=(1,))
+        self._words = stored[3 : 3 + size].view("<u8")
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         at = places * self._width
-        return (self._word_at_byte[at >> 3] >> (at & 7) & (1 << self._width) - 1) + self._least
+        word, shift = at >> 6, (at & 63).view(np.uint64)
+        bits = self._words.take(word) >> shift | self._words[1:].take(word) << 1 << 63 - shift
+        return (bits.view(np.int64) & (1 << self._width) - 1) + self._least
 
 
 class EliasFano:
@@ -72,11 +76,14 @@ class EliasFano:
         self.rest = self._low.rest
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._select(places, self._ones_before, 0x00) - places) << self._low_bits | self._low[places]
+        def numbers(some: np.ndarray) -> np.ndarray:
+            return (self._select(some, self._ones_before, 0x00) - some) << self._low_bits | self._low[some]
+
+        return np.concatenate(list(map(numbers, _runs(places))))
 
     def successor(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key, the place of the first number that is not less, and whether that number is the key."""
-        parts = map(self._successor, np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1))
+        parts = map(self._successor, _runs(keys))
         return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
     def _successor(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,16 +93,21 @@ class EliasFano:
         sizes = bucket_end - places
         for step in (1 << bit for bit in reversed(range(int(sizes.max(initial=0)).bit_length()))):
             large = np.flatnonzero(sizes >= step)
-            further = np.minimum(places[large] + step, bucket_end[large])
-            places[large] += (further - places[large]) * (self._low[further - 1] < low[large])
+            further = np.minimum(places.take(large) + step, bucket_end.take(large))
+            passed = np.flatnonzero(self._low[further - 1] < low.take(large))
+            places.put(large.take(passed), further.take(passed))
         return places, (places < bucket_end) & (self._low[places] == low)
 
     def _bucket_end(self, buckets: np.ndarray) -> np.ndarray:
         return self._select(buckets, self._zeros_before, 0xFF) - buckets
 
     def _select(self, ranks: np.ndarray, before_byte: np.ndarray, invert: int) -> np.ndarray:
-        byte = np.searchsorted(before_byte, ranks, side="right") - 1
-        return 8 * byte + _SET_BITS[self._high[byte] ^ invert, ranks - before_byte[byte]]
+        """The places of the set bits with the given ranks, after ``invert``. Keys in order lie in a short stretch."""
+        bounds = [ranks.min(), ranks.max()] if len(ranks) else [0, 0]
+        first, end = np.searchsorted(before_byte, bounds, side="right")
+        byte = np.searchsorted(before_byte[first:end], ranks, side="right") + (first - 1)
+        bits = (self._high.take(byte) ^ invert).astype(np.int64)
+        return 8 * byte + _SET_BITS.take(8 * bits + ranks - before_byte.take(byte))
 
     @cached_property
     def _ones_before(self) -> np.ndarray:
