@@ -35,19 +35,23 @@ class Syncmers:
     def positions(self, data: Column) -> Column:
         """The offsets, from 0, of the anchors in the bytes ``data``. A tie with an inner run counts for the edge."""
         last = self.k - self.s
+        # The least hash of every few inner runs is found once, by doubling, so that most runs need one comparison.
+        doublings = max(last.bit_length() - 3, 0)
+        span = 1 << doublings
 
         def anchors(hashes: Column) -> Column:
-            def least_at(edge: Column, start: Column) -> Column:
-                # Nested to the right, so that the first smaller run ends the test.
-                tests = [edge <= F.get(hashes, start + other) for other in range(1, last + 1)]
-                return reduce(lambda later, test: test & later, reversed(tests))
+            def chosen(edges: Column, least: Column) -> Column:
+                def has_least_edge(end: Column) -> Column:
+                    # Nested to the right, so that the first span with a smaller hash ends the test.
+                    backs = [*range(span, last + 1 - span, span), last + 1 - span]
+                    tests = [edges[end] <= least[end], *(edges[end] <= least[end - back] for back in backs)]
+                    return reduce(lambda later, test: test & later, reversed(tests))
 
-            def chosen(first: Column, start: Column) -> Column:
-                final = F.get(hashes, start + last)
-                is_anchor = F.when(first <= final, least_at(first, start)).otherwise(least_at(final, start))
-                return F.when(is_anchor, start)
+                ends = F.filter(F.sequence(F.lit(last), F.size(hashes) - 1), has_least_edge)
+                return F.transform(ends, lambda end: end - last)
 
-            return F.array_compact(F.transform(hashes, chosen))
+            spans = reduce(_least_with_earlier, (1 << step for step in range(doublings)), hashes)
+            return let(_least_with_earlier(hashes, last), lambda edges: let(spans, lambda least: chosen(edges, least)))
 
         def search(content: Column) -> Column:
             starts = F.sequence(F.lit(1), F.length(content) - self.s + 1)
@@ -140,6 +144,12 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda mark: F.hex(mark)), " ")
 
 
+def _least_with_earlier(values: Column, distance: int) -> Column:
+    """The lesser of each value and the one ``distance`` places before it, with as many spare places at the end."""
+    padding = F.array_repeat(F.lit(None).cast("int"), distance)
+    return let(values, lambda own: F.zip_with(own, F.concat(padding, own), lambda one, other: F.least(one, other)))
+
+
 def _utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
