@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -42,7 +42,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, *, into: Folder | None = None, dictionaries: bool = True, release_shuffles: bool = False
+    rows: DataFrame,
+    *,
+    into: Folder | None = None,
+    dictionaries: bool = True,
+    release_shuffles: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
@@ -54,10 +59,12 @@ def materialize(
         dictionaries: Whether Parquet should try dictionaries, which for hashes is wasted work.
         release_shuffles: Have Spark drop this step's shuffle files at once, not at some later garbage collection,
             so that a job needs disk for its largest step and not for all of them.
+        settings: Session settings for this step alone.
     """
     spark = rows.sparkSession
     table = into or scratch_folder(spark, "table")
-    written = moved_to(session_with(spark, _RELEASE_SHUFFLES), rows) if release_shuffles else rows
+    settings = {**(_RELEASE_SHUFFLES if release_shuffles else {}), **(settings or {})}
+    written = moved_to(session_with(spark, settings), rows) if settings else rows
     table_writer(written).option("parquet.enable.dictionary", dictionaries).mode("append").parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
