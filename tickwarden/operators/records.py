@@ -31,13 +31,13 @@ def kept_quote_records(kept: DataFrame) -> DataFrame:
 
 
 def series_records(rows: DataFrame, measure: str, source: str = HISTORY) -> DataFrame:
-    """Add ``log_key`` and ``log_value`` to averages or alarms, and beside them ``received_at`` and ``source``.
+    """Add ``log_key``, ``log_value`` and ``source`` to averages or alarms; their time becomes ``received_at``.
 
     Args:
         measure: ``stockpriceavg`` or ``deviation``. An infinite one is written as the string "Infinity".
     """
     encoded = _encoded(rows, series_key("entityname", F.col("windowtime")), [*SERIES, measure])
-    return encoded.withColumns({"received_at": F.col("published_at"), "source": F.lit(source)})
+    return encoded.withColumnRenamed("published_at", "received_at").withColumn("source", F.lit(source))
 
 
 def decode_series_records(records: DataFrame, measure: str, *beside: str) -> DataFrame:
