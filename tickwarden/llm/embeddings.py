@@ -35,7 +35,8 @@ class EmbeddingDedup:
     Attributes:
         cells: The number of centroids. By default it is the square root of the number of distinct vectors. Either
             way they hold at most 2**24 numbers, since every task gets them.
-        probes: How many nearest cells a vector enters. More find more of the pairs near the threshold.
+        probes: How many nearest cells a vector enters. By default that is four, and one more for each doubling of
+            the cells beyond 32, which keeps the share of pairs that are found level.
         fit_rows_per_cell: The centroids are fitted on a sample of this many vectors for each. All are assigned.
         iterations: The passes of k-means. It need not converge: cells only have to be compact.
         block_rows: A task compares about this many vectors with as many others.
@@ -43,7 +44,7 @@ class EmbeddingDedup:
 
     threshold: float = 0.93
     cells: int | None = None
-    probes: int = 4
+    probes: int | None = None
     fit_rows_per_cell: int = 64
     iterations: int = 4
     block_rows: int = 1024
@@ -100,7 +101,8 @@ class EmbeddingDedup:
 
     def _assign(self, distinct: DataFrame) -> DataFrame:
         """Store ``distinct`` with each vector's nearest ``cells``."""
-        shared, probes = share(distinct.sparkSession, self._fit(distinct)), self.probes
+        centroids = self._fit(distinct)
+        shared, probes = share(distinct.sparkSession, centroids), self.probes or max(len(centroids).bit_length() - 2, 4)
 
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
