@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tickwarden.functions.evaluation import let, with_shared_value
 from tickwarden.llm.columns import WHITE_SPACE, document_key
 from tickwarden.operators.joins import lookup, salted_join
-from tickwarden.session import moved_to, session_with
 from tickwarden.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A token is a word's rarity level above a short hash of it. Words that share a token only cost time.
@@ -30,8 +29,9 @@ _LEVELS_PER_DOUBLING = 2
 
 _DIGEST = ("digest", "more_digest")
 
-# What a posting knows of its line. ``rest`` counts the tokens from this one to the end.
-_SKETCH = ("size", "rest", "bits", "more_bits")
+# What a posting knows of its line. ``rest`` counts the tokens from this one to the end. In this order, in
+# which the columns arise, both sides of the screening join are alike and Spark shuffles them only once.
+_SKETCH = ("size", "bits", "more_bits", "rest")
 
 
 @dataclass(frozen=True)
@@ -88,65 +88,47 @@ class LineDedup:
         keyed = docs.select(document_key().alias("document"), "text")
         split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         lines = split.select(F.struct("document", "line").alias("place"), "text")
-        sketches = materialize(self._sketch(lines), dictionaries=False).where("size > 0")
+        hashed = materialize(_hashed(lines), dictionaries=False).where("size > 0")
 
-        groups = sketches.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        groups = hashed.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         firsts = materialize(groups.where("copies > 1").drop("copies"), release_shuffles=True)
-        repeats = lookup(sketches.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
+        repeats = lookup(hashed.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
         copies = materialize(repeats.where("place > first").select("serial", "place"), release_shuffles=True)
-        distinct = lookup(sketches, copies.select("serial"), ["serial"], how="left_anti")
+        distinct = lookup(hashed.drop(*_DIGEST), copies.select("serial"), ["serial"], how="left_anti")
 
-        crowded = self._crowded(distinct)
-        chosen = lookup(sketches.drop(*_DIGEST), self._screen(distinct, crowded), ["serial"])
+        sketches = materialize(self._with_prefix(distinct), dictionaries=False, release_shuffles=True)
+        crowded = self._crowded(sketches)
+        chosen = lookup(sketches, self._screen(sketches, crowded), ["serial"])
         suspects = materialize(chosen, dictionaries=False, release_shuffles=True)
         texts = lookup(lines, suspects.select("place", "serial"), ["place"])
         texts = materialize(texts, dictionaries=False, release_shuffles=True)
         near_copies = self._near_copies(suspects, crowded, texts)
         return reduce(DataFrame.union, [found.select("place") for found in (copies, *near_copies)])
 
-    def _rarity_levels(self, lines: DataFrame) -> DataFrame:
-        """One row with an array that holds, for each slot of word hashes, the level of its count in the corpus."""
-        # Spark counts much faster while all slots fit into the first level of its hash table.
-        first_level_bits = min(max(self.rarity_slots.bit_length() - 1, 10), 20)
-        settings = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(first_level_bits)}
-        session = session_with(lines.sparkSession, settings)
-        words = moved_to(session, lines).select(F.explode(_pieces(F.col("text"))).alias("word"))
-        slots = words.select(_short(F.xxhash64("word")) % self.rarity_slots)
-        counts = session.range(self.rarity_slots).union(slots).groupBy("id").count()
+    def _rarity_levels(self, hashed: DataFrame) -> DataFrame:
+        """One row with an array that holds, for each slot of word hashes, the level of its count in all lines."""
+        slots = hashed.select(F.explode("hashes").alias("hash")).select(F.col("hash") % self.rarity_slots)
+        every_slot = hashed.sparkSession.range(self.rarity_slots).select(F.col("id").cast("int").alias("slot"))
+        counts = every_slot.union(slots).groupBy("slot").count()
         level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-        in_order = F.sort_array(F.collect_list(F.col("id") * (_TOP_LEVEL + 1) + level))
+        in_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * (_TOP_LEVEL + 1) + level))
         shifted = F.transform(in_order, lambda entry: F.shiftleft(entry.bitwiseAND(_TOP_LEVEL), _HASH_BITS).cast("int"))
         return materialize(counts.agg(shifted.alias("levels")), release_shuffles=True)
 
-    def _sketch(self, lines: DataFrame) -> DataFrame:
-        """For each line: a ``serial``, a 128-bit digest, and the ``size``, ``prefix`` and bitmap of its tokens."""
+    def _with_prefix(self, hashed: DataFrame) -> DataFrame:
+        """Replace each line's ``hashes`` by the ``prefix`` of its tokens, rarest first."""
 
         def tokens(levels: Column) -> Column:
-            def token(hashed: Column) -> Column:
+            def token(short: Column) -> Column:
                 # Spark sorts an array much faster if it knows that no element is null.
-                return F.coalesce(levels[_short(hashed) % self.rarity_slots].bitwiseOR(_short(hashed)), F.lit(0))
+                return F.coalesce(levels[short % self.rarity_slots].bitwiseOR(short), F.lit(0))
 
             return F.transform("hashes", token)
 
-        def bitmap(flips: Callable[[Column], Column]) -> Column:
-            def flipped(bits: Column, token: Column) -> Column:
-                return bits.bitwiseXOR(F.call_function("shiftleft", flips(token).cast("long"), token))
-
-            return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
-
-        hashes, slack = F.transform(_pieces(F.col("text")), lambda word: F.xxhash64(word)), 1 - self._ratio
-        hashed = lines.withColumns({half: F.xxhash64(F.lit(half), "text") for half in _DIGEST})
-        hashed = hashed.withColumn("hashes", F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))).drop("text")
-        prefix_length = F.expr(f"int(size(tokens) * {slack.numerator}L div {slack.denominator}) + 1")
-        return with_shared_value(hashed, "tokens", self._rarity_levels(lines), tokens).select(
-            "place",
-            F.monotonically_increasing_id().alias("serial"),
-            *_DIGEST,
-            F.size("tokens").alias("size"),
-            F.slice(F.sort_array("tokens"), 1, prefix_length).alias("prefix"),
-            bitmap(lambda token: F.lit(1)).alias("bits"),
-            bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1)).alias("more_bits"),
-        )
+        slack = 1 - self._ratio
+        length = F.expr(f"int(size(tokens) * {slack.numerator}L div {slack.denominator}) + 1")
+        leveled = with_shared_value(hashed, "tokens", self._rarity_levels(hashed), tokens)
+        return leveled.withColumn("prefix", F.slice(F.sort_array("tokens"), 1, length)).drop("hashes", "tokens")
 
     def _may_match(self, one: str, other: str) -> Column:
         """The bitmap, length and positional filters, for two postings of a token."""
@@ -246,8 +228,27 @@ def _unshared(one: str, other: str) -> Column:
     return F.bit_count(half) + F.bit_count(folded.bitwiseXOR(half))
 
 
-def _short(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS).cast("int")
+def _hashed(lines: DataFrame) -> DataFrame:
+    """For each line: a ``serial``, a 128-bit digest, and the number, short ``hashes`` and bitmap of its words."""
+
+    def bitmap(flips: Callable[[Column], Column]) -> Column:
+        def flipped(bits: Column, short: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(short).cast("long"), short))
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), flipped)
+
+    full = F.transform(_pieces(F.col("text")), lambda word: F.xxhash64(word))
+    worded = lines.withColumn("full", F.array_except(full, F.array(F.xxhash64(F.lit("")))))
+    shortened = F.transform("full", lambda each: F.shiftrightunsigned(each, 64 - _HASH_BITS).cast("int"))
+    return worded.withColumns({"size": F.size("full"), "hashes": shortened}).select(
+        "place",
+        F.monotonically_increasing_id().alias("serial"),
+        *[F.xxhash64(F.lit(half), "text").alias(half) for half in _DIGEST],
+        "size",
+        "hashes",
+        bitmap(lambda short: F.lit(1)).alias("bits"),
+        bitmap(lambda short: F.shiftright(short, _HASH_BITS - 1)).alias("more_bits"),
+    )
 
 
 def _postings(sketches: DataFrame, crowded: DataFrame) -> DataFrame:
