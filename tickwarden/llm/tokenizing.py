@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tickwarden.llm.arrays import offsets_of, spans_of
+from tickwarden.llm.arrays import spans_of
 from tickwarden.llm.columns import whole_text
 from tickwarden.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
-_CALL_BYTES = 16 << 10
+_CALL_BYTES = 2 << 10
 _CACHE_BYTES = 64 << 20
 _PROBE = " It's 12  o'clock,\tnaïve\nΟΔΟΣ é ́x -- 東京!\r\n"
 
@@ -50,7 +50,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         """Yield runs of rows, of bounded size, with each text's ids as little-endian unsigned 32-bit integers."""
         for span in spans_of(texts, _SLICE_BYTES):
-            ids = self._encode_by_word(texts[span]) if self._by_word else self._encode_each(texts[span])
+            ids = self._encode_by_word(texts[span]) if self._by_word else self._encode_whole(texts[span])
             yield span, pc.binary_join_element_wise(ids, self._end, b"")
 
     def _load(self) -> Tokenizer:
@@ -65,15 +65,15 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for span in spans_of(texts, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[span].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            offsets = (offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize).astype(np.int32)
-            values = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-            parts.append(pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, (offsets, values))]))
-        return pa.concat_arrays(parts)
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32) * ID_TYPE.itemsize
+        buffers = map(pa.py_buffer, (offsets, np.array(encoding.ids, ID_TYPE)))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -90,9 +90,9 @@ class Encoder:
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        new_ids = self._encode_each(new_words)
+        new_ids = [self._encode_words(new_words[span]) for span in spans_of(new_words, _CALL_BYTES)]
         self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return self._known_ids.take(places)
 
     def _forget_words(self) -> None:
