@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import frame, prose, rough_documents
 from tickwarden.llm import language
-from tickwarden.llm.language import LanguageProfiles
+from tickwarden.llm.language import fit_languages
 from tickwarden.llm.queries import language_id, read_table, toxicity_scores
 from tickwarden.llm.toxicity import Ftrl, fit_toxicity
 
@@ -48,14 +48,14 @@ def test_predictions_equal_plain_out_of_place_distances(either, monkeypatch):
     profiles = {lang: plain_profile([text], 60) for _, text, lang in SENTENCES[:3]}
     docs = [*(row[:2] for row in SENTENCES), *rough_documents(3), (None, "Über die Straße"), (None, "Über die Straße")]
     given = frame(either, docs, clashing=True)
-    found = LanguageProfiles.fit(frame(either, SENTENCES), size=60).identify(given)
+    found = fit_languages(frame(either, SENTENCES), size=60).identify(given)
     assert found.columns == [*given.drop("score").columns, "lang_pred", "score"] and found.count() == len(docs)
     for row in found.collect():
         assert (row.lang_pred, row.score) == plain_prediction(row.text, profiles, 60)
 
 
 def test_without_training_every_language_is_undetermined(spark):
-    profiles = LanguageProfiles.fit(frame(spark, []))
+    profiles = fit_languages(frame(spark, []))
     assert {row.lang_pred for row in profiles.identify(frame(spark, SENTENCES)).collect()} == {"und"}
     assert profiles.identify(frame(spark, [])).count() == 0
 

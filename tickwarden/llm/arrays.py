@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+# Settings for a step that sends whole texts to Python. Both sides hold several batches, and keep that memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 
 def spans_of(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a batch into runs of rows that hold ``max_bytes`` at most, plus the rest of their last text."""

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import spans_of
+from tickwarden.llm.arrays import SMALL_BATCHES, spans_of
 from tickwarden.llm.columns import whole_text
 from tickwarden.llm.sharing import share
+from tickwarden.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -64,32 +65,6 @@ class LanguageProfiles:
     profiles: Mapping[str, Sequence[int]]
     size: int
 
-    @classmethod
-    def fit(cls, docs: DataFrame, size: int = 400) -> LanguageProfiles:
-        """Learn from the whole ``text`` of every row whose ``lang`` is not null.
-
-        Raises:
-            ValueError: If there are over 1,000 languages; that bounds the model, which every task gets.
-        """
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counter = _NgramCounter()
-            for some in (batch[span] for batch in batches for span in spans_of(batch["text"], _TRAINING_SLICE_BYTES)):
-                by_language = pa.table(some).group_by("lang", use_threads=False).aggregate([("text", "list")])
-                for row in by_language.to_pylist():
-                    ngrams, counts = counter.count(" ".join(row["text_list"]))
-                    yield pa.record_batch({"lang": pa.repeat(row["lang"], len(ngrams)), "ngram": ngrams, "n": counts})
-
-        labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-        counts = labelled.mapInArrow(count, "lang string, ngram long, n long").groupBy("lang", "ngram").sum("n")
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "ngram"))
-        top = counts.withColumn("rank", rank).where(F.col("rank") <= size)
-        listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "ngram")))["ngram"])
-        profiles = listed.orderBy("lang").take(_MAX_LANGUAGES + 1)
-        if len(profiles) > _MAX_LANGUAGES:
-            raise ValueError(f"lang has over {_MAX_LANGUAGES} values")
-        return cls(dict(profiles), size)
-
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score`` from ``text`` alone, replacing any columns of those names.
 
@@ -139,3 +114,29 @@ class LanguageProfiles:
         distances = np.minimum(np.abs(theirs - np.arange(len(profile))[:, None]), self.size).sum(axis=0)
         best = int(distances.argmin())
         return list(self.profiles)[best], 1 - float(distances[best]) / (len(profile) * self.size)
+
+
+def fit_languages(docs: DataFrame, size: int = 400) -> LanguageProfiles:
+    """Learn from the whole ``text`` of every row whose ``lang`` is not null.
+
+    Raises:
+        ValueError: If there are over 1,000 languages; that bounds the model, which every task gets.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _NgramCounter()
+        for some in (batch[span] for batch in batches for span in spans_of(batch["text"], _TRAINING_SLICE_BYTES)):
+            by_language = pa.table(some).group_by("lang", use_threads=False).aggregate([("text", "list")])
+            for row in by_language.to_pylist():
+                ngrams, counts = counter.count(" ".join(row["text_list"]))
+                yield pa.record_batch({"lang": pa.repeat(row["lang"], len(ngrams)), "ngram": ngrams, "n": counts})
+
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    counts = labelled.mapInArrow(count, "lang string, ngram long, n long").groupBy("lang", "ngram").sum("n")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "ngram"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= size)
+    listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "ngram")))["ngram"])
+    profiles = materialize(listed, settings=SMALL_BATCHES).orderBy("lang").take(_MAX_LANGUAGES + 1)
+    if len(profiles) > _MAX_LANGUAGES:
+        raise ValueError(f"lang has over {_MAX_LANGUAGES} values")
+    return LanguageProfiles(dict(profiles), size)

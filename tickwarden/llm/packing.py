@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.evaluation import let
+from tickwarden.llm.arrays import SMALL_BATCHES
 from tickwarden.llm.tokenizing import ID_TYPE
 from tickwarden.operators.ranges import totals_before
 from tickwarden.sources.scratch import materialize
@@ -142,7 +143,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         ValueError: If a length is null or not between 1 and ``capacity``.
     """
     columns = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("given"))
-    stored = materialize(columns.withColumn("serial", F.monotonically_increasing_id()))
+    stored = materialize(columns.withColumn("serial", F.monotonically_increasing_id()), settings=SMALL_BATCHES)
     length = F.col("given.length")
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwarden.llm import mixing
 from tickwarden.llm.columns import in_fold
 from tickwarden.llm.embeddings import EmbeddingDedup
-from tickwarden.llm.language import LanguageProfiles
+from tickwarden.llm.language import fit_languages
 from tickwarden.llm.line_dedup import LineDedup
 from tickwarden.llm.ngram_model import NgramModel
 from tickwarden.llm.packing import cut_pieces, pack
@@ -89,7 +89,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = in_fold(_HELD_OUT_FOLD, 4)
-    identified = LanguageProfiles.fit(docs.where(~held_out)).identify(docs)
+    identified = fit_languages(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

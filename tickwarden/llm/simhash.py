@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import run_starts, spanning_links
+from tickwarden.llm.arrays import SMALL_BATCHES, run_starts, spanning_links
 from tickwarden.llm.columns import document_key
 from tickwarden.llm.grouping import with_component_id
 from tickwarden.operators.joins import lookup
@@ -93,7 +93,7 @@ class SimHash:
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         signed = docs.select(document_key().alias("document"), self.fingerprint(F.col("text")).alias("fingerprint"))
-        signed = materialize(signed)
+        signed = materialize(signed, settings=SMALL_BATCHES)
         distinct = materialize(signed.groupBy("fingerprint").agg(F.min("document.doc_id").alias("least_id")))
         classes = with_component_id(distinct, self.links(distinct), node="fingerprint", member="least_id")
         return lookup(signed, classes.drop("least_id"), ["fingerprint"], spread="document")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm import mixing
 from tickwarden.llm.columns import WORD
-from tickwarden.llm.language import LanguageProfiles
+from tickwarden.llm.language import fit_languages
 from tickwarden.llm.line_dedup import LineDedup
 from tickwarden.llm.packing import cut_pieces, pack
 from tickwarden.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, word_encoder
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A row whose own ``lang`` is null is judged like any other. If no row names a language, all are dropped.
     """
-    return LanguageProfiles.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
+    return fit_languages(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ class Encoder:
         for span in spans_of(texts, _SLICE_BYTES):
             ids = self._encode_by_word(texts[span]) if self._by_word else self._encode_whole(texts[span])
             yield span, pc.binary_join_element_wise(ids, self._end, b"")
+            pa.default_memory_pool().release_unused()
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -83,20 +84,19 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``, of which only those not met before go through the tokenizer."""
-        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+        if self._known.nbytes > _CACHE_BYTES:
             self._forget_words()
-        asked = pc.index_in(self._known_words, value_set=words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        new_ids = [self._encode_words(new_words[span]) for span in spans_of(new_words, _CALL_BYTES)]
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return self._known_ids.take(places)
+        asked = pc.index_in(self._known["word"], value_set=words)
+        known_places, is_new = asked.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known_places] = False
+        ids, new_words = self._known["ids"].filter(asked.is_valid()).chunks, words.filter(is_new)
+        if len(new_words):
+            ids.append(pa.concat_arrays([self._encode_words(new_words[at]) for at in spans_of(new_words, _CALL_BYTES)]))
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": ids[-1]})])
+        return pa.concat_arrays(ids).take(np.argsort(np.append(known_places, np.flatnonzero(is_new))))
 
     def _forget_words(self) -> None:
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
 
 def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import IntCodec, offsets_of, spans_of
+from tickwarden.llm.arrays import SMALL_BATCHES, IntCodec, offsets_of, spans_of
 from tickwarden.llm.columns import whole_text
 from tickwarden.llm.sharing import share
 from tickwarden.operators.ranges import totals_before
@@ -92,7 +92,8 @@ def split_into_chunks(docs: DataFrame, training: Column) -> DataFrame:
     flag = F.coalesce(training, F.lit(False)).alias("training")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), flag, whole_text().alias("text"))
     chunks = texts.mapInArrow(split, f"{_DOCUMENTS}, words array<string>, counts array<long>, tokens binary")
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), dictionaries=False)
+    numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    return materialize(numbered, dictionaries=False, settings=SMALL_BATCHES)
 
 
 def rank_words(chunks: DataFrame) -> DataFrame:
