@@ -88,15 +88,7 @@ class LineDedup:
         keyed = docs.select(document_key().alias("document"), "text")
         split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         lines = split.select(F.struct("document", "line").alias("place"), "text")
-        hashed = materialize(_hashed(lines), dictionaries=False).where("size > 0")
-
-        groups = hashed.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        firsts = materialize(groups.where("copies > 1").drop("copies"), release_shuffles=True)
-        repeats = lookup(hashed.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
-        copies = materialize(repeats.where("place > first").select("serial", "place"), release_shuffles=True)
-        distinct = lookup(hashed.drop(*_DIGEST), copies.select("serial"), ["serial"], how="left_anti")
-
-        sketches = materialize(self._with_prefix(distinct), dictionaries=False, release_shuffles=True)
+        copies, sketches = self._copies_and_sketches(lines)
         crowded = self._crowded(sketches)
         chosen = lookup(sketches, self._screen(sketches, crowded), ["serial"])
         suspects = materialize(chosen, dictionaries=False, release_shuffles=True)
@@ -105,6 +97,20 @@ class LineDedup:
         near_copies = self._near_copies(suspects, crowded, texts)
         return reduce(DataFrame.union, [found.select("place") for found in (copies, *near_copies)])
 
+    def _copies_and_sketches(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines that equal an earlier one, and the sizes, prefixes and bitmaps of the others that have words."""
+        copies_folder, sketches_folder = (scratch_folder(lines.sparkSession, name) for name in ("copies", "sketches"))
+        with scratch_scope():
+            hashed = materialize(_hashed(lines), dictionaries=False).where("size > 0")
+            groups = hashed.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+            firsts = materialize(groups.where("copies > 1").drop("copies"), release_shuffles=True)
+            repeats = lookup(hashed.select(*_DIGEST, "place", "serial"), firsts, _DIGEST, spread="serial")
+            copies = repeats.where("place > first").select("serial", "place")
+            copies = materialize(copies, into=copies_folder, release_shuffles=True)
+            distinct = lookup(hashed.drop(*_DIGEST), copies.select("serial"), ["serial"], how="left_anti")
+            sketches = self._with_prefix(distinct)
+            return copies, materialize(sketches, into=sketches_folder, dictionaries=False, release_shuffles=True)
+
     def _rarity_levels(self, hashed: DataFrame) -> DataFrame:
         """One row with an array that holds, for each slot of word hashes, the level of its count in all lines."""
         slots = hashed.select(F.explode("hashes").alias("hash")).select(F.col("hash") % self.rarity_slots)
@@ -205,7 +211,7 @@ class LineDedup:
             return shared * (below + above) >= (F.size(both[0]) + F.size(both[1])).cast("long") * above
 
         words = F.array(_words(F.col("text")), _words(F.col("witness_text")))
-        matches = compared.join(texts, "serial").where(let(words, is_similar))
+        matches = salted_join(compared, texts, ["serial"], "witness").where(let(words, is_similar))
         return materialize(matches.select("serial", "place").distinct(), release_shuffles=True)
 
 
