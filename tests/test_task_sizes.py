@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import frame
 from tickwarden.operators.blocks import MIN_BLOCK_ROWS_SETTING, Blocks
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import Clock, TimeUnit
+from tickwarden.plans.catalog import QUERIES, sql_statement
+from tickwarden.sources import schemas
 
 TASK_ROWS = 600
 
@@ -46,3 +51,20 @@ def test_scoring_on_a_single_clock_keeps_tasks_small(spark, small_tasks):
     )
     assert largest_task(scored) <= 4 * TASK_ROWS
     assert_same_rows(scored, expected)
+
+
+@pytest.fixture(scope="module")
+def steady_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("steady")
+    steady_quotes(spark).write.parquet(str(folder / "raw_quotes.parquet"))
+    rules = frame(spark, schemas.WINDOW_RULES, [(size, size, 0.00123) for size in (5, 10, 15)])
+    rules.write.parquet(str(folder / "window_rules.parquet"))
+    return str(folder)
+
+
+def test_both_sides_of_a_migration_get_tasks_by_their_size(small_tasks, steady_dir, capsys):
+    changes = QUERIES["migration_alarm_changes"](small_tasks, steady_dir)
+    changes.explain()
+    counts = re.findall(r"hashpartitioning\(entityname#\d+, _block#\d+, (\d+)\)", capsys.readouterr().out)
+    assert counts == [str(3 * 6000 // TASK_ROWS)] * 2
+    assert_same_rows(changes, run_sql(steady_dir, sql_statement("migration_alarm_changes")))
