@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import frame
+from tickwarden.jobs.history import replay_history
 from tickwarden.operators.blocks import MIN_BLOCK_ROWS_SETTING, Blocks
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import Clock, TimeUnit
@@ -68,3 +69,13 @@ def test_both_sides_of_a_migration_get_tasks_by_their_size(small_tasks, steady_d
     counts = re.findall(r"hashpartitioning\(entityname#\d+, _block#\d+, (\d+)\)", capsys.readouterr().out)
     assert counts == [str(3 * 6000 // TASK_ROWS)] * 2
     assert_same_rows(changes, run_sql(steady_dir, sql_statement("migration_alarm_changes")))
+
+
+def largest_file(log):
+    return log.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+
+
+def test_a_replay_keeps_tasks_small(spark, small_tasks, folder):
+    output = replay_history(Monitor(steady_quotes(small_tasks)), folder, leave_state=False)
+    assert largest_file(output.averages) <= 4 * TASK_ROWS
+    assert_same_rows(output.alarms.read(), Monitor(steady_quotes(spark)).alarms)
