@@ -7,11 +7,11 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql, sql_frame, sql_rows
 from tests.made_up import frame, instant
-from tickwarden.analytics import peers
+from tickwarden.analytics import neighbours, peers
 from tickwarden.analytics.leaders import leader_ranks
 from tickwarden.analytics.neighbours import hash_layout, nearest_entities
 from tickwarden.operators.ticks import returns
-from tickwarden.operators.tiles import PERIOD_WINDOWS, return_profiles
+from tickwarden.operators.tiles import PERIOD_WINDOWS, compare_in_tiles, return_profiles
 from tickwarden.plans import peers as peer_plans
 from tickwarden.plans.definitions import LISTINGS, PUBLISHED, RETURNS
 from tickwarden.sources import schemas
@@ -120,3 +120,19 @@ def test_hashing_finds_nearly_all_neighbours_also_among_many_copies(spark):
     np.testing.assert_allclose(rows.similarity, [cosines[pair] for pair in found])
     assert rows.similarity.min() >= 0.5 and rows.entityname.value_counts().max() == 5 and len(set(found)) == len(found)
     assert len(pairs.intersection(found)) >= 0.9 * len(pairs)
+
+
+def test_unrelated_pairs_never_leave_their_bucket(spark, monkeypatch):
+    rng, shape = np.random.default_rng(4), (40, PERIOD_WINDOWS + 300)
+    steps = 0.001 * (rng.normal(size=shape)[::2].repeat(2, axis=0) + 0.3 * rng.normal(size=shape))
+    names, emitted = [f"entity {number:02d}" for number in range(len(steps))], []
+
+    def recorded(*arguments):
+        emitted.append(compare_in_tiles(*arguments))
+        return emitted[-1]
+
+    monkeypatch.setattr(neighbours, "compare_in_tiles", recorded)
+    found = nearest_entities(quotes_from_prices(spark, dict(zip(names, np.exp(steps.cumsum(axis=1))))))
+    pairs, cosines = true_neighbours(names, steps[:, 1:])
+    assert_same_rows(found, [(*pair, cosines[pair]) for pair in pairs])
+    assert {(row.one, row.other) for row in emitted[0].collect()} == set(zip(names[::2], names[1::2]))

@@ -1,13 +1,15 @@
 """Finding, among all entities, those whose prices move most like each one's.
 
-Entities are hashed into buckets by random hyperplanes (Charikar, STOC 2002), several times over, and exact
-cosines are computed only within a bucket. The method and its recall are the same for any number of entities. At a
-threshold of 0.5 the work grows as that number to the power 1.6.
+Entities are hashed into buckets by random hyperplanes (Charikar, STOC 2002), several times over. Within a
+bucket, compact copies of their returns rule out the pairs that cannot reach the threshold; only the others leave the
+task and get their exact cosine. The method and its recall are the same for any number of entities. At a threshold of
+0.5 the work in the buckets grows as that number to the power 1.6.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,12 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.operators.joins import salted_join
-from tickwarden.operators.ticks import plausible_returns
-from tickwarden.operators.tiles import TILE_SIZE, Findings, TilePair, compare_in_tiles, return_profiles
+from tickwarden.operators.ticks import RETURN_SECONDS, plausible_returns
+from tickwarden.operators.tiles import PERIOD_WINDOWS, TILE_SIZE, Findings, TilePair, compare_in_tiles, return_profiles
 from tickwarden.sources.scratch import materialize
 
 _MIN_BITS = 3
 
+# Buckets get unit vectors as 16-bit integers. That moves a period's dot product by less than the slack.
+_STEPS = 2**15 - 1
+_SLACK = 1.01 * math.sqrt(PERIOD_WINDOWS) / _STEPS
+
 
 def nearest_entities(
     quotes: DataFrame,
@@ -52,12 +58,11 @@ def nearest_entities(
     left_out = salted_join(entities.join(searched, "entityname", "left_anti"), first_twins, ["twins"], "entityname")
 
     scaled = F.transform("returns", lambda move: move / F.col("length")).alias("returns")
-    units = profiles.join(searched, "entityname").select("entityname", "period", "windows", scaled)
-    bucketed = _in_buckets(units, *hash_layout(searched.count(), tile_size, min_similarity, recall))
-    parts = compare_in_tiles(bucketed, "bucket", _dot_products, "one string, other string, part double", tile_size)
-    once_each = parts.groupBy("one", "other", "period").agg(F.max("part").alias("part"))
-    # The last digits depend on the order of summing; without them, equal cosines tie wherever they arise.
-    cosines = once_each.groupBy("one", "other").agg(F.round(F.sum("part"), 13).alias("similarity"))
+    units = materialize(profiles.join(searched, "entityname").select("entityname", "period", "windows", scaled))
+    buckets = _buckets(units, *hash_layout(searched.count(), tile_size, min_similarity, recall))
+    bucketed, screen = _compact(units).join(buckets, "entityname"), partial(_may_reach, min_similarity)
+    candidates = compare_in_tiles(bucketed, "bucket", screen, "one string, other string", tile_size)
+    cosines = _cosines(candidates.select("one", "other").distinct(), units)
     best_first = Window.partitionBy("entityname").orderBy(F.desc("similarity"), "neighbour")
     return (
         cosines.where(F.col("similarity") >= min_similarity)
@@ -76,8 +81,8 @@ def hash_layout(entities: int, tile_size: int, similarity: float, recall: float)
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
 
-def _in_buckets(profiles: DataFrame, bits: int, hashes: int) -> DataFrame:
-    """Each profile once per hash, with its entity's ``bucket`` there; no two hashes share a bucket number."""
+def _buckets(profiles: DataFrame, bits: int, hashes: int) -> DataFrame:
+    """Each entity once per hash, with its ``bucket`` there; no two hashes share a bucket number."""
 
     @F.pandas_udf("array<double>")
     def projections(windows: pd.Series, returns: pd.Series) -> pd.Series:
@@ -92,10 +97,48 @@ def _in_buckets(profiles: DataFrame, bits: int, hashes: int) -> DataFrame:
     projected = profiles.select("entityname", projections("windows", "returns").alias("distances"))
     per_hash = projected.withColumn("hash", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))))
     bucket = sum(map(side, range(bits)), F.shiftleft(F.col("hash").cast("long"), bits))
-    buckets = materialize(per_hash.groupBy("entityname", "hash").agg(bucket.alias("bucket")).drop("hash"))
-    return profiles.join(buckets, "entityname")
+    return materialize(per_hash.groupBy("entityname", "hash").agg(bucket.alias("bucket")).drop("hash"))
+
+
+def _compact(units: DataFrame) -> DataFrame:
+    """Profiles of unit length at four bytes a return, since every hash shuffles a copy of them."""
+    windows = F.transform("windows", lambda start: ((start - F.col("period")) / RETURN_SECONDS).cast("smallint"))
+    returns = F.transform("returns", lambda move: F.rint(move * _STEPS).cast("smallint"))
+    return units.withColumns({"windows": windows, "returns": returns})
 
 
-def _dot_products(tiles: TilePair) -> Findings:
-    ordered = np.minimum(*tiles.pairs), np.maximum(*tiles.pairs)
-    return *map(tiles.names.take, ordered), tiles.products(tiles.values, tiles.values)
+def _may_reach(similarity: float, tiles: TilePair) -> Findings:
+    """The pairs that this period speaks for. A pair with that ``similarity`` has at least one such period.
+
+    The means of two entities' squared lengths add up to 1 over the periods, so some period gives at least that share
+    of the cosine. And the other periods cannot add more than the product of the lengths that remain.
+    """
+    one, other = tiles.pairs
+    values = tiles.values / _STEPS
+    part, shares = tiles.products(values, values) + _SLACK, np.square(values).sum(axis=1) - _SLACK
+    rest = np.sqrt(np.maximum(1 - shares, 0))
+    gives_share = (part >= similarity * (shares[one] + shares[other]) / 2) | (similarity < 0)
+    kept = gives_share & (part + rest[one] * rest[other] >= similarity)
+    return tiles.names.take(np.minimum(one, other)[kept]), tiles.names.take(np.maximum(one, other)[kept])
+
+
+def _cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each pair, added up over the periods that both entities have."""
+
+    @F.pandas_udf("double")
+    def dot_products(one: pd.DataFrame, other: pd.DataFrame) -> pd.Series:
+        products = np.empty(len(one))
+        sides = zip(one["windows"], one["returns"], other["windows"], other["returns"])
+        for row, (windows, returns, other_windows, other_returns) in enumerate(sides):
+            _, here, there = np.intersect1d(windows, other_windows, assume_unique=True, return_indices=True)
+            products[row] = returns[here] @ other_returns[there]
+        return pd.Series(products)
+
+    def side(name: str) -> DataFrame:
+        profile = F.struct("windows", "returns").alias(f"{name}_profile")
+        return units.select(F.col("entityname").alias(name), "period", profile)
+
+    both = pairs.join(side("one"), "one").join(side("other"), ["other", "period"])
+    parts = both.select("one", "other", dot_products("one_profile", "other_profile").alias("part"))
+    # The last digits depend on the order of summing; without them, equal cosines tie wherever they arise.
+    return parts.groupBy("one", "other").agg(F.round(F.sum("part"), 13).alias("similarity"))
