@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import frame
-from tickwarden.jobs.history import replay_history
+from tickwarden.jobs.history import replay_history, resume_history
 from tickwarden.operators.blocks import MIN_BLOCK_ROWS_SETTING, Blocks
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import Clock, TimeUnit
 from tickwarden.plans.catalog import QUERIES, sql_statement
+from tickwarden.rules import DEFAULT_RULES
 from tickwarden.sources import schemas
 
 TASK_ROWS = 600
@@ -79,3 +80,14 @@ def test_a_replay_keeps_tasks_small(spark, small_tasks, folder):
     output = replay_history(Monitor(steady_quotes(small_tasks)), folder, leave_state=False)
     assert largest_file(output.averages) <= 4 * TASK_ROWS
     assert_same_rows(output.alarms.read(), Monitor(steady_quotes(spark)).alarms)
+
+
+def test_a_takeover_keeps_tasks_small(spark, small_tasks, folder):
+    def resumed(session, name):
+        last_quotes = frame(session, schemas.QUOTE_STORE, [("busy", "busy", 100.0, 0)])
+        baselines = frame(session, schemas.BASELINES, [("busy", 5, 90.0, 0), ("1", 10, 80.0, 1)])
+        return resume_history(steady_quotes(session), DEFAULT_RULES, last_quotes, baselines, folder / name)
+
+    output = resumed(small_tasks, "small")
+    assert largest_file(output.averages) <= 4 * TASK_ROWS
+    assert_same_rows(output.alarms.read(), resumed(spark, "plain").alarms.read())
