@@ -7,15 +7,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.made_up import frame
 from tickwarden.jobs.history import replay_history, resume_history
+from tickwarden.jobs.publish import publish_averages
 from tickwarden.operators.blocks import MIN_BLOCK_ROWS_SETTING, Blocks
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import Clock, TimeUnit
 from tickwarden.plans.catalog import QUERIES, sql_statement
 from tickwarden.rules import DEFAULT_RULES
 from tickwarden.sources import schemas
+from tickwarden.sources.logs import FolderLog
 
 TASK_ROWS = 600
 
@@ -91,3 +93,11 @@ def test_a_takeover_keeps_tasks_small(spark, small_tasks, folder):
     output = resumed(small_tasks, "small")
     assert largest_file(output.averages) <= 4 * TASK_ROWS
     assert_same_rows(output.alarms.read(), resumed(spark, "plain").alarms.read())
+
+
+def test_averages_are_published_in_order_by_small_tasks_and_tightly_packed(small_tasks, folder):
+    log = publish_averages(Monitor(steady_quotes(small_tasks)), FolderLog(folder, schemas.SERIES_RECORDS))
+    files = f"'{folder.path}/segment=*/*.parquet'"
+    assert largest_file(log) <= 2 * TASK_ROWS
+    assert sql_rows(folder.path, f"SELECT seq FROM {files}") == [(seq,) for seq in range(6000) for _ in DEFAULT_RULES]
+    assert sql_rows(folder.path, f"SELECT DISTINCT compression FROM parquet_metadata({files})") == [("ZSTD",)]

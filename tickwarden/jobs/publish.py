@@ -17,6 +17,7 @@ from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog, Log
 from tickwarden.sources.scratch import materialize, scratch_scope
+from tickwarden.sources.sizing import tasks_for
 
 DEFAULT_SHARDS = 8
 
@@ -56,22 +57,27 @@ def quarantine_payloads(payloads: DataFrame, watchlist: DataFrame, output: Folde
     return log
 
 
-def publish_series(rows: DataFrame, measure: str, log: Log, settings: str) -> Log:
+def publish_series(rows: DataFrame, measure: str, log: Log, settings: str, expected_rows: int = 0) -> Log:
     """Write averages or alarms of all window sizes to one keyed ``log``, in ``seq`` order; see ``series_records``.
 
     Args:
         settings: What decided the rows. A rerun adds only what is missing, so a folder is refused for other ones.
+        expected_rows: About how many rows there are, so that tasks can sort their share without spilling it.
     """
     if isinstance(log, FolderLog):
         log.folder.claim(f"{measure} {settings}")
-    log.append_missing(series_records(rows.orderBy("seq"), measure), ["seq", "log_key"])
+    tasks = tasks_for(rows.sparkSession, expected_rows)
+    ordered = rows.repartitionByRange(tasks, "seq").sortWithinPartitions("seq") if tasks else rows.orderBy("seq")
+    log.append_missing(series_records(ordered, measure), ["seq", "log_key"])
     return log
 
 
 @scratch_scope()
 def publish_averages(monitor: Monitor, log: Log) -> Log:
     """Publish the running averages of stored quotes."""
-    return publish_series(replace(monitor).averages, "stockpriceavg", log, monitor.settings)
+    monitor = replace(monitor)
+    expected_rows = monitor.blocks.total * len(monitor.rules)
+    return publish_series(monitor.averages, "stockpriceavg", log, monitor.settings, expected_rows)
 
 
 @scratch_scope()
