@@ -17,7 +17,9 @@ from tickwarden.operators.windows import Clock, TimeUnit
 from tickwarden.plans.catalog import QUERIES, sql_statement
 from tickwarden.rules import DEFAULT_RULES
 from tickwarden.sources import schemas
+from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog
+from tickwarden.streaming.monitor import PriceMonitor
 
 TASK_ROWS = 600
 
@@ -101,3 +103,16 @@ def test_averages_are_published_in_order_by_small_tasks_and_tightly_packed(small
     assert largest_file(log) <= 2 * TASK_ROWS
     assert sql_rows(folder.path, f"SELECT seq FROM {files}") == [(seq,) for seq in range(6000) for _ in DEFAULT_RULES]
     assert sql_rows(folder.path, f"SELECT DISTINCT compression FROM parquet_metadata({files})") == [("ZSTD",)]
+
+
+def test_a_published_history_reorders_only_its_hot_entities(spark, small_tasks, folder):
+    job = PriceMonitor(Folder(small_tasks, folder.path), DEFAULT_RULES).publish_history(steady_quotes(small_tasks))
+    files = f"'{job.averages.folder.path}/segment=*/*.parquet'"
+    records = run_sql(folder.path, f"SELECT decode(log_key) AS log_key, seq, filename FROM {files}").to_pandas()
+    is_hot = records.log_key.str.startswith('"busy"')
+    assert records.groupby("log_key").seq.is_monotonic_increasing.all()
+    assert records[~is_hot].groupby("log_key").filename.nunique().max() == 1
+    assert is_hot.any() and set(records.filename[is_hot]).isdisjoint(records.filename[~is_hot])
+    value = F.from_json(F.col("log_value").cast("string"), "entityname string, windowtime int, stockpriceavg double")
+    published = job.averages.read().select("seq", value.alias("value")).select("seq", "value.*")
+    assert_same_rows(published, Monitor(steady_quotes(spark)).averages.select(*published.columns))

@@ -18,7 +18,7 @@ from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog, Log
 from tickwarden.streaming.job import BEFORE_FIRST_BATCH, AverageFollower, MicroBatch, StreamJob
-from tickwarden.streaming.outputs import append_kept, append_series
+from tickwarden.streaming.outputs import append_averages, append_kept, append_series
 from tickwarden.streaming.stages import DedupStage, DeviationStage, WindowStage
 
 
@@ -78,7 +78,7 @@ class RunningAverager(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         blocks = quote_blocks(rows)
         admission = self.windowing.admit(self.dedup.keep(rows, blocks, batch), self.rules, blocks, batch)
-        append_series(batch, self.averages, self.windowing.average_each(admission, batch), "stockpriceavg", blocks)
+        append_averages(batch, self.averages, self.windowing.average_each(admission, batch), blocks)
 
 
 class DeviationAlarmer(AverageFollower):

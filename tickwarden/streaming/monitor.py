@@ -20,7 +20,7 @@ from tickwarden.sources.folders import Folder
 from tickwarden.sources.keyed_table import DailyTable
 from tickwarden.sources.logs import FolderLog, Log
 from tickwarden.streaming.job import BEFORE_FIRST_BATCH, MicroBatch, StreamJob
-from tickwarden.streaming.outputs import append_kept, append_series
+from tickwarden.streaming.outputs import append_averages, append_kept, append_series
 from tickwarden.streaming.stages import DedupStage, DeviationStage, WindowStage
 
 
@@ -111,5 +111,5 @@ class PriceMonitor(StreamJob):
             append_kept(batch, self.kept_quotes, kept, blocks)
         admission = self.windowing.admit(kept, self.rules, blocks, batch)
         scored = self.deviation.score_quotes(self.windowing, admission, batch)
-        append_series(batch, self.averages, scored, "stockpriceavg", blocks)
+        append_averages(batch, self.averages, scored, blocks)
         append_series(batch, self.alarms, raise_alarms(scored, self.rules), "deviation", blocks)

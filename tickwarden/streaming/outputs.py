@@ -15,6 +15,17 @@ def append_kept(batch: MicroBatch, log: Log, kept: DataFrame, blocks: Blocks) ->
     batch.append(log, kept_quote_records(_in_key_order(kept, blocks, "record_key")) if log.is_keyed else kept)
 
 
+def append_averages(batch: MicroBatch, log: Log, averages: DataFrame, blocks: Blocks) -> None:
+    """Append the result of ``WindowStage.average_each``. Only hot entities need a shuffle to be put in order."""
+    if log.is_keyed:
+        ordered = averages.sortWithinPartitions("seq")
+        if blocks.splits("entityname"):
+            is_hot = blocks.is_hot("entityname")
+            ordered = ordered.where(~is_hot).union(averages.where(is_hot).orderBy("seq"))
+        averages = series_records(ordered, "stockpriceavg", batch.source)
+    batch.append(log, averages)
+
+
 def append_series(batch: MicroBatch, log: Log, rows: DataFrame, measure: str, blocks: Blocks) -> None:
     """Append the averages or alarms of a ``WindowStage`` or ``DeviationStage``."""
     if log.is_keyed:
