@@ -116,3 +116,9 @@ def test_a_published_history_reorders_only_its_hot_entities(spark, small_tasks,
     value = F.from_json(F.col("log_value").cast("string"), "entityname string, windowtime int, stockpriceavg double")
     published = job.averages.read().select("seq", value.alias("value")).select("seq", "value.*")
     assert_same_rows(published, Monitor(steady_quotes(spark)).averages.select(*published.columns))
+
+
+def test_bars_keep_tasks_small(small_tasks, steady_dir):
+    bars = QUERIES["ohlc_bars"](small_tasks, steady_dir)
+    assert largest_task(bars) <= 2 * TASK_ROWS
+    assert_same_rows(bars, run_sql(steady_dir, sql_statement("ohlc_bars")))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickwarden.functions.times import DAY, MINUTE, day_of_epoch, floor_to
 from tickwarden.operators.nearby import with_nearby, with_trailing_moments
 from tickwarden.operators.scan import greatest, previous, scan
-from tickwarden.operators.ticks import closes, returns, tick_blocks, ticks
+from tickwarden.operators.ticks import bounded_ticks, closes, returns, tick_blocks, ticks
 from tickwarden.operators.windows import WINDOW, each_rule
 from tickwarden.rules import Rules
+from tickwarden.sources.sizing import bounded_shuffle
 
 BAR_MINUTES = (1, 5, 15, 60, 1440)
 
@@ -31,8 +32,10 @@ def bars(quotes: DataFrame, minutes: Sequence[int] = BAR_MINUTES) -> DataFrame:
     """Open, high, low and close bars of several sizes, each of which must divide a day."""
     if any(DAY % (size * MINUTE) for size in minutes):
         raise ValueError(f"bar sizes must divide a day, got {minutes!r}")
+    total = quotes.count()
+    dated = bounded_ticks(quotes, total).withColumn("day", floor_to("lastupdatedate", DAY))
     # No bar crosses midnight, so one shuffle by entity and day serves every size.
-    by_day = ticks(quotes).withColumn("day", floor_to("lastupdatedate", DAY)).repartition("entityname", "day")
+    by_day = bounded_shuffle(dated, total * len(minutes), "entityname", "day")
     bar_start = floor_to("lastupdatedate", F.col("bar_minutes") * MINUTE).alias("bar_start")
     return (
         by_day.withColumn("bar_minutes", F.explode(F.lit(list(minutes))))

@@ -13,6 +13,8 @@ from tickwarden.functions.numbers import is_finite, log_ratio
 from tickwarden.functions.times import DAY, MINUTE, floor_to
 from tickwarden.operators.blocks import Blocks
 from tickwarden.operators.nearby import with_nearby
+from tickwarden.sources.scratch import materialize
+from tickwarden.sources.sizing import SHUFFLE_PARTITIONS_SETTING, tasks_for
 
 RETURN_SECONDS = 5 * MINUTE
 
@@ -45,6 +47,18 @@ def ticks(quotes: DataFrame) -> DataFrame:
     return first_copies(priced_quotes(quotes))
 
 
+def bounded_ticks(quotes: DataFrame, total: int) -> DataFrame:
+    """The ``ticks`` of ``total`` quotes, without ``seq``, found by tasks of bounded size.
+
+    Few quotes are copies, so a task holds nearly all that it reads, before the shuffle as well as after it.
+    """
+    found = ticks(quotes).drop("seq")
+    if not (tasks := tasks_for(quotes.sparkSession, total)):
+        return found
+    counts = dict.fromkeys(["spark.sql.files.minPartitionNum", SHUFFLE_PARTITIONS_SETTING], str(tasks))
+    return materialize(found, settings={**counts, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def tick_blocks(quotes: DataFrame, grain: int = 1) -> Blocks:
     """Blocks for working through each entity's whole history in event time, at one row per ``grain`` seconds."""
     return Blocks.plan(quotes, "lastupdatedate", ["entityname"], grain=grain)
