@@ -122,3 +122,10 @@ def test_bars_keep_tasks_small(small_tasks, steady_dir):
     bars = QUERIES["ohlc_bars"](small_tasks, steady_dir)
     assert largest_task(bars) <= 2 * TASK_ROWS
     assert_same_rows(bars, run_sql(steady_dir, sql_statement("ohlc_bars")))
+
+
+@pytest.mark.parametrize("name", ["average_record"])
+def test_running_averages_keep_tasks_small(small_tasks, steady_dir, name):
+    averages = QUERIES[name](small_tasks, steady_dir)
+    assert largest_task(averages) <= 4 * TASK_ROWS
+    assert_same_rows(averages, run_sql(steady_dir, sql_statement(name)))
