@@ -124,7 +124,7 @@ def test_bars_keep_tasks_small(small_tasks, steady_dir):
     assert_same_rows(bars, run_sql(steady_dir, sql_statement("ohlc_bars")))
 
 
-@pytest.mark.parametrize("name", ["average_record"])
+@pytest.mark.parametrize("name", ["average_record", "running_window_average"])
 def test_running_averages_keep_tasks_small(small_tasks, steady_dir, name):
     averages = QUERIES[name](small_tasks, steady_dir)
     assert largest_task(averages) <= 4 * TASK_ROWS
