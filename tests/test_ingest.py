@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up import LONG_MAX, frame, instant
 from tickwarden.analytics.provider import field_profile
-from tickwarden.functions.json_text import ascii_json_string, json_string
+from tickwarden.functions.json_text import ascii_json_string, json_string, parse_object, parse_record
 from tickwarden.operators.ingest import QUOTE_FIELDS, decode_records, decoded_quotes, extract_quotes, valid_quotes
 from tickwarden.plans.ingest import record_encode
 from tickwarden.sources import schemas
@@ -134,3 +134,23 @@ def test_field_profile_matches_pythons_parser(spark, request, source):
             found[instant(fetched_at.timestamp()).date(), path, JSON_TYPES.get(type(value), "number")].add(seq)
     expected = [(*field, len(seqs), min(seqs)) for field, seqs in found.items()]
     assert_same_rows(field_profile(frame(spark, schemas.PROVIDER_PAYLOADS, rows)), expected)
+
+
+def test_plain_records_skip_the_parser_and_all_read_as_it_reads_them(spark):
+    names = ['"a"', '""', '"$1 \u00e9\u2028"', r'"a\"b"', r'"\u0041"', '"a\tb"', "5", "null"]
+    prices = ["1.50", "0", "-0", "-0.0", "-3", "01", "1.", ".5", "1e2", "NaN", '"2"', "9" * 30]
+    texts = [record(name, price, time).decode() for name in names for price in prices for time in ("7", "7.90", "-0")]
+    plain = texts[0]
+    texts += [None, "", '""', f" {plain}\r\n", f"{plain}x", plain * 2, plain[:-1], f"\x0b{plain}", f"{plain}\u2028"]
+    members, verbatim = ", ".join(f"{name}: string" for name in QUOTE_FIELDS), ["entityname", "lastupdatedate"]
+    table = frame(spark, "seq bigint, text string", list(enumerate(texts)))
+
+    def read(parsed):
+        price = F.col("json.currentstockprice").try_cast("double").cast("string").alias("price")
+        members = F.isnull("json").alias("malformed"), "json.entityname", price, "json.lastupdatedate"
+        return table.withColumn("json", parsed).select("seq", *members)
+
+    quick = parse_record(F.col("text"), QUOTE_FIELDS, verbatim)
+    assert_same_rows(read(quick), read(parse_object(F.col("text"), members, verbatim)))
+    # The parser would respell this price as 1.5.
+    assert table.where("seq = 0").select(quick["currentstockprice"]).first()[0] == "1.50"
