@@ -12,10 +12,12 @@ from tests.made_up import frame
 from tickwarden.jobs.history import replay_history, resume_history
 from tickwarden.jobs.publish import publish_averages
 from tickwarden.operators.blocks import MIN_BLOCK_ROWS_SETTING, Blocks
+from tickwarden.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import Clock, TimeUnit
 from tickwarden.plans.catalog import QUERIES, sql_statement
 from tickwarden.rules import DEFAULT_RULES
+from tickwarden.session import session_with
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog
@@ -129,3 +131,15 @@ def test_running_averages_keep_tasks_small(small_tasks, steady_dir, name):
     averages = QUERIES[name](small_tasks, steady_dir)
     assert largest_task(averages) <= 4 * TASK_ROWS
     assert_same_rows(averages, run_sql(steady_dir, sql_statement(name)))
+
+
+@pytest.fixture(scope="module")
+def no_broadcasts(small_tasks):
+    """Small tasks, planned as for a history so long that what hot keys carry between blocks is not broadcast."""
+    return session_with(small_tasks, {MAX_BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_a_replay_keeps_tasks_small_without_broadcasts(spark, no_broadcasts, folder):
+    output = replay_history(Monitor(steady_quotes(no_broadcasts)), folder, leave_state=False)
+    assert largest_file(output.averages) <= 4 * TASK_ROWS
+    assert_same_rows(output.alarms.read(), Monitor(steady_quotes(spark)).alarms)
