@@ -143,3 +143,9 @@ def test_a_replay_keeps_tasks_small_without_broadcasts(spark, no_broadcasts, fol
     output = replay_history(Monitor(steady_quotes(no_broadcasts)), folder, leave_state=False)
     assert largest_file(output.averages) <= 4 * TASK_ROWS
     assert_same_rows(output.alarms.read(), Monitor(steady_quotes(spark)).alarms)
+
+
+def test_a_migration_matches_alarms_in_tasks_by_their_number(small_tasks, steady_dir, capsys):
+    QUERIES["migration_alarm_changes"](small_tasks, steady_dir).explain()
+    counts = re.findall(r"hashpartitioning\(seq#\w+, entityname#\d+, windowtime#\d+, (\d+)\)", capsys.readouterr().out)
+    assert counts == [str(3 * 6000 // TASK_ROWS)] * 2

@@ -29,9 +29,12 @@ def migration_changes(quotes: DataFrame, rules: Rules) -> DataFrame:
     kept = materialize(Monitor(quotes).kept.select("seq", "shard", "record_key", *QUOTE_FIELDS, "received_at"))
     legacy = Monitor(kept, rules, Clock.SINGLE, TimeUnit.MILLISECONDS, deduplicated=True)
     current = Monitor(kept, rules, deduplicated=True)
+    # Every average may be an alarm, so the match gets as many tasks as the averages do.
+    scored = current.blocks.repeated(len(rules))
+    old, new = (scored.deal(monitor.alarms, ["seq", *SERIES]) for monitor in (legacy, current))
     before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
     return (
-        _matched(before=legacy.alarms, after=current.alarms)
+        _matched(before=old, after=new)
         .groupBy(*SERIES)
         .agg(
             F.count_if(before & after).alias("alarms_kept"),
