@@ -149,3 +149,15 @@ def test_a_migration_matches_alarms_in_tasks_by_their_number(small_tasks, steady
     QUERIES["migration_alarm_changes"](small_tasks, steady_dir).explain()
     counts = re.findall(r"hashpartitioning\(seq#\w+, entityname#\d+, windowtime#\d+, (\d+)\)", capsys.readouterr().out)
     assert counts == [str(3 * 6000 // TASK_ROWS)] * 2
+
+
+def test_a_takeover_keeps_tasks_small_without_broadcasts(spark, no_broadcasts, folder):
+    def state(session):
+        last_quotes = frame(session, schemas.QUOTE_STORE, [("busy", "busy", 100.0, 0)])
+        return last_quotes, frame(session, schemas.BASELINES, [("busy", 5, 90.0, 0), ("1", 10, 80.0, 1)])
+
+    output = resume_history(steady_quotes(no_broadcasts), DEFAULT_RULES, *state(no_broadcasts), folder)
+    last_quotes, baselines = state(spark)
+    expected = Monitor(steady_quotes(spark), last_quotes=last_quotes, baselines=baselines)
+    assert largest_file(output.averages) <= 4 * TASK_ROWS
+    assert_same_rows(output.alarms.read(), expected.alarms)
