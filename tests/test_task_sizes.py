@@ -161,3 +161,9 @@ def test_a_takeover_keeps_tasks_small_without_broadcasts(spark, no_broadcasts, f
     expected = Monitor(steady_quotes(spark), last_quotes=last_quotes, baselines=baselines)
     assert largest_file(output.averages) <= 4 * TASK_ROWS
     assert_same_rows(output.alarms.read(), expected.alarms)
+
+
+def test_average_records_keep_tasks_small_without_broadcasts(no_broadcasts, steady_dir):
+    averages = QUERIES["average_record"](no_broadcasts, steady_dir)
+    assert largest_task(averages) <= 4 * TASK_ROWS
+    assert_same_rows(averages, run_sql(steady_dir, sql_statement("average_record")))
