@@ -167,3 +167,10 @@ def test_average_records_keep_tasks_small_without_broadcasts(no_broadcasts, stea
     averages = QUERIES["average_record"](no_broadcasts, steady_dir)
     assert largest_task(averages) <= 4 * TASK_ROWS
     assert_same_rows(averages, run_sql(steady_dir, sql_statement("average_record")))
+
+
+def test_running_averages_keep_tasks_small_where_spark_would_not_broadcast(small_tasks, steady_dir):
+    session = session_with(small_tasks, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    averages = QUERIES["running_window_average"](session, steady_dir)
+    assert largest_task(averages) <= 4 * TASK_ROWS
+    assert_same_rows(averages, run_sql(steady_dir, sql_statement("running_window_average")))
