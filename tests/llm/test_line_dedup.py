@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, prose, rough_documents, words_of
 from tickwarden.llm.line_dedup import LineDedup
+from tickwarden.sources.scratch import materialize
 
 
 def by_all_pairs(docs, threshold):
@@ -78,3 +79,36 @@ def test_no_documents_give_no_rows_and_a_bad_threshold_is_refused(spark):
     assert LineDedup(rarity_slots=64).apply(frame(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):
         LineDedup(0)
+
+
+def test_unlike_long_lines_are_not_compared_word_by_word(spark, monkeypatch):
+    # Made-up lines that are long enough to fill the bitmap. They share a few words, and the last repeats the first.
+    rng = random.Random(5)
+    docs = [(number, " ".join(f"w{word}" for word in rng.sample(range(6000), 600))) for number in range(80)]
+    docs.append((80, docs[0][1].replace(" ", "\t\v\f\r", 9) + " more"))
+    compared, verified = [], LineDedup._verified
+
+    def counting(self, candidates, texts):
+        compared.append(candidates.count())
+        return verified(self, candidates, texts)
+
+    monkeypatch.setattr(LineDedup, "_verified", counting)
+    found = LineDedup(rarity_slots=64).apply(frame(spark, docs).select("doc_id", "text"))
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(docs, Fraction("0.8"))
+    assert sum(compared) <= 2 * len(docs)
+
+
+def test_each_share_of_the_postings_is_released_before_the_next(spark, monkeypatch):
+    # Made-up sketches of 40 lines, of which each two have one token to themselves.
+    columns = "id AS serial", "1 AS size", "0L AS bits", "0L AS more_bits", "array(int(id div 2)) AS prefix"
+    sketches, crowded = spark.range(40).selectExpr(*columns), spark.range(0).selectExpr("0 AS token", "2 AS tiles")
+    steps = []
+
+    def recording(rows, **options):
+        stored = materialize(rows, **options)
+        steps.append((stored.count(), options["release_shuffles"]))
+        return stored
+
+    monkeypatch.setattr("tickwarden.llm.line_dedup.materialize", recording)
+    LineDedup()._screen(sketches, crowded)
+    assert steps == [(20, True), (20, True), (40, True)]
