@@ -112,3 +112,31 @@ def test_each_share_of_the_postings_is_released_before_the_next(spark, monkeypat
     monkeypatch.setattr("tickwarden.llm.line_dedup.materialize", recording)
     LineDedup()._screen(sketches, crowded)
     assert steps == [(20, True), (20, True), (40, True)]
+
+
+def test_a_large_group_of_near_misses_is_not_expanded_into_pairs(spark, monkeypatch):
+    # Made-up edits of one line. Each has three of its 40 words replaced, so most pairs just miss the threshold.
+    rng = random.Random(7)
+    edits = [[f"w{word}" for word in rng.sample(range(40), 37)] + [f"{own}{n}" for own in "xyz"] for n in range(600)]
+    docs, stored_rows = list(enumerate(map(" ".join, edits))), []
+
+    def recording(rows, **options):
+        stored = materialize(rows, **options)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("tickwarden.llm.line_dedup.materialize", recording)
+    found = LineDedup(rarity_slots=4096).apply(frame(spark, docs).select("doc_id", "text"))
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(docs, Fraction("0.8"))
+    assert max(stored_rows) <= 6 * len(docs)
+
+
+def test_the_search_of_open_lines_tells_unlike_long_lines_apart_without_their_words(spark, monkeypatch):
+    # Made-up lines that fill the bitmap. None is settled early, and any comparison of words counts as a match.
+    rng = random.Random(5)
+    docs = [(number, " ".join(f"w{word}" for word in rng.sample(range(6000), 600))) for number in range(80)]
+    docs.append((80, docs[0][1] + " more"))
+    monkeypatch.setattr(LineDedup, "_verified", lambda self, candidates, texts: texts.drop("text").limit(0))
+    monkeypatch.setattr(LineDedup, "_is_similar", lambda self, words, other_words: F.lit(True))
+    found = LineDedup(rarity_slots=64).apply(frame(spark, docs).select("doc_id", "text"))
+    assert [row.doc_id for row in found.collect() if row.removed_lines] == [80]
