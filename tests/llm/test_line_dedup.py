@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, prose, rough_documents, words_of
-from tickwarden.llm.line_dedup import LineDedup
+from tickwarden.llm.line_dedup import LineDedup, _hashed
 from tickwarden.sources.scratch import materialize
 
 
@@ -140,3 +140,26 @@ def test_the_search_of_open_lines_tells_unlike_long_lines_apart_without_their_wo
     monkeypatch.setattr(LineDedup, "_is_similar", lambda self, words, other_words: F.lit(True))
     found = LineDedup(rarity_slots=64).apply(frame(spark, docs).select("doc_id", "text"))
     assert [row.doc_id for row in found.collect() if row.removed_lines] == [80]
+
+
+def test_words_are_counted_by_few_tasks_however_many_hold_the_lines(spark, monkeypatch, capsys):
+    def explaining(rows, **options):
+        rows.explain()
+        return materialize(rows, **options)
+
+    monkeypatch.setattr("tickwarden.llm.line_dedup.materialize", explaining)
+    hashed = spark.range(63, numPartitions=63).selectExpr("array(1) AS hashes")
+    assert LineDedup(rarity_slots=3)._rarity_levels(hashed).first().levels == [0, 12 << 25, 0]
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in capsys.readouterr().out
+
+
+def test_each_distinct_word_flips_one_bit_without_a_search_by_pattern(spark, capsys):
+    texts = ["", " ", "a", "A a\tb\vc\fd\re  é É", " ".join(f"w{word}" for word in range(300))]
+    hashed = _hashed(frame(spark, list(enumerate(texts))).selectExpr("doc_id AS place", "text"))
+    for row in hashed.collect():
+        assert row.size == len(row.hashes) == len(set(words_of(texts[row.place].lower())))
+        for bitmap, least in ((row.bits, 0), (row.more_bits, 1 << 24)):
+            flips = Counter(short % 64 for short in row.hashes if short >= least)
+            assert [bitmap >> bit & 1 for bit in range(64)] == [flips[bit] % 2 for bit in range(64)]
+    hashed.explain()
+    assert "RLIKE" not in capsys.readouterr().out
