@@ -12,6 +12,7 @@ from tests.made_up import frame
 from tickwarden.jobs.history import replay_history, resume_history
 from tickwarden.jobs.publish import publish_averages
 from tickwarden.operators.blocks import MIN_BLOCK_ROWS_SETTING, Blocks
+from tickwarden.operators.dedup import latest_quotes
 from tickwarden.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tickwarden.operators.monitor import Monitor
 from tickwarden.operators.windows import Clock, TimeUnit
@@ -21,6 +22,7 @@ from tickwarden.session import session_with
 from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog
+from tickwarden.sources.tables import Tables
 from tickwarden.streaming.monitor import PriceMonitor
 
 TASK_ROWS = 600
@@ -174,3 +176,34 @@ def test_running_averages_keep_tasks_small_where_spark_would_not_broadcast(small
     averages = QUERIES["running_window_average"](session, steady_dir)
     assert largest_task(averages) <= 4 * TASK_ROWS
     assert_same_rows(averages, run_sql(steady_dir, sql_statement("running_window_average")))
+
+
+@pytest.fixture(scope="module")
+def many_rules_dir(spark, tmp_path_factory):
+    """Eight window sizes, and an entity whose 500 quotes fit a task while its 4,000 averages do not."""
+    folder = tmp_path_factory.mktemp("many_rules")
+    steady_quotes(spark, 2500).write.parquet(str(folder / "raw_quotes.parquet"))
+    rules = frame(spark, schemas.WINDOW_RULES, [(size, size, 0.00123) for size in range(1, 9)])
+    rules.write.parquet(str(folder / "window_rules.parquet"))
+    return str(folder)
+
+
+def test_a_takeover_splits_an_entity_whose_averages_outgrow_a_task(spark, small_tasks, many_rules_dir, folder):
+    def resumed(session, name):
+        tables = Tables(session, many_rules_dir)
+        last_quotes = frame(session, schemas.QUOTE_STORE, [("busy", "busy", 100.0, 0)])
+        baselines = frame(session, schemas.BASELINES, [("busy", 5, 90.0, 0), ("1", 8, 80.0, 1)])
+        return resume_history(tables.raw_quotes, tables.rules, last_quotes, baselines, folder / name)
+
+    output = resumed(small_tasks, "small")
+    assert largest_file(output.averages) <= 4 * TASK_ROWS
+    assert_same_rows(output.alarms.read(), resumed(spark, "plain").alarms.read())
+
+
+def test_last_quotes_are_found_without_sorting_all_quotes(spark, capsys):
+    rows = [(1, "a", "old", 1.0, 10), (4, "a", None, 2.0, 5), (2, "b", "old", 3.0, 7), (3, "b", "old", None, 8)]
+    columns = "seq bigint, record_key string, entityname string, currentstockprice double, lastupdatedate bigint"
+    latest = latest_quotes(frame(spark, columns, rows))
+    latest.explain()
+    assert re.findall(r"\w+Aggregate", capsys.readouterr().out)[-1] == "HashAggregate"
+    assert sorted(map(tuple, latest.collect())) == [("a", None, 2.0, 5, 4), ("b", "old", None, 8, 3)]
