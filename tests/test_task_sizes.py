@@ -207,3 +207,9 @@ def test_last_quotes_are_found_without_sorting_all_quotes(spark, capsys):
     latest.explain()
     assert re.findall(r"\w+Aggregate", capsys.readouterr().out)[-1] == "HashAggregate"
     assert sorted(map(tuple, latest.collect())) == [("a", None, 2.0, 5, 4), ("b", "old", None, 8, 3)]
+
+
+def test_average_records_keep_tasks_small_under_many_rules(small_tasks, many_rules_dir):
+    averages = QUERIES["average_record"](small_tasks, many_rules_dir)
+    assert largest_task(averages) <= 4 * TASK_ROWS
+    assert_same_rows(averages, run_sql(many_rules_dir, sql_statement("average_record")))

@@ -76,7 +76,7 @@ class RunningAverager(StreamJob):
         self.windowing = WindowStage(folder)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        blocks = quote_blocks(rows)
+        blocks = quote_blocks(rows, window_sizes=len(self.rules))
         admission = self.windowing.admit(self.dedup.keep(rows, blocks, batch), self.rules, blocks, batch)
         append_averages(batch, self.averages, self.windowing.average_each(admission, batch), blocks)
 

@@ -103,7 +103,7 @@ class PriceMonitor(StreamJob):
         return super().start(log, every)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        blocks = quote_blocks(rows, self.windowing.clock)
+        blocks = quote_blocks(rows, self.windowing.clock, len(self.rules))
         if not batch.was_decoded:
             batch.append(self.rejected_quotes, invalid_quotes(rows))
         kept = self.dedup.keep(rows, blocks, batch)
