@@ -213,3 +213,9 @@ def test_average_records_keep_tasks_small_under_many_rules(small_tasks, many_rul
     averages = QUERIES["average_record"](small_tasks, many_rules_dir)
     assert largest_task(averages) <= 4 * TASK_ROWS
     assert_same_rows(averages, run_sql(many_rules_dir, sql_statement("average_record")))
+
+
+def test_running_averages_keep_tasks_small_under_many_rules_without_broadcasts(no_broadcasts, many_rules_dir):
+    averages = QUERIES["running_window_average"](no_broadcasts, many_rules_dir)
+    assert largest_task(averages) <= 4 * TASK_ROWS
+    assert_same_rows(averages, run_sql(many_rules_dir, sql_statement("running_window_average")))
