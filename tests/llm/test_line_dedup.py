@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +165,50 @@ def test_each_distinct_word_flips_one_bit_without_a_search_by_pattern(spark, cap
             assert [bitmap >> bit & 1 for bit in range(64)] == [flips[bit] % 2 for bit in range(64)]
     hashed.explain()
     assert "RLIKE" not in capsys.readouterr().out
+
+
+def test_the_screen_marks_both_partners_although_only_the_shorter_is_indexed(either):
+    # Made-up sketches. Token 7 is just early enough in line 1 for the shorter line 2; token 9 is too late in both.
+    rows = [(1, 10, [1, 2, 7]), (2, 8, [7, 8]), (3, 10, [3, 4, 9]), (4, 10, [5, 6, 9]), (5, 10, [10, 11, 12])]
+    sketches = either.createDataFrame(rows, "serial long, size int, prefix array<int>")
+    crowded = either.createDataFrame([(11, 2), (12, 2)], "token int, tiles int")
+    marks = LineDedup()._screen(sketches.selectExpr("*", "0L AS bits", "0L AS more_bits"), crowded)
+    assert sorted(map(tuple, marks.collect())) == [(1, 0b100, 2), (2, 0b1, 0), (5, 0b110, 1)]
+
+
+def test_one_shuffle_serves_all_postings_and_the_indexed_ones(spark, monkeypatch, capsys):
+    # Made-up sketches of 40 lines, of which each two have one token to themselves.
+    columns = "id AS serial", "int(id div 2) + 1 AS size", "id AS bits", "id AS more_bits"
+    sketches = materialize(spark.range(40).selectExpr(*columns, "array(int(id div 2)) AS prefix"))
+
+    def explaining(rows, **options):
+        rows.collect()
+        rows.explain()
+        return materialize(rows, **options)
+
+    monkeypatch.setattr("tickwarden.llm.line_dedup.materialize", explaining)
+    LineDedup()._screen(sketches, spark.range(0).selectExpr("0 AS token", "2 AS tiles"))
+    assert len(re.findall(r"ReusedExchange .*\(token#.*REPARTITION_BY_COL", capsys.readouterr().out)) == 2
+
+
+def test_hashes_and_prefixes_are_stored_without_a_group_around_each_element(spark, monkeypatch):
+    paths = set()
+
+    def recording(rows, **options):
+        stored = materialize(rows, **options)
+        paths.update(column.path for column in pq.read_metadata(stored.inputFiles()[0]).schema)
+        return stored
+
+    monkeypatch.setattr("tickwarden.llm.line_dedup.materialize", recording)
+    LineDedup(rarity_slots=64)._copies_and_sketches(frame(spark, [(1, "a b")]).selectExpr("doc_id AS place", "text"))
+    assert {"hashes.array", "prefix.array"} <= paths
+
+
+def test_words_with_one_hash_still_count_as_two(spark):
+    # Made-up words, enough of them for some to share a short hash.
+    words = spark.range(30_000).selectExpr("concat('w', id) AS place", "concat('w', id) AS text")
+    alike = _hashed(words).groupBy("hashes").agg(F.collect_list("place").alias("words")).where("size(words) = 2")
+    one, other = alike.first().words
+    docs = list(enumerate([one, other, f"{one} {other} a b c", f"{one} {other} a b"]))
+    found = LineDedup(rarity_slots=64).apply(frame(spark, docs).select("doc_id", "text"))
+    assert [row.doc_id for row in found.collect() if row.removed_lines] == [3]
