backfill_to_live: stop rereading all rows for steps that need a few

Symptom: With a hot entity, publishing a history scanned all its clocked quotes four times, and went through all cached averages again for the hot averages, the order of the alarms and the baselines.
Evidence: On 5 million stored quotes, three scans read 4,038,740 rows each to keep 368,269, because a filter on a key's hash cannot skip files or cached rows.
Fix: The rows of hot entities are stored and cached apart from the others, so each step reads one side and only hot alarms are shuffled into order. Baselines come from the last average of each window, which the batch already has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2831 -> 2146 s, shuffle 5.89 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 66.00 -> 40.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 11966 -> 10554 s, shuffle 32.36 -> 33.37 GB, spill 2.85 -> 3.24 GB, read 408.15 -> 250.12 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2489 -> 2603 s, shuffle 7.16 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 69.17 -> 44.84 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -20,6 +20,7 @@ from tickwarden.sources.scratch import materialize
 from tickwarden.sources.sizing import SHUFFLE_PARTITIONS_SETTING, bounded_shuffle, task_rows, tasks_for
 
 BLOCK = "_block"
+HOT = "_hot"
 LANES = 64
 
 MIN_BLOCK_ROWS_SETTING = "spark.tickwarden.minBlockRows"
@@ -130,9 +131,16 @@ class Blocks:
         """True for the rows whose ``key`` is hot."""
         return F.xxhash64(key).isin(list(self.hot.get(key, ())))
 
-    def settle(self, rows: DataFrame, key: str) -> DataFrame:
-        """Store costly ``rows`` if ordered work by ``key`` is going to read them twice."""
-        return materialize(rows) if self.splits(key) else rows
+    def settle(self, rows: DataFrame, key: str, *, apart: bool = False) -> DataFrame:
+        """Store costly ``rows`` if ordered work by ``key`` is going to read them twice.
+
+        Args:
+            apart: Store the rows of hot keys in files of their own, told from the others by the column ``HOT``. A
+                filter on that reads only its side, where ``is_hot`` has to read every row.
+        """
+        if not self.splits(key):
+            return rows
+        return materialize(rows.withColumn(HOT, self.is_hot(key)), apart_by=HOT) if apart else materialize(rows)
 
     def assign(self, rows: DataFrame, key: str, lane: str | None = None) -> DataFrame:
         """Add ``BLOCK``, which never falls as a key's order rises. Rows without an order come first.

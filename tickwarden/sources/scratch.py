@@ -14,6 +14,9 @@ from tickwarden.sources.folders import Folder, table_writer
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark sorts what a task writes unless it may have more files open than it needs; a flag needs two.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,6 +48,7 @@ def materialize(
     rows: DataFrame,
     *,
     into: Folder | None = None,
+    apart_by: str | None = None,
     dictionaries: bool = True,
     release_shuffles: bool = False,
     settings: Mapping[str, str] | None = None,
@@ -56,6 +60,7 @@ def materialize(
 
     Args:
         into: A new folder to use instead, for a table that must outlast the current ``scratch_scope``.
+        apart_by: A boolean last column to partition the table by, so that a filter on it skips the other files.
         dictionaries: Whether Parquet should try dictionaries, which for hashes is wasted work.
         release_shuffles: Have Spark drop this step's shuffle files at once, not at some later garbage collection,
             so that a job needs disk for its largest step and not for all of them.
@@ -64,8 +69,11 @@ def materialize(
     spark = rows.sparkSession
     table = into or scratch_folder(spark, "table")
     settings = {**(_RELEASE_SHUFFLES if release_shuffles else {}), **(settings or {})}
+    if apart_by:
+        settings |= _WRITE_UNSORTED
     written = moved_to(session_with(spark, settings), rows) if settings else rows
-    table_writer(written).option("parquet.enable.dictionary", dictionaries).mode("append").parquet(table.path)
+    writer = table_writer(written).option("parquet.enable.dictionary", dictionaries)
+    writer.mode("append").parquet(table.path, partitionBy=apart_by)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 

@@ -78,7 +78,8 @@ class RunningAverager(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         blocks = quote_blocks(rows, window_sizes=len(self.rules))
         admission = self.windowing.admit(self.dedup.keep(rows, blocks, batch), self.rules, blocks, batch)
-        append_averages(batch, self.averages, self.windowing.average_each(admission, batch), blocks)
+        averages, _ = self.windowing.average_each(admission, batch)
+        append_averages(batch, self.averages, averages, blocks)
 
 
 class DeviationAlarmer(AverageFollower):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickwarden.operators.blocks import Blocks
+from tickwarden.operators.blocks import HOT, Blocks
 from tickwarden.operators.records import kept_quote_records, series_records
 from tickwarden.sources.logs import Log
 from tickwarden.streaming.job import MicroBatch
@@ -16,14 +17,8 @@ def append_kept(batch: MicroBatch, log: Log, kept: DataFrame, blocks: Blocks) ->
 
 
 def append_averages(batch: MicroBatch, log: Log, averages: DataFrame, blocks: Blocks) -> None:
-    """Append the result of ``WindowStage.average_each``. Only hot entities need a shuffle to be put in order."""
-    if log.is_keyed:
-        ordered = averages.sortWithinPartitions("seq")
-        if blocks.splits("entityname"):
-            is_hot = blocks.is_hot("entityname")
-            ordered = ordered.where(~is_hot).union(averages.where(is_hot).orderBy("seq"))
-        averages = series_records(ordered, "stockpriceavg", batch.source)
-    batch.append(log, averages)
+    """Append the averages of ``WindowStage.average_each``."""
+    append_series(batch, log, averages, "stockpriceavg", blocks)
 
 
 def append_series(batch: MicroBatch, log: Log, rows: DataFrame, measure: str, blocks: Blocks) -> None:
@@ -34,5 +29,10 @@ def append_series(batch: MicroBatch, log: Log, rows: DataFrame, measure: str, bl
 
 
 def _in_key_order(rows: DataFrame, blocks: Blocks, key: str) -> DataFrame:
-    """Each key's rows in ``seq`` order. The stages leave a key in one partition unless it had to be split."""
+    """Each key's rows in ``seq`` order. The stages leave a key in one partition unless it had to be split.
+
+    Where a stage has kept the hot keys apart, only those need a shuffle.
+    """
+    if HOT in rows.columns:
+        return rows.where(~F.col(HOT)).sortWithinPartitions("seq").union(rows.where(F.col(HOT)).orderBy("seq"))
     return rows.orderBy("seq") if blocks.splits(key) else rows.sortWithinPartitions("seq")
