@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +20,13 @@ from tickwarden.sources import schemas
 from tickwarden.sources.folders import Folder
 from tickwarden.sources.logs import FolderLog, Log
 from tickwarden.sources.scratch import materialize, scratch_scope
-from tickwarden.sources.sizing import tasks_for
+from tickwarden.sources.sizing import task_rows, tasks_for
 
 DEFAULT_SHARDS = 8
 
+# Repeats and late quotes thin some ranges of quotes more than others, so tasks are planned at half their size.
+_CUT_HEADROOM = 2
+
 
 def raw_log_records(polls: DataFrame, shards: int) -> DataFrame:
     """The readable polls of watched symbols as raw log records; all records of a key go to one shard."""
@@ -57,18 +63,31 @@ def quarantine_payloads(payloads: DataFrame, watchlist: DataFrame, output: Folde
     return log
 
 
-def publish_series(rows: DataFrame, measure: str, log: Log, settings: str, expected_rows: int = 0) -> Log:
+def _in_seq_order(rows: DataFrame, expected_rows: int, cuts: Sequence[float]) -> DataFrame:
+    """Sort ``rows`` across tasks. Unless there are enough ``cuts``, Spark computes them once more to find its own."""
+    spark, ranges = rows.sparkSession, len(cuts) + 1
+    tasks = tasks_for(spark, expected_rows)
+    if not cuts or ranges * task_rows(spark) < _CUT_HEADROOM * expected_rows:
+        return rows.repartitionByRange(tasks, "seq").sortWithinPartitions("seq") if tasks else rows.orderBy("seq")
+    tasks = min(_CUT_HEADROOM * (tasks or spark.sparkContext.defaultParallelism), ranges)
+    bounds = [cuts[task * ranges // tasks - 1] for task in range(1, tasks)]
+    numbered = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="seq", outputCol="_task").transform(rows)
+    return numbered.repartitionById(tasks, F.col("_task").cast("int")).drop("_task").sortWithinPartitions("seq")
+
+
+def publish_series(
+    rows: DataFrame, measure: str, log: Log, settings: str, expected_rows: int = 0, cuts: Sequence[float] = ()
+) -> Log:
     """Write averages or alarms of all window sizes to one keyed ``log``, in ``seq`` order; see ``series_records``.
 
     Args:
         settings: What decided the rows. A rerun adds only what is missing, so a folder is refused for other ones.
         expected_rows: About how many rows there are, so that tasks can sort their share without spilling it.
+        cuts: Rising values of ``seq`` that part the rows about evenly, if such are known and no ``seq`` is null.
     """
     if isinstance(log, FolderLog):
         log.folder.claim(f"{measure} {settings}")
-    tasks = tasks_for(rows.sparkSession, expected_rows)
-    ordered = rows.repartitionByRange(tasks, "seq").sortWithinPartitions("seq") if tasks else rows.orderBy("seq")
-    log.append_missing(series_records(ordered, measure), ["seq", "log_key"])
+    log.append_missing(series_records(_in_seq_order(rows, expected_rows, cuts), measure), ["seq", "log_key"])
     return log
 
 
@@ -77,7 +96,7 @@ def publish_averages(monitor: Monitor, log: Log) -> Log:
     """Publish the running averages of stored quotes."""
     monitor = replace(monitor)
     expected_rows = monitor.blocks.total * len(monitor.rules)
-    return publish_series(monitor.averages, "stockpriceavg", log, monitor.settings, expected_rows)
+    return publish_series(monitor.averages, "stockpriceavg", log, monitor.settings, expected_rows, monitor.blocks.cuts)
 
 
 @scratch_scope()
